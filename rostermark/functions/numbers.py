@@ -25,10 +25,12 @@ def exact_sum(value: ColumnOrName) -> Column:
 
 
 def nearest_whole(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """A quotient of whole numbers rounded half away from zero, as a decimal; null for a zero divisor."""
-    top, bottom = exact(numerator), exact(denominator)
-    shifted = top * 2 + F.abs(bottom) * F.signum(top).cast("int")
-    return F.try_divide(shifted - F.try_mod(shifted, bottom * 2), bottom * 2)
+    """A quotient of whole numbers rounded half away from zero, as a decimal; null for a zero divisor.
+
+    The quotient is first cut to whole halves, which a decimal division gives without error.
+    """
+    doubled, divisor = exact(numerator) * 2, exact(denominator)
+    return F.round(F.try_divide(doubled - F.try_mod(doubled, divisor), divisor * 2))
 
 
 def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

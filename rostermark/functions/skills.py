@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rostermark.functions.columns import ColumnOrName, mapped
 
 SEPARATOR = ";"
+_TRIMMED_PIECE = "[^; ](?:[^;]*[^; ])?"
 
 # Acronyms and product names whose spelling is not simply a capital followed by lower case.
 FIXED_SPELLINGS = (
@@ -27,7 +28,7 @@ def split_skills(skills: ColumnOrName) -> Column:
 
 def skill_set(skills: ColumnOrName) -> Column:
     """The distinct non-empty pieces of a list, trimmed of spaces and lower-cased; null has none."""
-    return F.array_remove(split_skills(F.lower(skills)), "")
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(skills, F.lit(""))), F.lit(_TRIMMED_PIECE), 0))
 
 
 def join_skills(skills: ColumnOrName) -> Column:

@@ -16,7 +16,8 @@ from rostermark.sources.inputs import Inputs
 
 ALL_MONTHS = "All"
 
-# 2^14 registers give a standard error of 0.8 percent, in at most 16 KB per sketch.
+# A sketch keeps the 2^14 smallest hashes. It is exact up to that many values, and beyond them has
+# a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
@@ -56,13 +57,14 @@ def readvertised_runs(postings: DataFrame, max_gap_days: int = 30) -> DataFrame:
 
 def _sketch(column: str) -> Column:
     # Sketches skip empty text, so values go in as hashes.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
+    return F.theta_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
 
 
 def feed_reach(postings: DataFrame) -> DataFrame:
     """Estimated distinct adverts and employers per occupation and month of fetching, and over all months.
 
-    Monthly HyperLogLog sketches are merged for the overall row, so no id is ever shuffled.
+    Monthly theta sketches of bounded size are merged for the overall row. An estimate depends only on
+    the set of values, so neither repeated rows nor their order can change it.
     """
     month = F.substring(utc_date("fetched_at").cast("string"), 1, 7).alias("month")
     monthly = (
@@ -70,7 +72,9 @@ def feed_reach(postings: DataFrame) -> DataFrame:
         .groupBy("soc_code", "month")
         .agg(F.count("*").alias("rows"), _sketch("job_id").alias("adverts"), _sketch("employer").alias("employers"))
     )
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("adverts", "employers")]
+    estimates = [
+        F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in ("adverts", "employers")
+    ]
     periods = monthly.withColumn("month", F.explode(F.array("month", F.lit(ALL_MONTHS))))
     return periods.groupBy("soc_code", "month").agg(F.sum("rows").alias("row_count"), *estimates)
 

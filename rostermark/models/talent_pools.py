@@ -15,15 +15,20 @@ from rostermark.sources.scratch import materialise
 
 
 def talent_pools(employees: DataFrame, vocabulary: DataFrame, pools: int = 20, seed: int = 42) -> DataFrame:
-    """A k-means ``cluster_id`` for each employee who holds a vocabulary skill, from 0/1 skill vectors."""
+    """A k-means ``cluster_id`` for each employee who holds a vocabulary skill, from 0/1 skill vectors.
+
+    The centres are fitted to the distinct vectors, each weighted by the staff who have it.
+    """
     held = staff_skills(employees).select("employee_id", F.explode("skills").alias("term"))
     staff = only_known(held, vocabulary, "term").groupBy("employee_id").agg(F.collect_list("term").alias("traits"))
     staff = materialise(staff, "staff-skills").withColumn("skill_count", F.size("traits"))
     if staff.isEmpty():
         return staff.select("employee_id", "skill_count", F.lit(0).alias("cluster_id"))
-    vectors = trait_encoder(vocabulary.count()).fit(staff).transform(staff)
-    model = KMeans(k=pools, seed=seed, maxIter=15, tol=0.01, predictionCol="cluster_id").fit(vectors)
-    return model.transform(vectors).select("employee_id", "skill_count", "cluster_id")
+    encoder = trait_encoder(vocabulary.count()).fit(staff)
+    profiles = staff.groupBy(F.sort_array("traits").alias("traits")).count()
+    clustering = KMeans(k=pools, seed=seed, maxIter=15, tol=0.01, weightCol="count", predictionCol="cluster_id")
+    model = clustering.fit(encoder.transform(materialise(profiles, "skill-profiles")))
+    return model.transform(encoder.transform(staff)).select("employee_id", "skill_count", "cluster_id")
 
 
 @query

@@ -14,19 +14,21 @@ from pyspark.sql import functions as F
 from rostermark.operators.joins import join_summary
 from rostermark.sources.scratch import materialise
 
+_ENDS = ("source", "target")
+
 
 def _hubs(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the lowest hash."""
-    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("hub")) for end in edges.columns))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), lowest.alias("lowest"))
+    lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("hub")) for end in _ENDS))
+    ends = edges.select(F.explode(F.array(*_ENDS)).alias("node"), lowest.alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["hub"].alias("hub"))
 
 
 def _contract(edges: DataFrame, hubs: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         edges = join_summary(edges, hubs.toDF(end, "hub"), [end], "inner").drop(end).withColumnRenamed("hub", end)
     between = edges.where(F.col("source") != F.col("target"))
-    return between.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target").distinct()
+    return between.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a hub
     picked by hash, which shrinks the graph by a constant factor per pass whatever its shape.
     """
-    edges = materialise(edges.select("source", "target"), "edges")
+    edges = materialise(edges.select(*_ENDS), "edges")
     merges = []
     for seed in count():
         merges.append(_hubs(edges, seed))
@@ -58,12 +60,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass appends all known paths to the longest ones, which doubles the length covered.
     """
     different = F.col("source") != F.col("target")
-    paths = materialise(edges.where(different).select("source", "target", F.lit(1).alias("steps")).distinct(), "paths")
+    paths = materialise(edges.where(different).select(*_ENDS, F.lit(1).alias("steps")).distinct(), "paths")
     covered = 1
     while not (longest := paths.where(F.col("steps") == covered)).isEmpty():
-        onward = longest.select("source", F.col("target").alias("via")).join(paths.toDF("via", "target", "steps"), "via")
-        extended = onward.where(different).select("source", "target", (F.col("steps") + covered).alias("steps"))
-        shortest = paths.unionByName(extended).groupBy("source", "target").agg(F.min("steps").alias("steps"))
+        onward = longest.toDF("source", "via", "covered").join(paths.toDF("via", "target", "steps"), "via")
+        extended = onward.where(different).select(*_ENDS, (F.col("steps") + covered).alias("steps"))
+        shortest = paths.unionByName(extended).groupBy(*_ENDS).agg(F.min("steps").alias("steps"))
         paths = materialise(shortest, "paths")
         covered *= 2
     return paths

@@ -1,7 +1,7 @@
 """Joins and unions.
 
-None of them forces a broadcast. Spark broadcasts a side whose file size or measured shuffle size
-is under its threshold, and otherwise runs a shuffled join and splits the partitions of hot keys.
+Nothing is broadcast unmeasured. Spark broadcasts a side whose file size or shuffle size is under
+its threshold, and otherwise runs a shuffled join and splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name, with null for columns a table lacks."""
@@ -27,6 +29,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_per_member(rows: DataFrame, summary: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Like :func:`join_summary`, for a summary with at most one narrow row per member of ``dimension``.
+
+    Counting the dimension bounds the summary before it is computed. If that allows a broadcast,
+    the rows are not shuffled at all.
+    """
+    if dimension.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), key, "left")
+    return join_summary(rows, summary, [key])
+
+
 def flag_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``dimension``, in which ``key`` is unique, has the row's key."""
     members = dimension.select(key, F.lit(True).alias(flag))
@@ -38,10 +51,10 @@ def only_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return rows.join(dimension.select(key), key, "left_semi").select(*rows.columns)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not those of any of ``others``, null being equal to null."""
+def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join in which a null key equals a null key."""
     taken = others.select(*(F.col(key).alias(f"other_{key}") for key in keys))
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], "left_anti")
+    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
 
 
 def for_each_member(rows: DataFrame, dimension: DataFrame, block_size: int = 1_000) -> DataFrame:

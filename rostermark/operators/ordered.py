@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostermark.operators.joins import stack
+from rostermark.sources.scratch import materialise
 
 _BANDS_PER_DOUBLING = 16
 
@@ -17,36 +18,36 @@ def magnitude_band(value: str) -> Column:
     return F.floor(F.log2(F.greatest(F.col(value).cast("double"), F.lit(1.0))) * _BANDS_PER_DOUBLING)
 
 
-def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weight: str, band: Column) -> DataFrame:
-    """Add ``running``, the group's ``weight`` up to and including the row, and the group's ``total``.
+def running_totals(rows: DataFrame, groups: Sequence[str], order: str, band: Column, *weights: str) -> DataFrame:
+    """Add ``running_<weight>``, the group's sum up to and including the row, and its ``total_<weight>``.
 
-    ``band`` cuts a group into stretches of ``order`` and must not fall as that rises. Each stretch
-    is summed on its own and offset by the stretches before it. Group columns must not be null.
+    ``band`` cuts a group into stretches, and rows count in order of band and then ``order``. Each
+    stretch is summed on its own and offset by those before it. Group columns must not be null.
     """
     stretch = [*groups, "band"]
-    banded = rows.withColumn("band", band)
-    group = Window.partitionBy(*groups)
-    offsets = (
-        banded.groupBy(*stretch)
-        .agg(F.sum(weight).alias("weight"))
-        .select(
-            *stretch,
-            (F.sum("weight").over(group.orderBy("band")) - F.col("weight")).alias("offset"),
-            F.sum("weight").over(group).alias("total"),
-        )
+    banded = materialise(rows.withColumn("band", band), "stretches")
+    whole_group, so_far = Window.partitionBy(*groups), Window.partitionBy(*stretch).orderBy(order)
+    sums = banded.groupBy(*stretch).agg(*(F.sum(name).alias(name) for name in weights))
+    offsets = sums.select(
+        *stretch,
+        *((F.sum(name).over(whole_group.orderBy("band")) - F.col(name)).alias(f"before_{name}") for name in weights),
+        *(F.sum(name).over(whole_group).alias(f"total_{name}") for name in weights),
+    )
+    within = banded.withColumns({f"within_{name}": F.sum(name).over(so_far) for name in weights})
+    return within.join(offsets, stretch).select(
+        *rows.columns,
+        *((F.col(f"before_{name}") + F.col(f"within_{name}")).alias(f"running_{name}") for name in weights),
+        *(f"total_{name}" for name in weights),
     )
-    within = banded.withColumn("within", F.sum(weight).over(Window.partitionBy(*stretch).orderBy(order)))
-    running = (F.col("offset") + F.col("within")).alias("running")
-    return within.join(offsets, stretch).select(*rows.columns, running, "total")
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``size`` and exact ``median`` of the non-null values, read off their histogram."""
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("copies"))
-    ranked = running_totals(histogram, groups, value, "copies", magnitude_band(value))
-    through, before, total = F.col("running"), F.col("running") - F.col("copies"), F.col("total")
-    middle = ranked.where((before * 2 <= total) & (through * 2 >= total))
-    return middle.groupBy(*groups).agg(F.max("total").alias("size"), F.avg(value).alias("median"))
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
+    ranked = running_totals(histogram, groups, value, magnitude_band(value), "count")
+    through, size = F.col("running_count"), F.col("total_count")
+    middle = ranked.where(((through - F.col("count")) * 2 <= size) & (through * 2 >= size))
+    return middle.groupBy(*groups).agg(F.max(size).alias("size"), F.avg(value).alias("median"))
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, key: str, day: str, valid_from: str) -> DataFrame:

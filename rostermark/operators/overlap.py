@@ -38,10 +38,8 @@ _PAIRS = "id string, partner_id string, shared int"
 def closest_partners(members: DataFrame, count: int, task_items: int = TASK_ITEMS) -> DataFrame:
     """Each seeker's best ``count`` partners with their ``rank``: most items shared, then smallest id."""
     small, large = _split_by_size(members, task_items)
-    pairs = small.groupBy("group").applyInArrow(lambda group: closest_in_group(group, count), _PAIRS)
-    if not large.isEmpty():
-        pairs = pairs.unionByName(_closest_by_meeting(large, count))
-    return top_per_group(pairs, ["id"], count, F.desc("shared"), "partner_id")
+    pairs = small.groupBy("group").applyInArrow(lambda group: closest_in_group(group, count), f"{_PAIRS}, rank int")
+    return pairs if large.isEmpty() else pairs.unionByName(_closest_by_meeting(large, count))
 
 
 def stable_pairs(members: DataFrame, task_items: int = TASK_ITEMS) -> DataFrame:
@@ -74,29 +72,33 @@ def _with_profile(members: DataFrame) -> DataFrame:
     return materialise(join_summary(members, profiles, alike, "inner"), "profiles")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """File members under subsets of their items, among them the exact overlap with each of the other side."""
-    members = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "id")
-    is_short = F.size("items") <= _SUBSET_ITEMS
+def _all_subsets(members: DataFrame) -> DataFrame:
     masks = F.sequence(F.lit(1), F.pow(2, F.size("items")).cast("int") - 1)
     picked = [F.when(F.bit_get("mask", F.lit(at)) == 1, F.get("items", at)) for at in range(_SUBSET_ITEMS)]
-    subsets = (
-        members.where(is_short)
-        .withColumn("mask", F.explode(masks))
-        .withColumns({"meeting": F.concat_ws(";", *picked), "shared": F.bit_count("mask")})
+    return members.withColumn("mask", F.explode(masks)).select(
+        "group", F.concat_ws(";", *picked).alias("meeting"), F.bit_count("mask").alias("shared"), "id", "seeker"
     )
 
-    item = F.explode("items").alias("item")
-    long_sets = members.where(~is_short).select("group", F.col("id").alias("long_id"), (~F.col("seeker")).alias("seeker"), item)
-    both_members = F.array(F.struct("id", "seeker"), F.struct(F.col("long_id").alias("id"), (~F.col("seeker")).alias("seeker")))
-    intersections = (
+
+def _intersections(long_sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each long set and each member of the other side who shares an item with it, both under their overlap."""
+    item, other_side = F.explode("items").alias("item"), (~F.col("seeker")).alias("seeker")
+    both = F.array(F.struct("id", "seeker"), F.struct(F.col("long_id").alias("id"), other_side))
+    return (
         members.select("group", "id", "seeker", item)
-        .join(long_sets, ["group", "seeker", "item"])
+        .join(long_sets.select("group", F.col("id").alias("long_id"), other_side, item), ["group", "seeker", "item"])
         .groupBy("group", "id", "seeker", "long_id")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("group", F.array_join("items", ";").alias("meeting"), F.size("items").alias("shared"), F.inline(both_members))
+        .select("group", F.array_join("items", ";").alias("meeting"), F.size("items").alias("shared"), F.inline(both))
     )
-    return subsets.select(*_MEETING, "id", "seeker").unionByName(intersections).distinct()
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """File members under subsets of their items, among them the exact overlap with each of the other side."""
+    # Rows multiply from here on, so they are spread over all cores however few they still are.
+    members = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "id")
+    is_long = F.size("items") > _SUBSET_ITEMS
+    return _all_subsets(members.where(~is_long)).unionByName(_intersections(members.where(is_long), members)).distinct()
 
 
 def _closest_by_meeting(members: DataFrame, count: int) -> DataFrame:
@@ -117,7 +119,7 @@ def _closest_by_meeting(members: DataFrame, count: int) -> DataFrame:
         .agg(F.max("shared").alias("shared"))
     )
     best = top_per_group(offers, ["profile"], count, F.desc("shared"), "partner_id")
-    return join_summary(seekers, best, ["profile"], "inner").select("id", "partner_id", "shared")
+    return join_summary(seekers, best, ["profile"], "inner").select("id", "partner_id", "shared", "rank")
 
 
 def _stable_by_meeting(members: DataFrame) -> list[DataFrame]:
@@ -145,8 +147,8 @@ def _stable_by_meeting(members: DataFrame) -> list[DataFrame]:
 def _pair_queues(queued: DataFrame) -> DataFrame:
     """Number both queues of each meeting and pair equal numbers."""
     stretch = F.pmod(F.xxhash64("id"), F.lit(_QUEUE_STRETCHES))
-    numbered = running_totals(queued.withColumn("one", F.lit(1)), [*_MEETING, "seeker"], "id", "one", stretch)
-    places = numbered.groupBy(*_MEETING, "running").agg(
+    numbered = running_totals(queued.withColumn("one", F.lit(1)), [*_MEETING, "seeker"], "id", stretch, "one")
+    places = numbered.groupBy(*_MEETING, "running_one").agg(
         F.max(F.when(F.col("seeker"), F.col("id"))).alias("id"),
         F.max(F.when(~F.col("seeker"), F.col("id"))).alias("partner_id"),
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _PAIRS = pa.schema([("id", pa.string()), ("partner_id", pa.string()), ("shared", pa.int32())])
+_RANKED_PAIRS = _PAIRS.append(pa.field("rank", pa.int32()))
 
 
 class _Group:
@@ -33,12 +34,10 @@ class _Group:
             shared[self._holders[item]] += 1
         return shared
 
-    def table(self, pairs: list[tuple[int, int, int]]) -> pa.Table:
-        rows = [
-            {"id": self.seeker_ids[seeker], "partner_id": self.partner_ids[partner], "shared": shared}
-            for seeker, partner, shared in pairs
-        ]
-        return pa.Table.from_pylist(rows, _PAIRS)
+    def table(self, pairs: list[tuple[int, ...]], schema: pa.Schema) -> pa.Table:
+        """The pairs with ids in place of the seeker's and the partner's number."""
+        rows = ((self.seeker_ids[seeker], self.partner_ids[partner], *rest) for seeker, partner, *rest in pairs)
+        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def closest_in_group(members: pa.Table, count: int) -> pa.Table:
@@ -46,12 +45,12 @@ def closest_in_group(members: pa.Table, count: int) -> pa.Table:
     group, pairs = _Group(members), []
     for seeker in range(len(group.seeker_ids)):
         shared = group.overlaps(seeker)
-        for _ in range(count):
+        for rank in range(1, count + 1):
             best = shared.argmax()
             if shared[best]:
-                pairs.append((seeker, best, shared[best]))
+                pairs.append((seeker, best, shared[best], rank))
                 shared[best] = 0
-    return group.table(pairs)
+    return group.table(pairs, _RANKED_PAIRS)
 
 
 def stable_in_group(members: pa.Table) -> pa.Table:
@@ -71,4 +70,4 @@ def stable_in_group(members: pa.Table) -> pa.Table:
         else:
             pairs.append((seeker, best, shared[best]))
             free[best] = False
-    return group.table(pairs)
+    return group.table(pairs, _PAIRS)

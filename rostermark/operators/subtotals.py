@@ -38,4 +38,4 @@ def item_totals(rows: DataFrame, groups: Sequence[str], items: str, **aggregates
     totals = materialise(totals, "item-totals")
     is_whole_group = F.col("item").isNull()
     wholes = totals.where(is_whole_group).select("group", *(F.col(name).alias(f"group_{name}") for name in aggregates))
-    return totals.where(~is_whole_group).join(wholes, "group").select("group.*", "item", *aggregates, *wholes.columns[1:])
+    return totals.where(~is_whole_group).join(wholes, "group").select("group.*", "*").drop("group")

@@ -1,4 +1,4 @@
-"""Finding the terms of a vocabulary in documents.
+"""Finding and counting terms in documents.
 
 Both matchers look up each word of the text among the terms' first words, with an equi-join, and
 then compare what follows. No phrase is built, and only hits ever reach an aggregate.
@@ -61,3 +61,20 @@ def literal_hits(documents: DataFrame, text: str, vocabulary: DataFrame) -> Data
         F.col("may_close") | (F.col("left") > F.size("parts")),
     ]
     return _hits(positions, terms, matches).select(*documents.drop(text).columns, *vocabulary.columns)
+
+
+def item_frequencies(documents: DataFrame, items: str, *by: str) -> DataFrame:
+    """Per ``item`` of the array ``items``: the ``documents`` that hold it and its ``occurrences`` in all.
+
+    A document emits its items once as they are and once without repeats. Both counts are then
+    plain sums, which merge before the shuffle without any document's id.
+    """
+    twice = F.posexplode_outer(F.concat(items, F.array_distinct(items))).alias("at", "item")
+    is_occurrence = F.col("at") < F.col("length")
+    return (
+        documents.select(*by, items, F.size(items).alias("length"))
+        .select(*by, "length", twice)
+        .where(F.col("item").isNotNull())
+        .groupBy("item", *by)
+        .agg(F.count_if(~is_occurrence).alias("documents"), F.count_if(is_occurrence).alias("occurrences"))
+    )

@@ -9,7 +9,7 @@ from rostermark.catalog import query
 from rostermark.domain import MARKET
 from rostermark.functions.adverts import advertised_pay
 from rostermark.functions.numbers import or_zero, ratio
-from rostermark.operators.joins import join_summary, stack
+from rostermark.operators.joins import stack
 from rostermark.operators.ordered import exact_medians, magnitude_band, running_totals
 from rostermark.pay.uplift import paid_staff
 from rostermark.sources.entities import current_adverts, distinct_staff
@@ -21,25 +21,35 @@ def _offers(postings: DataFrame) -> DataFrame:
     return current_adverts(postings, *MARKET, advertised_pay().alias("pay")).drop("job_id").dropna()
 
 
-def with_market_position(staff: DataFrame, postings: DataFrame, benchmarks: DataFrame) -> DataFrame:
-    """Add to each employee how many adverts of their market pay more, and their salary over the median.
+def with_market_counts(staff: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add to each employee their market's ``market_staff``, ``market_adverts`` and ``better_paid_adverts``.
 
     Employees are not joined to adverts. The distinct salaries and offers of a market are laid on
     one scale, and a running count of the offers along it answers for every salary at once.
     """
-    staff = staff.withColumn("pay", or_zero("salary").cast("double"))
-    marks = stack([_offers(postings).withColumn("offer", F.lit(True)), staff.select(*MARKET, "pay").dropna()])
-    scale = marks.groupBy(*MARKET, "pay").agg(F.count("offer").alias("offers"))
-    counted = running_totals(scale, MARKET, "pay", "offers", magnitude_band("pay"))
-
-    medians = benchmarks.where(F.col("median_salary") > 0).select(*MARKET, "median_salary")
-    placed = join_summary(staff, counted, [*MARKET, "pay"]).join(medians, MARKET, "left")
-    better = F.when(F.col("salary").isNotNull(), or_zero(F.col("total") - F.col("running")))
-    return placed.select(
-        *staff.drop("pay").columns,
-        or_zero("total").alias("market_adverts"),
+    market = F.struct(*MARKET)
+    placed = staff.withColumns({"market": market, "pay": or_zero("salary").cast("double")})
+    marks = stack([placed, _offers(postings).withColumn("market", market)])
+    is_offer = F.col("employee_id").isNull()
+    scale = marks.groupBy("market", "pay").agg(F.count_if(is_offer).alias("offers"), F.count_if(~is_offer).alias("own"))
+    counted = running_totals(scale, ["market"], "pay", magnitude_band("pay"), "offers", "own")
+    better = F.when(F.col("salary").isNotNull(), F.col("total_offers") - F.col("running_offers"))
+    return placed.join(counted, ["market", "pay"]).select(
+        *staff.columns,
+        F.col("total_own").alias("market_staff"),
+        F.col("total_offers").alias("market_adverts"),
         better.alias("better_paid_adverts"),
-        ratio(better, "total").alias("better_paid_ratio"),
+    )
+
+
+def market_position(employees: DataFrame, postings: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Per employee: how many of their market's adverts pay more, and their salary over the published median."""
+    staff = with_market_counts(distinct_staff(employees, *MARKET, "salary"), postings)
+    return staff.join(benchmarks.where(F.col("median_salary") > 0), MARKET, "left").select(
+        "employee_id",
+        "market_adverts",
+        "better_paid_adverts",
+        ratio("better_paid_adverts", "market_adverts").alias("better_paid_ratio"),
         ratio("salary", "median_salary").alias("compa_ratio"),
     )
 
@@ -67,8 +77,7 @@ def median_comparison(employees: DataFrame, postings: DataFrame, benchmarks: Dat
 def employee_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each employee, pay against the median and how many local adverts for the occupation offer more."""
     inputs = Inputs(spark, data_dir)
-    staff = distinct_staff(inputs.employees, *MARKET, "salary")
-    return with_market_position(staff, inputs.job_postings, inputs.salary_benchmarks).drop(*MARKET, "salary")
+    return market_position(inputs.employees, inputs.job_postings, inputs.salary_benchmarks)
 
 
 @query

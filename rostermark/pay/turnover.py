@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.domain import MARKET, NATIONAL
 from rostermark.functions.numbers import clamp, or_zero, ratio
-from rostermark.operators.joins import join_summary
-from rostermark.pay.position import with_market_position
+from rostermark.pay.position import with_market_counts
 from rostermark.sources.entities import distinct_staff
 from rostermark.sources.inputs import Inputs
 
@@ -73,11 +72,8 @@ def turnover_risk(
     """
     salary = F.when(F.col("salary") >= MIN_YEARLY_SALARY, F.col("salary")).alias("salary")
     identity = ["department", "job_title", *MARKET]
-    staff = distinct_staff(employees, *identity, salary, "tenure_years")
-    headcounts = staff.groupBy(*MARKET).agg(F.count("*").alias("market_staff"))
     factors = (
-        with_market_position(staff, postings, salary_benchmarks)
-        .transform(join_summary, headcounts, MARKET)
+        with_market_counts(distinct_staff(employees, *identity, salary, "tenure_years"), postings)
         .transform(_local_or_national, salary_benchmarks.where(F.col("median_salary") > 0), "median_salary")
         .transform(_local_or_national, vacancy_benchmarks, "growth_rate")
         .select("employee_id", *identity, *(factor.alias(name) for name, factor in _factors().items()))

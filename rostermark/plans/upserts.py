@@ -1,7 +1,7 @@
 """Keeping stored adverts and the stored roster current from batches, without reloading them.
 
-A batch is merged with the stored rows of its own keys only, and only those are written. The newest
-record wins whenever it arrives, so batches may come in any order and more than once.
+Applying a batch costs as much as the batch, not as the table. The newest record of a key wins
+whenever it arrives, so batches may come in any order and more than once.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostermark.catalog import query
-from rostermark.operators.joins import stack
 from rostermark.operators.latest import latest_per_key
 from rostermark.plans.warehouse import Warehouse
 from rostermark.sources import roster_lines, schemas
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
-from rostermark.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -28,22 +26,22 @@ STORED_ADVERTS = StructType([*schemas.JOB_POSTINGS, *schemas.record(first_fetche
 STORED_ROSTER = StructType([*schemas.EMPLOYEES, *(schemas.ROSTER_LINES[name] for name in roster_lines.UPDATE_ORDER)])
 
 
+def _one_row_per_advert(fetches: DataFrame) -> DataFrame:
+    first_fetch = F.min("first_fetched_at").alias("first_fetched_at")
+    details = fetches.drop("job_id", "first_fetched_at").columns
+    return latest_per_key(fetches, ["job_id"], ["fetched_at"], columns=details, also=[first_fetch])
+
+
 def advert_table(warehouse: Warehouse) -> KeyedTable:
     """The stored table of each advert's latest row and the time it was first fetched."""
-    return KeyedTable(warehouse.spark, f"{warehouse.folder}/current/adverts", STORED_ADVERTS, ["job_id"])
+    path = f"{warehouse.folder}/current/adverts"
+    return KeyedTable(warehouse.spark, path, STORED_ADVERTS, ["job_id"], _one_row_per_advert)
 
 
 def apply_postings(table: KeyedTable, postings: DataFrame, label: str = "batch") -> None:
     """Insert the batch's new adverts and update its known ones."""
-    known = table.read().join(postings, "job_id", "left_semi")
-    merged = latest_per_key(
-        known.unionByName(postings.withColumn("first_fetched_at", F.col("fetched_at"))),
-        ["job_id"],
-        ["fetched_at"],
-        columns=postings.drop("job_id").columns,
-        also=[F.min("first_fetched_at").alias("first_fetched_at")],
-    )
-    table.upsert(merged, table.next_number(), label)
+    adverts = _one_row_per_advert(postings.withColumn("first_fetched_at", F.col("fetched_at")))
+    table.upsert(adverts, table.next_number(), label)
 
 
 def apply_posting_batches(table: KeyedTable, batches: Mapping[str, DataFrame]) -> None:
@@ -73,7 +71,8 @@ def fetch_periods(postings: DataFrame, periods: int) -> dict[str, DataFrame]:
 
 def roster_table(warehouse: Warehouse, employees: DataFrame) -> KeyedTable:
     """The stored roster, which starts out as ``employees`` with each person once."""
-    table = KeyedTable(warehouse.spark, f"{warehouse.folder}/current/roster", STORED_ROSTER, ["employee_id"])
+    path = f"{warehouse.folder}/current/roster"
+    table = KeyedTable(warehouse.spark, path, STORED_ROSTER, ["employee_id"], roster_lines.newest_records)
     if not table.versions():
         table.replace(roster_lines.baseline_records(employees), 0, "roster")
     return table
@@ -83,22 +82,17 @@ def apply_extracts(table: KeyedTable, lines: DataFrame, warehouse: Warehouse) ->
     """Merge the good lines into the stored roster and quarantine the bad ones under the write's number."""
     parsed, number = roster_lines.parse_roster_lines(lines), table.next_number()
     warehouse.quarantine(f"roster/write={number}", roster_lines.rejected_lines(parsed))
-    updates = materialise(roster_lines.accepted_lines(parsed), "roster-updates")
-    known = table.read().join(updates, "employee_id", "left_semi")
-    table.upsert(roster_lines.newest_records(known.unionByName(updates)), number, "extracts")
-
-
-def roster_changes(stored: DataFrame, employees: DataFrame) -> DataFrame:
-    """The stored roster with the line each record came from and how it compares with ``employees``."""
-    record, from_extract = F.struct(*schemas.EMPLOYEES.names), F.col("line_id").isNotNull()
-    replaced = stored.where(from_extract)
-    originals = employees.join(replaced, "employee_id", "left_semi").select("employee_id", record.alias("original"))
-    kind = F.when(F.col("original").isNull(), "inserted").when(F.col("original") != record, "updated")
-    compared = replaced.join(originals.distinct(), "employee_id", "left").withColumn("kind", kind)
-    return stack([compared, stored.where(~from_extract)]).select(
+    table.upsert(roster_lines.newest_records(roster_lines.accepted_lines(parsed)), number, "extracts")
+
+
+def roster_changes(current: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The stored roster with the line each record came from and how it compares with an earlier state."""
+    record = F.struct(*schemas.EMPLOYEES.names)
+    kind = F.when(F.col("earlier").isNull(), "inserted").when(F.col("earlier") != record, "updated")
+    return current.join(earlier.select("employee_id", record.alias("earlier")), "employee_id", "left").select(
         *schemas.EMPLOYEES.names,
         F.col("line_id").alias("source_line_id"),
-        F.coalesce("kind", F.lit("unchanged")).alias("change_kind"),
+        kind.otherwise("unchanged").alias("change_kind"),
     )
 
 
@@ -116,4 +110,4 @@ def merge_roster_extracts(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
     table = roster_table(warehouse, inputs.employees)
     apply_extracts(table, inputs.spread("roster_lines"), warehouse)
-    return roster_changes(table.read(), inputs.employees)
+    return roster_changes(table.read(), inputs.employees.distinct())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins carry no broadcast hints: Spark broadcasts a side only if its measured size allows it,
-    # and otherwise splits the partitions of hot keys, even where that costs another shuffle.
+    # Where a side proves too large to broadcast, Spark is to split the partitions of hot keys,
+    # even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

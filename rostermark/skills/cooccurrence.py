@@ -50,7 +50,7 @@ def families(postings: DataFrame, min_adverts: int = 3, min_overlap: Fraction =
     that have either.
     """
     baskets = weighted_baskets(advert_skills(postings), "skills")
-    skills = baskets.select(F.explode("items").alias("node"), "weight").groupBy("node").agg(F.sum("weight").alias("adverts"))
+    skills = baskets.withColumn("node", F.explode("items")).groupBy("node").agg(F.sum("weight").alias("adverts"))
     components = connected_components(_links(baskets, min_adverts, min_overlap))
     return skills.join(components, "node", "left").select(
         F.col("node").alias("skill"),

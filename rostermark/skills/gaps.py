@@ -15,6 +15,7 @@ from rostermark.functions.skills import join_skills, skill_set, split_skills
 from rostermark.functions.text import ascii_lower
 from rostermark.operators.joins import join_summary
 from rostermark.operators.terms import token_hits
+from rostermark.skills.demand import staff_skills
 from rostermark.skills.mining import read_descriptions, spelled
 from rostermark.sources.entities import distinct_staff
 from rostermark.sources.inputs import Inputs
@@ -86,12 +87,15 @@ def skills_gap(employees: DataFrame, required: DataFrame, *, ignore_case: bool =
     lists = materialise(_requirement_lists(required), "requirements")
     staff = distinct_staff(employees, "name", "job_title", "department", "soc_code", "skills")
     if ignore_case:
-        missing = F.filter("required", lambda skill: ~F.array_contains(skill_set("skills"), F.lower(skill)))
+        held = skill_set("skills")
+        missing = F.filter("required", lambda skill: ~F.array_contains("held", F.lower(skill)))
     else:
-        missing = F.array_except("required", split_skills("skills"))
+        held = split_skills("skills")
+        missing = F.array_except("required", "held")
     needed = F.size("required").cast("bigint")
     matched = needed - F.size("missing")
-    gaps = staff.join(lists, "soc_code").withColumn("missing", missing).select(
+    compared = staff.withColumn("held", held).join(lists, "soc_code").withColumn("missing", missing)
+    gaps = compared.select(
         "employee_id",
         F.col("name").alias("employee_name"),
         "job_title",
@@ -111,9 +115,8 @@ def training_priorities(employees: DataFrame, required: DataFrame) -> DataFrame:
     """
     team = ["department", "soc_code"]
     # No held skill is empty, so the empty term can count the team's members in the same aggregate.
-    terms = F.explode(F.array_append(skill_set("skills"), ""))
-    counts = distinct_staff(employees, *team, "skills").select(*team, terms.alias("term")).groupBy(*team, "term").count()
-    counts = materialise(counts, "held-skills")
+    held = staff_skills(employees, *team).withColumn("term", F.explode(F.array_append("skills", "")))
+    counts = materialise(held.groupBy(*team, "term").count(), "held-skills")
     required = materialise(required.select("soc_code", "term"), "requirements")
 
     needing = counts.where(F.col("term") == "").drop("term").join(required, "soc_code").withColumn("held", F.lit(0))
@@ -123,7 +126,8 @@ def training_priorities(employees: DataFrame, required: DataFrame) -> DataFrame:
         .groupBy("department", F.col("term").alias("skill"))
         .agg(F.sum("count").alias("staff_requiring"), (F.sum("count") - F.sum("held")).alias("staff_missing"))
     )
-    return needs.withColumn("priority", F.rank().over(Window.partitionBy("department").orderBy(F.desc("staff_missing"))))
+    most_missed_first = Window.partitionBy("department").orderBy(F.desc("staff_missing"))
+    return needs.withColumn("priority", F.rank().over(most_missed_first))
 
 
 @query

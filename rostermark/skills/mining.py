@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from rostermark.catalog import query
 from rostermark.functions.skills import display_name, join_skills, skill_set
-from rostermark.operators.joins import join_summary
+from rostermark.operators.joins import join_per_member
 from rostermark.operators.ranking import top
-from rostermark.operators.terms import literal_hits, token_hits
+from rostermark.operators.terms import item_frequencies, literal_hits, token_hits
 from rostermark.sources import schemas
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.files import publish_csv, read_json_array
@@ -49,10 +49,15 @@ def spelled(vocabulary: DataFrame) -> DataFrame:
     return vocabulary.select("term_id", "term", display_name("term").alias("display_name"))
 
 
-def term_counts(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The ``term_count`` per description and ``term_id``. A null id only stands for its description."""
+def _hit_lists(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each description with the term id of every occurrence in it, as ``hits``."""
     hits = token_hits(descriptions, "description_text", vocabulary)
-    return hits.groupBy(*_DESCRIPTION, "term_id").agg(F.count("term_id").alias("term_count"))
+    return hits.groupBy(*_DESCRIPTION).agg(F.collect_list("term_id").alias("hits"))
+
+
+def term_frequencies(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per ``term_id`` that occurs: the ``documents`` that hold it and its ``occurrences`` in all."""
+    return item_frequencies(_hit_lists(descriptions, vocabulary), "hits").withColumnRenamed("item", "term_id")
 
 
 def inverse_document_frequency(document_count: Column, descriptions: DataFrame) -> Column:
@@ -66,15 +71,21 @@ def ranked_terms(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     An entry has ``term``, ``display_name``, ``term_count`` and ``score``, the TF-IDF weight over the
     description's Euclidean norm. Scores equal to four decimals keep the vocabulary's order. The text
-    is read once: the sparse counts are stored, and serve both frequencies and scores.
+    is read once: one shuffle of each description's hits serves both the frequencies and the scores.
     """
-    counts = materialise(term_counts(descriptions, vocabulary), "term-counts")
-    frequencies = counts.groupBy("term_id").count().join(spelled(vocabulary), "term_id")
-    idf = frequencies.withColumn("idf", inverse_document_frequency(F.col("count"), descriptions))
+    idf = (
+        term_frequencies(descriptions, vocabulary)
+        .join(spelled(vocabulary), "term_id")
+        .withColumn("idf", inverse_document_frequency(F.col("documents"), descriptions))
+    )
     weight = (F.col("term_count") * F.col("idf")).alias("weight")
     entry = F.when(F.col("term").isNotNull(), F.struct("term_id", "term", "display_name", "term_count", weight))
     weighted = (
-        join_summary(counts, idf, ["term_id"])
+        _hit_lists(descriptions, vocabulary)
+        .select(*_DESCRIPTION, F.explode_outer("hits").alias("term_id"))
+        .groupBy(*_DESCRIPTION, "term_id")
+        .agg(F.count("*").alias("term_count"))
+        .transform(join_per_member, idf, vocabulary, "term_id")
         .groupBy(*_DESCRIPTION)
         .agg(F.collect_list(entry).alias("terms"), F.sqrt(F.sum(weight * weight)).alias("norm"))
     )
@@ -108,7 +119,8 @@ def extract_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def tfidf_weights(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per description and term in it, with its count, score and rank."""
     entries = ranked_terms(descriptions, vocabulary).select("jd_id", F.posexplode("terms").alias("at", "entry"))
-    return entries.select("jd_id", "entry.term", "entry.term_count", "entry.score", (F.col("at") + 1).alias("term_rank"))
+    rank = (F.col("at") + 1).alias("term_rank")
+    return entries.select("jd_id", "entry.term", "entry.term_count", "entry.score", rank)
 
 
 def scan_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -117,10 +129,14 @@ def scan_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return _as_skill_list(hits.groupBy(*_DESCRIPTION).agg(_found("display_name").alias("terms")))
 
 
-def richest_descriptions(extracted: DataFrame, count: int = 3) -> DataFrame:
-    """The rows of :func:`extract_skills` with the most skills."""
-    shown = extracted.select("jd_id", "soc_code", "job_title", "skills_count", "extracted_skills")
-    return top(shown, count, F.desc("skills_count"), "jd_id")
+def count_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each description's ``skills_count`` as :func:`extract_skills` gives it, without the work of ranking."""
+    return _hit_lists(descriptions, vocabulary).select("jd_id", F.size(F.array_distinct("hits")).alias("skills_count"))
+
+
+def richest_descriptions(counted: DataFrame, count: int = 3) -> DataFrame:
+    """The descriptions with the highest ``skills_count``."""
+    return top(counted, count, F.desc("skills_count"), "jd_id")
 
 
 def advert_text_skills(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -160,7 +176,8 @@ def keyword_scan_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skill_rich_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three job descriptions that ask for the most skills."""
     inputs = Inputs(spark, data_dir)
-    return richest_descriptions(extract_skills(read_descriptions(inputs), inputs.skill_terms))
+    richest = richest_descriptions(extract_skills(read_descriptions(inputs), inputs.skill_terms))
+    return richest.select("rank", "jd_id", "soc_code", "job_title", "skills_count", "extracted_skills")
 
 
 @query

@@ -50,7 +50,9 @@ def nearest_occupations(profiles: DataFrame, count: int = 5) -> DataFrame:
     cosine = F.col("product") / F.sqrt(F.col("source_square") * F.col("target_square"))
     scored = pairs.withColumn("similarity", F.least(cosine, F.lit(1.0)))
     nearest = top_per_group(scored, ["source"], count, F.round("similarity", SIMILARITY_DECIMALS).desc(), "target")
-    return nearest.select(F.col("source").alias("soc_code"), "rank", F.col("target").alias("similar_soc_code"), "similarity")
+    return nearest.select(
+        F.col("source").alias("soc_code"), "rank", F.col("target").alias("similar_soc_code"), "similarity"
+    )
 
 
 def retraining_moves(

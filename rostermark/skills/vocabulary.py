@@ -10,20 +10,16 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.functions.numbers import or_zero
 from rostermark.functions.text import MAX_PHRASE_WORDS, phrases, tokens
-from rostermark.skills.mining import inverse_document_frequency, read_descriptions, spelled, term_counts
+from rostermark.operators.terms import item_frequencies
+from rostermark.skills.mining import inverse_document_frequency, read_descriptions, spelled, term_frequencies
 from rostermark.sources.inputs import Inputs
 
 
 def term_usage(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per term: its descriptions, occurrences and IDF, and whether the token miner could find it at all."""
-    usage = (
-        term_counts(descriptions, vocabulary)
-        .groupBy("term_id")
-        .agg(F.count("*").alias("documents"), F.sum("term_count").alias("occurrences"))
-    )
     words = tokens("term")
     matchable = F.size(words).between(1, MAX_PHRASE_WORDS) & (F.array_join(words, " ") == F.col("term"))
-    return vocabulary.join(usage, "term_id", "left").select(
+    return vocabulary.join(term_frequencies(descriptions, vocabulary), "term_id", "left").select(
         "term",
         or_zero("documents").alias("document_count"),
         or_zero("occurrences").alias("occurrence_count"),
@@ -35,24 +31,12 @@ def term_usage(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def missing_phrases(
     descriptions: DataFrame, vocabulary: DataFrame, min_documents: int = 3, max_share: Fraction = Fraction(1, 5)
 ) -> DataFrame:
-    """Phrases outside the vocabulary that recur, but not so widely that they are mere boilerplate.
-
-    Each description emits its phrases once as occurrences and once, without repeats, as documents.
-    Both counts are then plain sums, which merge before the shuffle without a description's id.
-    """
-    listed = (
+    """Phrases outside the vocabulary that recur, but not so widely that they are mere boilerplate."""
+    counted = (
         descriptions.select("soc_code", tokens("description_text").alias("words"))
         .select("soc_code", phrases("words").alias("phrases"))
-        .select(
-            "soc_code",
-            F.size("phrases").alias("occurrences"),
-            F.posexplode(F.concat("phrases", F.array_distinct("phrases"))).alias("at", "phrase"),
-        )
-    )
-    is_occurrence = F.col("at") < F.col("occurrences")
-    counted = (
-        listed.groupBy("phrase", "soc_code")
-        .agg(F.count_if(~is_occurrence).alias("documents"), F.count_if(is_occurrence).alias("occurrences"))
+        .transform(item_frequencies, "phrases", "soc_code")
+        .withColumnRenamed("item", "phrase")
         .groupBy("phrase")
         .agg(
             F.size(F.split("phrase", " ")).alias("word_count"),

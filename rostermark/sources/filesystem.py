@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever file system Spark is configured for."""
+"""Paths on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -28,3 +28,9 @@ def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has completed."""
     filesystem, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    filesystem, location = _resolve(spark, own_folder)
+    filesystem.deleteOnExit(location)

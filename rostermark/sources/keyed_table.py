@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostermark.operators.joins import stack, without_keys
+from rostermark.operators.joins import match_keys, stack
 from rostermark.operators.latest import latest_per_key
 from rostermark.sources.files import no_rows
 from rostermark.sources.filesystem import finished_outputs
@@ -38,12 +39,16 @@ class KeyedTable:
     marked that folder complete. A write that stops half-way is thus never seen, and readers keep
     the last complete state. Every ``compact_every`` upserts the table is written in full, which
     bounds the work of reading it. One writer at a time is assumed.
+
+    The last row written for a key stands, unless ``merge`` is given to reduce a key's rows to one.
+    Either way a key's rows are brought together on reading, so an upsert never scans the table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: list[str]
+    merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
 
     def versions(self) -> list[Version]:
@@ -84,12 +89,15 @@ class KeyedTable:
     def _combine(self, live: list[Version]) -> DataFrame:
         if not live:
             return no_rows(self.spark, self.schema)
-        full, *later = live
+        base, later = self._rows(live[0]), live[1:]
         if not later:
-            return self._rows(full)
+            return base
         changes = stack(self._rows(version).withColumn("version", F.lit(version.number)) for version in later)
-        changed = latest_per_key(changes, self.keys, ["version"]).drop("version")
-        return without_keys(self._rows(full), changes, self.keys).unionByName(changed)
+        if self.merge:
+            changed = self.merge(match_keys(base, changes, self.keys, "left_semi").unionByName(changes.drop("version")))
+        else:
+            changed = latest_per_key(changes, self.keys, ["version"]).drop("version")
+        return match_keys(base, changes, self.keys, "left_anti").unionByName(changed)
 
     def _rows(self, version: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")

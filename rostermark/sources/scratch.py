@@ -1,7 +1,7 @@
 """Intermediate tables in the folder that every executor can reach.
 
-The folder is the one named by ``spark.checkpoint.dir``. Nothing in it is removed by the library;
-give it an expiry rule, as for any checkpoint folder.
+The folder is the one named by ``spark.checkpoint.dir``. An application removes the intermediate
+tables it wrote there when it ends, and nothing else.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostermark.sources.filesystem import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +44,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     rows.write.parquet(path)
+    remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
