@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.functions.adverts import advertised_pay, posted_on
 from rostermark.functions.numbers import clamp, or_zero
-from rostermark.models.training import TRAIN, TRAIN_BEFORE, split_by_date, trait_encoder, value_trait, word_traits
+from rostermark.models.training import TRAIN, TRAIN_BEFORE, fit_encoder, split_by_date, value_trait, word_traits
+from rostermark.operators.ordered import magnitude_band
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
@@ -44,20 +46,28 @@ def _prepared(postings: DataFrame, train_before: date) -> DataFrame:
     )
 
 
+def _usual_range(train: DataFrame) -> tuple[float, float]:
+    """The range of pay without its tails, from a histogram of at most about a thousand bands."""
+    bands = train.groupBy(magnitude_band("pay")).agg(F.count("*"), F.min("pay"), F.max("pay")).collect()
+    _, counts, lows, highs = zip(*sorted(bands))
+    first, last = np.searchsorted(np.cumsum(counts) / sum(counts), [TAIL_SHARE, 1 - TAIL_SHARE])
+    return lows[first], highs[last]
+
+
 def estimated_pay(postings: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Every advert with its split, its stated pay, and an estimate within the range usual in training."""
     prepared = materialise(_prepared(postings, train_before), "advert-traits")
     train = prepared.where(F.col("split") == TRAIN)
-    usual_range = train.approxQuantile("pay", [TAIL_SHARE, 1 - TAIL_SHARE], TAIL_SHARE / 10)
-    if not usual_range:
+    if train.isEmpty():
         return prepared.select("job_id", "split", "pay", F.lit(None).cast("double").alias("estimated_pay"))
+    low, high = _usual_range(train)
     stages = [
-        trait_encoder(MODEL_FEATURES),
+        fit_encoder(train, MODEL_FEATURES),
         VectorAssembler(inputCols=["features", "years"], outputCol="design"),
         LinearRegression(featuresCol="design", solver="normal", regParam=RIDGE),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumn("label", F.log(clamp(F.col("pay"), *usual_range))))
-    estimate = clamp(F.exp("prediction"), *usual_range)
+    model = Pipeline(stages=stages).fit(train.withColumn("label", F.log(clamp(F.col("pay"), low, high))))
+    estimate = clamp(F.exp("prediction"), low, high)
     return model.transform(prepared).select("job_id", "split", "pay", estimate.alias("estimated_pay"))
 
 

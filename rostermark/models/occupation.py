@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.models.training import TRAIN, TRAIN_BEFORE, split_by_date, trait_encoder, word_traits
+from rostermark.models.training import TRAIN, TRAIN_BEFORE, fit_encoder, split_by_date, word_traits
 from rostermark.operators.joins import flag_known
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.inputs import Inputs
@@ -29,7 +29,7 @@ def text_traits() -> Column:
 
 def fit_occupation_model(adverts: DataFrame) -> PipelineModel:
     """Naive Bayes from ``traits`` to ``soc_code``. The model adds ``predicted_soc_code`` and can be saved."""
-    encoder = trait_encoder(MODEL_WORDS).fit(adverts)
+    encoder = fit_encoder(adverts, MODEL_WORDS)
     codes = StringIndexer(inputCol="soc_code", outputCol="label", stringOrderType="alphabetAsc").fit(adverts)
     classifier = NaiveBayes(smoothing=SMOOTHING).fit(codes.transform(encoder.transform(adverts)))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_soc_code", labels=codes.labels)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.models.training import trait_encoder
+from rostermark.models.training import fit_encoder
 from rostermark.operators.joins import only_known
 from rostermark.skills.demand import staff_skills
 from rostermark.sources.inputs import Inputs
@@ -24,10 +24,10 @@ def talent_pools(employees: DataFrame, vocabulary: DataFrame, pools: int = 20, s
     staff = materialise(staff, "staff-skills").withColumn("skill_count", F.size("traits"))
     if staff.isEmpty():
         return staff.select("employee_id", "skill_count", F.lit(0).alias("cluster_id"))
-    encoder = trait_encoder(vocabulary.count()).fit(staff)
-    profiles = staff.groupBy(F.sort_array("traits").alias("traits")).count()
+    profiles = materialise(staff.groupBy(F.sort_array("traits").alias("traits")).count(), "skill-profiles")
+    encoder = fit_encoder(profiles, vocabulary.count())
     clustering = KMeans(k=pools, seed=seed, maxIter=15, tol=0.01, weightCol="count", predictionCol="cluster_id")
-    model = clustering.fit(encoder.transform(materialise(profiles, "skill-profiles")))
+    model = clustering.fit(encoder.transform(profiles))
     return model.transform(encoder.transform(staff)).select("employee_id", "skill_count", "cluster_id")
 
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermark.functions.adverts import posted_on
@@ -30,6 +30,11 @@ def value_trait(column: str) -> Column:
     return F.array(F.concat_ws("=", F.lit(column), folded(column)))
 
 
-def trait_encoder(size: int) -> CountVectorizer:
-    """Turns the array ``traits`` into a 0/1 vector ``features`` over the ``size`` commonest in training."""
-    return CountVectorizer(inputCol="traits", outputCol="features", vocabSize=size, binary=True)
+def fit_encoder(rows: DataFrame, size: int) -> CountVectorizerModel:
+    """Learn to turn the array ``traits`` into a 0/1 vector ``features`` over the ``size`` commonest traits.
+
+    Ties go by name, so the same rows always give the same vectors.
+    """
+    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    commonest = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(size)]
+    return CountVectorizerModel.from_vocabulary(commonest, inputCol="traits", outputCol="features", binary=True)

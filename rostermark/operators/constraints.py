@@ -1,4 +1,8 @@
-"""The column constraints of a relational schema, evaluated per row."""
+"""The column types of a relational schema, evaluated per row.
+
+Each type says whether a value is in ``breach`` of it, how to ``cast`` one that is not, and how the
+result is written as a SQL ``literal``.
+"""
 
 from __future__ import annotations
 
@@ -28,6 +32,9 @@ class Text:
     def cast(self, value: Column) -> Column:
         return value
 
+    def literal(self, value: Column) -> Column:
+        return F.concat(F.lit("'"), F.replace(value, F.lit("'"), F.lit("''")), F.lit("'"))
+
 
 @dataclass(frozen=True)
 class Number:
@@ -48,6 +55,9 @@ class Number:
     def cast(self, value: Column) -> Column:
         return value.try_cast(self.sql_type)
 
+    def literal(self, value: Column) -> Column:
+        return value.cast("string")
+
 
 @dataclass(frozen=True)
 class Day:
@@ -65,6 +75,9 @@ class Day:
     def cast(self, value: Column) -> Column:
         return leading_date(value)
 
+    def literal(self, value: Column) -> Column:
+        return F.concat(F.lit("DATE '"), value.cast("string"), F.lit("'"))
+
 
 Declaration = Mapping[str, Text | Number | Day]
 

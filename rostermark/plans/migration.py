@@ -72,9 +72,14 @@ def judged_adverts(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return _judge_with_code(adverts, FACT_MARKET_VACANCIES, taxonomy)
 
 
+def target_name(column: str) -> str:
+    """What the target calls a column. Only ``created`` changes, from free text to a date."""
+    return "created_date" if column == "created" else column
+
+
 def accepted_rows(judged: DataFrame, declaration: Declaration) -> DataFrame:
     """The rows that fit, as the target table holds them."""
-    return cast_to(judged.where("accepted"), declaration).withColumnRenamed("created", "created_date")
+    return cast_to(judged.where("accepted"), declaration).toDF(*map(target_name, declaration))
 
 
 def migrate(judged: DataFrame, declaration: Declaration, table: str, warehouse: Warehouse) -> DataFrame:

@@ -4,15 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
+from rostermark.domain import NATIONAL
+from rostermark.functions.columns import mapped
+from rostermark.functions.text import folded
 from rostermark.operators.joins import stack
 from rostermark.sources.inputs import Inputs
 
 _TABLES_WITH_MARKET = ("employees", "job_postings", "salary_benchmarks", "labour_supply")
 
+# Other names under which feeds give a known region, in lower case.
+REGION_ALIASES = {"uk": NATIONAL.lower()}
+
+
+def _members(dimensions: Mapping[str, DataFrame], value: str) -> DataFrame:
+    return stack(rows.select(F.lit(key), key).toDF("column_name", value) for key, rows in dimensions.items())
+
 
 def orphans(tables: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and key column, the values that the key's dimension lacks, null among them.
@@ -22,8 +32,20 @@ def orphans(tables: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]
     cell = ["column_name", "orphan_value"]
     used = stack(rows.select(F.lit(name).alias("table_name"), *dimensions) for name, rows in tables.items())
     counts = used.unpivot("table_name", None, *cell).groupBy("table_name", *cell).agg(F.count("*").alias("row_count"))
-    known = stack(dimension.select(F.lit(key), key).toDF(*cell) for key, dimension in dimensions.items())
-    return counts.join(known, cell, "left_anti").select(*counts.columns)
+    return counts.join(_members(dimensions, "orphan_value"), cell, "left_anti").select(*counts.columns)
+
+
+def _plain_form(key: str) -> Column:
+    """A key without what keying and spreadsheets do to it: case, spaces, a ``.0``, lost leading zeros."""
+    return F.coalesce(mapped(folded(key), REGION_ALIASES), F.regexp_replace(folded(key), r"^0+|\.0+$", ""))
+
+
+def with_repairs(found: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to :func:`orphans` the ``suggested_value``: the dimension's member of the same plain form, if only one."""
+    members = _members(dimensions, "member").groupBy("column_name", _plain_form("member").alias("form"))
+    sole = members.agg(F.when(F.count("*") == 1, F.min("member")).alias("suggested_value"))
+    matched = found.withColumn("form", _plain_form("orphan_value")).join(sole, ["column_name", "form"], "left")
+    return matched.select(*found.columns, "suggested_value")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -41,12 +63,21 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _dimensions(inputs: Inputs) -> dict[str, DataFrame]:
+    return {"soc_code": inputs.occupations, "region": inputs.region_factors}
+
+
 @query
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupation codes and regions that facts and benchmarks use but the dimensions lack."""
     inputs = Inputs(spark, data_dir)
-    tables = {name: inputs.read(name) for name in _TABLES_WITH_MARKET}
-    return orphans(tables, {"soc_code": inputs.occupations, "region": inputs.region_factors})
+    return orphans({name: inputs.read(name) for name in _TABLES_WITH_MARKET}, _dimensions(inputs))
+
+
+@query
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orphan codes and regions with the known one that each was probably meant to be."""
+    return with_repairs(orphan_keys(spark, data_dir), _dimensions(Inputs(spark, data_dir)))
 
 
 @query

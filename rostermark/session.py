@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows are narrow and the work after a shuffle is heavy, so small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A refresh compiles more than the default 100 stages, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Sketches and skill lists are small, so many groups fit in memory before sorting pays off.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streams keep state per advert and never expire it, which is more than a heap should hold.

@@ -108,6 +108,16 @@ def skills_gap(employees: DataFrame, required: DataFrame, *, ignore_case: bool =
     return gaps.orderBy("skills_match_pct", "employee_id")
 
 
+def skill_matrix(employees: DataFrame, required: DataFrame) -> DataFrame:
+    """The detail behind :func:`skills_gap`: one row per employee and required skill, with ``has_skill``."""
+    staff = distinct_staff(employees, "soc_code", "skills").withColumn("held", split_skills("skills"))
+    return (
+        staff.join(materialise(_requirement_lists(required), "requirements"), "soc_code")
+        .withColumn("skill", F.explode("required"))
+        .select("employee_id", "soc_code", "skill", F.array_contains("held", F.col("skill")).alias("has_skill"))
+    )
+
+
 def training_priorities(employees: DataFrame, required: DataFrame) -> DataFrame:
     """Per department and required term: who needs it, who lacks it in any case, and its rank by the latter.
 
@@ -156,6 +166,13 @@ def skills_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills_gap(inputs.employees, required_terms(read_descriptions(inputs), inputs.skill_terms))
 
 
+@query
+def employee_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee against each skill their occupation requires, for filtering and pivoting by skill."""
+    inputs = Inputs(spark, data_dir)
+    return skill_matrix(inputs.employees, required_terms(read_descriptions(inputs), inputs.skill_terms))
+
+
 @query
 def training_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each department, the required skills ranked by how many of its staff lack them."""

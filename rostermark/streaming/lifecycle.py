@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.functions.dates import utc_date
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
 from rostermark.sources.schemas import BIGINT, TEXT, TIMESTAMP, record
@@ -49,11 +48,11 @@ def _chain(spans: DataFrame, *keys: str) -> DataFrame:
 def advert_lifecycles(fetches: DataFrame) -> DataFrame:
     """Per advert, from its distinct fetches: when it was seen, its first and last offer, and its raises.
 
-    Fetches are chained within each day first, so a much-fetched advert is spread over many tasks.
+    Fetches are chained within each minute first, so a much-fetched advert is spread over many tasks.
     """
     spans = fetches.select("job_id", "fetched_at", "fetched_at", F.lit(1), "salary_max", "salary_max", F.lit(0))
-    days = _chain(spans.toDF(*LIFECYCLES.names).withColumn("day", utc_date("first_seen")), "job_id", "day")
-    return _chain(days, "job_id")
+    spans = spans.toDF(*LIFECYCLES.names).withColumn("minute", F.floor(F.unix_seconds("first_seen") / 60))
+    return _chain(_chain(spans, "job_id", "minute"), "job_id")
 
 
 def lifecycle_job(postings: DataFrame, folder: str) -> StreamJob:

@@ -34,7 +34,8 @@ def pay_alerts(postings: DataFrame, employees: DataFrame) -> DataFrame:
     """Each fetch whose lowest offer beats the market's mean internal pay even after the high uplift.
 
     The roster is summarised and stored once rather than per batch, and only fetches that raise an
-    alert are remembered.
+    alert are remembered. A stream drops duplicates only after its shuffle, so they are dropped per
+    input partition first; otherwise all copies of one fetch would go to a single task.
     """
     markets = paid_staff(employees).groupBy(*MARKET)
     internal = markets.agg(F.count("*").alias("staff_count"), exact_sum("salary").alias("payroll"))
@@ -43,6 +44,9 @@ def pay_alerts(postings: DataFrame, employees: DataFrame) -> DataFrame:
         postings.join(materialise(internal, "internal-pay"), MARKET)
         .where(beats_uplift(exact("salary_min") * F.col("staff_count"), F.col("payroll")))
         .select(*fetch, *MARKET, "salary_min", "staff_count", mean_salary)
+        .withColumn("lane", F.spark_partition_id())
+        .dropDuplicates([*fetch, "lane"])
+        .drop("lane")
         .dropDuplicates(fetch)
     )
 

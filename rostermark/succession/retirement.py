@@ -1,18 +1,21 @@
-"""Retirement exposure checked against HR's records and against the labour market."""
+"""Retirement exposure over the years ahead, against HR's records and against the labour market."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.domain import MARKET
+from rostermark.domain import MARKET, RETIREMENT_AGE
 from rostermark.functions.columns import holds
 from rostermark.functions.numbers import ratio
-from rostermark.functions.staff import near_retirement, retirement_band
+from rostermark.functions.staff import lacks_successor, near_retirement, needs_successor, retirement_band
 from rostermark.sources.entities import distinct_staff
 from rostermark.sources.inputs import Inputs
 
+# The age at which staff are expected to leave: five years after they count as near retirement.
+LEAVING_AGE = RETIREMENT_AGE + 5
+
 
 def band_agreement(employees: DataFrame) -> DataFrame:
     """Employees per department by the risk band HR recorded and the band their age implies."""
@@ -41,6 +44,29 @@ def excess_retirements(employees: DataFrame, labour_supply: DataFrame) -> DataFr
     )
 
 
+def expected_leavers(employees: DataFrame) -> DataFrame:
+    """Per occupation and year ahead: who reaches the leaving age, and the share of today's staff gone by then.
+
+    Year 0 holds those who are past it already. The years run as far as succession is planned.
+    """
+    years_ahead = F.when(needs_successor(), F.greatest(LEAVING_AGE - F.col("age"), F.lit(0))).alias("years_ahead")
+    occupation = Window.partitionBy("soc_code")
+    gone = F.sum("leavers").over(occupation.orderBy(F.asc_nulls_last("years_ahead")))
+    return (
+        distinct_staff(employees, "soc_code", years_ahead, lacks_successor().alias("uncovered"))
+        .groupBy("soc_code", "years_ahead")
+        .agg(F.count("*").alias("leavers"), F.count_if("uncovered").alias("without_successor"))
+        .withColumn("cumulative_share", gone / F.sum("leavers").over(occupation))
+        .dropna(subset="years_ahead")
+    )
+
+
+@query
+def retirement_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each occupation's expected retirements in each of the next ten years, with and without a successor."""
+    return expected_leavers(Inputs(spark, data_dir).employees)
+
+
 @query
 def retirement_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the retirement risk band that HR recorded differs from the one the age implies."""

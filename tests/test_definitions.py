@@ -1,10 +1,12 @@
 """Every query that has a SQL definition returns exactly its rows, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
 from rostermark.catalog import named_queries, sql_definition, sql_files
-from tests.support import assert_matches_definition, assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql
 
 DEFINED = sorted(named_queries().keys() & sql_files().keys())
 
@@ -17,10 +19,25 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of each selected case. Queries this small mostly wait, so several are run at a time."""
+    queries, compared = named_queries(), test_query_matches_its_definition
+    selected = [item.callspec.params for item in request.session.items if getattr(item, "function", None) is compared]
+    folders = {tables: request.getfixturevalue(tables).folder for tables in {case["tables"] for case in selected}}
+
+    def run(name, tables):
+        return queries[name](spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables).folder
-    assert_matches_definition(named_queries()[name](spark, folder), name, folder)
+def test_query_matches_its_definition(request, results, name, tables):
+    expected = run_sql(request.getfixturevalue(tables).folder, sql_definition(name))
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", DEFINED)

@@ -1,11 +1,15 @@
 """What ingestion, migration and upserts store, beyond the rows they return."""
 
+from pathlib import Path
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from rostermark.plans import ingest, migration, upserts
-from tests.builders import employee, instant, line, table
-from tests.support import assert_matches_definition, rows
+from rostermark.plans import ingest, migration, sql_script, upserts
+from tests.awkward import awkward_tables
+from tests.builders import employee, instant, line, table, write_tables
+from tests.support import assert_matches_definition, assert_same_table, rows
 
 
 def quarantined(warehouse, name):
@@ -44,6 +48,26 @@ def test_migration_splits_rows_between_table_and_quarantine(spark, small, wareho
     assert refused == rows(judged.where("NOT accepted"), key, "violations") != []
 
 
+def test_the_sql_script_loads_a_database_with_exactly_the_accepted_rows(spark, warehouse, tmp_path):
+    tables = awkward_tables(seed=3)
+    # A made-up name that would end the statement if it were not escaped.
+    name = "O'Example'); DROP TABLE fact_employees; --\n\\"
+    tables["employees"] = [record | {"name": name} for record in tables["employees"]]
+    folder = write_tables(spark, tmp_path / "in", **tables).folder
+    counts = rows(sql_script.export_sql_script(spark, folder, warehouse.folder))
+
+    with duckdb.connect() as database:
+        for path in sorted(Path(warehouse.folder).glob("sql_script/*/part-*")):
+            database.execute(path.read_bytes().decode())
+        for target, inserted, refused in counts:
+            assert len(database.table(target).fetchall()) == inserted > 0
+            assert quarantined(warehouse, f"sql_script/{target}").count() == refused
+        migration.conform_employees(spark, folder, warehouse.folder)
+        migration.conform_postings(spark, folder, warehouse.folder)
+        for conformed, stored in warehouse.attach().items():
+            assert_same_table(stored.toArrow(), database.table(conformed.removeprefix("conformed_")).to_arrow_table())
+
+
 def test_adverts_end_up_the_same_for_any_order_of_batches_and_with_repeats(awkward, warehouse):
     stored = upserts.advert_table(warehouse)
     batches = awkward.job_postings.randomSplit([1.0] * 4, seed=1)

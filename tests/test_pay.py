@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -5,11 +7,12 @@ import pytest
 from rostermark.dimensions.modelled import modelled_salaries, modelled_supply, modelled_vacancies
 from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.pay.gap import rounded_salary_gap, salary_gap
+from rostermark.pay.retention import retention_business_case
 from rostermark.pay.turnover import WEIGHTS, score_turnover_risk, turnover_risk
 from rostermark.pay.uplift import uplift_cost
 from rostermark.quality.kpis import check_kpis
 from tests.builders import employee, occupation, posting, published, table
-from tests.support import by_key, rows
+from tests.support import by_key, rows, sql_rows
 
 GAP = ("avg_internal_salary", "salary_difference", "salary_gap_percentage")
 
@@ -83,3 +86,15 @@ def test_every_employee_gets_one_score_that_is_the_weighted_mean_of_their_factor
         assert all(0 <= row[name] <= 1 for name in known)
         weighted = sum(row[name] * weight for name, weight in known.items())
         assert row.risk_score == pytest.approx(100 * weighted / sum(known.values()))
+
+
+def test_retention_case_equals_a_recount_from_costs_and_scores(spark, awkward):
+    high = score_turnover_risk(spark, awkward.folder).where("risk_band = 'High'")
+    at_risk = Counter(rows(high, "soc_code", "job_title", "region"))
+    costs = "SELECT soc_code, job_title, region, staff_count, cost_15_pct FROM {{pay_uplift_cost}}"
+    expected = {
+        role: (staff, at_risk[role], cost, math.ceil(cost / 70_000), at_risk[role] * 70_000 - cost)
+        for role, staff, cost in ((row[:3], *row[3:]) for row in sql_rows(awkward.folder, costs))
+    }
+    assert at_risk.keys() & expected.keys()
+    assert {row[:3]: row[3:] for row in rows(retention_business_case(spark, awkward.folder))} == expected
