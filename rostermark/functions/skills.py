@@ -12,9 +12,9 @@ _TRIMMED_PIECE = "[^; ](?:[^;]*[^; ])?"
 
 # Acronyms and product names whose spelling is not simply a capital followed by lower case.
 FIXED_SPELLINGS = (
-    "APIs ASPEN AutoCAD AWS CAD CD CDM CI CPR CSS FEA HTML HV HVAC IT ITIL MATLAB MRI NMC PLC "
-    "SCADA SolidWorks SQL TOGAF UI UML UX WordPress"
-).split()
+    "UML", "HTML", "CSS", "UI", "UX", "AWS", "PLC", "MATLAB", "ASPEN", "FEA", "HVAC", "HV", "CAD", "SCADA",
+    "MRI", "CPR", "NMC", "SQL", "IT", "ITIL", "CDM", "APIs", "TOGAF", "CI", "CD", "WordPress", "AutoCAD", "SolidWorks",
+)
 
 
 def split_skills(skills: ColumnOrName) -> Column:

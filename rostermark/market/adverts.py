@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
+from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.functions.numbers import or_zero
 from rostermark.functions.text import folded
+from rostermark.market.demand import vacancy_demand
 from rostermark.operators.joins import flag_known, join_summary, stack
 from rostermark.operators.latest import latest_per_key
 from rostermark.operators.sampling import repeatable_sample
@@ -32,17 +34,23 @@ def merged_adverts(postings: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def codes_from_titles(postings: DataFrame, occupations: DataFrame) -> DataFrame:
-    """For each advert without a catalogued code, the one that most coded adverts of its title have."""
-    adverts = current_adverts(postings, "soc_code", folded("title").alias("title"))
-    adverts = flag_known(adverts, occupations, "soc_code", "coded")
+def _titled(adverts: DataFrame, occupations: DataFrame) -> DataFrame:
+    return flag_known(adverts.withColumn("title", folded("title")), occupations, "soc_code", "coded")
+
+
+def _uncoded_with_votes(adverts: DataFrame) -> DataFrame:
     votes = adverts.where(F.col("coded") & (F.col("title") != "")).groupBy("title", "soc_code").count()
     winners = votes.groupBy("title").agg(
         F.min_by("soc_code", F.struct(-F.col("count"), "soc_code")).alias("assigned_soc_code"),
         F.sum("count").alias("matching"),
         F.max("count").alias("supporting"),
     )
-    return join_summary(adverts.where(~F.col("coded")), winners, ["title"]).select(
+    return join_summary(adverts.where(~F.col("coded")), winners, ["title"])
+
+
+def codes_from_titles(postings: DataFrame, occupations: DataFrame) -> DataFrame:
+    """For each advert without a catalogued code, the one that most coded adverts of its title have."""
+    return _uncoded_with_votes(_titled(current_adverts(postings, "soc_code", "title"), occupations)).select(
         "job_id",
         "assigned_soc_code",
         or_zero("matching").alias("matching_adverts"),
@@ -50,6 +58,14 @@ def codes_from_titles(postings: DataFrame, occupations: DataFrame) -> DataFrame:
     )
 
 
+def demand_from_all_feeds(postings: DataFrame, pages: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """:func:`vacancy_demand` over each advert of any feed once, with missing codes taken from titles."""
+    adverts = _titled(merged_adverts(postings, pages), taxonomy)
+    recoded = _uncoded_with_votes(adverts).withColumn("soc_code", F.col("assigned_soc_code"))
+    whole_pounds = {name: F.round(name).try_cast("bigint") for name in ("salary_min", "salary_max")}
+    return vacancy_demand(stack([adverts.where("coded"), recoded]).withColumns(whole_pounds), taxonomy)
+
+
 def posting_sample(postings: DataFrame, size: int = 600, seed: int = 42, source: str = SCRAPED_SOURCE) -> DataFrame:
     """A uniform sample of one feed's rows that is the same on every run."""
     return repeatable_sample(postings.where(F.col("source") == source), ["job_id", "fetched_at"], size, seed)
@@ -69,6 +85,13 @@ def code_postings_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes_from_titles(inputs.job_postings, inputs.occupations)
 
 
+@query
+def vacancy_demand_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vacancy demand report over distinct adverts of every feed, those that arrive uncoded included."""
+    inputs = Inputs(spark, data_dir)
+    return demand_from_all_feeds(inputs.job_postings, inputs.spread("posting_pages"), soc_taxonomy(inputs.occupations))
+
+
 @query
 def sample_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 600 scraped postings, for a database with little room."""

@@ -24,7 +24,7 @@ def _hubs(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("lowest")["hub"].alias("hub"))
 
 
-def _contract(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+def _between_hubs(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     for end in _ENDS:
         edges = join_summary(edges, hubs.toDF(end, "hub"), [end], "inner").drop(end).withColumnRenamed("hub", end)
     between = edges.where(F.col("source") != F.col("target"))
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         merges.append(_hubs(edges, seed))
-        edges = materialise(_contract(edges, merges[-1]), "edges")
+        edges = materialise(_between_hubs(edges, merges[-1]), "edges")
         if edges.isEmpty():
             break
 

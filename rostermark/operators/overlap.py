@@ -7,6 +7,7 @@ Groups are measured first. One with at most ``task_items`` items in all is solve
 A larger one is never gathered and its pairs are never listed. Instead, members with equal sets are
 merged and each set is filed under its subsets, called meetings: two members meet under the items
 they share, so the work grows with the number of different sets rather than with its square.
+Only a set with too many subsets is intersected with the other side's sets one by one.
 """
 
 from __future__ import annotations
@@ -39,20 +40,20 @@ def closest_partners(members: DataFrame, count: int, task_items: int = TASK_ITEM
     """Each seeker's best ``count`` partners with their ``rank``: most items shared, then smallest id."""
     small, large = _split_by_size(members, task_items)
     pairs = small.groupBy("group").applyInArrow(lambda group: closest_in_group(group, count), f"{_PAIRS}, rank int")
-    return pairs if large.isEmpty() else pairs.unionByName(_closest_by_meeting(large, count))
+    return pairs if large is None else pairs.unionByName(_closest_by_meeting(large, count))
 
 
 def stable_pairs(members: DataFrame, task_items: int = TASK_ITEMS) -> DataFrame:
     """One-to-one pairs such that no seeker and partner share more with each other than with their own."""
     small, large = _split_by_size(members, task_items)
     pairs = [small.groupBy("group").applyInArrow(lambda group: stable_in_group(group), _PAIRS)]
-    if not large.isEmpty():
+    if large is not None:
         pairs += _stable_by_meeting(large)
     return stack(pairs)
 
 
-def _split_by_size(members: DataFrame, task_items: int) -> tuple[DataFrame, DataFrame]:
-    """The members of small and of large groups. Groups that lack a side are in neither."""
+def _split_by_size(members: DataFrame, task_items: int) -> tuple[DataFrame, DataFrame | None]:
+    """The members of small groups and, if there are any, of large ones. Groups that lack a side are in neither."""
     sorted_sets = members.select("group", "id", "seeker", F.sort_array("items").alias("items"))
     members = materialise(sorted_sets, "members").where(F.size("items") > 0)
     sizes = members.groupBy("group").agg(
@@ -60,9 +61,8 @@ def _split_by_size(members: DataFrame, task_items: int) -> tuple[DataFrame, Data
         (F.min("seeker") != F.max("seeker")).alias("two_sided"),
     )
     sizes = materialise(sizes.where("two_sided"), "group-sizes")
-    large = sizes.where("large")
-    large_members = members.limit(0) if large.isEmpty() else members.join(large, "group", "left_semi")
-    return members.join(sizes.where(~F.col("large")), "group", "left_semi"), large_members
+    small, large = (members.join(sizes.where(F.col("large") == flag), "group", "left_semi") for flag in (False, True))
+    return small, None if sizes.where("large").isEmpty() else large
 
 
 def _with_profile(members: DataFrame) -> DataFrame:
@@ -81,15 +81,16 @@ def _all_subsets(members: DataFrame) -> DataFrame:
 
 
 def _intersections(long_sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Each long set and each member of the other side who shares an item with it, both under their overlap."""
-    item, other_side = F.explode("items").alias("item"), (~F.col("seeker")).alias("seeker")
-    both = F.array(F.struct("id", "seeker"), F.struct(F.col("long_id").alias("id"), other_side))
+    """Each long set under its different overlaps with the members of the other side."""
+    item = F.explode("items").alias("item")
+    others = members.select("group", (~F.col("seeker")).alias("seeker"), F.col("id").alias("other_id"), item)
     return (
-        members.select("group", "id", "seeker", item)
-        .join(long_sets.select("group", F.col("id").alias("long_id"), other_side, item), ["group", "seeker", "item"])
-        .groupBy("group", "id", "seeker", "long_id")
+        long_sets.select("group", "seeker", "id", item)
+        .join(others, ["group", "seeker", "item"])
+        .groupBy("group", "seeker", "id", "other_id")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("group", F.array_join("items", ";").alias("meeting"), F.size("items").alias("shared"), F.inline(both))
+        .select("group", F.array_join("items", ";").alias("meeting"), F.size("items").alias("shared"), "id", "seeker")
+        .distinct()
     )
 
 
@@ -98,7 +99,7 @@ def _meetings(members: DataFrame) -> DataFrame:
     # Rows multiply from here on, so they are spread over all cores however few they still are.
     members = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "id")
     is_long = F.size("items") > _SUBSET_ITEMS
-    return _all_subsets(members.where(~is_long)).unionByName(_intersections(members.where(is_long), members)).distinct()
+    return _all_subsets(members.where(~is_long)).unionByName(_intersections(members.where(is_long), members))
 
 
 def _closest_by_meeting(members: DataFrame, count: int) -> DataFrame:

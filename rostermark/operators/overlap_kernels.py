@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_NOBODY = np.array([], dtype=np.int64)
 _PAIRS = pa.schema([("id", pa.string()), ("partner_id", pa.string()), ("shared", pa.int32())])
 _RANKED_PAIRS = _PAIRS.append(pa.field("rank", pa.int32()))
 
@@ -21,18 +21,14 @@ class _Group:
         seekers, partners = members.filter(members["seeker"]), members.filter(pc.invert(members["seeker"]))
         self.seeker_ids, self.partner_ids = seekers["id"].to_pylist(), partners["id"].to_pylist()
         self._wanted = seekers["items"].to_pylist()
-        holders = defaultdict(list)
-        for partner, items in enumerate(partners["items"].to_pylist()):
-            for item in items:
-                holders[item].append(partner)
-        self._holders = {item: np.array(numbers) for item, numbers in holders.items()}
+        held = pa.table({"item": pc.list_flatten(partners["items"]), "by": pc.list_parent_indices(partners["items"])})
+        index = held.group_by("item", use_threads=False).aggregate([("by", "list")])
+        self._holders = dict(zip(index["item"].to_pylist(), index["by_list"].to_numpy()))
 
     def overlaps(self, seeker: int) -> np.ndarray:
         """How many items the seeker shares with each partner."""
-        shared = np.zeros(len(self.partner_ids), dtype=np.int32)
-        for item in self._holders.keys() & self._wanted[seeker]:
-            shared[self._holders[item]] += 1
-        return shared
+        holders = [self._holders.get(item, _NOBODY) for item in self._wanted[seeker]]
+        return np.bincount(np.concatenate(holders), minlength=len(self.partner_ids))
 
     def table(self, pairs: list[tuple[int, ...]], schema: pa.Schema) -> pa.Table:
         """The pairs with ids in place of the seeker's and the partner's number."""

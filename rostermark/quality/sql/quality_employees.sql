@@ -1,7 +1,7 @@
 WITH failures AS (
     SELECT (count(*) NOT BETWEEN 700 AND 900)::BIGINT AS row_count,
            4 - count(DISTINCT department) FILTER (department IN (
-               'Clinical Operations', 'Corporate Services', 'Digital Services', 'Green Energy Projects'
+               'Digital Services', 'Green Energy Projects', 'Clinical Operations', 'Corporate Services'
            )) AS departments_present,
            count(*) - count(employee_id) AS employee_id_not_null,
            count(*) - count(*) FILTER (age BETWEEN 18 AND 67) AS age_range,

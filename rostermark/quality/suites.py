@@ -15,7 +15,7 @@ from rostermark.sources.inputs import Inputs
 # What a sound roster and region list look like.
 HEADCOUNT = (700, 900)
 WORKING_AGES = (18, 67)
-DEPARTMENTS = ("Clinical Operations", "Corporate Services", "Digital Services", "Green Energy Projects")
+DEPARTMENTS = ("Digital Services", "Green Energy Projects", "Clinical Operations", "Corporate Services")
 RISK_BANDS = ("Low", "Medium", "High")
 READINESS_LABELS = ("Not Applicable", NO_SUCCESSOR, "Ready Now", "Ready 1-2 Years", "Ready 3+ Years")
 MIN_REGIONS = 9

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
@@ -13,7 +13,7 @@ from rostermark.domain import ROLE
 from rostermark.functions.numbers import or_zero, percentage
 from rostermark.functions.skills import join_skills, skill_set, split_skills
 from rostermark.functions.text import ascii_lower
-from rostermark.operators.joins import join_summary
+from rostermark.operators.joins import stack
 from rostermark.operators.terms import token_hits
 from rostermark.skills.demand import staff_skills
 from rostermark.skills.mining import read_descriptions, spelled
@@ -32,16 +32,15 @@ def held_skills(employees: DataFrame) -> DataFrame:
     return distinct_staff(employees, "skills").select("employee_id", F.explode(split_skills("skills")).alias("skill"))
 
 
+def _mentions(keyword: str) -> Column:
+    name = "has_" + re.sub(r"[\s.]+", "_", keyword.lower())
+    return F.count_if(F.col("skills").contains(ascii_lower(F.lit(keyword)))).alias(name)
+
+
 def key_skill_coverage(employees: DataFrame, keywords: Sequence[str] = KEY_SKILLS) -> DataFrame:
     """Per role, the staff whose skill list contains each keyword anywhere, whatever its ASCII case."""
-    mentions = [
-        F.count_if(F.col("skills").contains(ascii_lower(F.lit(keyword)))).alias(
-            "has_" + re.sub(r"[\s.]+", "_", keyword.lower())
-        )
-        for keyword in keywords
-    ]
     lowered = employees.withColumn("skills", ascii_lower("skills"))
-    return lowered.groupBy(*ROLE).agg(F.count("*").alias("total_staff"), *mentions)
+    return lowered.groupBy(*ROLE).agg(F.count("*").alias("total_staff"), *map(_mentions, keywords))
 
 
 def required_terms(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -129,12 +128,12 @@ def training_priorities(employees: DataFrame, required: DataFrame) -> DataFrame:
     counts = materialise(held.groupBy(*team, "term").count(), "held-skills")
     required = materialise(required.select("soc_code", "term"), "requirements")
 
-    needing = counts.where(F.col("term") == "").drop("term").join(required, "soc_code").withColumn("held", F.lit(0))
-    holding = counts.join(required, ["soc_code", "term"]).withColumns({"held": F.col("count"), "count": F.lit(0)})
+    needing = counts.where(F.col("term") == "").select(*team, F.col("count").alias("need")).join(required, "soc_code")
+    holding = counts.withColumnRenamed("count", "hold").join(required, ["soc_code", "term"])
     needs = (
-        needing.unionByName(holding)
+        stack([needing, holding])
         .groupBy("department", F.col("term").alias("skill"))
-        .agg(F.sum("count").alias("staff_requiring"), (F.sum("count") - F.sum("held")).alias("staff_missing"))
+        .agg(F.sum("need").alias("staff_requiring"), (F.sum("need") - or_zero(F.sum("hold"))).alias("staff_missing"))
     )
     most_missed_first = Window.partitionBy("department").orderBy(F.desc("staff_missing"))
     return needs.withColumn("priority", F.rank().over(most_missed_first))

@@ -1,6 +1,7 @@
 WITH fixed AS (
-    SELECT unnest(string_split('APIs ASPEN AutoCAD AWS CAD CD CDM CI CPR CSS FEA HTML HV HVAC IT ITIL MATLAB MRI '
-                               || 'NMC PLC SCADA SolidWorks SQL TOGAF UI UML UX WordPress', ' ')) AS spelling
+    SELECT unnest(['UML', 'HTML', 'CSS', 'UI', 'UX', 'AWS', 'PLC', 'MATLAB', 'ASPEN', 'FEA', 'HVAC', 'HV', 'CAD',
+                   'SCADA', 'MRI', 'CPR', 'NMC', 'SQL', 'IT', 'ITIL', 'CDM', 'APIs', 'TOGAF', 'CI', 'CD',
+                   'WordPress', 'AutoCAD', 'SolidWorks']) AS spelling
 ), words AS (
     SELECT term_id, term, word_at, word, if(contains(word, '-'), '-', '/') AS joint
     FROM skill_terms, unnest(string_split(term, ' ')) WITH ORDINALITY AS w (word, word_at)

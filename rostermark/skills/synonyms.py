@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rostermark.catalog import query
 from rostermark.functions.numbers import or_zero, ratio
-from rostermark.functions.skills import join_skills, skill_set
+from rostermark.functions.skills import join_skills
 from rostermark.operators.joins import join_summary, stack
 from rostermark.operators.ranking import top_per_group
 from rostermark.skills.demand import advert_skills, staff_skills
@@ -128,7 +128,7 @@ def skill_synonyms(employees: DataFrame, postings: DataFrame, required: DataFram
 
 
 def with_standard_skills(employees: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """The roster with the vocabulary terms that its free-text skills stand for added to each list."""
+    """Each employee once, with the vocabulary terms that their free-text skills stand for added to their list."""
     additions = (
         staff_skills(employees)
         .select("employee_id", F.explode("skills").alias("variant"))
@@ -137,7 +137,7 @@ def with_standard_skills(employees: DataFrame, synonyms: DataFrame) -> DataFrame
         .agg(join_skills(F.sort_array(F.collect_set("term"))).alias("meant"))
     )
     extended = F.when(F.col("meant").isNotNull(), join_skills(F.array("skills", "meant"))).otherwise(F.col("skills"))
-    return join_summary(employees, additions, ["employee_id"]).withColumn("skills", extended).drop("meant")
+    return employees.distinct().join(additions, "employee_id", "left").withColumn("skills", extended).drop("meant")
 
 
 @query

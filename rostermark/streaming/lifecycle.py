@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
+from rostermark.operators.joins import join_summary
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
 from rostermark.sources.schemas import BIGINT, TEXT, TIMESTAMP, record
@@ -52,7 +53,9 @@ def advert_lifecycles(fetches: DataFrame) -> DataFrame:
     """
     spans = fetches.select("job_id", "fetched_at", "fetched_at", F.lit(1), "salary_max", "salary_max", F.lit(0))
     spans = spans.toDF(*LIFECYCLES.names).withColumn("minute", F.floor(F.unix_seconds("first_seen") / 60))
-    return _chain(_chain(spans, "job_id", "minute"), "job_id")
+    # Rows that come partitioned by advert would otherwise stay so, which satisfies the window too.
+    minutes = _chain(spans.repartition("job_id", "minute"), "job_id", "minute")
+    return _chain(minutes, "job_id")
 
 
 def lifecycle_job(postings: DataFrame, folder: str) -> StreamJob:
@@ -62,7 +65,8 @@ def lifecycle_job(postings: DataFrame, folder: str) -> StreamJob:
 
     def apply(batch: DataFrame, number: int) -> None:
         fetches.upsert(batch.distinct(), number)
-        lifecycles.upsert(advert_lifecycles(fetches.read().join(batch, "job_id", "left_semi")), number)
+        mentioned = join_summary(fetches.read(), batch.select("job_id").distinct(), ["job_id"], "left_semi")
+        lifecycles.upsert(advert_lifecycles(mentioned), number)
 
     return StreamJob([each_batch(postings.select(*FETCHES.names), folder, apply)], lifecycles.read)
 

@@ -39,8 +39,11 @@ def succession_risk_job(lines: DataFrame, employees: DataFrame, folder: str) ->
 
     def apply(batch: DataFrame, batch_number: int) -> None:
         number = batch_number + 1
-        with cached(batch), cached(people.read(number).join(batch, "employee_id", "left_semi")) as before:
-            after = newest_records(before.unionByName(batch))
+        with (
+            cached(newest_records(batch)) as arrived,
+            cached(people.read(number).join(arrived, "employee_id", "left_semi")) as before,
+        ):
+            after = newest_records(before.unionByName(arrived))
             leaving = role_counts(before).withColumns({name: -F.col(name) for name in ROLE_COUNTS})
             people.upsert(after, number)
             roles.replace(_scored_roles(roles.read(number), leaving, role_counts(after)), number)

@@ -1,4 +1,5 @@
 import json
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from rostermark.sources.api_pages import page_adverts, unreadable_pages
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
 from rostermark.sources.roster_lines import parse_roster_lines
-from rostermark.sources.schemas import INT, TEXT, record
+from rostermark.sources.schemas import INT, JOB_POSTINGS, TEXT, record
 from tests.builders import line, page, table
 from tests.support import by_key, rows
 
@@ -48,6 +49,20 @@ def test_inputs_come_as_csv_or_json_too(spark, tmp_path):
         inputs.read("employees")
 
 
+def test_delivered_csv_is_matched_by_column_name(spark, tmp_path):
+    feed = tmp_path / "job_postings.csv"
+    header = "source,hours,job_id,title,description,created,company,region,salary_min,salary_max"
+    feed.write_text(f"{header}\napi,8,J,,,,,,,9")
+    os.utime(feed, (86_400, 86_400))
+    (tmp_path / "skill_terms.csv").write_text("term\nsql")
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.job_postings.columns == JOB_POSTINGS.names
+    assert rows(inputs.job_postings, "job_id", "soc_code", "salary_max", "source") == [("J", None, 9, "api")]
+    assert rows(inputs.job_postings.select(F.unix_seconds("fetched_at"))) == [(86_400,)]
+    with pytest.raises(ValueError, match="lacks the columns term_id"):
+        inputs.read("skill_terms")
+
+
 def test_unreadable_pages_get_a_reason(spark):
     # Made-up responses, damaged on purpose.
     reasons = {
