@@ -14,7 +14,8 @@ from rostermark.catalog import named_queries
 from rostermark.plans.refresh import full_refresh
 from rostermark.plans.reports import REPORTS, write_reports
 from rostermark.plans.staging import register_views
-from rostermark.plans.verification import verify
+from rostermark.plans.star_schema import STAR_SCHEMAS
+from rostermark.plans.verification import VERIFIED_TABLES, verify
 from rostermark.plans.warehouse import Warehouse
 from rostermark.session import session_builder
 from rostermark.sources.files import publish_csv
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def _spark() -> SparkSession:
-    return SparkSession.getActiveSession() or session_builder().getOrCreate()
+    return SparkSession.getActiveSession() or session_builder().config("spark.log.level", "WARN").getOrCreate()
 
 
 def _deliver(rows: DataFrame, name: str, options: argparse.Namespace) -> None:
@@ -50,7 +51,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _verify(options: argparse.Namespace) -> None:
-    tables = Warehouse(_spark(), options.warehouse).attach()
+    tables = Warehouse(_spark(), options.warehouse).attach(required=VERIFIED_TABLES)
     verification = verify(tables, register_views(tables))
     verification.outcomes.orderBy("passed", "check_name", "subject").show(options.show, truncate=False)
     verification.raise_for_failures()
@@ -58,7 +59,7 @@ def _verify(options: argparse.Namespace) -> None:
 
 def _reports(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_spark(), options.warehouse)
-    written = write_reports(warehouse.attach(), warehouse, options.names or REPORTS)
+    written = write_reports(warehouse.attach(required=STAR_SCHEMAS), warehouse, options.names or REPORTS)
     log.info("Refreshed %d reports in %s", len(written), warehouse.folder)
 
 

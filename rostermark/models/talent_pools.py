@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.models.training import fit_encoder
 from rostermark.operators.joins import only_known
+from rostermark.operators.lists import with_each_item
 from rostermark.skills.demand import staff_skills
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
@@ -19,7 +20,7 @@ def talent_pools(employees: DataFrame, vocabulary: DataFrame, pools: int = 20, s
 
     The centres are fitted to the distinct vectors, each weighted by the staff who have it.
     """
-    held = staff_skills(employees).select("employee_id", F.explode("skills").alias("term"))
+    held = with_each_item(staff_skills(employees), "skills", "term")
     staff = only_known(held, vocabulary, "term").groupBy("employee_id").agg(F.collect_list("term").alias("traits"))
     staff = materialise(staff, "staff-skills").withColumn("skill_count", F.size("traits"))
     if staff.isEmpty():

@@ -12,8 +12,8 @@ from rostermark.sources.scratch import materialise
 def weighted_baskets(rows: DataFrame, items: str) -> DataFrame:
     """The different non-empty sets in the column ``items``, each stored once with its ``weight`` in rows."""
     baskets = rows.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-    numbered = baskets.where(F.size("items") > 0).withColumn("basket", F.monotonically_increasing_id())
-    return materialise(numbered, "baskets")
+    numbered = materialise(baskets.withColumn("basket", F.monotonically_increasing_id()), "baskets")
+    return numbered.where(F.size("items") > 0)
 
 
 def _grow(survivors: DataFrame) -> DataFrame:

@@ -22,7 +22,10 @@ def _with_shares(lines: DataFrame, log_factors: np.ndarray) -> DataFrame:
 
 
 def _share_products(lines: DataFrame, log_factors: np.ndarray) -> np.ndarray:
-    """The sum over table rows of the total times the outer product of the shares."""
+    """The sum over table rows of the total times the outer product of the shares.
+
+    It has one entry per pair of table columns, whose number :func:`rake` has checked.
+    """
     placed = F.arrays_zip("cells.at", "shares")
     products = (
         _with_shares(lines, log_factors)

@@ -18,7 +18,7 @@ from rostermark.pay.gap import salary_gap
 from rostermark.plans.parallel import for_all
 from rostermark.plans.warehouse import Tables, Warehouse
 from rostermark.skills.gaps import key_skill_coverage, listed_requirements, skills_gap
-from rostermark.skills.mining import extract_skills, read_descriptions
+from rostermark.skills.mining import read_descriptions, unranked_skills
 from rostermark.sources.files import csv_header, publish_csv
 from rostermark.sources.inputs import Inputs
 from rostermark.succession.risk import succession_risk
@@ -63,7 +63,7 @@ def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
         "fact_market_vacancies": inputs.job_postings,
         "dim_salary_benchmark": inputs.salary_benchmarks,
         "dim_soc_taxonomy": soc_taxonomy(inputs.occupations),
-        "dim_extracted_skills": extract_skills(read_descriptions(inputs), inputs.skill_terms),
+        "dim_extracted_skills": unranked_skills(read_descriptions(inputs), inputs.skill_terms),
     }
     written = write_reports(star, warehouse)
     headers = for_all(spark, written, lambda name: ",".join(csv_header(spark, report_path(warehouse, name))))

@@ -19,7 +19,7 @@ from rostermark.operators.profile import row_counts
 from rostermark.plans.staging import staging_views
 from rostermark.plans.warehouse import Tables
 from rostermark.quality import kpis
-from rostermark.skills.mining import count_skills, read_descriptions, richest_descriptions
+from rostermark.skills.mining import read_descriptions, richest_descriptions, unranked_skills
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 from rostermark.succession.risk import riskiest_roles
@@ -30,6 +30,9 @@ HARD = "hard"
 SOFT = "soft"
 
 REQUIRED_INPUTS = ("employees", "salary_benchmarks", "vacancy_benchmarks", "labour_supply")
+VERIFIED_TABLES = tuple(f"stg_{name}" for name in (*REQUIRED_INPUTS, "extracted_skills"))
+
+# How many percentage points the developers' pay gap may drift before a warning.
 GAP_TOLERANCE = 1
 
 
@@ -85,6 +88,7 @@ def verify(staged: Tables, views: Tables) -> Verification:
     """Run the checks, logging hard failures as errors and soft ones as warnings."""
     outcomes = materialise(warehouse_checks(staged, views), "verification")
     failed = outcomes.where(~F.col("passed")).groupBy("check_name", "severity")
+    # One row per check, however many of its subjects failed.
     summaries = failed.agg(F.count("*"), F.min(F.struct("subject", "observed"))).collect()
     hard_failures = []
     for name, severity, count, first in sorted(summaries):
@@ -98,7 +102,7 @@ def verify(staged: Tables, views: Tables) -> Verification:
 def verify_inputs(inputs: Inputs) -> Verification:
     """Verify the warehouse that these inputs would make, without loading it."""
     staged = {f"stg_{name}": inputs.read(name) for name in REQUIRED_INPUTS}
-    staged["stg_extracted_skills"] = count_skills(read_descriptions(inputs), inputs.skill_terms)
+    staged["stg_extracted_skills"] = unranked_skills(read_descriptions(inputs), inputs.skill_terms)
     return verify(staged, staging_views(staged))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +39,12 @@ class Warehouse:
         """Replace the rows that were set aside on the way to the table ``name``."""
         return publish_parquet(rows, f"{self.folder}/quarantine/{name}")
 
-    def attach(self) -> dict[str, DataFrame]:
-        """Register and return every table whose last write was completed."""
-        tables = {}
-        for name in finished_outputs(self.spark, f"{self.folder}/tables"):
+    def attach(self, required: Iterable[str] = ()) -> dict[str, DataFrame]:
+        """Register and return every table whose last write was completed. The ``required`` must be among them."""
+        names, tables = finished_outputs(self.spark, f"{self.folder}/tables"), {}
+        if lacking := [name for name in required if name not in names]:
+            raise FileNotFoundError(f"{self.folder} lacks the tables {', '.join(lacking)}; run a refresh first")
+        for name in names:
             tables[name] = self.spark.read.parquet(f"{self.folder}/tables/{name}")
             tables[name].createOrReplaceTempView(name)
         return tables

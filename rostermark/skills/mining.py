@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.functions.skills import display_name, join_skills, skill_set
 from rostermark.operators.joins import join_per_member
+from rostermark.operators.lists import item_frequencies, with_each_item
 from rostermark.operators.ranking import top
-from rostermark.operators.terms import item_frequencies, literal_hits, token_hits
+from rostermark.operators.terms import literal_hits, token_hits
 from rostermark.sources import schemas
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.files import publish_csv, read_json_array
@@ -118,20 +119,23 @@ def extract_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def tfidf_weights(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per description and term in it, with its count, score and rank."""
-    entries = ranked_terms(descriptions, vocabulary).select("jd_id", F.posexplode("terms").alias("at", "entry"))
+    entries = with_each_item(ranked_terms(descriptions, vocabulary), "terms", "entry")
     rank = (F.col("at") + 1).alias("term_rank")
     return entries.select("jd_id", "entry.term", "entry.term_count", "entry.score", rank)
 
 
-def scan_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each description with the terms it holds literally, in display spelling and the vocabulary's order."""
-    hits = literal_hits(descriptions, "description_text", spelled(vocabulary))
+def _in_vocabulary_order(hits: DataFrame) -> DataFrame:
     return _as_skill_list(hits.groupBy(*_DESCRIPTION).agg(_found("display_name").alias("terms")))
 
 
-def count_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each description's ``skills_count`` as :func:`extract_skills` gives it, without the work of ranking."""
-    return _hit_lists(descriptions, vocabulary).select("jd_id", F.size(F.array_distinct("hits")).alias("skills_count"))
+def unranked_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """:func:`extract_skills` in the vocabulary's order, which saves the ranking where order does not matter."""
+    return _in_vocabulary_order(token_hits(descriptions, "description_text", spelled(vocabulary)))
+
+
+def scan_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each description with the terms it holds literally, in display spelling and the vocabulary's order."""
+    return _in_vocabulary_order(literal_hits(descriptions, "description_text", spelled(vocabulary)))
 
 
 def richest_descriptions(counted: DataFrame, count: int = 3) -> DataFrame:

@@ -20,6 +20,7 @@ from rostermark.catalog import query
 from rostermark.functions.numbers import or_zero, ratio
 from rostermark.functions.skills import join_skills
 from rostermark.operators.joins import join_summary, stack
+from rostermark.operators.lists import with_each_item
 from rostermark.operators.ranking import top_per_group
 from rostermark.skills.demand import advert_skills, staff_skills
 from rostermark.skills.gaps import required_terms, skills_gap
@@ -86,7 +87,7 @@ def _usage(employees: DataFrame, postings: DataFrame, required: DataFrame) -> Da
     lists = stack([staff_skills(employees, "soc_code"), advert_skills(postings, "soc_code")])
     described = required.select("soc_code", F.col("term").alias("skill"))
     return (
-        stack([lists.withColumn("skill", F.explode("skills")), described])
+        stack([with_each_item(lists, "skills", "skill"), described])
         .groupBy("skill", "soc_code")
         .agg(F.count("employee_id").alias("staff"), F.count("job_id").alias("adverts"))
     )
@@ -130,8 +131,7 @@ def skill_synonyms(employees: DataFrame, postings: DataFrame, required: DataFram
 def with_standard_skills(employees: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Each employee once, with the vocabulary terms that their free-text skills stand for added to their list."""
     additions = (
-        staff_skills(employees)
-        .select("employee_id", F.explode("skills").alias("variant"))
+        with_each_item(staff_skills(employees), "skills", "variant")
         .join(materialise(synonyms, "synonyms"), "variant")
         .groupBy("employee_id")
         .agg(join_skills(F.sort_array(F.collect_set("term"))).alias("meant"))

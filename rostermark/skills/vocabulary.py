@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.functions.numbers import or_zero
 from rostermark.functions.text import MAX_PHRASE_WORDS, phrases, tokens
-from rostermark.operators.terms import item_frequencies
+from rostermark.operators.lists import item_frequencies
 from rostermark.skills.mining import inverse_document_frequency, read_descriptions, spelled, term_frequencies
 from rostermark.sources.inputs import Inputs
 

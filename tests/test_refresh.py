@@ -91,6 +91,12 @@ def test_hard_failures_stop_the_refresh_before_any_report(empty, warehouse):
     assert {path.name for path in Path(warehouse.folder).iterdir()} == {"tables", "star"}
 
 
+@pytest.mark.parametrize("command", ["verify", "reports"])
+def test_a_warehouse_that_was_never_loaded_is_an_error(warehouse, caplog, command):
+    assert main([command, "--warehouse", warehouse.folder]) == 1
+    assert "run a refresh first" in caplog.text
+
+
 def test_own_sql_can_use_tables_and_views(spark, refreshed, tmp_path):
     for name in ("dim_regions", "salary_gap_view"):
         spark.catalog.dropTempView(name)
