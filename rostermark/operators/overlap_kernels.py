@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,56 +15,63 @@ _RANKED_PAIRS = _PAIRS.append(pa.field("rank", pa.int32()))
 
 
 class _Group:
-    """The seekers, and the partners indexed by item. Both are numbered in order of id."""
+    """The sorted ids behind each different set of either side, with the partners' sets indexed by item."""
 
     def __init__(self, members: pa.Table) -> None:
         members = members.sort_by("id")
-        seekers, partners = members.filter(members["seeker"]), members.filter(pc.invert(members["seeker"]))
-        self.seeker_ids, self.partner_ids = seekers["id"].to_pylist(), partners["id"].to_pylist()
-        self._wanted = seekers["items"].to_pylist()
-        held = pa.table({"item": pc.list_flatten(partners["items"]), "by": pc.list_parent_indices(partners["items"])})
-        index = held.group_by("item", use_threads=False).aggregate([("by", "list")])
-        self._holders = dict(zip(index["item"].to_pylist(), index["by_list"].to_numpy()))
+        sides = {True: defaultdict(list), False: defaultdict(list)}
+        columns = (members["seeker"], pc.binary_join(members["items"], ";"), members["id"])
+        for seeker, items, member in zip(*(column.to_pylist() for column in columns)):
+            sides[seeker][items].append(member)
+        self.seekers: dict[str, list[str]] = sides[True]
+        self.partners: list[list[str]] = list(sides[False].values())
 
-    def overlaps(self, seeker: int) -> np.ndarray:
-        """How many items the seeker shares with each partner."""
-        holders = [self._holders.get(item, _NOBODY) for item in self._wanted[seeker]]
-        return np.bincount(np.concatenate(holders), minlength=len(self.partner_ids))
+        holders = defaultdict(list)
+        for number, items in enumerate(sides[False]):
+            for item in items.split(";"):
+                holders[item].append(number)
+        self._holders = {item: np.array(numbers) for item, numbers in holders.items()}
 
-    def table(self, pairs: list[tuple[int, ...]], schema: pa.Schema) -> pa.Table:
-        """The pairs with ids in place of the seeker's and the partner's number."""
-        rows = ((self.seeker_ids[seeker], self.partner_ids[partner], *rest) for seeker, partner, *rest in pairs)
-        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    def overlaps(self, items: str) -> np.ndarray:
+        """How many of the items each entry of ``partners`` has."""
+        holders = [self._holders.get(item, _NOBODY) for item in items.split(";")]
+        return np.bincount(np.concatenate(holders), minlength=len(self.partners))
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
 
 
 def closest_in_group(members: pa.Table, count: int) -> pa.Table:
     """Each seeker's ``count`` partners with the most shared items, the smaller id first on a tie."""
-    group, pairs = _Group(members), []
-    for seeker in range(len(group.seeker_ids)):
-        shared = group.overlaps(seeker)
-        for rank in range(1, count + 1):
+    group, rows = _Group(members), []
+    for items, seekers in group.seekers.items():
+        shared, offers = group.overlaps(items), []
+        # Partner sets are in order of their smallest id, so the best partners are in the best sets.
+        for _ in range(min(count, np.count_nonzero(shared))):
             best = shared.argmax()
-            if shared[best]:
-                pairs.append((seeker, best, shared[best], rank))
-                shared[best] = 0
-    return group.table(pairs, _RANKED_PAIRS)
+            offers += [(int(shared[best]), partner) for partner in group.partners[best][:count]]
+            shared[best] = 0
+        offers.sort(key=lambda offer: (-offer[0], offer[1]))
+        for rank, (overlap, partner) in enumerate(offers[:count], start=1):
+            rows += [(seeker, partner, overlap, rank) for seeker in seekers]
+    return _table(rows, _RANKED_PAIRS)
 
 
 def stable_in_group(members: pa.Table) -> pa.Table:
     """Pairs formed in order of falling overlap, each member being used once."""
-    group, pairs = _Group(members), []
-    free = np.ones(len(group.partner_ids), dtype=bool)
-    # A seeker's best overlap only falls as partners are taken, so a stale entry is an upper bound.
-    queue = [(-np.inf, seeker) for seeker in range(len(group.seeker_ids))]
+    group, rows = _Group(members), []
+    any_free = np.ones(len(group.partners), dtype=bool)
+    # A set's best overlap only falls as partners are taken, so its place in the queue is an upper bound.
+    queue = sorted((-len(items.split(";")), items) for items in group.seekers)
     while queue:
-        _, seeker = heapq.heappop(queue)
-        shared = group.overlaps(seeker) * free
+        bound, items = heapq.heappop(queue)
+        shared = group.overlaps(items) * any_free
         best = shared.argmax()
-        if not shared[best]:
-            continue
-        if queue and queue[0] < (-shared[best], seeker):
-            heapq.heappush(queue, (-shared[best], seeker))
-        else:
-            pairs.append((seeker, best, shared[best]))
-            free[best] = False
-    return group.table(pairs, _PAIRS)
+        overlap, seekers, partners = int(shared[best]), group.seekers[items], group.partners[best]
+        if overlap == -bound:
+            rows += [(seekers.pop(), partners.pop(), overlap) for _ in range(min(len(seekers), len(partners)))]
+            any_free[best] = bool(partners)
+        if overlap and seekers:
+            heapq.heappush(queue, (-overlap, items))
+    return _table(rows, _PAIRS)

@@ -11,7 +11,7 @@ from rostermark.catalog import query
 from rostermark.operators.joins import stack
 from rostermark.operators.profile import row_counts
 from rostermark.plans.reports import write_reports
-from rostermark.plans.staging import stage, staging_sources
+from rostermark.plans.staging import STAGED_INPUTS, stage, staging_sources
 from rostermark.plans.star_schema import COPIED_INPUTS, derived_dimensions, export_star, load_star
 from rostermark.plans.verification import verify
 from rostermark.plans.warehouse import Tables, Warehouse
@@ -25,11 +25,13 @@ def refresh(inputs: Inputs, warehouse: Warehouse) -> dict[str, Tables]:
     """Mine skills, stage, build the star schema, verify and report; return the outputs by stage.
 
     Every step replaces its outputs and reads only what earlier steps of the same run wrote, so a
-    run that stopped anywhere is repaired by running again. A hard verification failure raises
-    before the reports, which then keep their last good contents.
+    run that stopped anywhere is repaired by running again. A missing input raises before anything
+    is replaced, and a hard verification failure before the reports, which keep their last contents.
     """
-    sources = staging_sources(inputs)
+    inputs.require(*STAGED_INPUTS, "job_descriptions", "skill_terms", "occupations", "region_factors")
+
     log.info("Mining skills and staging the inputs of %s", inputs.folder)
+    sources = staging_sources(inputs)
     sources["stg_extracted_skills"] = extract_skills(read_descriptions(inputs), inputs.skill_terms)
     staged, views = stage(sources, warehouse)
 

@@ -23,6 +23,9 @@ _CSV_DIALECT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Readers tell a complete table by its _SUCCESS file, which some clusters turn off by default.
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table of the given schema."""
@@ -71,7 +74,7 @@ def publish_json(rows: DataFrame, path: str) -> DataFrame:
 
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,17 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rostermark.sources import schemas
-from rostermark.sources.files import csv_header, read_csv, read_json_array
+from rostermark.sources.deliveries import read_delivered_csv
+from rostermark.sources.files import read_json_array
 from rostermark.sources.filesystem import exists, file_size
 
 _FORMATS = ("parquet", "csv", "json")
 
-# Columns that a CSV delivery may lack. Search feeds know nothing of codes and skills.
-_OPTIONAL_COLUMNS = {"job_postings": {"soc_code", "category", "skills_required", "fetched_at"}}
-
 # A lone file is worth spreading from this size per task, until it has a row group for every core.
 _SPREAD_BYTES_PER_TASK = 64 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -27,9 +24,6 @@ class Inputs:
 
     Each may be one file or a folder of files. Every table of :data:`schemas.INPUTS` is also an
     attribute, as in ``Inputs(spark, folder).employees``.
-
-    CSV columns are matched by name and unknown ones ignored. Postings that come without
-    ``fetched_at`` count as fetched when their file was written.
     """
 
     spark: SparkSession
@@ -47,11 +41,16 @@ class Inputs:
             raise FileNotFoundError(f"{self.folder} holds no {table} table as any of {', '.join(_FORMATS)}")
         return path
 
+    def require(self, *tables: str) -> None:
+        """Raise :class:`FileNotFoundError` unless the folder holds all these tables."""
+        for table in tables:
+            self.path(table)
+
     def read(self, table: str) -> DataFrame:
         """The table's rows."""
         path, schema = self.path(table), schemas.INPUTS[table]
         if path.endswith(".csv"):
-            return self._read_delivered_csv(table, path)
+            return read_delivered_csv(self.spark, path, table)
         if path.endswith(".json"):
             return read_json_array(self.spark, path, schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -68,17 +67,6 @@ class Inputs:
             return rows
         return rows.repartition(min(cores, size // _SPREAD_BYTES_PER_TASK))
 
-    def _read_delivered_csv(self, table: str, path: str) -> DataFrame:
-        declared = {field.name: field.dataType for field in schemas.INPUTS[table]}
-        header = csv_header(self.spark, path)
-        absent = declared.keys() - header
-        if lacking := absent - _OPTIONAL_COLUMNS.get(table, set()):
-            raise ValueError(f"{path} lacks the columns {', '.join(sorted(lacking))}")
-        rows = read_csv(self.spark, path, schemas.record(**{name: declared.get(name, schemas.TEXT) for name in header}))
-        defaults = {"fetched_at": F.col("_metadata.file_modification_time")}
-        filled = {name: defaults.get(name, F.lit(None)).cast(declared[name]) for name in absent}
-        return rows.withColumns(filled).select(*declared)
-
     def __getattr__(self, table: str) -> DataFrame:
         if table not in schemas.INPUTS:
             raise AttributeError(table)

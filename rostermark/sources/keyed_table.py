@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from rostermark.operators.joins import match_keys, stack
 from rostermark.operators.latest import latest_per_key
-from rostermark.sources.files import no_rows
+from rostermark.sources.files import no_rows, publish_parquet
 from rostermark.sources.filesystem import finished_outputs
 
 _FULL = "full"
@@ -31,6 +32,13 @@ class Version(NamedTuple):
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
 
+def _live(versions: list[Version], before: int | None = None) -> list[Version]:
+    """The last full version and the changes after it."""
+    versions = [version for version in versions if before is None or version.number < before]
+    last_full = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
+    return versions[last_full:]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as numbered folders under ``path``.
@@ -62,11 +70,11 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those the table held before the write numbered ``before``."""
-        return self._combine(self._live_versions(before))
+        return self._combine(_live(self.versions(), before))
 
     def upsert(self, rows: DataFrame, number: int, label: str = "batch") -> None:
         """Insert or replace ``rows``, which hold each key once. Repeating the last write is harmless."""
-        live = self._live_versions(number)
+        live = _live(self.versions(), before=number)
         version = Version(number, _CHANGES if live else _FULL, label)
         self._write(rows, version)
         if len(live) >= self.compact_every:
@@ -77,14 +85,10 @@ class KeyedTable:
         self._write(rows, Version(number, _FULL, label))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last write needs any more."""
-        needed = self._live_versions(self.next_number() - 1) + self._live_versions(None)
-        return [f"{self.path}/{version.folder}" for version in self.versions() if version not in needed]
-
-    def _live_versions(self, before: int | None) -> list[Version]:
-        versions = [version for version in self.versions() if before is None or version.number < before]
-        last_full = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
-        return versions[last_full:]
+        """The folders that neither the current state nor the one before the last write needs."""
+        versions = self.versions()
+        needed = _live(versions) + _live(versions, before=versions[-1].number) if versions else []
+        return [f"{self.path}/{version.folder}" for version in versions if version not in needed]
 
     def _combine(self, live: list[Version]) -> DataFrame:
         if not live:
@@ -103,4 +107,8 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{version.folder}")
 
     def _write(self, rows: DataFrame, version: Version) -> None:
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{version.folder}")
+        if not re.fullmatch(r"[\w.-]+", version.label):
+            raise ValueError(f"The label {version.label!r} cannot be part of a folder name")
+        if version.number < self.next_number() - 1:
+            raise ValueError(f"{self.path} is past write {version.number}; was a stream's progress reset?")
+        publish_parquet(rows.select(*self.schema.names), f"{self.path}/{version.folder}")

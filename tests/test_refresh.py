@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,9 @@ from rostermark.plans.star_schema import COPIED_INPUTS, export_star, load_star,
 from rostermark.plans.verification import VerificationError, verify_inputs
 from rostermark.plans.warehouse import Warehouse
 from rostermark.sources.files import read_csv, write_csv
-from rostermark.sources.schemas import REGIONS
-from tests.support import assert_matches_definition, rows
+from rostermark.sources.schemas import INPUTS, REGIONS
+from tests.builders import write_tables
+from tests.support import assert_matches_definition, by_key, rows
 
 
 def csv_records(folder):
@@ -73,6 +75,21 @@ def test_reports_keep_their_order_across_files(refreshed, warehouse, configure,
     assert keys == sorted(keys)
 
 
+def test_ingested_and_modelled_csv_can_feed_a_refresh(spark, small, warehouse, tmp_path):
+    raw, jobs = tmp_path / "raw", named_queries()
+    for name in ("model_salary_benchmarks", "model_vacancy_benchmarks", "model_labour_supply"):
+        jobs[name](spark, small.folder, str(raw))
+    adverts = jobs["ingest_api_postings"](spark, small.folder, str(raw)).count()
+    shutil.copytree(raw / "api_postings.csv", raw / "job_postings.csv")
+    for name in ("employees", "job_descriptions", "occupations", "region_factors", "skill_terms"):
+        write_csv(small.read(name), f"{raw}/{name}.csv")
+
+    counts = by_key(refresh.full_refresh(spark, str(raw), warehouse.folder), "output_name", "row_count")
+    assert counts["fact_market_vacancies"] == adverts > 0
+    assert counts["salary_gap_report"] > 0
+    assert counts["skills_gap_report"] == jobs["skills_gap_report"](spark, small.folder).count()
+
+
 def test_an_unknown_report_is_skipped_with_a_warning(refreshed, caplog):
     assert main(["reports", "--warehouse", refreshed.folder, "no_such_report", "skills_mismatch_report"]) == 0
     assert "Skipping unknown report no_such_report" in caplog.text
@@ -91,6 +108,13 @@ def test_hard_failures_stop_the_refresh_before_any_report(empty, warehouse):
     assert {path.name for path in Path(warehouse.folder).iterdir()} == {"tables", "star"}
 
 
+def test_a_refresh_with_an_input_missing_writes_nothing(spark, warehouse, tmp_path, caplog):
+    inputs = write_tables(spark, tmp_path / "in", **{name: [] for name in INPUTS if name != "job_descriptions"})
+    assert main(["refresh", "--input", inputs.folder, "--output", warehouse.folder]) == 1
+    assert "holds no job_descriptions table" in caplog.text
+    assert not Path(warehouse.folder).exists()
+
+
 @pytest.mark.parametrize("command", ["verify", "reports"])
 def test_a_warehouse_that_was_never_loaded_is_an_error(warehouse, caplog, command):
     assert main([command, "--warehouse", warehouse.folder]) == 1

@@ -52,7 +52,7 @@ def test_inputs_come_as_csv_or_json_too(spark, tmp_path):
 def test_delivered_csv_is_matched_by_column_name(spark, tmp_path):
     feed = tmp_path / "job_postings.csv"
     header = "source,hours,job_id,title,description,created,company,region,salary_min,salary_max"
-    feed.write_text(f"{header}\napi,8,J,,,,,,,9")
+    feed.write_text(f"{header}\napi,8,J,,,,,,,8.5")
     os.utime(feed, (86_400, 86_400))
     (tmp_path / "skill_terms.csv").write_text("term\nsql")
     inputs = Inputs(spark, str(tmp_path))
@@ -145,3 +145,20 @@ def test_keyed_table_ignores_a_write_that_failed(spark, tmp_path):
         stored.upsert(spark.range(8).select(F.col("id").cast("string").alias("key"), value), 1)
     assert rows(stored.read()) == [("a", 1)]
     assert stored.next_number() == 1
+
+
+def test_keyed_table_works_where_success_markers_are_turned_off(spark, configure, tmp_path):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False})
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    stored.upsert(spark.createDataFrame([("a", 1)], PAIRS), 0)
+    assert rows(stored.read()) == [("a", 1)]
+
+
+def test_keyed_table_refuses_to_rewrite_its_past_or_to_leave_its_folder(spark, tmp_path):
+    stored, nothing = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), files.no_rows(spark, PAIRS)
+    assert stored.superseded_folders() == []
+    stored.upsert(nothing, 5)
+    with pytest.raises(ValueError, match="past write 4"):
+        stored.upsert(nothing, 4)
+    with pytest.raises(ValueError, match="folder name"):
+        stored.upsert(nothing, 6, label="x/../..")
