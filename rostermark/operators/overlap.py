@@ -13,7 +13,7 @@ Only a set with too many subsets is intersected with the other side's sets one b
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermark.operators import overlap_kernels
@@ -31,7 +31,7 @@ TASK_ITEMS = 500_000
 
 # A set longer than this has too many subsets, and is intersected with the other side's sets instead.
 _SUBSET_ITEMS = 13
-_QUEUE_STRETCHES = 256
+_LINE_STRETCHES = 1_024
 _MEETING = ["group", "meeting", "shared"]
 _PAIRS = "id string, partner_id string, shared int"
 
@@ -46,20 +46,19 @@ def closest_partners(members: DataFrame, count: int, task_items: int = TASK_ITEM
 def stable_pairs(members: DataFrame, task_items: int = TASK_ITEMS) -> DataFrame:
     """One-to-one pairs such that no seeker and partner share more with each other than with their own."""
     small, large = _split_by_size(members, task_items)
-    pairs = [small.groupBy("group").applyInArrow(lambda group: stable_in_group(group), _PAIRS)]
-    if large is not None:
-        pairs += _stable_by_meeting(large)
-    return stack(pairs)
+    pairs = small.groupBy("group").applyInArrow(lambda group: stable_in_group(group), _PAIRS)
+    return pairs if large is None else pairs.unionByName(_stable_by_meeting(large))
+
+
+def _two_sided() -> Column:
+    return (F.min("seeker") != F.max("seeker")).alias("two_sided")
 
 
 def _split_by_size(members: DataFrame, task_items: int) -> tuple[DataFrame, DataFrame | None]:
     """The members of small groups and, if there are any, of large ones. Groups that lack a side are in neither."""
     sorted_sets = members.select("group", "id", "seeker", F.sort_array("items").alias("items"))
     members = materialise(sorted_sets, "members").where(F.size("items") > 0)
-    sizes = members.groupBy("group").agg(
-        (F.sum(F.size("items")) > task_items).alias("large"),
-        (F.min("seeker") != F.max("seeker")).alias("two_sided"),
-    )
+    sizes = members.groupBy("group").agg((F.sum(F.size("items")) > task_items).alias("large"), _two_sided())
     sizes = materialise(sizes.where("two_sided"), "group-sizes")
     small, large = (members.join(sizes.where(F.col("large") == flag), "group", "left_semi") for flag in (False, True))
     return small, None if sizes.where("large").isEmpty() else large
@@ -123,34 +122,58 @@ def _closest_by_meeting(members: DataFrame, count: int) -> DataFrame:
     return join_summary(seekers, best, ["profile"], "inner").select("id", "partner_id", "shared", "rank")
 
 
-def _stable_by_meeting(members: DataFrame) -> list[DataFrame]:
-    """Pair off in passes: everyone still free queues at their largest meeting that has both sides.
+def _in_line(rows: DataFrame, line: list[str], key: str, *weights: str) -> DataFrame:
+    """:func:`running_totals` in an order that is arbitrary but fixed by ``key``."""
+    return running_totals(rows, line, key, F.pmod(F.xxhash64(key), F.lit(_LINE_STRETCHES)), *weights)
+
+
+def _serve_queues(meetings: DataFrame, waiting: DataFrame, turn: int) -> DataFrame:
+    """Queue each profile's ``free`` members at its largest meeting, and serve both queues as far as the shorter goes.
+
+    Adds how many of the profile's members are ``served`` and how many others are ``ahead`` of them.
+    """
+    drawn = meetings.withColumn("lot", F.xxhash64("meeting", F.lit(turn)))
+    choices = latest_per_key(drawn, ["profile"], ["shared", "lot", "meeting"], columns=[*_MEETING, "seeker"])
+    seeker, free = F.col("seeker"), F.col("free")
+    sides = {"seekers": F.when(seeker, free).otherwise(0), "partners": F.when(seeker, 0).otherwise(free)}
+    queued = _in_line(choices.join(waiting, "profile").withColumns(sides), _MEETING, "profile", *sides)
+    ahead = F.when(seeker, F.col("running_seekers")).otherwise(F.col("running_partners")) - free
+    served = F.greatest(F.least(F.least("total_seekers", "total_partners") - ahead, free), F.lit(0))
+    return queued.select("profile", *_MEETING, "free", ahead.alias("ahead"), served.alias("served"))
+
+
+def _allot_places(members: DataFrame) -> DataFrame:
+    """Serve queues turn by turn until no meeting has free members on both sides.
 
     Two who queue at the same meeting can do no better than each other, so pairing them is safe.
-    Ties are broken alike for all, so each pass at least empties one side of a group's best meeting.
+    Ties are broken alike for all, so each turn at least empties one side of a group's best meeting.
     """
-    free = _with_profile(members)
-    meetings = _meetings(free.where(F.col("id") == F.col("profile"))).withColumnRenamed("id", "profile")
-    free, found = free.select("id", "profile"), []
+    meetings = _meetings(members.where(F.col("id") == F.col("profile"))).withColumnRenamed("id", "profile")
+    waiting, turns = members.groupBy("profile").agg(F.count("*").alias("free")), []
     while True:
-        sides = meetings.groupBy(*_MEETING).agg((F.min("seeker") != F.max("seeker")).alias("two_sided"))
+        sides = meetings.groupBy(*_MEETING).agg(_two_sided())
         meetings = materialise(join_summary(meetings, sides.where("two_sided"), _MEETING, "left_semi"), "meetings")
-        if meetings.isEmpty():
-            return found
-        drawn = meetings.withColumn("lot", F.xxhash64("meeting", F.lit(len(found))))
-        choices = latest_per_key(drawn, ["profile"], ["shared", "lot", "meeting"], columns=[*_MEETING, "seeker"])
-        found.append(materialise(_pair_queues(join_summary(free, choices, ["profile"], "inner")), "pairs"))
-        taken = found[-1].select(F.explode(F.array("id", "partner_id")).alias("id"))
-        free = materialise(free.join(taken, "id", "left_anti"), "free")
-        meetings = meetings.join(free.select("profile").distinct(), "profile", "left_semi")
-
-
-def _pair_queues(queued: DataFrame) -> DataFrame:
-    """Number both queues of each meeting and pair equal numbers."""
-    stretch = F.pmod(F.xxhash64("id"), F.lit(_QUEUE_STRETCHES))
-    numbered = running_totals(queued.withColumn("one", F.lit(1)), [*_MEETING, "seeker"], "id", stretch, "one")
-    places = numbered.groupBy(*_MEETING, "running_one").agg(
-        F.max(F.when(F.col("seeker"), F.col("id"))).alias("id"),
-        F.max(F.when(~F.col("seeker"), F.col("id"))).alias("partner_id"),
+        if turns and meetings.isEmpty():
+            return stack(turns).where(F.col("served") > 0)
+        turn = materialise(_serve_queues(meetings, waiting, len(turns)), "turn")
+        turns.append(turn.withColumn("turn", F.lit(len(turns))))
+        waiting = turn.select("profile", (F.col("free") - F.col("served")).alias("free")).where(F.col("free") > 0)
+        meetings = meetings.join(waiting, "profile", "left_semi")
+
+
+def _stable_by_meeting(members: DataFrame) -> DataFrame:
+    """The turns deal only with profiles and their counts. Members are numbered once and take up the places."""
+    members = _with_profile(members)
+    numbered = _in_line(members.select("id", "profile", "seeker", F.lit(1).alias("one")), ["profile"], "id", "one")
+    # A turn serves the highest numbers that are still free.
+    within_turn = F.col("free") - F.col("running_one")
+    return (
+        numbered.join(_allot_places(members), "profile")
+        .where((within_turn >= 0) & (within_turn < F.col("served")))
+        .groupBy("turn", *_MEETING, F.col("ahead") + within_turn)
+        .agg(
+            F.max(F.when(F.col("seeker"), F.col("id"))).alias("id"),
+            F.max(F.when(~F.col("seeker"), F.col("id"))).alias("partner_id"),
+        )
+        .select("id", "partner_id", "shared")
     )
-    return places.select("id", "partner_id", "shared").dropna()

@@ -68,3 +68,8 @@ def test_pairs_are_stable_and_use_nobody_twice(request, tables, task_items):
     assert len(set(successors)) == len(successors)
     has = {person: shared for *people, shared in pairs for person in people}
     assert not [pair for pair, shared in overlaps.items() if all(shared > has.get(person, 0) for person in pair)]
+
+
+def test_a_large_market_without_any_shared_skill_pairs_nobody(spark):
+    staff = [employee(age=60, succession_readiness="No Successor", skills="a"), employee(age=30, skills="b")]
+    assert rows(handover_pairs(table(spark, "employees", staff), task_items=0), "successor_id") == [(None,)]
