@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
+_SALTS = 64
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -40,15 +41,29 @@ def join_per_member(rows: DataFrame, summary: DataFrame, dimension: DataFrame, k
     return join_summary(rows, summary, [key])
 
 
+def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows, which may be a stream, to a static table of narrow rows.
+
+    Spark does not replan a stateful stream, so it would not split a hot key there. For a stream the
+    table is therefore counted and, if it is too large to broadcast, joined under salted keys.
+    """
+    if not rows.isStreaming:
+        return rows.join(table, list(keys), how)
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return rows.withColumn("salt", F.spark_partition_id() % _SALTS).join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def flag_known(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``dimension``, in which ``key`` is unique, has the row's key."""
     members = dimension.select(key, F.lit(True).alias(flag))
-    return rows.join(members, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    return join_lookup(rows, members, [key], "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def only_known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``dimension``."""
-    return rows.join(dimension.select(key), key, "left_semi").select(*rows.columns)
+    return join_lookup(rows, dimension.select(key), [key], "left_semi").select(*rows.columns)
 
 
 def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rostermark.functions.adverts import posted_on
 from rostermark.functions.dates import monday_of
 from rostermark.functions.numbers import exact, exact_sum, ratio
 from rostermark.market.demand import is_regional, offered_range
-from rostermark.operators.joins import only_known
+from rostermark.operators.joins import join_lookup, only_known
 from rostermark.pay.uplift import beats_uplift, paid_staff
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
@@ -41,7 +41,7 @@ def pay_alerts(postings: DataFrame, employees: DataFrame) -> DataFrame:
     internal = markets.agg(F.count("*").alias("staff_count"), exact_sum("salary").alias("payroll"))
     fetch, mean_salary = ["job_id", "fetched_at"], ratio("payroll", "staff_count").alias("avg_internal_salary")
     return (
-        postings.join(materialise(internal, "internal-pay"), MARKET)
+        join_lookup(postings, materialise(internal, "internal-pay"), MARKET, "inner")
         .where(beats_uplift(exact("salary_min") * F.col("staff_count"), F.col("payroll")))
         .select(*fetch, *MARKET, "salary_min", "staff_count", mean_salary)
         .withColumn("lane", F.spark_partition_id())

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from rostermark.catalog import named_queries
+from rostermark.operators import joins
 from rostermark.sources.api_pages import unreadable_pages
 from rostermark.streaming.feeds import stream_api_ingest
 from rostermark.streaming.jobs import arrivals
@@ -53,6 +54,13 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name, streame
     assert_matches_definition(result, name, write_tables(spark, tmp_path, **{streamed: []}).folder)
 
 
+@pytest.mark.parametrize("name", ["stream_feed_quality", "stream_pay_alerts", "stream_vacancy_demand"])
+def test_static_tables_too_large_to_broadcast_give_the_same_result(spark, awkward, monkeypatch, configure, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_definition(named_queries()[name](spark, awkward.folder), name, awkward.folder)
+
+
 def test_a_running_stream_puts_a_late_fetch_in_its_place(spark, tmp_path):
     def deliver(day, offer):
         fetch = posting(job_id="J", fetched_at=instant(day), salary_max=offer)
