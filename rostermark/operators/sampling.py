@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostermark.operators.joins import join_summary
+
 _COPIES_PER_CHUNK = 100_000
 
 
@@ -24,5 +26,5 @@ def repeatable_sample(rows: DataFrame, identity: Sequence[str], size: int, seed:
     tickets = chunks.select(*identity, F.explode(numbers).alias("copy"))
     drawn = tickets.orderBy(F.xxhash64(F.lit(seed), *identity, "copy"), *identity, "copy").limit(size)
     times = drawn.groupBy(*identity).agg(F.count("*").alias("times"))
-    winners = rows.join(times, list(identity)).distinct()
+    winners = join_summary(rows, times, identity, "inner").distinct()
     return winners.withColumn("draw", F.explode(F.sequence(F.lit(1), "times"))).select(*rows.columns)
