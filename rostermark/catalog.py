@@ -14,6 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = (
+    "dashboard",
+    "dimensions",
+    "market",
+    "models",
+    "pay",
+    "plans",
+    "quality",
+    "skills",
+    "streaming",
+    "succession",
+)
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 _queries: dict[str, Query] = {}
 
@@ -25,9 +37,10 @@ def query(function: Query) -> Query:
 
 
 def named_queries() -> dict[str, Query]:
-    """Every query of the library by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every workforce query by name."""
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_queries.items()))
 
 

@@ -6,31 +6,32 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The length in bytes of the file at ``path``, or None if it is a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     status = filesystem.getFileStatus(location)
     return status.getLen() if status.isFile() else None
 
 
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has completed."""
-    filesystem, pattern = _resolve(spark, f"{folder}/*/_SUCCESS")
+    filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
 
 
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
-    filesystem, location = _resolve(spark, own_folder)
+    filesystem, location = resolve(spark, own_folder)
     filesystem.deleteOnExit(location)
