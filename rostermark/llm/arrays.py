@@ -122,6 +122,15 @@ class Ragged:
         """The same rows with only the wanted values."""
         return Ragged(self.values[wanted], bounds_of(wanted)[self.bounds])
 
+    def as_sets(self) -> Ragged:
+        """Each row's distinct values in order."""
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for row in range(len(ordered)):
+            ordered[row].sort()
+        distinct = ordered.values != np.roll(ordered.values, 1)
+        distinct[self.bounds[:-1][self.lengths > 0]] = True
+        return ordered.keep(distinct)
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
         """Per row, the total of one weight per value."""
         return np.bincount(self.owners, weights, len(self)).astype(np.float64)

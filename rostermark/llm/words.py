@@ -69,9 +69,4 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     for steps in range(width):
         ending_here = mix(ending_here ^ words.lagged(steps, 0))
     counts = np.maximum(words.lengths - width + 1, np.minimum(words.lengths, 1))
-    shingles = Ragged(ending_here[ranges(words.bounds[1:] - counts, counts)], bounds_of(counts))
-    for text in range(len(shingles)):
-        shingles[text].sort()
-    distinct = shingles.values != np.roll(shingles.values, 1)
-    distinct[shingles.bounds[:-1][counts > 0]] = True
-    return shingles.keep(distinct)
+    return Ragged(ending_here[ranges(words.bounds[1:] - counts, counts)], bounds_of(counts)).as_sets()

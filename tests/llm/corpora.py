@@ -32,6 +32,9 @@ ODD_TEXTS = [
     "12345 3.14, x1y2;z: end.",
 ]
 
+# Invented words that stand in for insults.
+INSULTS = ["grumblewort", "snarg", "fizzlepate"]
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -64,6 +67,16 @@ def edited(generator: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def insulting(generator: random.Random, words: int) -> str:
+    return " ".join(f"{prose(generator, 24)} {generator.choice(INSULTS)}" for _ in range(words // 25))
+
+
+def labelled(generator: random.Random) -> tuple[list[tuple], list[tuple]]:
+    """Documents and their labels. Every sixth is toxic."""
+    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(300)]
+    return [(doc_id, (insulting if toxic else prose)(generator, 100)) for doc_id, toxic in labels], labels
+
+
 def _table(documents: list[tuple]) -> pa.Table:
     ids, texts = ([row[column] for row in documents] for column in (0, 1))
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
