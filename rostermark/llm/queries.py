@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from rostermark.llm.byte_bpe import ByteBpe
 from rostermark.llm.decontamination import with_benchmark_overlap
+from rostermark.llm.jaccard_join import JaccardJoin
+from rostermark.llm.katz import train_and_score
 from rostermark.llm.runtime import Scratch, scratch_folder, tokenizer_file
 from rostermark.llm.secret_scan import BASE_RULES, with_secrets
+from rostermark.llm.suffix_dedup import remove_repeats
 from rostermark.llm.token_counts import token_count
 from rostermark.llm.token_store import read_token_store, write_token_store
+from rostermark.llm.toxicity import fit_toxicity
 from rostermark.llm.vector_search import build_index, quantise, top_k
 
 CONTEXT_TOKENS = 2_048
@@ -62,6 +66,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents grouped by links of at least 85 percent Jaccard similarity on four-word shingles."""
+    return JaccardJoin(_texts(spark, data_dir), width=4, threshold=0.85).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, with a digest of the rest."""
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count(F.col("starts")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from the benchmark, and from which items."""
     searched = with_benchmark_overlap(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
@@ -85,6 +105,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz trigram model of six sevenths of the documents."""
+    return train_and_score(_texts(spark, data_dir), ~in_fold(2, 7), scratch_folder(spark, "katz-model"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, scanned into a new ledger: counts and a digest for the base rules, all spans."""
     kinds = [rule.kind for rule in BASE_RULES]
@@ -101,3 +126,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a fifth of them so that it can be assessed."""
+    documents, held_out = _texts(spark, data_dir), in_fold(0, 5)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
