@@ -170,7 +170,7 @@ def _train_level(encoded: DataFrame, path: str, level: Level, below: Level | Non
     vacant = spark.range(level.shards).toDF("shard").join(counted, "shard", "left_anti").select("shard", *nothing)
     write_table(vacant.toDF(*columns), path, "shard")
     for part in parts:
-        write_table(map_batches(part.rows.select(columns), partial(_weigh, level, split_sums), _TABLE), path, "shard")
+        write_table(map_batches(part.rows.select(columns), partial(_weigh, level), _TABLE), path, "shard")
         part.discard()
     return level, frequent
 
