@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# So many 64-bit values stay in the processor's cache from one step of a calculation to the next.
+_IN_CACHE = 16_384
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, followed by the total."""
@@ -49,12 +52,14 @@ def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit integers (the finaliser of SplitMix64)."""
     mixed = values.astype(np.uint64)
-    mixed += 0x9E3779B97F4A7C15
-    mixed ^= mixed >> 30
-    mixed *= 0xBF58476D1CE4E5B9
-    mixed ^= mixed >> 27
-    mixed *= 0x94D049BB133111EB
-    mixed ^= mixed >> 31
+    for first in range(0, len(mixed), _IN_CACHE):
+        part = mixed[first : first + _IN_CACHE]
+        part += 0x9E3779B97F4A7C15
+        part ^= part >> 30
+        part *= 0xBF58476D1CE4E5B9
+        part ^= part >> 27
+        part *= 0x94D049BB133111EB
+        part ^= part >> 31
     return mixed
 
 
@@ -65,6 +70,28 @@ def hash_columns(columns: Iterable[np.ndarray], start: np.ndarray) -> np.ndarray
     return start
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted 64-bit hashes and the index that each had.
+
+    Sorting values is many times faster than sorting indices, so the index rides along in the lowest bits.
+    """
+    low = hashes.dtype.type((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=hashes.dtype)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        touch_up = np.argsort(ordered, kind="stable")
+        return ordered[touch_up], order[touch_up]
+    return ordered, order
+
+
+def run_numbers(bounds: np.ndarray) -> np.ndarray:
+    """For each place up to the last of the ``bounds``, the number of the stretch that it lies in."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
 def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     """A structured array, as long as the first field given."""
     result = np.zeros(len(next(iter(fields.values()))), dtype)
@@ -73,6 +100,12 @@ def records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
     return result
 
 
+def joined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Contiguous arrays of one type end to end. Records are copied as bytes, which is far faster than by field."""
+    parts = list(parts)
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of any length, where row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -112,7 +145,7 @@ class Ragged:
     @property
     def owners(self) -> np.ndarray:
         """The row of each value."""
-        return np.repeat(np.arange(len(self)), self.lengths)
+        return run_numbers(self.bounds)
 
     def take(self, rows: np.ndarray) -> Ragged:
         lengths = self.bounds[rows + 1] - self.bounds[rows]

@@ -7,6 +7,8 @@ Spark shuffles the parcels.
 
 from __future__ import annotations
 
+import io
+import struct
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermark.llm.arrays import bounds_of, run_bounds
+from rostermark.llm.arrays import joined, run_bounds
 from rostermark.llm.runtime import prepare
 
 PARCELS = "channel string, stop long, lane long, checksum long, content binary, addresses binary"
@@ -32,6 +34,7 @@ _PARCEL_FIELDS = pa.schema(
     | dict.fromkeys(["content", "addresses"], pa.binary())
 )
 _ZSTD = pa.Codec("zstd", 1)
+_SIZE, _RANGE = struct.Struct("<I"), struct.Struct("<QB")
 
 
 class Codec(Protocol):
@@ -42,21 +45,40 @@ class Codec(Protocol):
 
 @dataclass(frozen=True)
 class Planes:
-    """Compresses each byte position of a record on its own, so that small or repeated numbers cost little."""
+    """Stores each field less its minimum, one compressed plane per byte needed. Small or repeated numbers cost little."""
 
     dtype: np.dtype
 
     def pack(self, records: np.ndarray) -> bytes:
-        table = np.ascontiguousarray(records, self.dtype).view(np.uint8).reshape(-1, self.dtype.itemsize)
-        planes = [_ZSTD.compress(plane, asbytes=True) for plane in np.ascontiguousarray(table.T)]
-        return b"".join([np.array([len(records), *map(len, planes)], "<u4").tobytes(), *planes])
+        parts = [_SIZE.pack(len(records))]
+        for column in self._columns(records):
+            column = column.copy()
+            least = column.min() if len(column) else 0
+            column -= least
+            width = -(-int(column.max(initial=0)).bit_length() // 8)
+            parts.append(_RANGE.pack(least, width))
+            for byte in range(width):
+                plane = _ZSTD.compress((column >> 8 * byte).astype(np.uint8), asbytes=True)
+                parts += _SIZE.pack(len(plane)), plane
+        return b"".join(parts)
 
     def unpack(self, content: bytes) -> np.ndarray:
-        header = np.frombuffer(content, "<u4", self.dtype.itemsize + 1)
-        planes = np.empty((self.dtype.itemsize, header[0]), np.uint8)
-        for plane, (start, end) in zip(planes, pairwise(bounds_of(header[1:]) + header.nbytes)):
-            plane[:] = np.frombuffer(_ZSTD.decompress(content[start:end], len(plane)), np.uint8)
-        return np.ascontiguousarray(planes.T).reshape(-1).view(self.dtype)
+        read = io.BytesIO(content).read
+        records = np.empty(*_SIZE.unpack(read(_SIZE.size)), self.dtype)
+        for column in self._columns(records):
+            least, width = _RANGE.unpack(read(_RANGE.size))
+            values = np.full(len(column), least, column.dtype)
+            for byte in range(width):
+                plane = _ZSTD.decompress(read(*_SIZE.unpack(read(_SIZE.size))), len(column))
+                values += np.frombuffer(plane, np.uint8).astype(column.dtype) << 8 * byte
+            column[:] = values
+        return records
+
+    def _columns(self, records: np.ndarray) -> Iterator[np.ndarray]:
+        """Views of the single numbers of the records, as unsigned integers."""
+        fields = map(records.__getitem__, self.dtype.names) if self.dtype.names else [np.asarray(records, self.dtype)]
+        for field in fields:
+            yield from np.atleast_2d(field.view(f"<u{field.itemsize}").T)
 
 
 INTEGERS = Planes(np.dtype("<i8"))
@@ -69,7 +91,7 @@ def shard_count(total_records: int, shard_records: int = SHARD_RECORDS) -> int:
 def in_chunks(parts: Iterable[np.ndarray], size: int = SHARD_RECORDS) -> Iterator[np.ndarray]:
     """The same records, joined into arrays of about ``size``."""
     for held in _grouped(parts, len, size):
-        yield np.concatenate(held)
+        yield joined(held)
 
 
 def _grouped(parts: Iterable, weigh: Callable, size: int) -> Iterator[list]:
@@ -125,7 +147,7 @@ class Exchange:
     def _forward(self, span: int, _: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         opened = ((self.codec.unpack(content), INTEGERS.unpack(addresses)) for _, content, addresses in rows)
         for held in _grouped(opened, lambda parcel: len(parcel[0]), SHARD_RECORDS // 4):
-            yield self._parcels(*map(np.concatenate, zip(*held)), span)
+            yield self._parcels(*map(joined, zip(*held)), span)
 
     def _parcels(self, records: np.ndarray, addresses: np.ndarray, span: int) -> pa.RecordBatch:
         order = np.argsort((addresses // span % self.fan_out).astype(np.uint16), kind="stable")

@@ -3,7 +3,7 @@
 Tokens are the runs of anything but ASCII white space, with A to Z lower-cased, and then one end token. Every
 n-gram of every training text is kept. A model is a folder of Parquet tables::
 
-    vocabulary/            word, id, count
+    vocabulary/            word (as a 64-bit hash), id, count
     order=N/shard=S/       counts, totals and backoff weights (:mod:`rostermark.llm.katz_tables`)
     levels/                a row per order with its discounts and most frequent contexts; written last
 
@@ -23,9 +23,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from rostermark.llm import vocabulary
-from rostermark.llm.arrays import mix, positions_in, records, run_bounds
+from rostermark.llm.arrays import Ragged, joined, mix, positions_in, records, run_bounds, run_numbers, sort_hashes
 from rostermark.llm.exchange import PARCELS, SHARD_RECORDS, Exchange, Planes, in_chunks, shard_count
 from rostermark.llm.katz_tables import MAX_DISCOUNTED, Level, Shard, entry_keys, fingerprints, good_turing, weights
 from rostermark.llm.runtime import Scratch, full_uri, map_batches, write_table
@@ -34,12 +36,13 @@ from rostermark.sources.filesystem import exists
 
 # The count from which a context is split rises with the corpus so that at most this many are, per order.
 _MAX_SPLIT_CONTEXTS = 1 << 20
-_LOOKED_UP_AT_ONCE = 800_000
+_LOOKED_UP_AT_ONCE = 400_000
 
 _COUNT, _LOWER, _ROW = ("count", "<i8"), ("lower", "<f8"), ("row", "<i8")
 _TERM = np.dtype([_ROW, ("log10", "<f8")])
 _TABLE = "shard long, contexts binary, entries binary"
-_COUNTED = f"{_TABLE}, counts_of_counts array<long>, frequent array<long>"
+_SPLIT_PART = "struct<context: long, total: long, lower: double, counts_of_counts: array<long>>"
+_COUNTED = f"{_TABLE}, counts_of_counts array<long>, frequent array<long>, split array<{_SPLIT_PART}>"
 _LEVELS = (
     "order int, shards long, id_type string, split_contexts array<long>, split_totals array<long>, "
     "split_backoffs array<double>, kept_shares array<double>"
@@ -48,49 +51,72 @@ _LEVELS = (
 
 @dataclass(frozen=True)
 class _Sweep:
-    """Every ``stride``-th shard of a level from ``first`` on."""
+    """Some of the shards of a level."""
 
     level: Level
-    first: int
-    stride: int
+    shards: range
 
     @classmethod
-    def over(cls, level: Level) -> list[_Sweep]:
-        stride = min(2 ** (level.order - 1), level.shards)
-        return [cls(level, first, stride) for first in range(stride)]
-
-    @property
-    def shards(self) -> range:
-        return range(self.first, self.level.shards, self.stride)
+    def over(cls, level: Level, count: int = 1) -> list[_Sweep]:
+        size = -(-level.shards // max(count, 1))
+        return [cls(level, range(level.shards)[first : first + size]) for first in range(0, level.shards, size)]
 
     def select(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the n-grams belong to this sweep, and the places of their shards in :attr:`shards`."""
-        places, sweeps = np.divmod(self.level.shard_of(grams), self.stride)
-        chosen = np.flatnonzero(sweeps == self.first)
-        return chosen, places[chosen]
-
-
-def _summed(counted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """One record per key, in order of key, with the counts added up."""
-    order = np.argsort(keys)
-    firsts = run_bounds(keys[order])[:-1]
+        """Which of the n-grams belong to this sweep, and the places of their shards in ``shards``."""
+        shards = self.level.shard_of(grams)
+        chosen = np.flatnonzero((shards >= self.shards.start) & (shards < self.shards.stop))
+        return chosen, shards[chosen] - self.shards.start
+
+
+def _merged(counted: np.ndarray) -> np.ndarray:
+    """One record per n-gram, in the order of a shard, with the counts added up."""
+    contexts, order = sort_hashes(fingerprints(counted["words"][:, :-1]))
+    keys = entry_keys(run_numbers(run_bounds(contexts)), counted["words"][:, -1].take(order))
+    within = np.argsort(keys, kind="stable")
+    order, firsts = order[within], run_bounds(keys[within])[:-1]
     distinct = counted.take(order[firsts])
-    distinct["count"] = np.add.reduceat(counted["count"][order], firsts)
+    distinct["count"] = np.add.reduceat(counted["count"].take(order), firsts)
     return distinct
 
 
+def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
+
+
+def _counted_shard(level: Level, counted: np.ndarray, split_from: int) -> dict:
+    """A shard without weights yet, and what it adds to the sums that span all shards."""
+    words, counts, codec = counted["words"], counted["count"], level.contexts(_LOWER)
+    contexts = fingerprints(words[:, :-1])
+    followers = Ragged(counts, run_bounds(contexts))
+    firsts = followers.bounds[:-1]
+    contexts, lower = contexts[firsts], np.add.reduceat(counted["lower"], firsts)
+    return {
+        "contexts": codec.pack(records(codec.dtype, words=words[firsts, :-1], size=followers.lengths, lower=lower)),
+        "entries": level.entries.pack(records(level.entries.dtype, word=words[:, -1], count=counts)),
+        "counts_of_counts": _counts_of_counts(counts),
+        "frequent": fingerprints(words[counts >= split_from]),
+        "split": [
+            (contexts[at], followers[at].sum(), lower[at], _counts_of_counts(followers[at]))
+            for at in np.flatnonzero(positions_in(contexts, level.split_contexts) >= 0)
+        ],
+    }
+
+
 def _count_sweep(encoded: DataFrame, sweep: _Sweep, below: Level | None, split_from: int) -> DataFrame:
     """The sweep's shards with their counts, and per context the ``lower`` order's mass of the words it has."""
     level = sweep.level
     homeward = Exchange("counts", level.grams(_COUNT, _LOWER), len(sweep.shards))
     detour = Exchange("suffixes", level.grams(_COUNT), level.shards, lanes=1)
+    counted_fields = to_arrow_schema(DataType.fromDDL(_COUNTED))
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for grams, _, learnt in vocabulary.ngrams(batch, level.order, level.id_type):
             chosen, _ = sweep.select(grams)
             grams, exchange = grams.take(chosen[learnt[chosen]], axis=0), detour if below else homeward
-            counted = _summed(records(exchange.codec.dtype, words=grams, count=1), fingerprints(grams))
-            words = counted["words"]
+            hashes, order = sort_hashes(fingerprints(grams))
+            runs = run_bounds(hashes)
+            words = grams.take(order[runs[:-1]], axis=0)
+            counted = records(exchange.codec.dtype, words=words, count=np.diff(runs))
             yield exchange.send(counted, below.shard_of(words) if below else sweep.select(words)[1])
 
     def add_lower(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -102,52 +128,30 @@ def _count_sweep(encoded: DataFrame, sweep: _Sweep, below: Level | None, split_f
 
     def gather(place: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         counted = np.empty(0, homeward.codec.dtype)
-        for chunk in in_chunks(parts):
-            counted = np.concatenate([counted, chunk])
-            numbers = pa.array(fingerprints(counted["words"][:, :-1])).dictionary_encode().indices.to_numpy()
-            counted = _summed(counted, entry_keys(numbers, counted["words"][:, -1]))
-        words, counts, codec = counted["words"], counted["count"], level.contexts(_LOWER)
-        runs = run_bounds(fingerprints(words[:, :-1]))
-        lower = np.add.reduceat(counted["lower"], runs[:-1])
-        row = {
-            "shard": sweep.shards[place],
-            "contexts": codec.pack(records(codec.dtype, words=words[runs[:-1], :-1], size=np.diff(runs), lower=lower)),
-            "entries": level.entries.pack(records(level.entries.dtype, word=words[:, -1], count=counts)),
-            "counts_of_counts": np.bincount(counts[counts <= MAX_DISCOUNTED + 1], minlength=MAX_DISCOUNTED + 2),
-            "frequent": fingerprints(words[counts >= split_from]),
-        }
-        yield pa.RecordBatch.from_pylist([row])
+        for chunk in in_chunks(parts, 2 * SHARD_RECORDS):
+            counted = _merged(joined([counted, chunk]))
+        row = {"shard": sweep.shards[place]} | _counted_shard(level, counted, split_from)
+        yield pa.RecordBatch.from_pylist([row], counted_fields)
 
     parcels = map_batches(encoded.select("block", "learn", "lengths", "ids"), count, PARCELS)
     return homeward.receive(detour.receive(parcels, add_lower, PARCELS) if below else parcels, gather, _COUNTED)
 
 
-def _context_sums(level: Level, row: dict) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """A counted shard's contexts, the place of each among the split ones or -1, and their sums in this shard."""
-    contexts = level.contexts(_LOWER).unpack(row["contexts"])
-    places = positions_in(fingerprints(contexts["words"]), level.split_contexts)
-    return contexts, places, [*level.totals(contexts, level.entries.unpack(row["entries"])), contexts["lower"]]
-
-
 def _with_split_weights(level: Level, counted: DataFrame) -> Level:
     """The level with the weights of the contexts whose sums have to be gathered from all shards."""
-    names = ["total", "freed", "lower"]
-
-    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row in batch.to_pylist():
-            _, places, sums = _context_sums(level, row)
-            yield pa.record_batch([level.split_contexts[places], *sums], ["context", *names]).filter(places >= 0)
-
-    partial_sums = map_batches(counted, parts, "context long, total long, freed double, lower double")
-    contexts, *sums = (column.to_numpy() for column in partial_sums.groupBy("context").sum(*names).toArrow().columns)
+    freed = sum(F.col("counts_of_counts")[count] * count * (1 - kept) for count, kept in enumerate(level.kept_shares))
+    gathered = counted.select(F.inline("split")).groupBy("context").agg(F.sum("total"), F.sum(freed), F.sum("lower"))
+    contexts, *sums = (column.to_numpy() for column in gathered.toArrow().columns)
     totals, backoffs = weights(*sums)
     return replace(level, split_contexts=contexts, split_totals=totals, split_backoffs=backoffs)
 
 
 def _weigh(level: Level, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for row in batch.to_pylist():
-        contexts, places, sums = _context_sums(level, row)
-        (total, backoff), split, codec = weights(*sums), places >= 0, level.weighted_contexts
+        contexts, codec = level.contexts(_LOWER).unpack(row["contexts"]), level.weighted_contexts
+        total, backoff = weights(*level.totals(contexts, level.entries.unpack(row["entries"])), contexts["lower"])
+        places = positions_in(fingerprints(contexts["words"]), level.split_contexts)
+        split = places >= 0
         total[split], backoff[split] = level.split_totals[places[split]], level.split_backoffs[places[split]]
         weighted = records(codec.dtype, words=contexts["words"], size=contexts["size"], total=total, backoff=backoff)
         yield pa.RecordBatch.from_pylist([row | {"contexts": codec.pack(weighted)}])
@@ -156,7 +160,8 @@ def _weigh(level: Level, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _train_level(encoded: DataFrame, path: str, level: Level, below: Level | None, split_from: int) -> tuple:
     """Store one order's table. Returns the level with its discounts, and its frequent n-grams."""
     spark = encoded.sparkSession
-    parts = [Scratch(_count_sweep(encoded, sweep, below, split_from), "ngram-counts") for sweep in _Sweep.over(level)]
+    sweeps = _Sweep.over(level, 2 * level.order - 3)
+    parts = [Scratch(_count_sweep(encoded, sweep, below, split_from), "ngram-counts") for sweep in sweeps]
     counted = stack(part.rows for part in parts)
     *counts_of_counts, frequent = counted.agg(
         *(F.coalesce(F.sum(F.col("counts_of_counts")[count]), F.lit(0)) for count in range(MAX_DISCOUNTED + 2)),
@@ -165,7 +170,7 @@ def _train_level(encoded: DataFrame, path: str, level: Level, below: Level | Non
     level = replace(level, kept_shares=good_turing(counts_of_counts))
 
     columns = ["shard", "contexts", "entries"]
-    level = _with_split_weights(level, counted.select(columns))
+    level = _with_split_weights(level, counted)
     nothing = (F.lit(codec.pack(np.empty(0, codec.dtype))) for codec in (level.weighted_contexts, level.entries))
     vacant = spark.range(level.shards).toDF("shard").join(counted, "shard", "left_anti").select("shard", *nothing)
     write_table(vacant.toDF(*columns), path, "shard")
@@ -207,7 +212,7 @@ class _Descent:
                 terms = records(_TERM, row=chunk["row"][firsts], log10=np.add.reduceat(np.log10(factors), firsts))
                 yield self.terms.send(terms, mix(terms["row"] >> 8))
                 if sweep.level.order > 1:
-                    below = _Sweep(self.levels[sweep.level.order - 2], 0, 1)
+                    [below] = _Sweep.over(self.levels[sweep.level.order - 2])
                     yield self.ask(below, chunk["words"][~seen, 1:], chunk["row"][~seen])
 
         return Scratch(self.questions(sweep).receive(parcels, answer, PARCELS), "ngram-lookups").rows
@@ -216,17 +221,17 @@ class _Descent:
         """The log10 probability of each document ``row``."""
 
         def add_up(_: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            terms = np.concatenate(list(parts))
+            terms = joined(parts)
             rows, places = np.unique(terms["row"], return_inverse=True)
             yield pa.record_batch({"row": rows, "score": np.bincount(places, terms["log10"])})
 
         blocks = encoded.select("block", "learn", "lengths", "ids")
         parcels = stack(
             self.step(sweep, map_batches(blocks, partial(self.begin, sweep), PARCELS))
-            for sweep in _Sweep.over(self.levels[-1])
+            for sweep in _Sweep.over(self.levels[-1], len(self.levels) - 1)
         )
         for level in reversed(self.levels[:-1]):
-            parcels = parcels.union(self.step(_Sweep(level, 0, 1), parcels))
+            parcels = parcels.union(self.step(*_Sweep.over(level), parcels))
         return self.terms.receive(parcels, add_up, "row long, score double")
 
 
@@ -244,7 +249,8 @@ class KatzModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score other documents, with the columns of :func:`train_and_score`."""
-        return self.score_encoded(vocabulary.encode(vocabulary.tokenise(documents, F.lit(False)), self.vocabulary))
+        blocks = vocabulary.tokenise(documents, F.lit(False))
+        return self.score_encoded(vocabulary.encode(blocks, self.vocabulary, self.levels[0].id_type))
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """The same for documents that are already in this model's word ids."""
@@ -288,7 +294,7 @@ def train_and_score(
     write_table(vocabulary.count_words(blocks.rows, shards), f"{folder}/vocabulary")
     words = spark.read.parquet(f"{folder}/vocabulary")
     id_type = "<u4" if (words.agg(F.max("id")).first()[0] or 0) < 1 << 32 else "<u8"
-    encoded = vocabulary.encode(blocks, words)
+    encoded = vocabulary.encode(blocks, words, id_type)
 
     level, frequent, described = None, [], []
     for size in range(1, order + 1):

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow.parquet as pq
 
-from rostermark.llm.arrays import bounds_of, hash_columns, positions_in
+from rostermark.llm.arrays import bounds_of, positions_in, sort_hashes
 from rostermark.llm.exchange import Planes
 from rostermark.llm.runtime import task_filesystem
 
@@ -26,6 +26,8 @@ from rostermark.llm.runtime import task_filesystem
 MAX_DISCOUNTED = 5
 
 _ID_BITS = 38
+_MULTIPLIER = 0x5851F42D4C957F2D
+_ROUTED_AT_ONCE = 32_768
 
 
 def good_turing(counts_of_counts: Sequence[int]) -> list[float]:
@@ -53,8 +55,12 @@ def weights(total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> tuple[np
 
 
 def fingerprints(words: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of word ids."""
-    return hash_columns(words.T, np.zeros(len(words), np.uint64)).view(np.int64)
+    """A 64-bit hash of each row of word ids. Its high bits are the well mixed ones."""
+    hashes = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
+        hashes *= _MULTIPLIER
+    return hashes.view(np.int64)
 
 
 def entry_keys(context_numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -65,7 +71,7 @@ def entry_keys(context_numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
 class Level:
     """The table of n-grams of one ``order``, partitioned into ``shards`` that each fit a task.
 
-    A shard is two packed arrays: contexts, and for each in turn its ``size`` entries of a word and a count.
+    A shard is two packed arrays: contexts by their fingerprints, and for each its ``size`` words with their counts.
     A context lies in one shard, unless it is among the frequent ``split_contexts``. Those are spread over all
     shards by the word that follows, and their totals and weights are known everywhere.
     """
@@ -95,10 +101,15 @@ class Level:
 
     def shard_of(self, grams: np.ndarray) -> np.ndarray:
         """Where the n-gram that ends each row belongs."""
-        keys = fingerprints(grams[:, grams.shape[1] - self.order : -1])
-        split = np.flatnonzero(positions_in(keys, self.split_contexts) >= 0)
-        keys[split] = hash_columns([grams[split, -1]], keys[split].view(np.uint64)).view(np.int64)
-        return keys % self.shards
+        shards, step = np.empty(len(grams), np.int32), max(_ROUTED_AT_ONCE, len(self.split_contexts))
+        for first in range(0, len(grams), step):
+            part = grams[first : first + step, -self.order :]
+            keys = fingerprints(part[:, :-1])
+            split = positions_in(keys, self.split_contexts) >= 0
+            keys += part[:, -1].astype(np.int64) * split
+            keys *= _MULTIPLIER
+            shards[first : first + step] = (keys.view(np.uint64) >> 32) * self.shards >> 32
+        return shards
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * np.take(self.kept_shares, counts, mode="clip")
@@ -124,14 +135,22 @@ class Shard:
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen, and its probability if so and its context's backoff weight if not."""
-        asked = fingerprints(grams[:, :-1])
-        contexts, split = positions_in(asked, self._fingerprints), positions_in(asked, self._level.split_contexts)
-        entries = positions_in(entry_keys(contexts, grams[:, -1]), self._keys)
-        seen, factors = entries >= 0, np.ones(len(grams))
+        asked, order = sort_hashes(fingerprints(grams[:, :-1]))
+        contexts, known = _find(asked, self._fingerprints)
+        entries, seen = _find(entry_keys(contexts, grams[:, -1].take(order)), self._keys)
+        seen &= known
+        factors, missed = np.ones(len(grams)), np.flatnonzero(~seen)
+        counts = self._level.discounted(self._entries["count"].take(entries[seen]))
+        factors[seen] = counts / self._contexts["total"].take(contexts[seen])
+        factors[missed[known[missed]]] = self._contexts["backoff"][contexts[missed[known[missed]]]]
         # This shard may have no entry of a split context at all.
-        factors[split >= 0] = np.take(self._level.split_backoffs, split[split >= 0])
-        backs_off = ~seen & (contexts >= 0)
-        factors[backs_off] = self._contexts["backoff"][contexts[backs_off]]
-        counts = self._level.discounted(self._entries["count"][entries[seen]])
-        factors[seen] = counts / self._contexts["total"][contexts[seen]]
+        split = positions_in(asked[missed], self._level.split_contexts)
+        factors[missed[split >= 0]] = np.take(self._level.split_backoffs, split[split >= 0])
+        seen[order], factors[order] = seen.copy(), factors.copy()
         return seen, factors
+
+
+def _find(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key belongs among the ordered ones, and whether it is there."""
+    places = np.searchsorted(ordered, keys)
+    return places, ordered.take(places, mode="clip") == keys if len(ordered) else np.zeros(len(keys), bool)

@@ -1,7 +1,7 @@
 """Turning a corpus into word ids, with a vocabulary that is a table of any size.
 
 Documents travel in blocks of a few megabytes. A block lists each of its words once, and only those lists are
-joined with the vocabulary. Frequent words get small ids, which compress well.
+joined with the vocabulary. A word is known by its 64-bit hash. Frequent words get small ids, which compress well.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermark.llm.arrays import Ragged, bounds_of
-from rostermark.llm.exchange import INTEGERS
+from rostermark.llm.arrays import Ragged, bounds_of, run_bounds, run_numbers, sort_hashes
+from rostermark.llm.exchange import Planes
 from rostermark.llm.runtime import Scratch, map_batches
 from rostermark.llm.words import split_words
 
 # The ids of any word outside the vocabulary and of the places before a text.
 UNKNOWN, START = 0, 1
-# The end of a text is a token, spelt as no word is.
-END = b""
+# The end of a text is a token too, with this hash.
+END = 0
 
+_SLOTS = Planes(np.dtype("<u4"))
 _DOCUMENTS = "block long, doc_ids array<long>, learn array<boolean>, lengths array<long>"
-_BLOCKS = f"{_DOCUMENTS}, words array<binary>, counts array<long>, slots binary"
+_BLOCKS = f"{_DOCUMENTS}, words array<long>, counts array<long>, slots binary"
 _ENCODED = f"{_DOCUMENTS}, n_known array<long>, log_counts array<double>, ids binary"
 
 
@@ -33,14 +34,14 @@ def _one_row(**lists: np.ndarray | pa.Array) -> dict[str, pa.Array]:
 
 
 def _block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    words = split_words(batch["text"])
-    coded, lengths = words.spellings.to_binary().dictionary_encode(), np.diff(words.bounds) + 1
-    listed = pa.concat_arrays([coded.dictionary, pa.array([END])])
-    slots = np.insert(coded.indices.to_numpy(), words.bounds[1:], len(listed) - 1)
+    words = split_words(batch["text"]).hashes()
+    hashes, order = sort_hashes(np.insert(words.values.view(np.int64), words.bounds[1:], END))
+    runs, lengths, slots = run_bounds(hashes), words.lengths + 1, np.empty(len(hashes), _SLOTS.dtype)
+    listed, slots[order] = hashes[runs[:-1]], run_numbers(runs)
     learnt = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), lengths)
     counts = np.bincount(slots[learnt], minlength=len(listed))
     lists = _one_row(doc_ids=batch["doc_id"], learn=batch["learn"], lengths=lengths, words=listed, counts=counts)
-    yield pa.record_batch({"block": batch["row"][:1]} | lists | {"slots": [INTEGERS.pack(slots)]})
+    yield pa.record_batch({"block": batch["row"][:1]} | lists | {"slots": [_SLOTS.pack(slots)]})
 
 
 def tokenise(documents: DataFrame, learn: Column) -> Scratch:
@@ -63,29 +64,29 @@ def count_words(blocks: DataFrame, shards: int) -> DataFrame:
     return totals.select("word", ((rank - 1) * shards + shard + START + 1).alias("id"), "count")
 
 
-def _encode_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-    lengths = block["lengths"][0].values.to_numpy()
-    slots = Ragged(INTEGERS.unpack(block["slots"][0].as_py()), bounds_of(lengths))
-    ids, counts = np.full(slots.values.max() + 1, UNKNOWN), np.zeros(slots.values.max() + 1)
+def _encode_block(id_type: str, block: pa.Table, entries: pa.Table) -> pa.Table:
+    slots, firsts = _SLOTS.unpack(block["slots"][0].as_py()), bounds_of(block["lengths"][0].values.to_numpy())[:-1]
+    ids, log_counts = np.full(slots.max() + 1, UNKNOWN, id_type), np.zeros(slots.max() + 1)
     known = entries["slot"].to_numpy()
-    ids[known], counts[known] = entries["id"].to_numpy(), entries["count"].to_numpy()
+    ids[known], log_counts[known] = entries["id"].to_numpy(), np.log10(entries["count"].to_numpy() + 1)
+    tokens = ids.take(slots)
     sums = _one_row(
-        n_known=slots.sums((counts > 0)[slots.values]).astype(np.int64),
-        log_counts=slots.sums(np.log10(counts + 1)[slots.values]),
+        n_known=np.add.reduceat(tokens != UNKNOWN, firsts, dtype=np.int64),
+        log_counts=np.add.reduceat(log_counts.take(slots), firsts),
     )
     documents = {name: block[name] for name in block.column_names if name != "slots"}
-    return pa.table(documents | sums | {"ids": [INTEGERS.pack(ids[slots.values])]})
+    return pa.table(documents | sums | {"ids": [Planes(ids.dtype).pack(tokens)]})
 
 
-def encode(blocks: Scratch, vocabulary: DataFrame) -> DataFrame:
+def encode(blocks: Scratch, vocabulary: DataFrame, id_type: str) -> DataFrame:
     """The blocks, which are used up, with their token ``ids``.
 
     Per document, ``n_known`` counts the tokens in the vocabulary and ``log_counts`` sums log10(count + 1).
     """
     listed = blocks.rows.select("block", F.posexplode("words").alias("slot", "word"))
-    entries = Scratch(listed.join(vocabulary, "word").drop("word"), "word-ids")
+    entries = Scratch(listed.join(vocabulary.hint("shuffle_hash"), "word").drop("word"), "word-ids")
     paired = blocks.rows.drop("words", "counts").groupBy("block").cogroup(entries.rows.groupBy("block"))
-    encoded = Scratch(paired.applyInArrow(_encode_block, _ENCODED), "token-ids")
+    encoded = Scratch(paired.applyInArrow(lambda one, found: _encode_block(id_type, one, found), _ENCODED), "token-ids")
     blocks.discard()
     entries.discard()
     return encoded.rows
@@ -94,7 +95,7 @@ def encode(blocks: Scratch, vocabulary: DataFrame) -> DataFrame:
 def ngrams(encoded: pa.RecordBatch, order: int, id_type: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each token of each block, the n-gram that it ends, its document's number, and whether to learn it."""
     for block, learn, lengths, ids in zip(*encoded.select(["block", "learn", "lengths", "ids"]).columns):
-        tokens = Ragged(INTEGERS.unpack(ids.as_py()).astype(id_type), bounds_of(lengths.values.to_numpy()))
+        tokens = Ragged(Planes(np.dtype(id_type)).unpack(ids.as_py()), bounds_of(lengths.values.to_numpy()))
         grams = np.stack([tokens.lagged(steps, START) for steps in reversed(range(order))], axis=1)
-        learnt = np.repeat(learn.values.to_numpy(zero_copy_only=False), tokens.lengths)
-        yield grams, block.as_py() + tokens.owners, learnt
+        of_documents = block.as_py() + np.arange(len(tokens)), learn.values.to_numpy(zero_copy_only=False)
+        yield grams, *(np.repeat(values, tokens.lengths) for values in of_documents)

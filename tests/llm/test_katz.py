@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from rostermark.llm.katz import KatzModel, train_and_score
 from rostermark.llm.katz_tables import Shard, good_turing
 from rostermark.llm.queries import language_model_scores
 from rostermark.llm.vocabulary import START, UNKNOWN
+from rostermark.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, frame, prose, words_of, write_corpus
 from tests.support import by_key, rows
 
@@ -78,9 +80,10 @@ def test_the_stored_model_scores_other_documents(spark, trained):
 
 def test_every_stored_distribution_sums_to_one(trained):
     model = trained[-1]
-    ids = {bytes(row.word): row.id for row in model.vocabulary.collect()}
+    ids = by_key(model.vocabulary, "word", "id")
+    of, the, er, on = map(ids.get, split_words(pa.array(["of the er on"])).hashes().values.view(np.int64))
     assert len(model.levels[1].split_contexts) > 1 and len(model.levels[2].split_contexts) > 1
-    for context in [(START, START), (ids[b"of"], ids[b"the"]), (ids[b"er"], ids[b"on"]), (UNKNOWN, ids[b"er"])]:
+    for context in [(START, START), (of, the), (er, on), (UNKNOWN, er)]:
         grams = np.array([(*context, word) for word in [UNKNOWN, *ids.values()]])
         probabilities, settled = np.ones(len(grams)), np.zeros(len(grams), bool)
         for level in reversed(model.levels):
