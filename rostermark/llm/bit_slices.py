@@ -24,10 +24,12 @@ def _add_column(column: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     while len(column) > 2:
         third = len(column) // 3
         first, second, last = column[:third], column[third : 2 * third], column[2 * third : 3 * third]
-        odd = first ^ second
-        first &= second
-        first |= np.bitwise_and(odd, last, out=second)
-        last ^= odd
+        # The carry is the majority: the sum's opposite unless all three agree.
+        second ^= first
+        first ^= last
+        last ^= second
+        first |= second
+        first ^= last
         carries.append(first)
         column = column[2 * third :]
     if len(column) == 2:
@@ -61,25 +63,30 @@ class BitSlicedBlock:
     def weighted_sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of ``weights``, all inner products: their slices, lowest first, plus a constant.
 
-        Each set bit of a weight adds the attribute's slices at that bit's height. A negative weight adds the
-        complement, which differs from the negated attribute by a constant.
+        A weight is written with as few digits of 1 and -1 as possible. A 1 adds the attribute's slices at that
+        digit's height, and a -1 their complement, which differs from the negated attribute by a constant.
         """
         depth, dimensions, words = self.slices.shape
-        sizes = np.abs(weights)
-        operand = np.arange(dimensions) + dimensions * (weights < 0)
+        ups, downs = (3 * weights & ~weights) >> 1, (weights & ~(3 * weights)) >> 1
         terms = []
-        for bit in range(int(sizes.max()).bit_length()):
-            is_set = sizes >> bit & 1
+        for bit in range(int((ups | downs).max()).bit_length()):
+            is_set, operand = (ups | downs) >> bit & 1, np.arange(dimensions) + dimensions * (downs >> bit & 1)
             chosen = np.sort(np.where(is_set, operand, 2 * dimensions), axis=1)
             terms.append(chosen[:, : is_set.sum(axis=1).max()].T)
 
         sums, carries = [], [np.zeros((1, len(weights), words), "<u8")]
         while carries or len(sums) < depth + len(terms) - 1 and terms:
             height = len(sums)
-            added = [self._operands[height - bit][term] for bit, term in enumerate(terms) if 0 <= height - bit < depth]
-            total, carries = _add_column(np.concatenate(added + carries))
+            due = [(height - bit, term) for bit, term in enumerate(terms) if 0 <= height - bit < depth]
+            column = np.empty((sum(len(term) for _, term in due) + sum(map(len, carries)), len(weights), words), "<u8")
+            free = column
+            for level, term in due:
+                self._operands[level].take(term, axis=0, out=free[: len(term)], mode="clip")
+                free = free[len(term) :]
+            np.concatenate([free[:0], *carries], out=free)
+            total, carries = _add_column(column)
             sums.append(total)
-        return np.stack(sums), weights @ self.lows + np.minimum(weights, 0).sum(axis=1) * ((1 << depth) - 1)
+        return np.stack(sums), weights @ self.lows - downs.sum(axis=1) * ((1 << depth) - 1)
 
     def top_k(self, weights: np.ndarray, k: int, excluded_ids: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """The query number, id and score of the ``k`` best rows for each row of ``weights``.

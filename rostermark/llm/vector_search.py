@@ -19,7 +19,7 @@ BATCH_QUERIES = 1_024
 # Two vectors with squared lengths below this have an inner product that fits 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
 # So many words of bitmap per operand keep the adders' work in the processor's cache.
-_WORDS_AT_ONCE = 2_048
+_WORDS_AT_ONCE = 1_024
 
 
 def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
