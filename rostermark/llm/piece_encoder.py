@@ -15,8 +15,10 @@ from tokenizers import Tokenizer
 from rostermark.llm.arrays import Ragged, bounds_of, positions_in
 
 _REMEMBERED_BYTES = 48 * 1024 * 1024
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 512
 _STOPS = ".,;:!?"
+# An added token that keeps the pieces of one call apart. There is a cut within it, so no piece contains it.
+_SEPARATOR = "\0a.\1"
 
 _LETTER, _STOP, _BLANK, _BEFORE_WIDE_BLANK = 1, 2, 3, 4
 _BYTE_KINDS = np.zeros(256, np.uint8)
@@ -66,12 +68,16 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._cuts_words = _encodes_words_apart(json.loads(definition))
+        if self._cuts_words:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. Null is empty."""
         raw = Ragged.of_bytes(texts)
-        cuts = _word_cuts(raw.values) if self._cuts_words else np.zeros(len(raw.values) + 1, bool)
+        if not self._cuts_words:
+            return self._ask_library(raw.to_binary().to_pylist())
+        cuts = _word_cuts(raw.values)
         cuts[raw.bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = Ragged(raw.values, cuts).to_binary().dictionary_encode()
@@ -85,7 +91,7 @@ class PieceEncoder:
         new = np.flatnonzero(sources < 0)
         sources[new] = len(self._pieces) + np.arange(len(new))
         calls = np.array_split(new, len(new) // _PIECES_PER_CALL + 1)
-        ids = pa.concat_arrays([self._ids, *(self._ask_library(pieces.take(call)) for call in calls)]).take(sources)
+        ids = pa.concat_arrays([self._ids, *(self._encode_new(pieces.take(call)) for call in calls)]).take(sources)
 
         self._pieces = pa.concat_arrays([pieces, self._pieces.filter(needed_as < 0)])
         self._ids = pa.concat_arrays([ids, self._ids.filter(needed_as < 0)])
@@ -93,10 +99,15 @@ class PieceEncoder:
         self._pieces, self._ids = self._pieces[:kept], self._ids[:kept]
         return ids
 
-    def _ask_library(self, pieces: pa.Array) -> pa.Array:
-        texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))).to_lists()
+    def _ask_library(self, texts: list[bytes]) -> Ragged:
+        decoded = [text.decode(errors="replace") for text in texts]
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids))))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        ids = self._ask_library([_SEPARATOR.encode().join([*pieces.to_pylist(), b""])]).values
+        ends = ids == self._tokenizer.token_to_id(_SEPARATOR)
+        return Ragged(ids, np.append(0, np.flatnonzero(ends) + 1)).keep(~ends).to_lists()
 
 
 @lru_cache(maxsize=1)
