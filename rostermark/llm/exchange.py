@@ -45,7 +45,7 @@ class Codec(Protocol):
 
 @dataclass(frozen=True)
 class Planes:
-    """Stores each field less its minimum, one compressed plane per byte needed. Small or repeated numbers cost little."""
+    """Stores each field less its minimum, a compressed plane per byte, so small or repeated numbers cost little."""
 
     dtype: np.dtype
 

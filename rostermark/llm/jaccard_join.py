@@ -186,8 +186,8 @@ class JaccardJoin:
     def _visitors(self) -> DataFrame:
         """The points in the window of another region. Of two regions, only the smaller one's points travel."""
         regions = self._members.groupBy("pivot").agg(F.count("*").alias("members"), F.max("distance").alias("radius"))
-        prefixes = self._points.join(self._members, "point").select("point", "pivot", F.explode("prefix").alias("shingle"))
-        prefixes = Scratch(prefixes, "prefixes").rows
+        placed = self._points.join(self._members, "point")
+        prefixes = Scratch(placed.select("point", "pivot", F.explode("prefix").alias("shingle")), "prefixes").rows
         holders = join_summary(prefixes.select("shingle", "pivot").distinct(), regions, ["pivot"], "inner")
         holders = holders.select("shingle", F.struct("members", "pivot").alias("host"), "radius")
         guests = holders.select("shingle", F.col("host").alias("home"))
@@ -218,8 +218,8 @@ class JaccardJoin:
         placed = join_summary(roles, grids.where(F.col("rows") > 0), ["pivot"], "inner")
         placed = placed.join(self._points.select("point", "shingles"), "point")
         placed = placed.withColumn("row", block(is_probe, "rows")).withColumn("column", block(~is_probe, "columns"))
-        join = partial(_join_tile, self._threshold, all_links)
-        return placed.groupBy("pivot", "row", "column").applyInArrow(lambda tile: join(tile), "source long, target long")
+        tiles, join = placed.groupBy("pivot", "row", "column"), partial(_join_tile, self._threshold, all_links)
+        return tiles.applyInArrow(lambda tile: join(tile), "source long, target long")
 
     def _grouped(self) -> DataFrame:
         """The profiles that are in reach of others, with their component's smallest id and ``first`` key."""
@@ -228,6 +228,8 @@ class JaccardJoin:
         classes = self._classes().drop("size", "shingles")
         classes = classes.join(components.select(F.col("node").alias("point"), "component"), "point", "left")
         classes = Scratch(classes.withColumn("component", F.coalesce("component", "point")), "classes").rows
-        firsts = classes.groupBy("component").agg(F.min("class_id").alias("component_id"), F.min("first").alias("first"))
+        firsts = classes.groupBy("component").agg(
+            F.min("class_id").alias("component_id"), F.min("first").alias("first")
+        )
         labels = join_summary(classes.select("digest", "component"), firsts, ["component"], "inner")
         return join_summary(self._profiles, labels, ["digest"], "inner")

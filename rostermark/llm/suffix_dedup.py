@@ -18,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rostermark.llm.anchors import Anchoring, hash_bytes
 from rostermark.llm.arrays import Ragged, bounds_of, merge_spans, ranges, records
@@ -126,7 +125,8 @@ def _span_lists(_: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    texts, starts, ends = Ragged.of_bytes(batch["text"]), Ragged.of_lists(batch["starts"]), Ragged.of_lists(batch["ends"])
+    texts = Ragged.of_bytes(batch["text"])
+    starts, ends = Ragged.of_lists(batch["starts"]), Ragged.of_lists(batch["ends"])
     edges = np.stack([starts.values, ends.values], axis=1) + texts.bounds[starts.owners, None]
     stretches = np.diff(edges.reshape(-1), prepend=0, append=len(texts.values))
     kept = texts.values[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]

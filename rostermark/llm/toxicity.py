@@ -95,7 +95,8 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 def _examples(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
     """At most ``sample_rows`` labelled texts, without the near copies that would pass for separate evidence."""
     judged = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1)).dropna()
-    chosen = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    judged = judged.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = judged.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     texts = documents.select("doc_id", "text").where(F.col("text") != "").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     texts = Scratch(texts.withColumn("hashes", batch_function(_min_hashes, "array<long>")("text")), "examples").rows
@@ -160,9 +161,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     grams, toxic, ordinary = (counts[name].to_numpy() for name in ("key", "toxic", "ordinary"))
     base = len(marked) + _FIRST_MARKED
     shared = np.bincount(grams % base, toxic + ordinary, base) + 1.0
-    model = ToxicityModel(
-        marked, *(KneserNey(grams[seen > 0], seen[seen > 0], ORDER, shared / shared.sum()) for seen in (toxic, ordinary))
-    )
+    shared /= shared.sum()
+    classes = (KneserNey(grams[seen > 0], seen[seen > 0], ORDER, shared) for seen in (toxic, ordinary))
+    model = ToxicityModel(marked, *classes)
     if not len(marked):
         return model
 

@@ -26,9 +26,13 @@ def library(path=RANKS):
 def test_chunks_end_only_where_a_match_ends(size):
     generator = random.Random(size)
     for _ in range(300):
-        text = jumble(generator, 15) + " \n\xa0"[: generator.randrange(4)] * generator.randrange(40) + jumble(generator, 1)
+        text = jumble(generator, 15) + " \n\xa0"[
+            : generator.randrange(4)
+        ] * generator.randrange(40) + jumble(generator, 1)
         chunks = list(safe_chunks(text, size))
-        pieces = [piece for chunk, whole in chunks for piece in ([chunk] if whole else regex.findall(SPLIT_PATTERN, chunk))]
+        pieces = [
+            piece for chunk, whole in chunks for piece in ([chunk] if whole else regex.findall(SPLIT_PATTERN, chunk))
+        ]
         assert pieces == regex.findall(SPLIT_PATTERN, text)
 
 

@@ -52,7 +52,9 @@ def test_overlap_matches_brute_force_in_one_block_or_many(spark, block_bytes):
     items = [(n, prose(generator, generator.choice([3, 4, 25]), 30)) for n in range(5, 25)]
     items += [(30, None), (31, "?!"), (None, "not listed at all"), (32, "STRASSE, Straße"), (5, "same id"), items[1]]
     documents = [(n, prose(generator, 80, 30)) for n in range(60)] + [*enumerate(ODD_TEXTS)]
-    documents += [(None, "Not listed at-all: same ID"), (70, "strasse"), (71, "straße"), *[(72, items[0][1].upper())] * 2]
+    documents += [
+        (None, "Not listed at-all: same ID"), (70, "strasse"), (71, "straße"), *[(72, items[0][1].upper())] * 2
+    ]
     searched = with_benchmark_overlap(
         frame(spark, documents), spark.createDataFrame(benchmark(items)), window=4, block_bytes=block_bytes
     )
@@ -70,7 +72,9 @@ def test_overlap_matches_brute_force_in_one_block_or_many(spark, block_bytes):
 def test_ten_words_contaminate_and_nine_do_not(spark, tmp_path):
     item, filler = "one two three four five six seven eight nine ten eleven", prose(random.Random(1), 60_000)
     documents = [(1, f"{filler} {item}"), (2, item.removesuffix(" ten eleven")), (3, None)]
-    found = benchmark_contamination(spark, write_corpus(tmp_path, documents, benchmark=benchmark([(9, item), (10, item)])))
+    found = benchmark_contamination(
+        spark, write_corpus(tmp_path, documents, benchmark=benchmark([(9, item), (10, item)]))
+    )
     assert bag(found) == Counter(
         [(1, 60_011, 11, 2, sha256("10,9"), True), (2, 9, 0, 0, sha256(""), False), (3, 0, 0, 0, sha256(""), False)]
     )

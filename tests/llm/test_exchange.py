@@ -64,7 +64,8 @@ def test_words_do_not_run_across_texts():
 
 
 def test_words_that_differ_anywhere_hash_differently():
-    spelt = ["a", "a\x00", "\x00a", "\x00", *("x" * n for n in range(1, 40)), *(f"{'x' * n}y{'x' * (30 - n)}" for n in range(31))]
+    spelt = ["a", "a\x00", "\x00a", "\x00", *("x" * n for n in range(1, 40))]
+    spelt += [f"{'x' * n}y{'x' * (30 - n)}" for n in range(31)]
     hashes = split_words(pa.array([" ".join(spelt), " ".join(reversed(spelt)).upper()])).hashes()
     assert len(set(hashes[0])) == len(spelt)
     assert list(hashes[0]) == list(hashes[1][::-1])

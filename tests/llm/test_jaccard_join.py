@@ -87,7 +87,9 @@ def test_the_threshold_itself_links_and_odd_rows_are_defined(spark, tmp_path):
     documents = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 20), (40, long), (41, f"{long} more")]
     # 17 of 20 shingles are exactly 85 percent, and 16 of 19 are less.
     documents += [(50, numbers(0, 23)), (51, numbers(0, 20)), (52, numbers(100, 22)), (53, numbers(100, 19))]
-    documents += [(60, "Two\twords"), (61, "two WORDS"), (61, "two WORDS"), (61, "other"), (None, "two words"), (None, "x")]
+    documents += [
+        (60, "Two\twords"), (61, "two WORDS"), (61, "two WORDS"), (61, "other"), (None, "two words"), (None, "x")
+    ]
     found = bag(near_duplicate_groups(spark, write_corpus(tmp_path, documents)))
     assert found == brute_force(documents, 4, Fraction(85, 100))[0]
     assert {(51, 17, 50), (53, 16, 53), (20, 0, 20), (None, 1, 60), (None, 1, None)} <= set(found)

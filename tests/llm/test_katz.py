@@ -62,7 +62,9 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     counts_of_counts = [0, 1_000, 300, 150, 90, 60, 40]
     shares = good_turing(counts_of_counts)
     assert shares[1] == pytest.approx((2 * 300 / 1_000 - 0.24) / 0.76)
-    assert sum(count * many * (1 - shares[count]) for count, many in enumerate(counts_of_counts)) == pytest.approx(1_000)
+    assert sum(
+        count * many * (1 - shares[count]) for count, many in enumerate(counts_of_counts)
+    ) == pytest.approx(1_000)
     assert good_turing([0] * 7) == good_turing([0, 9, 0, 0, 0, 0, 0]) == [1.0] * 7
 
 

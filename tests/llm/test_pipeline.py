@@ -24,7 +24,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     generator = random.Random(1)
     documents, labels = labelled(generator)
     original = prose(generator, 20_000)
-    documents += [(500, insulting(generator, 100)), (501, original), (502, original), (503, edited(generator, original, 9))]
+    documents += [
+        (500, insulting(generator, 100)), (501, original), (502, original), (503, edited(generator, original, 9))
+    ]
     # The password is made up for the test.
     documents += [(504, f"{prose(generator, 30)} {ITEM}"), (505, "log in with password=made-up-1 today")]
     documents += [(506, None), (507, ""), (508, "repeated"), (508, "repeated"), (None, "no id"), (None, original)]
@@ -32,7 +34,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 
     docs = frame(spark, documents).withColumn("n_chars", F.length("text")).withColumn("doc", F.lit(None).cast("int"))
     columns, kept = docs.dtypes, rows(docs, "doc_id", "text")
-    gone = {"toxicity": {500, *(n for n, toxic in labels if toxic)}, "near_duplicates": {502, 503}, "decontamination": {504}}
+    gone = {
+        "toxicity": {500, *(n for n, toxic in labels if toxic)}, "near_duplicates": {502, 503}, "decontamination": {504}
+    }
     for name, stage in corpus_pipeline.STAGES[:-1]:
         stage(spark, docs, folder).write.parquet(str(tmp_path / f"{name}.parquet"))
         docs, kept = read_table(spark, folder, name), [row for row in kept if row[0] not in gone.get(name, ())]

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_TEXTS, bag, frame, sha256, write_corpus
 
 # Every credential in this file is made up for the tests.
 ACCESS, HEX = "AKIA" + "MADEUP00" * 2, "0123456789abcdef" * 2
-PARTS = ["password", "ToKen", "api_key", "apiKey", "ſecret", "=", ": ", " ", "'", '"', "😀", "abc", "\n", "AKIA", "0" * 12]
+PARTS = [
+    "password", "ToKen", "api_key", "apiKey", "ſecret", "=", ": ", " ", "'", '"', "😀", "abc", "\n", "AKIA", "0" * 12
+]
 
 
 def base_spans(text):
@@ -22,6 +24,15 @@ def base_spans(text):
     return sorted(((kind, *match.span()) for kind, match in found), key=lambda span: span[1])
 
 
+def digests(documents):
+    expected = Counter()
+    for doc_id, text in documents:
+        spans = base_spans(text or "")
+        listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
+        expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed] += 1
+    return expected
+
+
 def spans_by_id(scanned):
     return {row.doc_id: [span[:3] for span in row.secrets] for row in scanned.collect()}
 
@@ -31,12 +42,7 @@ def test_findings_match_plain_regular_expressions(spark, tmp_path):
     documents = [(n, "".join(generator.choices([*PARTS, ACCESS, HEX], k=60))) for n in range(100, 300)]
     documents += [*enumerate(ODD_TEXTS), (None, HEX), *[(50, ACCESS)] * 3, (51, "token=token:hidden-by-a-failed-match")]
     documents.append((52, f"é {HEX} " * 20_000))
-    expected = Counter()
-    for doc_id, text in documents:
-        spans = base_spans(text or "")
-        listed, kinds = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
-        expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed), listed] += 1
-    assert bag(secret_findings(spark, write_corpus(tmp_path, documents))) == expected
+    assert bag(secret_findings(spark, write_corpus(tmp_path, documents))) == digests(documents)
 
 
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
@@ -46,7 +52,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert first == {1: [("digits", 2, 5)], 2: [("digits", 2, 5)], 3: [], 4: [], 5: [("shout", 0, 1)]}
     assert read_ledger(spark, ledger).count() == 3 * 2
 
-    later = spans_by_id(with_secrets(frame(spark, [*history, (6, "45")]), ledger, [replace(digits, min_length=2), shout]))
+    later = spans_by_id(
+        with_secrets(frame(spark, [*history, (6, "45")]), ledger, [replace(digits, min_length=2), shout])
+    )
     assert later == first | {5: [("shout", 0, 1), ("digits", 2, 4)], 6: [("digits", 0, 2)]}
     assert read_ledger(spark, ledger).count() == 3 * 2 + 3 + 2
 

@@ -30,6 +30,11 @@ def brute_force(documents, length):
         yield doc_id, len(data), runs, bytes(byte for byte, gone in zip(data, removed) if not gone)
 
 
+def digests(documents):
+    cut = brute_force(documents, 50)
+    return Counter((doc_id, size, size - len(kept), len(runs), sha256(kept)) for doc_id, size, runs, kept in cut)
+
+
 def sorted_runs(count):
     generator = np.random.default_rng(count)
     keys = generator.choice(np.array([0, 1, 255], np.uint8), (900, CODING.width), p=[0.8, 0.1, 0.1])
@@ -64,11 +69,15 @@ def test_merging_compares_no_common_byte_twice(monkeypatch):
 def test_removal_matches_brute_force_with_many_runs_buckets_and_hot_seeds(spark, configure, length, hot_seed):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 25})
     generator = random.Random(length)
-    texts = [prose(generator, 80) for _ in range(20)] + ["".join(generator.choices("ab", [9, 1], k=300)) for _ in range(20)]
+    texts = [prose(generator, 80) for _ in range(20)] + [
+        "".join(generator.choices("ab", [9, 1], k=300)) for _ in range(20)
+    ]
     for _ in range(120):
         cuts = [(generator.choice(texts), generator.randrange(200), generator.randint(-2, 9)) for _ in range(3)]
         texts.append("".join(text[start : start + length + extra] for text, start, extra in cuts))
-    texts += [edited(generator, texts[0], 2) for _ in range(20)] + [texts[1]] * 20 + ["a" * 500, "a" * length, "ab" * 99]
+    texts += [
+        edited(generator, texts[0], 2) for _ in range(20)
+    ] + [texts[1]] * 20 + ["a" * 500, "a" * length, "ab" * 99]
     generator.shuffle(texts)
     documents = list(enumerate(texts, -50))
     found = remove_repeats(frame(spark, documents), length, hot_seed, bucket_suffixes=1_000).collect()
@@ -80,11 +89,8 @@ def test_digests_of_odd_long_and_repeated_rows(spark, tmp_path):
     generator = random.Random(1)
     long, first, second = prose(generator, 30_000), prose(generator, 30), prose(generator, 30)
     documents = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS, 20), (40, long), (41, edited(generator, long, 5))]
-    documents += [(50, first * 2), (50, first * 2), (51, first), (51, second), (None, second), (None, "é" * 40), (None, "é" * 40)]
-    expected = Counter(
-        (doc_id, size, size - len(kept), len(runs), sha256(kept)) for doc_id, size, runs, kept in brute_force(documents, 50)
-    )
-    assert bag(repeated_passages(spark, write_corpus(tmp_path, documents))) == expected
+    documents += [(51, first), (51, second), (None, second), *[(50, first * 2), (None, "é" * 40)] * 2]
+    assert bag(repeated_passages(spark, write_corpus(tmp_path, documents))) == digests(documents)
 
 
 def test_empty_table(spark, tmp_path):

@@ -57,7 +57,9 @@ def test_remembered_and_forgotten_pieces_give_the_librarys_ids(monkeypatch, name
 
 
 def test_documents_lie_end_to_end_in_order_of_id_across_shards(spark, tmp_path, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    )
     generator = random.Random(2)
     documents = [(-(2**63), "first"), *enumerate(ODD_TEXTS), *[(20, "again")] * 30]
     documents += [(n, prose(generator, 20)) for n in range(30, 70)] + [(2**63 - 1, "last"), (None, "without an id")]

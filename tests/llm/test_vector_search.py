@@ -15,7 +15,9 @@ from tests.support import rows
 def brute_force(vectors, queries, k):
     found = []
     for query in queries:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        scores = {
+            other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}
+        }
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return sorted(found)
@@ -33,7 +35,9 @@ def test_bitmap_arithmetic_selects_the_exact_best(count, limit):
     ids, matrix = generator.permutation(count), generator.integers(-limit, limit + 1, (count, 7))
     numbers, found, scores = BitSlicedBlock.build(ids, matrix).top_k(matrix[:9], 5, ids[:9])
     expected = brute_force(dict(zip(ids.tolist(), matrix.tolist())), ids[:9].tolist(), 5)
-    assert sorted(zip(ids[numbers], found, scores)) == sorted((query, other, score) for query, _, other, score in expected)
+    assert sorted(zip(ids[numbers], found, scores)) == sorted(
+        (query, other, score) for query, _, other, score in expected
+    )
 
 
 def test_blocks_and_batches_do_not_change_the_result_or_its_ties(spark):
@@ -48,7 +52,9 @@ def test_blocks_and_batches_do_not_change_the_result_or_its_ties(spark):
 
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     usable = [(0, [0.5, -0.01]), (1, [0.26, 1.0]), (1, [0.3, 0.0]), (2, [-0.26, 0.0])]
-    unusable = [(20, None), (3, [None, 1.0]), (40, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (5, [1e30, 0.0]), (None, [1.0])]
+    unusable = [
+        (20, None), (3, [None, 1.0]), (40, [math.nan, 1.0]), (4, [-math.inf, 1.0]), (5, [1e30, 0.0]), (None, [1.0])
+    ]
     found = nearest_embeddings(spark, write_corpus(tmp_path, [], embeddings=embeddings(usable + unusable)))
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert rows(found) == [(0, 1, 1, 32 * 16 - 64), (0, 2, 2, 32 * -17)]
