@@ -1,179 +1,88 @@
 """Matching seekers with partners of their group by the number of items they share, exactly.
 
-Members are rows of ``group``, a unique text ``id``, ``seeker`` and ``items``, a set of texts without
-``;``. Results are rows of the seeker's ``id``, a ``partner_id`` and the number of items ``shared``.
-
-Groups are measured first. One with at most ``task_items`` items in all is solved inside a task.
-A larger one is never gathered and its pairs are never listed. Instead, members with equal sets are
-merged and each set is filed under its subsets, called meetings: two members meet under the items
-they share, so the work grows with the number of different sets rather than with its square.
-Only a set with too many subsets is intersected with the other side's sets one by one.
+Members are rows of ``group``, a unique text ``id``, ``seeker`` and ``items``, a set of texts. Results are rows
+of the seeker's ``id``, a ``partner_id`` and the number of items ``shared``.
+
+A group's seekers and partners are each dealt into blocks of about ``block_items``, and a task takes one *tile*,
+a block of either side. It finds all overlaps as a matrix product and reports only each member's best, so pairs
+are never listed and no task grows with a group. The size of the blocks has no effect on any result.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rostermark.operators import overlap_kernels
 from rostermark.operators.joins import join_summary, stack
-from rostermark.operators.latest import latest_per_key
-from rostermark.operators.ordered import running_totals
-from rostermark.operators.overlap_kernels import closest_in_group, stable_in_group
+from rostermark.operators.overlap_kernels import closest_in_tile, favourites_in_tile
 from rostermark.operators.ranking import top_per_group
 from rostermark.sources.scratch import materialise
 
 # The kernels travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(overlap_kernels)
 
-TASK_ITEMS = 500_000
+BLOCK_ITEMS = 200_000
 
-# A set longer than this has too many subsets, and is intersected with the other side's sets instead.
-_SUBSET_ITEMS = 13
-_LINE_STRETCHES = 1_024
-_MEETING = ["group", "meeting", "shared"]
+# A member counts as this many items besides its own, which limits a block to some thousands of members.
+_MEMBER_WEIGHT = 100
+_PAIR = ["id", "partner_id", "shared"]
 _PAIRS = "id string, partner_id string, shared int"
 
 
-def closest_partners(members: DataFrame, count: int, task_items: int = TASK_ITEMS) -> DataFrame:
-    """Each seeker's best ``count`` partners with their ``rank``: most items shared, then smallest id."""
-    small, large = _split_by_size(members, task_items)
-    pairs = small.groupBy("group").applyInArrow(lambda group: closest_in_group(group, count), f"{_PAIRS}, rank int")
-    return pairs if large is None else pairs.unionByName(_closest_by_meeting(large, count))
-
-
-def stable_pairs(members: DataFrame, task_items: int = TASK_ITEMS) -> DataFrame:
-    """One-to-one pairs such that no seeker and partner share more with each other than with their own."""
-    small, large = _split_by_size(members, task_items)
-    pairs = small.groupBy("group").applyInArrow(lambda group: stable_in_group(group), _PAIRS)
-    return pairs if large is None else pairs.unionByName(_stable_by_meeting(large))
-
-
-def _two_sided() -> Column:
-    return (F.min("seeker") != F.max("seeker")).alias("two_sided")
-
+def closest_partners(members: DataFrame, count: int, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Each seeker's best ``count`` partners with their ``rank``: most items shared, then smallest id.
 
-def _split_by_size(members: DataFrame, task_items: int) -> tuple[DataFrame, DataFrame | None]:
-    """The members of small groups and, if there are any, of large ones. Groups that lack a side are in neither."""
-    sorted_sets = members.select("group", "id", "seeker", F.sort_array("items").alias("items"))
-    members = materialise(sorted_sets, "members").where(F.size("items") > 0)
-    sizes = members.groupBy("group").agg((F.sum(F.size("items")) > task_items).alias("large"), _two_sided())
-    sizes = materialise(sizes.where("two_sided"), "group-sizes")
-    small, large = (members.join(sizes.where(F.col("large") == flag), "group", "left_semi") for flag in (False, True))
-    return small, None if sizes.where("large").isEmpty() else large
-
-
-def _with_profile(members: DataFrame) -> DataFrame:
-    """Add ``profile``: the smallest id among the members of the same group, side and set."""
-    alike = ["group", "seeker", "items"]
-    profiles = members.groupBy(*alike).agg(F.min("id").alias("profile"))
-    return materialise(join_summary(members, profiles, alike, "inner"), "profiles")
-
-
-def _all_subsets(members: DataFrame) -> DataFrame:
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("items")).cast("int") - 1)
-    picked = [F.when(F.bit_get("mask", F.lit(at)) == 1, F.get("items", at)) for at in range(_SUBSET_ITEMS)]
-    return members.withColumn("mask", F.explode(masks)).select(
-        "group", F.concat_ws(";", *picked).alias("meeting"), F.bit_count("mask").alias("shared"), "id", "seeker"
-    )
-
-
-def _intersections(long_sets: DataFrame, members: DataFrame) -> DataFrame:
-    """Each long set under its different overlaps with the members of the other side."""
-    item = F.explode("items").alias("item")
-    others = members.select("group", (~F.col("seeker")).alias("seeker"), F.col("id").alias("other_id"), item)
-    return (
-        long_sets.select("group", "seeker", "id", item)
-        .join(others, ["group", "seeker", "item"])
-        .groupBy("group", "seeker", "id", "other_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("group", F.array_join("items", ";").alias("meeting"), F.size("items").alias("shared"), "id", "seeker")
-        .distinct()
-    )
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """File members under subsets of their items, among them the exact overlap with each of the other side."""
-    # Rows multiply from here on, so they are spread over all cores however few they still are.
-    members = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "id")
-    is_long = F.size("items") > _SUBSET_ITEMS
-    return _all_subsets(members.where(~is_long)).unionByName(_intersections(members.where(is_long), members))
-
-
-def _closest_by_meeting(members: DataFrame, count: int) -> DataFrame:
-    """A partner among a seeker's best is also among the first by id at the meeting of their overlap.
-
-    Everyone at that meeting shares at least as much with the seeker, so those with a smaller id
-    would all rank higher. Keeping ``count`` partners per set and per meeting therefore loses nothing.
+    Seekers with equal sets are looked up once, and of partners with equal sets only the first ``count`` matter.
     """
-    seekers = _with_profile(members.where("seeker"))
-    partners = top_per_group(members.where(~F.col("seeker")), ["group", "items"], count, "id")
-    meetings = _meetings(stack([seekers.where(F.col("id") == F.col("profile")), partners]))
-    firsts = top_per_group(meetings.where(~F.col("seeker")), _MEETING, count, "id")
-    offers = (
-        meetings.where("seeker")
-        .select(*_MEETING, F.col("id").alias("profile"))
-        .transform(join_summary, firsts.select(*_MEETING, F.col("id").alias("partner_id")), _MEETING, "inner")
-        .groupBy("profile", "partner_id")
-        .agg(F.max("shared").alias("shared"))
-    )
-    best = top_per_group(offers, ["profile"], count, F.desc("shared"), "partner_id")
-    return join_summary(seekers, best, ["profile"], "inner").select("id", "partner_id", "shared", "rank")
-
-
-def _in_line(rows: DataFrame, line: list[str], key: str, *weights: str) -> DataFrame:
-    """:func:`running_totals` in an order that is arbitrary but fixed by ``key``."""
-    return running_totals(rows, line, key, F.pmod(F.xxhash64(key), F.lit(_LINE_STRETCHES)), *weights)
-
-
-def _serve_queues(meetings: DataFrame, waiting: DataFrame, turn: int) -> DataFrame:
-    """Queue each profile's ``free`` members at its largest meeting, and serve both queues as far as the shorter goes.
-
-    Adds how many of the profile's members are ``served`` and how many others are ``ahead`` of them.
+    members, alike = _stored(members), ["group", "items"]
+    profiles = members.where("seeker").groupBy(*alike, "seeker").agg(F.min("id").alias("id"))
+    partners = top_per_group(members.where(~F.col("seeker")), alike, count, "id").drop("rank")
+    distinct = materialise(stack([profiles, partners]), "distinct-members")
+    offers = _tiles(distinct, block_items).applyInArrow(lambda tile: closest_in_tile(tile, count), _PAIRS)
+    best = top_per_group(offers, ["id"], count, F.desc("shared"), "partner_id").join(distinct, "id").drop("id")
+    return join_summary(members.where("seeker"), best, alike, "inner").select(*_PAIR, "rank")
+
+
+def stable_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """One-to-one pairs such that no seeker and partner share more with each other than with their own.
+
+    Possible pairs rank by the items shared and then by a lot drawn from the two ids. The result is what one
+    gets by going down that ranking and taking every pair whose members are both still free. Two who are each
+    other's favourite are such a pair, so each pass takes all of those at once. The lots make that a good share
+    of everyone left, where ranking ties by id would let all equal seekers wait for the same partner.
     """
-    drawn = meetings.withColumn("lot", F.xxhash64("meeting", F.lit(turn)))
-    choices = latest_per_key(drawn, ["profile"], ["shared", "lot", "meeting"], columns=[*_MEETING, "seeker"])
-    seeker, free = F.col("seeker"), F.col("free")
-    sides = {"seekers": F.when(seeker, free).otherwise(0), "partners": F.when(seeker, 0).otherwise(free)}
-    queued = _in_line(choices.join(waiting, "profile").withColumns(sides), _MEETING, "profile", *sides)
-    ahead = F.when(seeker, F.col("running_seekers")).otherwise(F.col("running_partners")) - free
-    served = F.greatest(F.least(F.least("total_seekers", "total_partners") - ahead, free), F.lit(0))
-    return queued.select("profile", *_MEETING, "free", ahead.alias("ahead"), served.alias("served"))
+    free, passes = _stored(members), []
+    while not passes or not free.isEmpty():
+        tiles = _tiles(free.withColumn("lot", F.xxhash64("id")), block_items)
+        choices = tiles.applyInArrow(lambda tile: favourites_in_tile(tile), f"{_PAIRS}, merit long, chooser string")
+        favourites = choices.groupBy("chooser").agg(F.min(F.struct(-F.col("merit"), *_PAIR)).alias("pair"))
+        votes = favourites.select("chooser", "pair.*").groupBy(*_PAIR)
+        votes = materialise(votes.agg((F.count("*") == 2).alias("mutual"), F.min("chooser").alias("chooser")), "votes")
+        passes.append(votes.where("mutual").select(*_PAIR))
+        disappointed = votes.where(~F.col("mutual")).select(F.col("chooser").alias("id"))
+        free = materialise(free.join(disappointed, "id", "left_semi"), "members")
+    return stack(passes)
+
+
+def _stored(members: DataFrame) -> DataFrame:
+    sorted_sets = members.select("group", "id", "seeker", F.sort_array("items").alias("items"))
+    return materialise(sorted_sets, "members").where(F.size("items") > 0)
 
 
-def _allot_places(members: DataFrame) -> DataFrame:
-    """Serve queues turn by turn until no meeting has free members on both sides.
+def _tiles(members: DataFrame, block_items: int) -> GroupedData:
+    """Each member in the tiles of its block, with the group's ``tiles``. A group that lacks a side has none."""
 
-    Two who queue at the same meeting can do no better than each other, so pairing them is safe.
-    Ties are broken alike for all, so each turn at least empties one side of a group's best meeting.
-    """
-    meetings = _meetings(members.where(F.col("id") == F.col("profile"))).withColumnRenamed("id", "profile")
-    waiting, turns = members.groupBy("profile").agg(F.count("*").alias("free")), []
-    while True:
-        sides = meetings.groupBy(*_MEETING).agg(_two_sided())
-        meetings = materialise(join_summary(meetings, sides.where("two_sided"), _MEETING, "left_semi"), "meetings")
-        if turns and meetings.isEmpty():
-            return stack(turns).where(F.col("served") > 0)
-        turn = materialise(_serve_queues(meetings, waiting, len(turns)), "turn")
-        turns.append(turn.withColumn("turn", F.lit(len(turns))))
-        waiting = turn.select("profile", (F.col("free") - F.col("served")).alias("free")).where(F.col("free") > 0)
-        meetings = meetings.join(waiting, "profile", "left_semi")
-
-
-def _stable_by_meeting(members: DataFrame) -> DataFrame:
-    """The turns deal only with profiles and their counts. Members are numbered once and take up the places."""
-    members = _with_profile(members)
-    numbered = _in_line(members.select("id", "profile", "seeker", F.lit(1).alias("one")), ["profile"], "id", "one")
-    # A turn serves the highest numbers that are still free.
-    within_turn = F.col("free") - F.col("running_one")
-    return (
-        numbered.join(_allot_places(members), "profile")
-        .where((within_turn >= 0) & (within_turn < F.col("served")))
-        .groupBy("turn", *_MEETING, F.col("ahead") + within_turn)
-        .agg(
-            F.max(F.when(F.col("seeker"), F.col("id"))).alias("id"),
-            F.max(F.when(~F.col("seeker"), F.col("id"))).alias("partner_id"),
-        )
-        .select("id", "partner_id", "shared")
-    )
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.size("items") + _MEMBER_WEIGHT)) / block_items)
+
+    def block(side: Column, count: str) -> Column:
+        own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(side, own).otherwise(every))
+
+    seeker = F.col("seeker")
+    grids = members.groupBy("group").agg(blocks(seeker).alias("rows"), blocks(~seeker).alias("columns")).dropna()
+    placed = join_summary(members, grids.withColumn("tiles", F.col("rows") * F.col("columns")), ["group"], "inner")
+    placed = placed.withColumn("row", block(seeker, "rows")).withColumn("column", block(~seeker, "columns"))
+    return placed.drop("rows", "columns").groupBy("group", "row", "column")

@@ -1,77 +1,83 @@
-"""Set overlap within one group of checked size, run inside a task by :mod:`rostermark.operators.overlap`."""
+"""Set overlap within one tile of bounded size, run inside a task by :mod:`rostermark.operators.overlap`."""
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_NOBODY = np.array([], dtype=np.int64)
-_PAIRS = pa.schema([("id", pa.string()), ("partner_id", pa.string()), ("shared", pa.int32())])
-_RANKED_PAIRS = _PAIRS.append(pa.field("rank", pa.int32()))
+_ITEMS_AT_ONCE = 2_048
+_LOT_BITS = 36
 
 
-class _Group:
-    """The sorted ids behind each different set of either side, with the partners' sets indexed by item."""
+class _Tile:
+    """The members in order of id, and the items ``shared`` with a row per seeker and a column per partner."""
 
     def __init__(self, members: pa.Table) -> None:
-        members = members.sort_by("id")
-        sides = {True: defaultdict(list), False: defaultdict(list)}
-        columns = (members["seeker"], pc.binary_join(members["items"], ";"), members["id"])
-        for seeker, items, member in zip(*(column.to_pylist() for column in columns)):
-            sides[seeker][items].append(member)
-        self.seekers: dict[str, list[str]] = sides[True]
-        self.partners: list[list[str]] = list(sides[False].values())
-
-        holders = defaultdict(list)
-        for number, items in enumerate(sides[False]):
-            for item in items.split(";"):
-                holders[item].append(number)
-        self._holders = {item: np.array(numbers) for item, numbers in holders.items()}
+        self.members = members.sort_by([("seeker", "descending"), ("id", "ascending")])
+        self.seekers = pc.sum(members["seeker"]).as_py()
+        lists = self.members["items"].combine_chunks()
+        holders, items = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+        on_both_sides = np.intersect1d(items[holders < self.seekers], items[holders >= self.seekers])
+        shared = np.zeros((self.seekers, len(lists) - self.seekers), np.float32)
+        for first in range(0, len(on_both_sides), _ITEMS_AT_ONCE):
+            some = on_both_sides[first : first + _ITEMS_AT_ONCE]
+            held, wanted = np.zeros((len(lists), len(some)), np.float32), np.isin(items, some)
+            held[holders[wanted], np.searchsorted(some, items[wanted])] = 1
+            shared += held[: self.seekers] @ held[self.seekers :].T
+        self.shared = shared.astype(np.int64)
 
-    def overlaps(self, items: str) -> np.ndarray:
-        """How many of the items each entry of ``partners`` has."""
-        holders = [self._holders.get(item, _NOBODY) for item in items.split(";")]
-        return np.bincount(np.concatenate(holders), minlength=len(self.partners))
+    def pairs(self, rows: np.ndarray, columns: np.ndarray, **more: np.ndarray | pa.Array) -> pa.Table:
+        """These cells as ``id``, ``partner_id``, ``shared`` and ``more``, unless nothing is shared."""
+        ids, shared = self.members["id"], self.shared[rows, columns].astype(np.int32)
+        cells = {"id": ids.take(rows), "partner_id": ids.take(self.seekers + columns), "shared": shared}
+        return pa.table(cells | more).filter(shared > 0)
 
 
-def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
+def _best(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row with the first column of its greatest value."""
+    rows = np.arange(len(matrix) if matrix.size else 0)
+    return rows, matrix.argmax(axis=1) if matrix.size else rows
 
 
-def closest_in_group(members: pa.Table, count: int) -> pa.Table:
+def closest_in_tile(members: pa.Table, count: int) -> pa.Table:
     """Each seeker's ``count`` partners with the most shared items, the smaller id first on a tie."""
-    group, rows = _Group(members), []
-    for items, seekers in group.seekers.items():
-        shared, offers = group.overlaps(items), []
-        # Partner sets are in order of their smallest id, so the best partners are in the best sets.
-        for _ in range(min(count, np.count_nonzero(shared))):
-            best = shared.argmax()
-            offers += [(int(shared[best]), partner) for partner in group.partners[best][:count]]
-            shared[best] = 0
-        offers.sort(key=lambda offer: (-offer[0], offer[1]))
-        for rank, (overlap, partner) in enumerate(offers[:count], start=1):
-            rows += [(seeker, partner, overlap, rank) for seeker in seekers]
-    return _table(rows, _RANKED_PAIRS)
-
-
-def stable_in_group(members: pa.Table) -> pa.Table:
-    """Pairs formed in order of falling overlap, each member being used once."""
-    group, rows = _Group(members), []
-    any_free = np.ones(len(group.partners), dtype=bool)
-    # A set's best overlap only falls as partners are taken, so its place in the queue is an upper bound.
-    queue = sorted((-len(items.split(";")), items) for items in group.seekers)
-    while queue:
-        bound, items = heapq.heappop(queue)
-        shared = group.overlaps(items) * any_free
-        best = shared.argmax()
-        overlap, seekers, partners = int(shared[best]), group.seekers[items], group.partners[best]
-        if overlap == -bound:
-            rows += [(seekers.pop(), partners.pop(), overlap) for _ in range(min(len(seekers), len(partners)))]
-            any_free[best] = bool(partners)
-        if overlap and seekers:
-            heapq.heappush(queue, (-overlap, items))
-    return _table(rows, _PAIRS)
+    tile = _Tile(members)
+    remaining, cells = tile.shared.copy(), []
+    for _ in range(max(min(count, remaining.shape[1]), 1)):
+        cells.append(_best(remaining))
+        remaining[cells[-1]] = -1
+    return tile.pairs(*np.concatenate(cells, axis=1))
+
+
+def _mutual_in_turn(merits: np.ndarray) -> np.ndarray:
+    """The rows and columns that become each other's favourite as such pairs are taken away pass by pass."""
+    rows, columns = map(np.arange, merits.shape)
+    taken = [np.empty((2, 0), np.int64)]
+    while len(rows) and len(columns):
+        left = merits[np.ix_(rows, columns)]
+        choosers, chosen = _best(left)
+        mutual = left.argmax(axis=0)[chosen] == choosers
+        taken.append(np.stack([rows[mutual], columns[chosen[mutual]]]))
+        rows, columns = rows[~mutual], np.delete(columns, chosen[mutual])
+    return np.concatenate(taken, axis=1)
+
+
+def favourites_in_tile(members: pa.Table) -> pa.Table:
+    """For each member as ``chooser``, the pair of the greatest ``merit`` that it is part of.
+
+    If the group has no other tile to hear from, the passes need no shuffle between them and are all made here.
+    """
+    tile = _Tile(members)
+    lots = tile.members["lot"].to_numpy().view(np.uint64) | 1
+    merits = np.multiply.outer(lots[: tile.seekers], lots[tile.seekers :])
+    merits >>= 64 - _LOT_BITS
+    merits = merits.view(np.int64)
+    merits |= tile.shared << _LOT_BITS
+    if members["tiles"][0].as_py() == 1:
+        of_seekers = of_partners = _mutual_in_turn(merits)
+    else:
+        of_seekers, of_partners = _best(merits), _best(merits.T)[::-1]
+    rows, columns = np.concatenate([of_seekers, of_partners], axis=1)
+    choosers = np.concatenate([of_seekers[0], tile.seekers + of_partners[1]])
+    return tile.pairs(rows, columns, merit=merits[rows, columns], chooser=tile.members["id"].take(choosers))

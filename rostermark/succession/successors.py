@@ -13,7 +13,7 @@ from rostermark.domain import MARKET
 from rostermark.functions.numbers import or_zero
 from rostermark.functions.skills import skill_set
 from rostermark.functions.staff import lacks_successor, needs_successor
-from rostermark.operators.overlap import TASK_ITEMS, closest_partners, stable_pairs
+from rostermark.operators.overlap import BLOCK_ITEMS, closest_partners, stable_pairs
 from rostermark.sources.entities import distinct_staff
 from rostermark.sources.inputs import Inputs
 
@@ -28,9 +28,9 @@ def _members(employees: DataFrame) -> DataFrame:
     )
 
 
-def shortlists(employees: DataFrame, count: int = 3, task_items: int = TASK_ITEMS) -> DataFrame:
+def shortlists(employees: DataFrame, count: int = 3, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """The candidates with the most skills in common for each employee who lacks a successor."""
-    return closest_partners(_members(employees), count, task_items).select(
+    return closest_partners(_members(employees), count, block_items).select(
         F.col("id").alias("employee_id"),
         "rank",
         F.col("partner_id").alias("candidate_id"),
@@ -38,12 +38,12 @@ def shortlists(employees: DataFrame, count: int = 3, task_items: int = TASK_ITEM
     )
 
 
-def handover_pairs(employees: DataFrame, task_items: int = TASK_ITEMS) -> DataFrame:
+def handover_pairs(employees: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Each employee who lacks a successor with a candidate of their own, or null if none is left.
 
     The pairing is stable: no two people share more skills with each other than with their partners.
     """
-    pairs = stable_pairs(_members(employees), task_items).withColumnRenamed("id", "employee_id")
+    pairs = stable_pairs(_members(employees), block_items).withColumnRenamed("id", "employee_id")
     at_risk = distinct_staff(employees.where(lacks_successor()))
     return at_risk.join(pairs, "employee_id", "left").select(
         "employee_id", F.col("partner_id").alias("successor_id"), or_zero("shared").alias("shared_skills")
