@@ -1,7 +1,8 @@
 """Estimating pay for adverts that do not state it.
 
 The model is a ridge regression of log pay, so occupation, region, each word of the title and the
-passing of time each scale pay by a factor. It is solved from one pass of summed statistics.
+passing of time each scale pay by a factor. Each occupation, region and category has a coefficient
+of its own, words are hashed, and the solver needs no more memory than the coefficients do.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.functions.adverts import advertised_pay, posted_on
 from rostermark.functions.numbers import clamp, or_zero
-from rostermark.models.training import TRAIN, TRAIN_BEFORE, fit_encoder, split_by_date, value_trait, word_traits
+from rostermark.models.training import TRAIN, TRAIN_BEFORE, split_by_date, value_trait, word_hasher, word_traits
 from rostermark.operators.ordered import magnitude_band
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 
-MODEL_FEATURES = 2_048
+WORD_BUCKETS = 65_536
 RIDGE = 0.002
 
 # Day rates pass as very low yearly pay, so this share of each tail is pulled in before fitting.
@@ -33,6 +34,9 @@ TAIL_SHARE = 0.01
 TREND_YEARS = 3.0
 
 _CATEGORICAL = ["soc_code", "region", "category"]
+_EVERY_VALUE = 2**31 - 1
+# Keeps the estimate for an absurd title within what a double can hold.
+_MAX_EXPONENT = 600.0
 
 
 def _prepared(postings: DataFrame, train_before: date) -> DataFrame:
@@ -41,7 +45,8 @@ def _prepared(postings: DataFrame, train_before: date) -> DataFrame:
         "job_id",
         split_by_date(F.col("pay").isNotNull(), train_before),
         "pay",
-        F.concat(word_traits("title"), *map(value_trait, _CATEGORICAL)).alias("traits"),
+        word_traits("title").alias("traits"),
+        F.concat(*map(value_trait, _CATEGORICAL)).alias("values"),
         or_zero(years).alias("years"),
     )
 
@@ -55,19 +60,20 @@ def _usual_range(train: DataFrame) -> tuple[float, float]:
 
 
 def estimated_pay(postings: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Every advert with its split, its stated pay, and an estimate within the range usual in training."""
+    """Every advert with its split, its stated pay, and an estimate."""
     prepared = materialise(_prepared(postings, train_before), "advert-traits")
     train = prepared.where(F.col("split") == TRAIN)
     if train.isEmpty():
         return prepared.select("job_id", "split", "pay", F.lit(None).cast("double").alias("estimated_pay"))
     low, high = _usual_range(train)
     stages = [
-        fit_encoder(train, MODEL_FEATURES),
-        VectorAssembler(inputCols=["features", "years"], outputCol="design"),
-        LinearRegression(featuresCol="design", solver="normal", regParam=RIDGE),
+        CountVectorizer(inputCol="values", outputCol="categories", vocabSize=_EVERY_VALUE),
+        word_hasher(train, "words", WORD_BUCKETS)[0],
+        VectorAssembler(inputCols=["categories", "words", "years"], outputCol="design"),
+        LinearRegression(featuresCol="design", solver="l-bfgs", regParam=RIDGE, maxIter=50, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumn("label", F.log(clamp(F.col("pay"), low, high))))
-    estimate = clamp(F.exp("prediction"), low, high)
+    model = Pipeline(stages=stages).fit(train.withColumn("label", F.log(clamp(F.col("pay"), low, high) / low)))
+    estimate = low * F.exp(clamp(F.col("prediction"), -_MAX_EXPONENT, _MAX_EXPONENT))
     return model.transform(prepared).select("job_id", "split", "pay", estimate.alias("estimated_pay"))
 
 

@@ -1,8 +1,11 @@
 """Forecasting monthly adverts per occupation.
 
-A forecast is the daily rate of the last twelve months, times the growth on the year before, times
-the seasonal factor of the same month a year ago. Small occupations measure both factors poorly, so
-each is pulled toward its category's, which in turn is pulled toward 1.
+A forecast is the daily rate so far, times the yearly growth since, times the seasonal factor of the
+same month in earlier years. Small occupations measure both factors poorly, so each is pulled toward
+its category's, which in turn is pulled toward 1.
+
+Every month of history counts. Each year weighs less than the one after it, and a month with far
+fewer adverts than usual counts as that much fewer days of collecting.
 
 Months are numbered from the first one forecast, so history is exactly the months below 0.
 """
@@ -10,10 +13,10 @@ Months are numbered from the first one forecast, so history is exactly the month
 from __future__ import annotations
 
 import calendar
-from collections.abc import Mapping
+from collections import defaultdict
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,24 +32,25 @@ FIRST_MONTH = date(2024, 10, 1)
 
 # An occupation's own factor weighs as much as its category's once it rests on this many adverts.
 PRIOR_ADVERTS = 500
-# The weights in the seasonal factor of the same month a year earlier and of its neighbours.
-SEASON_WEIGHTS = {-13: 0.5, -12: 1.0, -11: 0.5}
-# A month with less than this share of the median month's adverts is taken as not collected.
-MIN_COVERAGE = 0.1
+# What a year of history weighs against the one after it.
+YEAR_WEIGHT = 0.25
+# The weights in the seasonal factor of the same month of an earlier year and of its neighbours.
+SEASON_WEIGHTS = {-1: 0.5, 0: 1.0, 1: 0.5}
+# A month with this share of the usual month's adverts is taken as collected in full.
+FULL_COVERAGE = 0.5
 
 
-def _month_start(first: date, month: int) -> date:
+def _year_and_month(first: date, month: int) -> tuple[int, int]:
     year, index = divmod(first.year * 12 + first.month - 1 + month, 12)
-    return date(year, index + 1, 1)
+    return year, index + 1
 
 
-def _days(first: date, weights: Mapping[int, float]) -> float:
-    starts = {month: _month_start(first, month) for month in weights}
-    return sum(weights[month] * calendar.monthrange(start.year, start.month)[1] for month, start in starts.items())
+def _days(first: date, month: int) -> int:
+    return calendar.monthrange(*_year_and_month(first, month))[1]
 
 
-def _adverts(weights: Mapping[int, float]) -> Column:
-    return sum((or_zero(F.col("by_month")[month]) * weight for month, weight in weights.items()), F.lit(0))
+def _years_back(month: int) -> int:
+    return (-month - 1) // 12
 
 
 def _factor(seen: Column, expected: Column) -> Column:
@@ -55,10 +59,27 @@ def _factor(seen: Column, expected: Column) -> Column:
     return (seen + pooled * PRIOR_ADVERTS) / (expected + PRIOR_ADVERTS)
 
 
-def _collected_months(monthly: DataFrame) -> set[int]:
-    """Those of the last 24 months in which adverts were being collected."""
-    volumes = dict(monthly.where(F.col("month").between(-24, -1)).groupBy("month").sum("count").collect())
-    return {month for month, volume in volumes.items() if volume >= MIN_COVERAGE * median(volumes.values())}
+def _coverage(monthly: DataFrame) -> dict[int, float]:
+    """How much of each month of history was collected. The calendar bounds their number."""
+    volumes = dict(monthly.where(F.col("month") < 0).groupBy("month").sum("count").collect())
+    ordered = np.sort([*volumes.values(), 0])
+    usual = ordered[np.searchsorted(ordered.cumsum(), ordered.sum() / 2)]
+    return {month: min(float(volume / usual) / FULL_COVERAGE, 1.0) for month, volume in sorted(volumes.items())}
+
+
+def _month_weights(coverage: dict[int, float], months: int) -> dict[str, dict[int, float]]:
+    """What each month weighs in the rate, on the two sides of the growth, and in each seasonal factor."""
+    weights = defaultdict(dict)
+    for month in coverage:
+        recency = YEAR_WEIGHT ** _years_back(month)
+        weights["level"][month] = recency
+        weights["later"][month] = recency * coverage.get(month - 12, 0)
+        weights["earlier"][month] = recency / YEAR_WEIGHT * coverage.get(month + 12, 0)
+        for ahead in range(months):
+            years, apart = divmod(ahead - month + 1, 12)
+            nearness = SEASON_WEIGHTS.get(apart - 1, 0) if years else 0
+            weights[f"season_{ahead}"][month] = nearness * YEAR_WEIGHT ** (years - 1)
+    return weights
 
 
 def demand_forecast(postings: DataFrame, taxonomy: DataFrame, first: date = FIRST_MONTH, months: int = 3) -> DataFrame:
@@ -66,26 +87,38 @@ def demand_forecast(postings: DataFrame, taxonomy: DataFrame, first: date = FIRS
     number = (F.year("day") - first.year) * 12 + F.month("day") - first.month
     adverts = current_adverts(postings, "soc_code", posted_on().alias("day")).dropna().join(taxonomy, "soc_code")
     monthly = materialise(adverts.groupBy("soc_code", "category", number.alias("month")).count(), "monthly-adverts")
-    collected = _collected_months(monthly)
+    coverage = _coverage(monthly)
+    weights, sums = _month_weights(coverage, months), ["level", "later", "earlier"]
+    sums += [f"season_{ahead}" for ahead in range(months)]
 
-    last_year = {month: 1 for month in range(-12, 0) if month in collected}
-    comparable = {month: 1 for month in last_year if month - 12 in collected}
-    by_month = F.map_from_entries(F.collect_list(F.struct("month", "count")))
+    def days_of(name: str) -> list[float]:
+        return [weight * coverage[month] * _days(first, month) for month, weight in weights[name].items()]
+
+    weighting = monthly.sparkSession.createDataFrame(
+        [(month, *(weights[name][month] for name in sums)) for month in coverage],
+        ", ".join(["month int", *(f"{name} double" for name in sums)]),
+    )
+    days = sum(days_of("level")) or 1
+    years_since = 1 + sum(_years_back(month) * part for month, part in zip(coverage, days_of("level"))) / days
+    count = F.col("count")
     occupations = (
-        monthly.groupBy("soc_code", "category")
-        .agg(by_month.alias("by_month"), F.min("month").alias("since"))
-        .where(F.col("since") < 0)
-        .withColumn("rate", _adverts(last_year) / (_days(first, last_year) or 1))
-        .withColumn("growth", _factor(_adverts(comparable), _adverts({month - 12: 1 for month in comparable})))
+        monthly.join(weighting, "month", "left")
+        .groupBy("soc_code", "category")
+        .agg(
+            *(F.sum(count * F.col(name)).alias(name) for name in sums),
+            *(F.sum(F.when(F.col("month") == ahead, count)).alias(f"actual_{ahead}") for ahead in range(months)),
+        )
+        .where(F.col("level").isNotNull())
+        .withColumn("rate", F.col("level") / days)
+        .withColumn("growth", F.pow(_factor(F.col("later"), F.col("earlier")), years_since))
     )
 
-    def outlook(month: int) -> Column:
-        year_ago = {month + step: weight for step, weight in SEASON_WEIGHTS.items() if month + step in collected}
-        season = _factor(_adverts(year_ago), F.col("rate") * _days(first, year_ago))
+    def outlook(ahead: int) -> Column:
+        season = _factor(F.col(f"season_{ahead}"), F.col("rate") * sum(days_of(f"season_{ahead}")))
         return F.struct(
-            F.lit(_month_start(first, month)).alias("month_start"),
-            _adverts({month: 1}).alias("actual_adverts"),
-            (F.col("rate") * _days(first, {month: 1}) * F.col("growth") * season).alias("forecast_adverts"),
+            F.lit(date(*_year_and_month(first, ahead), 1)).alias("month_start"),
+            or_zero(f"actual_{ahead}").alias("actual_adverts"),
+            (F.col("rate") * _days(first, ahead) * F.col("growth") * season).alias("forecast_adverts"),
         )
 
     outlooks = occupations.withColumn("outlooks", F.array(*map(outlook, range(months))))

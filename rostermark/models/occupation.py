@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.models.training import TRAIN, TRAIN_BEFORE, fit_encoder, split_by_date, word_traits
+from rostermark.models.training import TRAIN, TRAIN_BEFORE, split_by_date, word_hasher, word_traits
 from rostermark.operators.joins import flag_known
 from rostermark.sources.entities import current_adverts
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 
-# The model holds at most this many numbers per occupation, however many adverts it learns from.
-MODEL_WORDS = 32_768
+# The model holds at most this many numbers per occupation, however many words it learns from.
+WORD_BUCKETS = 32_768
 SMOOTHING = 0.1
 
 
@@ -27,11 +27,11 @@ def text_traits() -> Column:
     return F.concat(F.array(F.lit("advert")), word_traits("title"), word_traits("description")).alias("traits")
 
 
-def fit_occupation_model(adverts: DataFrame) -> PipelineModel:
+def fit_occupation_model(adverts: DataFrame, word_buckets: int = WORD_BUCKETS) -> PipelineModel:
     """Naive Bayes from ``traits`` to ``soc_code``. The model adds ``predicted_soc_code`` and can be saved."""
-    encoder = fit_encoder(adverts, MODEL_WORDS)
+    encoder, filled = word_hasher(adverts, "features", word_buckets)
     codes = StringIndexer(inputCol="soc_code", outputCol="label", stringOrderType="alphabetAsc").fit(adverts)
-    classifier = NaiveBayes(smoothing=SMOOTHING).fit(codes.transform(encoder.transform(adverts)))
+    classifier = NaiveBayes(smoothing=SMOOTHING * filled).fit(codes.transform(encoder.transform(adverts)))
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_soc_code", labels=codes.labels)
     return PipelineModel([encoder, classifier, decoder])
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.models.training import fit_encoder
 from rostermark.operators.joins import only_known
 from rostermark.operators.lists import with_each_item
 from rostermark.skills.demand import staff_skills
@@ -15,6 +15,13 @@ from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 
 
+def _encoder(profiles: DataFrame) -> CountVectorizerModel:
+    """One place in the vector ``features`` for every vocabulary term held, always in the same order."""
+    counts = profiles.select(F.explode("traits").alias("term")).groupBy("term").count()
+    terms = [row.term for row in counts.orderBy(F.desc("count"), "term").collect()]
+    return CountVectorizerModel.from_vocabulary(terms, inputCol="traits", outputCol="features", binary=True)
+
+
 def talent_pools(employees: DataFrame, vocabulary: DataFrame, pools: int = 20, seed: int = 42) -> DataFrame:
     """A k-means ``cluster_id`` for each employee who holds a vocabulary skill, from 0/1 skill vectors.
 
@@ -26,7 +33,7 @@ def talent_pools(employees: DataFrame, vocabulary: DataFrame, pools: int = 20, s
     if staff.isEmpty():
         return staff.select("employee_id", "skill_count", F.lit(0).alias("cluster_id"))
     profiles = materialise(staff.groupBy(F.sort_array("traits").alias("traits")).count(), "skill-profiles")
-    encoder = fit_encoder(profiles, vocabulary.count())
+    encoder = _encoder(profiles)
     clustering = KMeans(k=pools, seed=seed, maxIter=15, tol=0.01, weightCol="count", predictionCol="cluster_id")
     model = clustering.fit(encoder.transform(profiles))
     return model.transform(encoder.transform(staff)).select("employee_id", "skill_count", "cluster_id")

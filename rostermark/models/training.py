@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from rostermark.functions.text import folded, tokens
 TRAIN = "train"
 TRAIN_BEFORE = date(2024, 7, 1)
 
+_BUCKETS_PER_WORD = 8
+
 
 def split_by_date(labelled: Column, train_before: date) -> Column:
     """``unlabelled``, ``train`` or ``test``. Testing on later adverts mirrors how a model is used."""
@@ -30,11 +33,13 @@ def value_trait(column: str) -> Column:
     return F.array(F.concat_ws("=", F.lit(column), folded(column)))
 
 
-def fit_encoder(rows: DataFrame, size: int) -> CountVectorizerModel:
-    """Learn to turn the array ``traits`` into a 0/1 vector ``features`` over the ``size`` commonest traits.
+def word_hasher(rows: DataFrame, output: str, max_buckets: int) -> tuple[HashingTF, float]:
+    """What turns the array ``traits`` into a 0/1 vector, and the share of its buckets that ``rows`` should fill.
 
-    Ties go by name, so the same rows always give the same vectors.
+    Every trait gets a bucket, however rare it is. There are enough for few to be shared, up to
+    ``max_buckets``, which bounds the size of a model.
     """
-    counts = rows.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    commonest = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(size)]
-    return CountVectorizerModel.from_vocabulary(commonest, inputCol="traits", outputCol="features", binary=True)
+    words = max(rows.select(F.explode("traits")).distinct().count(), 1)
+    buckets = min(1 << (words * _BUCKETS_PER_WORD).bit_length(), max_buckets)
+    hasher = HashingTF(inputCol="traits", outputCol=output, numFeatures=buckets, binary=True)
+    return hasher, -math.expm1(-words / buckets)

@@ -2,55 +2,77 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermark.functions.columns import mapped
 from rostermark.sources.scratch import materialise
 
-MAX_COLUMNS = 1_000
 _MAX_STEPS = 200
+# Each Newton step is solved until this share of the error is left.
+_STEP_ACCURACY = 0.01
+# Factors are fixed only up to a constant per connected block; a small ridge pins those.
+_RIDGE = 1e-12
+
+
+def _vector(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
 def _with_shares(lines: DataFrame, log_factors: np.ndarray) -> DataFrame:
     """Add ``shares``: how each table row's total is divided among its cells under these column factors."""
-    factors = F.lit(np.exp(log_factors - log_factors.max()))
+    factors = _vector(np.exp(log_factors - log_factors.max()))
     scaled = lines.withColumn("scaled", F.transform("cells", lambda cell: cell["count"] * factors[cell["at"]]))
-    summed = scaled.withColumn("sum", F.aggregate("scaled", F.lit(0.0), lambda total, value: total + value))
+    summed = scaled.withColumn("sum", _total("scaled"))
     return summed.withColumn("shares", F.transform("scaled", lambda value: value / F.col("sum")))
 
 
-def _share_products(lines: DataFrame, log_factors: np.ndarray) -> np.ndarray:
-    """The sum over table rows of the total times the outer product of the shares.
+def _column_sums(shared: DataFrame, *terms: Column) -> list[np.ndarray]:
+    """Per table column, the sums of terms in a cell's ``at`` and ``share``, each weighted by the fitted count."""
+    cells = shared.select("*", F.inline(F.arrays_zip("cells.at", "shares")).alias("at", "share"))
+    sums = cells.groupBy("at").agg(*(F.sum(F.col("total") * F.col("share") * term) for term in terms))
+    return [column.to_numpy() for column in sums.toArrow().sort_by("at").columns[1:]]
 
-    It has one entry per pair of table columns, whose number :func:`rake` has checked.
-    """
-    placed = F.arrays_zip("cells.at", "shares")
-    products = (
-        _with_shares(lines, log_factors)
-        .select("*", F.inline(placed).alias("j", "share_j"))
-        .select("total", "j", "share_j", F.inline(placed).alias("k", "share_k"))
-        .groupBy("j", "k")
-        .agg(F.sum(F.col("total") * F.col("share_j") * F.col("share_k")))
-    )
-    matrix = np.zeros((len(log_factors), len(log_factors)))
-    for j, k, value in products.collect():
-        matrix[j, k] = value
-    return matrix
+
+def _curvature_times(shared: DataFrame, direction: np.ndarray) -> np.ndarray:
+    """How the fitted column totals change as the logarithms of the factors move in this direction."""
+    moves = _vector(direction)
+    mean = _total(F.zip_with("cells", "shares", lambda cell, share: share * moves[cell["at"]]))
+    return _column_sums(shared.withColumn("mean", mean), moves[F.col("at")] * (1 + _RIDGE) - F.col("mean"))[0]
+
+
+def _conjugate_gradients(times: Callable, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system that is known only by its diagonal and its products with vectors."""
+    solution, residual, direction = np.zeros_like(target), target, target / diagonal
+    error = first_error = residual @ direction
+    for _ in range(2 * len(target)):
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        last_error, error = error, residual @ (residual / diagonal)
+        if error <= _STEP_ACCURACY**2 * first_error:
+            break
+        direction = residual / diagonal + error / last_error * direction
+    return solution
 
 
-def _fit(lines: DataFrame, wanted: np.ndarray, start: np.ndarray, tolerance: float) -> np.ndarray:
+def _fit(lines: DataFrame, wanted: np.ndarray, log_factors: np.ndarray, tolerance: float) -> np.ndarray:
     """Newton's method on the logarithms of the column factors, damped so that every step improves the fit."""
-    log_factors, scale = start, np.sqrt(wanted)
     for _ in range(_MAX_STEPS):
-        products = _share_products(lines, log_factors)
-        fitted = products.sum(axis=1)
+        shared = _with_shares(lines, log_factors)
+        fitted, diagonal = _column_sums(shared, F.lit(1), 1 + _RIDGE - F.col("share"))
         if np.allclose(fitted, wanted, rtol=tolerance, atol=0):
             return log_factors
-        curvature = (np.diag(fitted) - products) / np.outer(scale, scale)
-        # Factors are fixed only up to a constant per connected block; the small ridge pins those.
-        step = np.linalg.solve(curvature + 1e-12 * np.eye(len(wanted)), (wanted - fitted) / scale) / scale
+        step = _conjugate_gradients(partial(_curvature_times, shared), diagonal, wanted - fitted)
         reach = np.ptp(step)
         log_factors = log_factors + step * (np.log1p(reach) / reach if reach > 0.5 else 1.0)
     raise ArithmeticError(f"Raking did not converge in {_MAX_STEPS} steps")
@@ -60,23 +82,21 @@ def rake(cells: DataFrame, row: str, column: str, count: str, target: str, toler
     """Give each cell a ``weight``, a row factor times a column factor, that reproduces ``target``'s margins.
 
     Counts and targets must be positive. The row factors follow from the column factors, so only
-    the latter are fitted: Spark sums gradient and curvature over any number of table rows, and a
-    system as wide as the table is solved in between. A handful of steps reach the ``tolerance``,
-    where alternate scaling of rows and columns takes hundreds on a sparse table.
+    the latter are fitted. No matrix is ever formed: each pass over the table returns a number or
+    two per column, however wide it is. A handful of steps reach the ``tolerance``, where alternate
+    scaling of rows and columns takes hundreds on a sparse table.
     """
     cells = materialise(cells.select(row, column, count, F.col(target).cast("double")), "cells")
-    margins = cells.groupBy(column).agg(F.sum(target), F.sum(count)).orderBy(column).take(MAX_COLUMNS + 1)
-    if len(margins) > MAX_COLUMNS:
-        raise ValueError(f"{column} has more than {MAX_COLUMNS} values; make it the table's row instead")
-    if not margins:
+    names, wanted, counted = cells.groupBy(column).agg(F.sum(target), F.sum(count)).toArrow().sort_by(column).columns
+    if not len(names):
         return cells.select(row, column, count, F.lit(1.0).alias("weight"))
 
-    names, wanted, counted = zip(*margins)
-    at = mapped(column, {name: index for index, name in enumerate(names)})
-    cell = F.struct(at.alias("at"), F.col(column).alias("name"), F.col(count).alias("count"))
-    by_row = cells.groupBy(row).agg(F.sum(target).alias("total"), F.sort_array(F.collect_list(cell)).alias("cells"))
-    lines = materialise(by_row, "table-rows")
-    log_factors = _fit(lines, np.array(wanted), np.log(np.divide(wanted, counted)), tolerance)
+    places = cells.sparkSession.createDataFrame(pa.table({column: names, "at": np.arange(len(names), dtype=np.int32)}))
+    cell = F.struct("at", F.col(column).alias("name"), F.col(count).alias("count"))
+    by_row = cells.join(places, column).groupBy(row)
+    lines = by_row.agg(F.sum(target).alias("total"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    lines = materialise(lines, "table-rows")
+    log_factors = _fit(lines, wanted.to_numpy(), np.log(np.divide(wanted, counted)), tolerance)
 
     fitted = _with_shares(lines, log_factors).select(row, "total", F.inline(F.arrays_zip("cells", "shares")))
     return fitted.select(

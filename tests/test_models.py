@@ -139,3 +139,47 @@ def test_forecast_from_one_month_keeps_its_daily_rate(spark):
     taxonomy = soc_taxonomy(table(spark, "occupations", map(occupation, ["2136", "old", "new"])))
     october = demand_forecast(table(spark, "job_postings", adverts), taxonomy, months=1)
     assert by_key(october, "soc_code", "forecast_adverts") == pytest.approx({"2136": 62, "old": 0})
+
+
+def test_thin_and_old_months_inform_the_forecast(spark):
+    adverts = [posting(created=f"2024-{month:02d}-15") for month in (7, 8, 9) for _ in range(60)]
+    adverts += [posting(created="2024-03-15", soc_code="thin"), posting(created="2022-03-15", soc_code="old")]
+    taxonomy = soc_taxonomy(table(spark, "occupations", map(occupation, ["2136", "thin", "old"])))
+    october = demand_forecast(table(spark, "job_postings", adverts), taxonomy, months=1)
+    forecast = by_key(october, "soc_code", "forecast_adverts")
+    assert forecast["2136"] == pytest.approx(60, rel=0.02)
+    assert 0 < forecast["old"] == pytest.approx(forecast["thin"] / 16)
+
+
+@pytest.fixture(scope="module")
+def wordy(spark):
+    """Adverts with 40,500 different words, each commoner than the code and the word of one rare occupation."""
+
+    def advert(pay, created="2024-01-01", **values):
+        return posting(salary_min=pay, salary_max=pay, created=created, **values)
+
+    titles = [" ".join(f"w{word}" for word in range(first, first + 90)) for first in range(0, 40_500, 90)]
+    common = [advert(30_000 * (1 + at % 3), title=title, soc_code=str(at % 3)) for at, title in enumerate(titles * 4)]
+    rare = [advert(90_000, soc_code="rare", description="glassblower furnace annealing") for _ in range(3)]
+    asked = [rare[0] | {"job_id": code, "soc_code": code, "created": "2024-08-01"} for code in ("rare", "new")]
+    return table(spark, "job_postings", common + rare + asked)
+
+
+def test_a_rare_occupation_keeps_its_effect_on_pay_among_very_many_words(wordy):
+    estimates = by_key(estimated_pay(wordy), "job_id", "estimated_pay")
+    assert estimates["rare"] > 1.4 * estimates["new"]
+
+
+def test_a_rare_occupation_is_recognised_among_very_many_words(spark, wordy):
+    found = predicted_occupations(wordy, table(spark, "occupations", map(occupation, [*"012", "rare"])))
+    assert rows(found.where("job_id = 'new'"), "predicted_soc_code") == [("rare",)]
+
+
+def test_an_estimate_may_exceed_all_pay_seen_in_training(spark):
+    pay = {("a", "Wales"): 20_000, ("b", "Wales"): 40_000, ("a", "London"): 40_000, ("b", "London"): None}
+    adverts = [
+        posting(soc_code=code, region=region, salary_min=offer, salary_max=offer, created="2024-01-01")
+        for (code, region), offer in pay.items()
+    ]
+    estimates = estimated_pay(table(spark, "job_postings", adverts)).where("pay IS NULL")
+    assert rows(estimates, "estimated_pay") == [(pytest.approx(80_000, rel=0.03),)]
