@@ -1,13 +1,18 @@
-"""Frequent itemsets, grown one item at a time."""
+"""Items that occur together: frequent sets, grown one item at a time, and strongly overlapping pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostermark.functions.numbers import is_share_of
 from rostermark.operators.joins import stack
 from rostermark.sources.scratch import materialise
 
+TILE_ITEMS = 128
+
 
 def weighted_baskets(rows: DataFrame, items: str) -> DataFrame:
     """The different non-empty sets in the column ``items``, each stored once with its ``weight`` in rows."""
@@ -27,7 +32,7 @@ def _grow(survivors: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_support: int) -> DataFrame:
     """Every sorted ``itemset`` whose ``support`` in :func:`weighted_baskets` is at least ``min_support``.
 
     Within a basket, a set is tried only if the two sets that lack one of its last two items proved
@@ -40,8 +45,6 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None
     while True:
         counted = tried.groupBy("prefix", "item").agg(F.sum("weight").alias("support"))
         levels.append(materialise(counted.where(F.col("support") >= min_support), "itemsets"))
-        if len(levels) == max_size:
-            break
         survivors = materialise(
             tried.join(levels[-1], ["prefix", "item"], "left_semi")
             .groupBy("basket", "weight", "prefix")
@@ -53,3 +56,54 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int | None
             break
         tried = _grow(survivors)
     return stack(levels).select(F.concat("prefix", F.array("item")).alias("itemset"), "support")
+
+
+def item_supports(baskets: DataFrame) -> DataFrame:
+    """The ``support`` of each ``item`` in :func:`weighted_baskets`."""
+    return baskets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("weight").alias("support"))
+
+
+def pair_tiles(baskets: DataFrame, supports: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """Each basket's pairs as tiles of ``rarer`` by ``commoner`` items, at most :data:`TILE_ITEMS` of either.
+
+    The tiles of a long basket are dealt to all tasks. Those in which every rarer item has less than
+    ``min_overlap`` of the support of every commoner one are left out.
+    """
+
+    def side(start: str) -> Column:
+        return F.slice("items", F.col(start) + 1, TILE_ITEMS)
+
+    def starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("items") - 1, F.lit(TILE_ITEMS)))
+
+    ranked = (
+        baskets.select("basket", "weight", F.explode("items").alias("item"))
+        .join(supports, "item")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "item"))).alias("items"))
+    )
+    tiles = ranked.withColumn("row", starts(F.lit(0))).withColumn("column", starts(F.col("row")))
+    tiles = tiles.select(
+        "basket", "row", "column", "weight", side("row").alias("rarer"), side("column").alias("commoner")
+    )
+    within_reach = is_share_of(F.array_max("rarer.support"), F.array_min("commoner.support"), min_overlap)
+    # Tiles are small for the work in them, so Spark must not merge their partitions by size.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tiles.where(within_reach).repartition(tasks, "basket", "row", "column")
+
+
+def overlapping_pairs(baskets: DataFrame, supports: DataFrame, min_support: int, min_overlap: Fraction) -> DataFrame:
+    """The items ``source`` and ``target`` that ``min_support`` baskets have, and ``min_overlap`` of those with either.
+
+    That share is at most the rarer item's support over the other's, so other pairs are not counted at all.
+    """
+    tiles = pair_tiles(baskets, supports.where(F.col("support") >= min_support), min_overlap)
+    pairs = tiles.select("weight", "commoner", F.inline("rarer").alias("fewer", "source"))
+    pairs = pairs.select("weight", "fewer", "source", F.inline("commoner").alias("more", "target"))
+    fewer, more = F.col("fewer"), F.col("more")
+    in_order = (fewer < more) | ((fewer == more) & (F.col("source") < F.col("target")))
+    possible = pairs.where(in_order & is_share_of("fewer", "more", min_overlap))
+    counted = possible.groupBy("source", "target", "fewer", "more").agg(F.sum("weight").alias("both"))
+    either = fewer + more - F.col("both")
+    linked = (F.col("both") >= min_support) & is_share_of("both", either, min_overlap)
+    return counted.where(linked).select("source", "target")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.functions.numbers import is_share_of
 from rostermark.functions.skills import join_skills
 from rostermark.operators.graphs import connected_components
-from rostermark.operators.itemsets import frequent_itemsets, weighted_baskets
+from rostermark.operators.itemsets import frequent_itemsets, item_supports, overlapping_pairs, weighted_baskets
 from rostermark.skills.demand import advert_skills
 from rostermark.sources.inputs import Inputs
+from rostermark.sources.scratch import materialise
 
 
 def bundles(postings: DataFrame, min_adverts: int = 5, min_share: Fraction = Fraction(1, 1000)) -> DataFrame:
@@ -29,20 +29,6 @@ def bundles(postings: DataFrame, min_adverts: int = 5, min_share: Fraction = Fra
     )
 
 
-def _links(baskets: DataFrame, min_adverts: int, min_overlap: Fraction) -> DataFrame:
-    itemsets = frequent_itemsets(baskets, min_adverts, max_size=2)
-    first, second, size = F.get("itemset", 0), F.get("itemset", 1), F.size("itemset")
-    singles = itemsets.where(size == 1).select(first, "support")
-    pairs = (
-        itemsets.where(size == 2)
-        .select(first.alias("source"), second.alias("target"), F.col("support").alias("both"))
-        .join(singles.toDF("source", "source_adverts"), "source")
-        .join(singles.toDF("target", "target_adverts"), "target")
-    )
-    either = F.col("source_adverts") + F.col("target_adverts") - F.col("both")
-    return pairs.where(is_share_of("both", either, at_least=min_overlap))
-
-
 def families(postings: DataFrame, min_adverts: int = 3, min_overlap: Fraction = Fraction(15, 100)) -> DataFrame:
     """Each skill with the family that chains of links put it in, named after its first skill.
 
@@ -50,8 +36,9 @@ def families(postings: DataFrame, min_adverts: int = 3, min_overlap: Fraction =
     that have either.
     """
     baskets = weighted_baskets(advert_skills(postings), "skills")
-    skills = baskets.withColumn("node", F.explode("items")).groupBy("node").agg(F.sum("weight").alias("adverts"))
-    components = connected_components(_links(baskets, min_adverts, min_overlap))
+    supports = materialise(item_supports(baskets), "skill-supports")
+    components = connected_components(overlapping_pairs(baskets, supports, min_adverts, min_overlap))
+    skills = supports.toDF("node", "adverts")
     return skills.join(components, "node", "left").select(
         F.col("node").alias("skill"),
         F.col("adverts").alias("advert_count"),
