@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +28,18 @@ def latest_per_key(
     winner = F.max_by(F.struct(*columns), F.struct(*order)).alias("winner")
     grouped = rows.groupBy(*keys).agg(winner, *also)
     return grouped.select(*keys, "winner.*", *grouped.columns[len(keys) + 1 :])
+
+
+def latest_in_batches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of the rows with one key in each Arrow batch, only the last in ``order``.
+
+    A stateful stream combines nothing before its shuffle. This thins out a hot key first, without state.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in order])
+            places = pa.table(ordered.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            yield ordered.take(places.group_by(keys).aggregate([("place", "max")])["place_max"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def known_counts(spark: SparkSession, counts: Mapping[str, int | None]) -> DataFrame:
+    """The same columns for tables that need no counting."""
+    entries = (F.struct(F.lit(name), F.lit(count).cast("bigint")) for name, count in counts.items())
+    typed = F.array(*entries).cast("array<struct<table_name: string, row_count: bigint>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
 def _as_text(field: T.StructField) -> Column:
     # Two instants can print alike when the clocks go back, so timestamps are compared as numbers.
     is_instant = isinstance(field.dataType, T.TimestampType)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from rostermark.catalog import query
 from rostermark.operators.joins import stack
 from rostermark.plans.warehouse import Warehouse
-from rostermark.sources.api_pages import page_adverts, unreadable_pages
+from rostermark.sources.api_pages import adverts_of, parse_pages, unreadable_of
 from rostermark.sources.files import publish_csv, publish_json
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.roster_lines import OK, accepted_lines, parse_roster_lines, rejected_lines
 from rostermark.sources.schemas import EMPLOYEES
+from rostermark.sources.scratch import cached
 from rostermark.sources.wage_responses import wage_observations
 
 log = logging.getLogger(__name__)
@@ -22,17 +23,18 @@ log = logging.getLogger(__name__)
 
 def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``api_postings.csv`` with the pages' adverts, and quarantine and report unreadable pages."""
-    unreadable = warehouse.quarantine("api_postings", unreadable_pages(pages)).count()
-    if unreadable:
-        log.warning("%d unreadable API pages are in the quarantine of %s", unreadable, warehouse.folder)
-    return publish_csv(page_adverts(pages).drop("search_term", "fetched_at"), f"{warehouse.folder}/api_postings.csv")
+    with cached(parse_pages(pages)) as parsed:
+        unreadable = warehouse.quarantine("api_postings", unreadable_of(parsed)).count()
+        if unreadable:
+            log.warning("%d unreadable API pages are in the quarantine of %s", unreadable, warehouse.folder)
+        return publish_csv(adverts_of(parsed).drop("search_term", "fetched_at"), f"{warehouse.folder}/api_postings.csv")
 
 
 def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Stage the good roster lines, quarantine the bad ones, and return every line's status and record."""
-    parsed = parse_roster_lines(lines)
-    good = warehouse.store("stg_roster_updates", accepted_lines(parsed)).withColumn("status", F.lit(OK))
-    bad = warehouse.quarantine("stg_roster_updates", rejected_lines(parsed)).withColumnRenamed("reason", "status")
+    with cached(parse_roster_lines(lines)) as parsed:
+        good = warehouse.store("stg_roster_updates", accepted_lines(parsed)).withColumn("status", F.lit(OK))
+        bad = warehouse.quarantine("stg_roster_updates", rejected_lines(parsed)).withColumnRenamed("reason", "status")
     return stack([good, bad]).select("line_id", "status", *EMPLOYEES.names)
 
 

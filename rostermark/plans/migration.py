@@ -64,12 +64,10 @@ def judged_employees(employees: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return _judge_with_code(staff, FACT_EMPLOYEES, taxonomy)
 
 
-def judged_adverts(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Each advert once, its description cut to the target's size, with ``violations`` and ``accepted``."""
-    description = F.substring(F.coalesce("description", F.lit("")), 1, DESCRIPTION_LENGTH)
-    details = [name for name in FACT_MARKET_VACANCIES if name != "job_id"]
-    adverts = current_adverts(postings.withColumn("description", description), *details)
-    return _judge_with_code(adverts, FACT_MARKET_VACANCIES, taxonomy)
+def judged_adverts(postings: DataFrame, taxonomy: DataFrame, declaration: Declaration) -> DataFrame:
+    """Each advert once, a missing description as empty text, with ``violations`` and ``accepted``."""
+    details = [name for name in declaration if name != "job_id"]
+    return _judge_with_code(current_adverts(postings.fillna("", "description"), *details), declaration, taxonomy)
 
 
 def target_name(column: str) -> str:
@@ -103,6 +101,7 @@ def conform_employees(spark: SparkSession, data_dir: str, output_dir: str | None
 def conform_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the adverts to the relational schema and say which columns each is in breach of."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
-    judged = judged_adverts(inputs.job_postings, inputs.occupations)
+    shortened = inputs.job_postings.withColumn("description", F.substring("description", 1, DESCRIPTION_LENGTH))
+    judged = judged_adverts(shortened, inputs.occupations, FACT_MARKET_VACANCIES)
     migrated = migrate(judged, FACT_MARKET_VACANCIES, "conformed_fact_market_vacancies", warehouse)
     return migrated.select("job_id", "description", posted_on().alias("created_date"), "violations", "accepted")

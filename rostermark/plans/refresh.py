@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from rostermark.catalog import query
 from rostermark.operators.joins import stack
-from rostermark.operators.profile import row_counts
+from rostermark.operators.profile import known_counts, row_counts
 from rostermark.plans.reports import write_reports
 from rostermark.plans.staging import STAGED_INPUTS, stage, staging_sources
 from rostermark.plans.star_schema import COPIED_INPUTS, derived_dimensions, export_star, load_star
 from rostermark.plans.verification import verify
-from rostermark.plans.warehouse import Tables, Warehouse
+from rostermark.plans.warehouse import Warehouse
 from rostermark.skills.mining import extract_skills, read_descriptions
 from rostermark.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
 
 
-def refresh(inputs: Inputs, warehouse: Warehouse) -> dict[str, Tables]:
-    """Mine skills, stage, build the star schema, verify and report; return the outputs by stage.
+def refresh(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Mine skills, stage, build the star schema, verify and report; return the row counts by stage.
 
     Every step replaces its outputs and reads only what earlier steps of the same run wrote, so a
     run that stopped anywhere is repaired by running again. A missing input raises before anything
@@ -44,7 +44,8 @@ def refresh(inputs: Inputs, warehouse: Warehouse) -> dict[str, Tables]:
     verify(staged, views).raise_for_failures()
 
     log.info("Writing the reports to %s", warehouse.folder)
-    return {"staging": staged, "view": views, "star": star, "report": write_reports(star, warehouse)}
+    reports = known_counts(warehouse.spark, write_reports(star, warehouse))
+    return {"staging": row_counts(staged), "view": row_counts(views), "star": row_counts(star), "report": reports}
 
 
 @query
@@ -52,6 +53,6 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Take the raw inputs all the way to the five reports, and count the rows of every output."""
     outputs = refresh(Inputs(spark, data_dir), Warehouse.at(spark, output_dir))
     return stack(
-        row_counts(tables).select(F.col("table_name").alias("output_name"), F.lit(name).alias("stage"), "row_count")
-        for name, tables in outputs.items()
+        counts.select(F.col("table_name").alias("output_name"), F.lit(name).alias("stage"), "row_count")
+        for name, counts in outputs.items()
     )

@@ -13,13 +13,13 @@ from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.domain import ROLE
 from rostermark.functions.columns import mapped
 from rostermark.market.demand import vacancy_demand
-from rostermark.operators.profile import row_counts
+from rostermark.operators.profile import known_counts
 from rostermark.pay.gap import salary_gap
 from rostermark.plans.parallel import for_all
 from rostermark.plans.warehouse import Tables, Warehouse
 from rostermark.skills.gaps import key_skill_coverage, listed_requirements, skills_gap
 from rostermark.skills.mining import read_descriptions, unranked_skills
-from rostermark.sources.files import csv_header, publish_csv
+from rostermark.sources.files import csv_header, write_csv
 from rostermark.sources.inputs import Inputs
 from rostermark.succession.risk import succession_risk
 
@@ -43,15 +43,15 @@ def report_path(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.folder}/reports/{name}.csv"
 
 
-def write_reports(star: Tables, warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:
-    """Replace the CSV of each named report and return what they hold. Unknown names are skipped."""
+def write_reports(star: Tables, warehouse: Warehouse, names: Iterable[str] = REPORTS) -> dict[str, int]:
+    """Replace the CSV of each named report and return their numbers of rows. Unknown names are skipped."""
     known = []
     for name in dict.fromkeys(names):
         if name in REPORTS:
             known.append(name)
         else:
             log.warning("Skipping unknown report %s; there are %s", name, ", ".join(REPORTS))
-    return for_all(warehouse.spark, known, lambda name: publish_csv(REPORTS[name](star), report_path(warehouse, name)))
+    return for_all(warehouse.spark, known, lambda name: write_csv(REPORTS[name](star), report_path(warehouse, name)))
 
 
 @query
@@ -67,6 +67,6 @@ def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     written = write_reports(star, warehouse)
     headers = for_all(spark, written, lambda name: ",".join(csv_header(spark, report_path(warehouse, name))))
-    return row_counts(written).select(
+    return known_counts(spark, written).select(
         F.col("table_name").alias("report_name"), "row_count", mapped("table_name", headers).alias("header")
     )

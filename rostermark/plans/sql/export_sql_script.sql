@@ -21,8 +21,8 @@ WITH taxonomy AS (
     SELECT 'fact_employees', accepted AND fits
     FROM {{conform_employees}} JOIN {{distinct_staff}} USING (employee_id) LEFT JOIN taxonomy USING (soc_code)
     UNION ALL
-    SELECT 'fact_market_vacancies', accepted AND fits
-    FROM {{conform_postings}} JOIN {{current_adverts}} USING (job_id) LEFT JOIN taxonomy USING (soc_code)
+    SELECT 'fact_market_vacancies', accepted AND fits AND coalesce(length(whole.description), 0) <= 4000
+    FROM {{conform_postings}} JOIN {{current_adverts}} AS whole USING (job_id) LEFT JOIN taxonomy USING (soc_code)
     UNION ALL
     SELECT unnest(['dim_soc_taxonomy', 'dim_salary_benchmark', 'dim_labor_supply', 'dim_extracted_skills',
                    'fact_employees', 'fact_market_vacancies']), NULL

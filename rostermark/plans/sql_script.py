@@ -21,6 +21,7 @@ from rostermark.plans.parallel import for_all
 from rostermark.plans.star_schema import COPIED_INPUTS
 from rostermark.plans.warehouse import Tables, Warehouse
 from rostermark.skills.mining import extract_skills, read_descriptions
+from rostermark.sources.files import replace
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 
@@ -38,6 +39,8 @@ class Target:
 
 _CODE = Text(10, required=True)
 _PUBLISHED = {"soc_code": _CODE, "soc_title": Text(150), "category": Text(50), "region": Text(50, required=True)}
+# Descriptions are exported whole. One that is longer still is quarantined with its advert.
+_ADVERTS = {**migration.FACT_MARKET_VACANCIES, "description": Text(4_000)}
 
 # The keys, column sizes and NOT NULL constraints of the database, in the order it is loaded.
 TARGETS = {
@@ -68,7 +71,7 @@ TARGETS = {
         },
     ),
     "fact_employees": Target(["employee_id"], migration.FACT_EMPLOYEES, is_fact=True),
-    "fact_market_vacancies": Target(["job_id"], migration.FACT_MARKET_VACANCIES, is_fact=True),
+    "fact_market_vacancies": Target(["job_id"], _ADVERTS, is_fact=True),
 }
 
 
@@ -99,7 +102,7 @@ def _judged(star: Tables) -> dict[str, DataFrame]:
     judged = {name: judge(star[name], target.columns) for name, target in TARGETS.items() if not target.is_fact}
     taxonomy = judged[_TAXONOMY].where("accepted")
     judged["fact_employees"] = migration.judged_employees(star["fact_employees"], taxonomy)
-    judged["fact_market_vacancies"] = migration.judged_adverts(star["fact_market_vacancies"], taxonomy)
+    judged["fact_market_vacancies"] = migration.judged_adverts(star["fact_market_vacancies"], taxonomy, _ADVERTS)
     return judged
 
 
@@ -110,11 +113,11 @@ def write_sql_script(star: Tables, warehouse: Warehouse) -> DataFrame:
     """
     spark, folder, judged = warehouse.spark, f"{warehouse.folder}/sql_script", _judged(star)
     schema = F.lit("\n".join(map(create_statement, TARGETS)))
-    spark.range(1, numPartitions=1).select(schema).write.mode("overwrite").text(f"{folder}/0-schema")
+    replace(spark.range(1, numPartitions=1).select(schema), f"{folder}/0-schema", "text")
 
     def write(name: str) -> DataFrame:
         rows, accepted = materialise(judged[name], name), F.col("accepted")
-        insert_statements(name, rows).write.mode("overwrite").text(f"{folder}/{list(TARGETS).index(name) + 1}-{name}")
+        replace(insert_statements(name, rows), f"{folder}/{list(TARGETS).index(name) + 1}-{name}", "text")
         warehouse.quarantine(f"sql_script/{name}", rows.where(~accepted).drop("accepted"))
         counts = [F.count_if(accepted).alias("inserted_rows"), F.count_if(~accepted).alias("refused_rows")]
         return rows.agg(F.lit(name).alias("table_name"), *counts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostermark.catalog import query
 from rostermark.operators.joins import stack
-from rostermark.operators.profile import column_profile, row_counts
+from rostermark.operators.profile import column_profile, known_counts, row_counts
 from rostermark.pay.gap import rounded_salary_gap
 from rostermark.plans.parallel import for_all
 from rostermark.plans.warehouse import Tables, Warehouse
@@ -55,6 +55,9 @@ def load_staging(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 @query
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in every input table, to check a delivery before loading it."""
+    """The number of rows in every input table, null if it is absent, to check a delivery before loading it."""
     inputs = Inputs(spark, data_dir)
-    return row_counts({name: inputs.read(name) for name in schemas.INPUTS if inputs.find(name)})
+    return stack(
+        row_counts({name: inputs.read(name)}) if inputs.find(name) else known_counts(spark, {name: None})
+        for name in schemas.INPUTS
+    )

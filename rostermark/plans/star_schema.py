@@ -17,7 +17,7 @@ from rostermark.plans.warehouse import Tables, Warehouse
 from rostermark.skills.mining import extract_skills, read_descriptions
 from rostermark.sources import schemas
 from rostermark.sources.files import read_csv, write_csv
-from rostermark.sources.filesystem import exists
+from rostermark.sources.filesystem import is_complete
 from rostermark.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -60,12 +60,19 @@ def export_star(star: Tables, warehouse: Warehouse) -> None:
     for_all(warehouse.spark, star, lambda name: write_csv(star[name], star_path(warehouse, name)))
 
 
+def export_inputs(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Build the whole star schema from raw inputs and replace its CSV."""
+    copied = {name: inputs.spread(source) for name, source in COPIED_INPUTS.items()}
+    extracted = extract_skills(read_descriptions(inputs), inputs.skill_terms)
+    export_star(copied | derived_dimensions(inputs, extracted), warehouse)
+
+
 def load_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace each star table from its CSV. One whose CSV is missing or half-written stays as it was."""
     spark, exports = warehouse.spark, {}
     for name, schema in STAR_SCHEMAS.items():
         path = star_path(warehouse, name)
-        if exists(spark, path) and not exists(spark, f"{path}/_temporary"):
+        if is_complete(spark, path):
             exports[name] = read_csv(spark, path, schema, keep_empty_text=True)
         else:
             log.warning("No complete export at %s; leaving %s as it is", path, name)
@@ -90,8 +97,6 @@ def _key_summary(name: str, rows: DataFrame) -> DataFrame:
 @query
 def export_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star schema as CSV, load it back as tables, and count each table's rows and keys."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, output_dir)
-    copied = {name: inputs.spread(source) for name, source in COPIED_INPUTS.items()}
-    extracted = extract_skills(read_descriptions(inputs), inputs.skill_terms)
-    export_star(copied | derived_dimensions(inputs, extracted), warehouse)
+    warehouse = Warehouse.at(spark, output_dir)
+    export_inputs(Inputs(spark, data_dir), warehouse)
     return stack(_key_summary(name, rows) for name, rows in load_star(warehouse).items())

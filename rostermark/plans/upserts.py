@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostermark.catalog import query
+from rostermark.functions.numbers import exact_sum
 from rostermark.operators.latest import latest_per_key
 from rostermark.plans.warehouse import Warehouse
 from rostermark.sources import roster_lines, schemas
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
+from rostermark.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -57,15 +59,17 @@ def apply_posting_batches(table: KeyedTable, batches: Mapping[str, DataFrame]) -
 def fetch_periods(postings: DataFrame, periods: int) -> dict[str, DataFrame]:
     """All rows as batches of equally long fetch periods, for a backfill that can be resumed.
 
-    The labels hold the period and the total number of rows, so they change when rows are added.
+    The labels hold the period and a digest of all fetches in any order, so only the same delivery has the same.
     """
     moment = F.unix_micros("fetched_at")
-    rows, first, last = (value or 0 for value in postings.agg(F.count("*"), F.min(moment), F.max(moment)).first())
+    summary = postings.agg(exact_sum(F.xxhash64("job_id", "fetched_at")), F.min(moment), F.max(moment)).first()
+    digest, first, last = (int(value or 0) for value in summary)
     length = (last - first) // periods + 1
     batches = {}
     for start in range(first, first + periods * length, length):
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, start + length - 1))
-        batches[f"from{start}_for{length}_of{rows}"] = postings.where(F.col("fetched_at").between(*bounds))
+        label = f"from{start}_for{length}_of{digest % 2**64:016x}"
+        batches[label] = postings.where(F.col("fetched_at").between(*bounds))
     return batches
 
 
@@ -80,9 +84,10 @@ def roster_table(warehouse: Warehouse, employees: DataFrame) -> KeyedTable:
 
 def apply_extracts(table: KeyedTable, lines: DataFrame, warehouse: Warehouse) -> None:
     """Merge the good lines into the stored roster and quarantine the bad ones under the write's number."""
-    parsed, number = roster_lines.parse_roster_lines(lines), table.next_number()
-    warehouse.quarantine(f"roster/write={number}", roster_lines.rejected_lines(parsed))
-    table.upsert(roster_lines.newest_records(roster_lines.accepted_lines(parsed)), number, "extracts")
+    number = table.next_number()
+    with cached(roster_lines.parse_roster_lines(lines)) as parsed:
+        warehouse.quarantine(f"roster/write={number}", roster_lines.rejected_lines(parsed))
+        table.upsert(roster_lines.newest_records(roster_lines.accepted_lines(parsed)), number, "extracts")
 
 
 def roster_changes(current: DataFrame, earlier: DataFrame) -> DataFrame:

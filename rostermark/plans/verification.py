@@ -19,7 +19,7 @@ from rostermark.operators.profile import row_counts
 from rostermark.plans.staging import staging_views
 from rostermark.plans.warehouse import Tables
 from rostermark.quality import kpis
-from rostermark.skills.mining import read_descriptions, richest_descriptions, unranked_skills
+from rostermark.skills.mining import read_descriptions, richest_descriptions, skill_counts
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 from rostermark.succession.risk import riskiest_roles
@@ -102,7 +102,7 @@ def verify(staged: Tables, views: Tables) -> Verification:
 def verify_inputs(inputs: Inputs) -> Verification:
     """Verify the warehouse that these inputs would make, without loading it."""
     staged = {f"stg_{name}": inputs.read(name) for name in REQUIRED_INPUTS}
-    staged["stg_extracted_skills"] = unranked_skills(read_descriptions(inputs), inputs.skill_terms)
+    staged["stg_extracted_skills"] = skill_counts(read_descriptions(inputs), inputs.skill_terms)
     return verify(staged, staging_views(staged))
 
 

@@ -34,15 +34,13 @@ def read_descriptions_json(spark: SparkSession, path: str) -> DataFrame:
     """
     records = read_json_array(spark, path, schemas.JOB_DESCRIPTIONS)
     numbered = records.withColumn("jd_id", F.coalesce("jd_id", -1 - F.monotonically_increasing_id()))
-    return materialise(numbered, "descriptions")
+    return materialise(numbered.repartition(spark.sparkContext.defaultParallelism), "descriptions")
 
 
 def read_descriptions(inputs: Inputs) -> DataFrame:
-    """The folder's job descriptions in whichever format it has them; none if it has no such table."""
-    json_path = f"{inputs.folder}/job_descriptions.json"
-    if inputs.find("job_descriptions") in (None, json_path):
-        return read_descriptions_json(inputs.spark, json_path)
-    return inputs.spread("job_descriptions")
+    """The folder's job descriptions in whichever format it has them. It is an error if it has none."""
+    path = inputs.path("job_descriptions")
+    return read_descriptions_json(inputs.spark, path) if path.endswith(".json") else inputs.spread("job_descriptions")
 
 
 def spelled(vocabulary: DataFrame) -> DataFrame:
@@ -133,6 +131,12 @@ def unranked_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame
     return _in_vocabulary_order(token_hits(descriptions, "description_text", spelled(vocabulary)))
 
 
+def skill_counts(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Just the ``skills_count`` of :func:`extract_skills` for each ``jd_id``."""
+    hits = token_hits(descriptions.select("jd_id", "description_text"), "description_text", vocabulary)
+    return hits.groupBy("jd_id").agg(F.size(F.collect_set("term_id")).alias("skills_count"))
+
+
 def scan_skills(descriptions: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each description with the terms it holds literally, in display spelling and the vocabulary's order."""
     return _in_vocabulary_order(literal_hits(descriptions, "description_text", spelled(vocabulary)))
@@ -157,9 +161,16 @@ def advert_text_skills(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 @query
 def extract_role_skills(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Mine each job description's skills in order of relevance and replace their CSV."""
+    """Mine each job description's skills in order of relevance and replace their CSV.
+
+    A folder without job descriptions gives a warning and no rows.
+    """
     inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "skills")
-    return publish_csv(extract_skills(read_descriptions(inputs), inputs.skill_terms), f"{folder}/extracted_skills.csv")
+    if inputs.find("job_descriptions"):
+        descriptions = read_descriptions(inputs)
+    else:
+        descriptions = read_descriptions_json(spark, f"{data_dir}/job_descriptions.json")
+    return publish_csv(extract_skills(descriptions, inputs.skill_terms), f"{folder}/extracted_skills.csv")
 
 
 @query

@@ -29,6 +29,8 @@ PAGE = record(results=T.ArrayType(TEXT))
 
 _ENVELOPE = record(pages=T.ArrayType(PAGE), complete=BOOLEAN, damaged=TEXT)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_LIKE_AN_OBJECT = r'[\[,]\s*"(\{|\\u007[bB])'
+_PAGE_KEY = ["page_id", "search_term", "fetched_at"]
 
 
 def _with_results(pages: DataFrame) -> DataFrame:
@@ -49,28 +51,34 @@ def _number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
-def unreadable_pages(pages: DataFrame) -> DataFrame:
-    """The pages that yield no results array, with the ``reason``."""
+def _without_texts() -> Column:
+    """``results`` with null for each JSON string, which once unquoted might pass for an object.
+
+    Telling them apart takes a second, typed reading, so only a page that may hold such a string gets one.
+    """
+    typed = F.try_variant_get(F.try_parse_json("body"), "$.results", "array<variant>")
+    sifted = F.zip_with("results", typed, lambda result, value: F.when(F.schema_of_variant(value) != "STRING", result))
+    return F.coalesce(F.when(F.col("body").rlike(_TEXT_LIKE_AN_OBJECT), sifted), "results")
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """One row per advert and one per unreadable page, for :func:`adverts_of` and :func:`unreadable_of` to split.
+
+    Works on streams too.
+    """
     reason = (
         F.when(F.coalesce(F.trim("body"), F.lit("")) == "", "empty_body")
         .when(~F.col("body").rlike(r"^\s*[{\[]"), "not_json")
         .when(F.try_parse_json("body").isNull(), "broken_json")
         .otherwise("no_results")
     )
-    return _with_results(pages).where(F.col("results").isNull()).select(*pages.columns, reason.alias("reason"))
-
-
-def page_adverts(pages: DataFrame) -> DataFrame:
-    """One row per advert on a readable page, with defaults for missing fields.
-
-    The page's ``search_term`` and ``fetched_at`` come last. Works on streams too.
-    """
-    page = ["page_id", "search_term", "fetched_at"]
+    failure = F.when(F.col("results").isNull(), F.struct("body", reason.alias("reason"))).alias("failure")
     adverts = (
         _with_results(pages)
-        .select(*page, F.posexplode("results").alias("position", "advert"))
-        .where(F.col("advert").startswith("{"))
-        .select(*page, "position", F.inline_outer(F.array(F.from_json("advert", ADVERT, _STRICT_JSON))))
+        .select(*_PAGE_KEY, failure, _without_texts().alias("results"))
+        .select(*_PAGE_KEY, "failure", F.posexplode_outer("results").alias("position", "advert"))
+        .where(F.col("advert").startswith("{") | F.col("failure").isNotNull())
+        .select("*", F.inline_outer(F.array(F.from_json("advert", ADVERT, _STRICT_JSON))))
     )
     stated_day = F.when(F.col("created") != "", F.substring("created", 1, 10))
     return adverts.select(
@@ -87,4 +95,20 @@ def page_adverts(pages: DataFrame) -> DataFrame:
         F.lit(API_SOURCE).alias("source"),
         "search_term",
         "fetched_at",
+        "failure",
     )
+
+
+def adverts_of(parsed: DataFrame) -> DataFrame:
+    """One row per advert, with defaults for missing fields. Its page's ``search_term`` and ``fetched_at`` come last."""
+    return parsed.where(F.col("failure").isNull()).drop("failure")
+
+
+def unreadable_of(parsed: DataFrame) -> DataFrame:
+    """The pages that yield no results array, with the ``reason``."""
+    return parsed.where(F.col("failure").isNotNull()).select(*_PAGE_KEY, "failure.*")
+
+
+def page_adverts(pages: DataFrame) -> DataFrame:
+    """The adverts of the readable pages."""
+    return adverts_of(parse_pages(pages))

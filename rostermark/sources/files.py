@@ -1,15 +1,16 @@
-"""CSV and JSON files that give back exactly what was written."""
+"""Outputs that are replaced only by a finished write, and files that give back exactly what was written."""
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostermark.sources.filesystem import exists
+from rostermark.sources.filesystem import exists, rename
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +23,8 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A CSV file with line breaks in its values is read by one task, so none may grow without bound.
+_CSV_ROWS_PER_FILE = 500_000
 
 # Readers tell a complete table by its _SUCCESS file, which some clusters turn off by default.
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -32,12 +35,33 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with header CSV files, one per partition and in partition order.
+def replace(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
+    """Write the rows to ``path``. If that fails, whatever was there stays as it was.
+
+    An earlier output is only touched once the new one is complete. It is then moved into the folder
+    ``_replaced`` beside it, for a rollback, and it is left to a retention policy to delete it.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    writer = rows.write.format(file_format).options(**options).option(_MARK_COMPLETE, True)
+    if not exists(spark, path):
+        writer.save(path)
+        return
+    parent, slash, name = path.rpartition("/")
+    aside = f"{parent}{slash}_replaced/{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    writer.save(f"{aside}-next")
+    rename(spark, path, aside)
+    rename(spark, f"{aside}-next", path)
+
+
+def write_csv(rows: DataFrame, path: str) -> int:
+    """Replace ``path`` with header CSV files in partition order, and return the number of rows.
 
     Null is written as an empty field and empty text as ``""``.
     """
-    rows.write.mode("overwrite").options(**_CSV_DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(path)
+    written = Observation()
+    options = {**_CSV_DIALECT, "timestampFormat": _TIMESTAMP_FORMAT, "maxRecordsPerFile": _CSV_ROWS_PER_FILE}
+    replace(rows.observe(written, F.count("*").alias("rows")), path, "csv", **options)
+    return written.get["rows"]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, *, keep_empty_text: bool = False) -> DataFrame:
@@ -68,13 +92,13 @@ def publish_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def publish_json(rows: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with one JSON record per line and return what it now holds."""
-    rows.write.mode("overwrite").json(path)
+    replace(rows, path, "json")
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
-    rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(path)
+    replace(rows, path, "parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -25,6 +25,30 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, location = resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    (filesystem, location), (_, new_location) = resolve(spark, path), resolve(spark, new_path)
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, or a folder that a Spark write has completed."""
+    return exists(spark, path) and (file_size(spark, path) is not None or exists(spark, f"{path}/_SUCCESS"))
+
+
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that a Spark write has completed."""
     filesystem, pattern = resolve(spark, f"{folder}/*/_SUCCESS")

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rostermark.sources import schemas
 from rostermark.sources.deliveries import read_delivered_csv
 from rostermark.sources.files import read_json_array
-from rostermark.sources.filesystem import exists, file_size
+from rostermark.sources.filesystem import exists, total_size
 
 _FORMATS = ("parquet", "csv", "json")
 
-# A lone file is worth spreading from this size per task, until it has a row group for every core.
-_SPREAD_BYTES_PER_TASK = 64 * 1024
+# What is worth a task of its own, and what one task should read at most.
+_MIN_TASK_BYTES = 64 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -58,14 +58,16 @@ class Inputs:
     def spread(self, table: str) -> DataFrame:
         """The table's rows, for work that is heavy per row such as parsing.
 
-        One modest file would be worked through by a single core, so it is dealt out to all of
-        them. Anything larger already scans in parallel and is not shuffled.
+        A CSV or JSON file can't be split, so one task reads all of it and its rows are always dealt
+        out. Parquet is read a row group per task, and dealt out only if that would leave cores idle.
         """
-        rows, size = self.read(table), file_size(self.spark, self.path(table))
-        cores = self.spark.sparkContext.defaultParallelism
-        if size is None or not 2 * _SPREAD_BYTES_PER_TASK <= size < cores * _ROW_GROUP_BYTES:
+        rows, path = self.read(table), self.path(table)
+        size = total_size(self.spark, path)
+        row_groups = size // _ROW_GROUP_BYTES + 1
+        tasks = max(min(self.spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES), row_groups)
+        if path.endswith(".parquet") and (row_groups >= tasks or len(rows.inputFiles()) >= tasks):
             return rows
-        return rows.repartition(min(cores, size // _SPREAD_BYTES_PER_TASK))
+        return rows.repartition(tasks)
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in schemas.INPUTS:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +14,17 @@ from pyspark.sql.types import StructType
 from rostermark.operators.joins import match_keys, stack
 from rostermark.operators.latest import latest_per_key
 from rostermark.sources.files import no_rows, publish_parquet
-from rostermark.sources.filesystem import finished_outputs
+from rostermark.sources.filesystem import finished_outputs, resolve, total_size
 
 _FULL = "full"
 _CHANGES = "changes"
+_SINCE = "since"
+# An older version is rewritten along with the newer ones unless it is this many times their size.
+_SIZE_RATIO = 2
 
 
 class Version(NamedTuple):
-    """One completed write: all rows of the table, or the rows that changed."""
+    """One completed write: all rows of the table, the rows that changed, or those changed since an earlier write."""
 
     number: int
     kind: str
@@ -31,12 +34,22 @@ class Version(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:010d}-{self.kind}-{self.label}"
 
+    @property
+    def since(self) -> int:
+        """The first write whose rows this version includes."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return -1 if self.kind == _FULL else self.number
+
 
 def _live(versions: list[Version], before: int | None = None) -> list[Version]:
-    """The last full version and the changes after it."""
-    versions = [version for version in versions if before is None or version.number < before]
-    last_full = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
-    return versions[last_full:]
+    """The fewest versions that together hold all writes, oldest first."""
+    live = []
+    for version in sorted(versions, key=lambda version: (-version.number, version.since)):
+        if before is None or version.number < before:
+            live.append(version)
+            before = version.since
+    return live[::-1]
 
 
 @dataclass(frozen=True)
@@ -45,8 +58,9 @@ class KeyedTable:
 
     An upsert writes only the rows it brings, to a folder of its own, and counts once Spark has
     marked that folder complete. A write that stops half-way is thus never seen, and readers keep
-    the last complete state. Every ``compact_every`` upserts the table is written in full, which
-    bounds the work of reading it. One writer at a time is assumed.
+    the last complete state. When there are more than ``compact_every`` folders to read, the newest
+    are merged with those of a like size, so small upserts never cause a large table to be rewritten.
+    One writer at a time is assumed.
 
     The last row written for a key stands, unless ``merge`` is given to reduce a key's rows to one.
     Either way a key's rows are brought together on reading, so an upsert never scans the table.
@@ -58,6 +72,7 @@ class KeyedTable:
     keys: list[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
@@ -78,7 +93,7 @@ class KeyedTable:
         version = Version(number, _CHANGES if live else _FULL, label)
         self._write(rows, version)
         if len(live) >= self.compact_every:
-            self.replace(self._combine([*live, version]), number, label)
+            self._compact([*live, version])
 
     def replace(self, rows: DataFrame, number: int, label: str = "batch") -> None:
         """Make ``rows`` the whole table."""
@@ -90,6 +105,20 @@ class KeyedTable:
         needed = _live(versions) + _live(versions, before=versions[-1].number) if versions else []
         return [f"{self.path}/{version.folder}" for version in versions if version not in needed]
 
+    def expire(self) -> None:
+        """Remove the superseded folders that this object wrote. Those of earlier runs are only listed."""
+        for folder in self._written.intersection(self.superseded_folders()):
+            filesystem, location = resolve(self.spark, folder)
+            filesystem.delete(location, True)
+            self._written.remove(folder)
+
+    def _compact(self, live: list[Version]) -> None:
+        sizes, first = [total_size(self.spark, f"{self.path}/{version.folder}") for version in live], len(live) - 2
+        while first and sizes[first - 1] <= _SIZE_RATIO * sum(sizes[first:]):
+            first -= 1
+        kind = f"{_SINCE}{live[first].since}" if first else _FULL
+        self._write(self._combine(live[first:]), live[-1]._replace(kind=kind))
+
     def _combine(self, live: list[Version]) -> DataFrame:
         if not live:
             return no_rows(self.spark, self.schema)
@@ -112,3 +141,4 @@ class KeyedTable:
         if version.number < self.next_number() - 1:
             raise ValueError(f"{self.path} is past write {version.number}; was a stream's progress reset?")
         publish_parquet(rows.select(*self.schema.names), f"{self.path}/{version.folder}")
+        self._written.add(f"{self.path}/{version.folder}")

@@ -35,6 +35,7 @@ EMPLOYEES = record(
     succession_readiness=TEXT,
 )
 ROSTER_LINES = record(line_id=BIGINT, file_name=TEXT, extracted_at=TIMESTAMP, line_text=TEXT)
+LEAVERS = record(exit_id=BIGINT, employee_id=TEXT, left_on=DATE, reason=TEXT)
 JOB_DESCRIPTIONS = record(jd_id=BIGINT, job_title=TEXT, soc_code=TEXT, description_text=TEXT)
 JOB_POSTINGS = record(
     job_id=TEXT,
@@ -91,6 +92,7 @@ INPUTS = {
     "job_postings": JOB_POSTINGS,
     "posting_pages": POSTING_PAGES,
     "wage_responses": WAGE_RESPONSES,
+    "leavers": LEAVERS,
     "occupations": OCCUPATIONS,
     "region_factors": REGION_FACTORS,
     "skill_terms": SKILL_TERMS,

@@ -9,14 +9,15 @@ from rostermark.catalog import query
 from rostermark.functions.adverts import posted_on
 from rostermark.functions.dates import utc_date
 from rostermark.quality.suites import with_known_flags
-from rostermark.sources.api_pages import page_adverts, unreadable_pages
+from rostermark.sources.api_pages import adverts_of, parse_pages
+from rostermark.sources.filesystem import make_folder
 from rostermark.sources.inputs import Inputs
 from rostermark.streaming.jobs import StreamJob, appended, arrivals, job_folder, kept_current
 
 LATE_AFTER_DAYS = 30
 
 
-def first_sightings(pages: DataFrame) -> DataFrame:
+def first_sightings(adverts: DataFrame) -> DataFrame:
     """Each advert as it was first seen, with how often and by how many different searches.
 
     The state per advert is one sighting, a count and the searches that found it. It does not grow
@@ -24,8 +25,7 @@ def first_sightings(pages: DataFrame) -> DataFrame:
     """
     details = ["title", "created", "company", "region", "salary_min", "salary_max"]
     return (
-        page_adverts(pages)
-        .where(F.col("job_id") != "")
+        adverts.where(F.col("job_id") != "")
         .groupBy("job_id")
         .agg(
             F.min_by(F.struct(*details), F.struct("fetched_at", "page_id", "position")).alias("first"),
@@ -38,10 +38,16 @@ def first_sightings(pages: DataFrame) -> DataFrame:
 
 
 def api_ingest_job(pages: DataFrame, folder: str) -> StreamJob:
-    """Keep :func:`first_sightings` stored, and append unreadable pages to ``unreadable_pages``."""
-    adverts = kept_current(first_sightings(pages), ["job_id"], folder)
-    set_aside = appended(unreadable_pages(pages), folder, "unreadable_pages")
-    return StreamJob(adverts.writers + set_aside.writers, adverts.result)
+    """Parse each page once into the folder ``parsed``, and keep :func:`first_sightings` stored from there.
+
+    Unreadable pages are set aside in ``parsed/readable=false``.
+    """
+    spark, parsed = pages.sparkSession, parse_pages(pages).withColumn("readable", F.col("failure").isNull())
+    landing = appended(parsed, folder, "parsed", "readable")
+    make_folder(spark, f"{folder}/parsed")
+    landed = spark.readStream.schema(parsed.schema).parquet(f"{folder}/parsed").where("readable")
+    adverts = kept_current(first_sightings(adverts_of(landed)), ["job_id"], folder)
+    return StreamJob(landing.writers + adverts.writers, adverts.result)
 
 
 def daily_feed_quality(postings: DataFrame, taxonomy: DataFrame, regions: DataFrame) -> DataFrame:

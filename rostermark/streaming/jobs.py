@@ -34,15 +34,12 @@ class StreamJob:
         return [writer.trigger(processingTime=every).start() for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
-        """Process the files that arrived since the last run, stop, and return the stored result."""
-        running = []
-        try:
-            for writer in self.writers:
-                running.append(writer.trigger(availableNow=True).start())
-            for stream in running:
+        """Process the files that arrived since the last run, one query after the other, and return the result."""
+        for writer in self.writers:
+            stream = writer.trigger(availableNow=True).start()
+            try:
                 stream.awaitTermination()
-        finally:
-            for stream in running:
+            finally:
                 stream.stop()
         return self.result()
 
@@ -68,14 +65,20 @@ def each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int],
     return writer.option("checkpointLocation", f"{folder}/progress/result")
 
 
-def appended(stream: DataFrame, folder: str, name: str) -> StreamJob:
+def appended(stream: DataFrame, folder: str, name: str, *partition_by: str) -> StreamJob:
     """Append each row exactly once to the Parquet folder ``name``."""
     path = f"{folder}/{name}"
     writer = stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/progress/{name}")
+    writer = writer.partitionBy(*partition_by)
     return StreamJob([writer], lambda: stream.sparkSession.read.schema(stream.schema).parquet(path))
 
 
 def kept_current(aggregate: DataFrame, keys: list[str], folder: str) -> StreamJob:
     """Keep a streaming aggregate in the stored table ``result``, writing only the rows that change."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/result", aggregate.schema, keys)
-    return StreamJob([each_batch(aggregate, folder, table.upsert)], table.read)
+
+    def apply(changed: DataFrame, number: int) -> None:
+        table.upsert(changed, number)
+        table.expire()
+
+    return StreamJob([each_batch(aggregate, folder, apply)], table.read)

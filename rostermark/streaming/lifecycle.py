@@ -1,74 +1,41 @@
 """Following each advert across its fetches.
 
-A late fetch can fall between two known ones and change what counts as a raise, so every fetch has
-to be kept. They are kept as rows of a narrow table rather than as one ever-growing state per advert.
+A late fetch can fall between two known ones and change what counts as a raise, so the time and offer of every
+distinct fetch are kept in Spark's state store. A batch reads and writes only the adverts that it mentions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.operators.joins import join_summary
 from rostermark.sources.inputs import Inputs
-from rostermark.sources.keyed_table import KeyedTable
-from rostermark.sources.schemas import BIGINT, TEXT, TIMESTAMP, record
-from rostermark.streaming.jobs import StreamJob, arrivals, each_batch, job_folder
+from rostermark.streaming.jobs import StreamJob, arrivals, job_folder, kept_current
 
-FETCHES = record(job_id=TEXT, fetched_at=TIMESTAMP, salary_max=BIGINT)
-LIFECYCLES = record(
-    job_id=TEXT,
-    first_seen=TIMESTAMP,
-    last_seen=TIMESTAMP,
-    fetch_count=BIGINT,
-    first_offer=BIGINT,
-    last_offer=BIGINT,
-    raises=BIGINT,
-)
 
-
-def _chain(spans: DataFrame, *keys: str) -> DataFrame:
-    """Join the consecutive spans of each key into one, counting a raise where offers step up between them."""
-    earlier = Window.partitionBy(*keys).orderBy("first_seen").rowsBetween(Window.unboundedPreceding, -1)
-    offered_at = F.when(F.col("first_offer").isNotNull(), F.col("first_seen"))
-    return (
-        spans.withColumn("stepped_up", F.col("first_offer") > F.last("last_offer", ignorenulls=True).over(earlier))
-        .groupBy(*keys)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("fetch_count").alias("fetch_count"),
-            F.min_by("first_offer", offered_at).alias("first_offer"),
-            F.max_by("last_offer", offered_at).alias("last_offer"),
-            (F.sum("raises") + F.count_if("stepped_up")).alias("raises"),
-        )
-    )
-
-
-def advert_lifecycles(fetches: DataFrame) -> DataFrame:
+def advert_lifecycles(postings: DataFrame) -> DataFrame:
     """Per advert, from its distinct fetches: when it was seen, its first and last offer, and its raises.
 
-    Fetches are chained within each minute first, so a much-fetched advert is spread over many tasks.
+    Copies of a fetch merge before the shuffle. Works on streams and tables alike.
     """
-    spans = fetches.select("job_id", "fetched_at", "fetched_at", F.lit(1), "salary_max", "salary_max", F.lit(0))
-    spans = spans.toDF(*LIFECYCLES.names).withColumn("minute", F.floor(F.unix_seconds("first_seen") / 60))
-    # Rows that come partitioned by advert would otherwise stay so, which satisfies the window too.
-    minutes = _chain(spans.repartition("job_id", "minute"), "job_id", "minute")
-    return _chain(minutes, "job_id")
+    fetches = F.sort_array(F.collect_set(F.struct("fetched_at", "salary_max"))).alias("fetches")
+    adverts = postings.groupBy("job_id").agg(fetches).withColumn("offers", F.array_compact("fetches.salary_max"))
+    steps_up = F.zip_with("offers", F.slice("offers", 2, F.size("offers")), lambda offer, later: later > offer)
+    return adverts.select(
+        "job_id",
+        F.array_min("fetches.fetched_at").alias("first_seen"),
+        F.array_max("fetches.fetched_at").alias("last_seen"),
+        F.size("fetches").cast("bigint").alias("fetch_count"),
+        F.get("offers", 0).alias("first_offer"),
+        F.get("offers", F.size("offers") - 1).alias("last_offer"),
+        F.size(F.filter(steps_up, lambda is_raise: is_raise)).cast("bigint").alias("raises"),
+    )
 
 
 def lifecycle_job(postings: DataFrame, folder: str) -> StreamJob:
-    """Keep :func:`advert_lifecycles` stored, recomputing only the adverts that a batch mentions."""
-    fetches = KeyedTable(postings.sparkSession, f"{folder}/fetches", FETCHES, ["job_id", "fetched_at"])
-    lifecycles = KeyedTable(postings.sparkSession, f"{folder}/result", LIFECYCLES, ["job_id"])
-
-    def apply(batch: DataFrame, number: int) -> None:
-        fetches.upsert(batch.distinct(), number)
-        mentioned = join_summary(fetches.read(), batch.select("job_id").distinct(), ["job_id"], "left_semi")
-        lifecycles.upsert(advert_lifecycles(mentioned), number)
-
-    return StreamJob([each_batch(postings.select(*FETCHES.names), folder, apply)], lifecycles.read)
+    """Keep :func:`advert_lifecycles` stored."""
+    return kept_current(advert_lifecycles(postings), ["job_id"], folder)
 
 
 @query

@@ -12,6 +12,7 @@ from rostermark.functions.dates import monday_of
 from rostermark.functions.numbers import exact, exact_sum, ratio
 from rostermark.market.demand import is_regional, offered_range
 from rostermark.operators.joins import join_lookup, only_known
+from rostermark.operators.latest import latest_in_batches
 from rostermark.pay.uplift import beats_uplift, paid_staff
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
@@ -34,8 +35,7 @@ def pay_alerts(postings: DataFrame, employees: DataFrame) -> DataFrame:
     """Each fetch whose lowest offer beats the market's mean internal pay even after the high uplift.
 
     The roster is summarised and stored once rather than per batch, and only fetches that raise an
-    alert are remembered. A stream drops duplicates only after its shuffle, so they are dropped per
-    input partition first; otherwise all copies of one fetch would go to a single task.
+    alert are remembered.
     """
     markets = paid_staff(employees).groupBy(*MARKET)
     internal = markets.agg(F.count("*").alias("staff_count"), exact_sum("salary").alias("payroll"))
@@ -44,9 +44,7 @@ def pay_alerts(postings: DataFrame, employees: DataFrame) -> DataFrame:
         join_lookup(postings, materialise(internal, "internal-pay"), MARKET, "inner")
         .where(beats_uplift(exact("salary_min") * F.col("staff_count"), F.col("payroll")))
         .select(*fetch, *MARKET, "salary_min", "staff_count", mean_salary)
-        .withColumn("lane", F.spark_partition_id())
-        .dropDuplicates([*fetch, "lane"])
-        .drop("lane")
+        .transform(latest_in_batches, fetch, fetch)
         .dropDuplicates(fetch)
     )
 

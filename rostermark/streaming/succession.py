@@ -1,55 +1,97 @@
-"""Succession risk per role, kept current as roster extracts arrive."""
+"""Succession risk per role, kept current as roster extracts arrive.
+
+Everyone's current record lives in Spark's state store, in small buckets of people. The roster enters once, as
+the stream's first rows. From then on a batch touches only the buckets of the people it mentions, takes those
+out of their old roles and adds them to their new ones.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rostermark.catalog import query
 from rostermark.domain import ROLE
-from rostermark.operators.joins import stack
+from rostermark.functions.columns import holds
+from rostermark.functions.staff import lacks_successor, near_retirement
+from rostermark.operators.latest import latest_in_batches
+from rostermark.sources.files import publish_parquet
+from rostermark.sources.filesystem import is_complete
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
-from rostermark.sources.roster_lines import accepted_lines, baseline_records, newest_records, parse_roster_lines
-from rostermark.sources.scratch import cached
+from rostermark.sources.roster_lines import UPDATE_ORDER, accepted_lines, baseline_records, parse_roster_lines
 from rostermark.streaming.jobs import StreamJob, arrivals, each_batch, job_folder
-from rostermark.succession.risk import ROLE_COUNTS, internal_risk_score, role_counts
+from rostermark.succession.risk import ROLE_COUNTS, internal_risk_score
+
+BUCKET_PEOPLE = 64
+
+# So that a roster that starts out small has room to grow.
+_MIN_BUCKETS = 1_024
+_BEFORE_ANY_EXTRACT = -(2**63)
+
+
+def role_changes(records: DataFrame, buckets: int) -> DataFrame:
+    """From a stream of roster records, by how much each batch changes the counts of each role."""
+    flags = [holds(flag).cast("bigint") for flag in (F.lit(True), near_retirement(), lacks_successor())]
+    standing = F.struct(*ROLE, *(flag.alias(name) for flag, name in zip(flags, ROLE_COUNTS)))
 
+    def move(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        people, changes = json.loads(state.get[0]) if state.exists else {}, Counter()
+        for batch in batches:
+            for person, *record in zip(*(batch[name].tolist() for name in ("employee_id", *UPDATE_ORDER, "standing"))):
+                if person in people:
+                    changes[people[person][-1]] -= 1
+                people[person] = max(people.get(person, record), record)
+                changes[people[person][-1]] += 1
+        state.update((json.dumps(people),))
+        yield pd.DataFrame({"standing": list(changes), "people": list(changes.values())})
 
-def _scored_roles(*counts: DataFrame) -> DataFrame:
+    narrow = records.select("employee_id", F.unix_micros("extracted_at"), "line_id", F.to_json(standing))
+    narrow = narrow.toDF("employee_id", *UPDATE_ORDER, "standing").fillna(_BEFORE_ANY_EXTRACT)
+    changes = (
+        latest_in_batches(narrow, ["employee_id"], UPDATE_ORDER)
+        .withColumn("bucket", F.pmod(F.xxhash64("employee_id"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInPandasWithState(
+            move, "standing string, people long", "json string", "update", GroupStateTimeout.NoTimeout
+        )
+        .select("people", F.from_json("standing", records.select(standing).schema[0].dataType).alias("standing"))
+        .select("people", "standing.*")
+    )
+    return changes.select(*ROLE, *((F.col(name) * F.col("people")).alias(name) for name in ROLE_COUNTS))
+
+
+def _scored_roles(counts: DataFrame) -> DataFrame:
     """Add up role counts, drop the roles that nobody holds any more, and score the rest."""
-    roles = stack(counts).groupBy(*ROLE).agg(*(F.sum(name).alias(name) for name in ROLE_COUNTS))
+    roles = counts.groupBy(*ROLE).agg(*(F.sum(name).alias(name) for name in ROLE_COUNTS))
     return roles.where(F.col("total_employees") > 0).withColumn("risk_score", internal_risk_score())
 
 
 def succession_risk_job(lines: DataFrame, employees: DataFrame, folder: str) -> StreamJob:
-    """Keep each person's current record and each role's score stored, starting from ``employees``.
+    """Keep each role's score stored, starting from ``employees`` as they are on the job's first run.
 
-    A batch takes the people it mentions out of their old roles and adds them to their new ones;
-    the rest of the roster is not counted again. Both tables are read as they were before the
-    batch, so repeating it after a stop gives the same result.
+    The roles are read as they were before a batch, so repeating it after a stop gives the same result.
     """
-    spark = lines.sparkSession
+    spark, roster = lines.sparkSession, f"{folder}/roster"
     baseline = baseline_records(employees.select("employee_id", *ROLE, "age", "succession_readiness"))
-    people = KeyedTable(spark, f"{folder}/people", baseline.schema, ["employee_id"])
-    roles = KeyedTable(spark, f"{folder}/result", _scored_roles(role_counts(baseline)).schema, ROLE)
-    if not roles.versions():
-        people.replace(baseline, 0, "roster")
-        roles.replace(_scored_roles(role_counts(people.read())), 0, "roster")
-
-    def apply(batch: DataFrame, batch_number: int) -> None:
-        number = batch_number + 1
-        with (
-            cached(newest_records(batch)) as arrived,
-            cached(people.read(number).join(arrived, "employee_id", "left_semi")) as before,
-        ):
-            after = newest_records(before.unionByName(arrived))
-            leaving = role_counts(before).withColumns({name: -F.col(name) for name in ROLE_COUNTS})
-            people.upsert(after, number)
-            roles.replace(_scored_roles(roles.read(number), leaving, role_counts(after)), number)
-
+    if not is_complete(spark, roster):
+        publish_parquet(baseline, roster)
     updates = accepted_lines(parse_roster_lines(lines)).select(*baseline.columns)
-    return StreamJob([each_batch(updates, folder, apply)], roles.read)
+    records = spark.readStream.schema(baseline.schema).parquet(roster).unionByName(updates)
+    changes = role_changes(records, max(spark.read.parquet(roster).count() // BUCKET_PEOPLE, _MIN_BUCKETS))
+    roles = KeyedTable(spark, f"{folder}/result", _scored_roles(changes).schema, ROLE)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        roles.replace(_scored_roles(roles.read(number).drop("risk_score").unionByName(batch)), number)
+        roles.expire()
+
+    return StreamJob([each_batch(changes, folder, apply)], roles.read)
 
 
 @query

@@ -115,7 +115,7 @@ class _Drawer(random.Random):
             for _ in range(self.randrange(5))
         ]
         results = [{key: value for key, value in advert.items() if self.random() < 0.9} for advert in adverts]
-        results.insert(self.randrange(2), self.choice([None, 3, "text", [], {}]))
+        results.insert(self.randrange(2), self.choice([None, 3, '{"id": "J400"}', [], {}]))
         body = json.dumps({"count": "many", "results": results}, ensure_ascii=self.random() < 0.5, indent=1)
         damaged = [None, "", "<html>", '{"error": "x"}', '{"results": {}}', body[:-1], f"{body} x", f"[{body}]"]
         return self.choice([body] * 20 + damaged + [body + body, body.replace('"', "'"), '{"results": []}'])
@@ -191,4 +191,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "labour_supply": draw.published(
             employed_count=COUNTS, unemployed_count=COUNTS, retirement_risk_rate=RATES, annual_grad_supply=COUNTS
         ),
+        "leavers": [
+            draw.record(
+                exit_id=[n],
+                employee_id=[f"E{draw.randrange(340, 450)}"] * 9 + [None],
+                left_on=[date(1999, 1, 1), date(2024, 1, 31), date(2024, 4, 1), date(2024, 12, 31), date.max, None],
+                reason=["Resignation", "Retirement", "Dismissal", "retirement ", None],
+            )
+            for n in range(150)
+        ],
     }

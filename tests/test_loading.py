@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostermark.plans import ingest, migration, sql_script, upserts
+from rostermark.sources.schemas import INPUTS
 from tests.awkward import awkward_tables
-from tests.builders import employee, instant, line, table, write_tables
+from tests.builders import employee, instant, line, occupation, posting, table, write_tables
 from tests.support import assert_matches_definition, assert_same_table, rows
 
 
@@ -64,10 +65,29 @@ def test_the_sql_script_loads_a_database_with_exactly_the_accepted_rows(spark, w
             assert quarantined(warehouse, f"sql_script/{target}").count() == refused
         migration.conform_employees(spark, folder, warehouse.folder)
         migration.conform_postings(spark, folder, warehouse.folder)
+        assert database.sql("FROM fact_market_vacancies WHERE length(description) > 600").fetchall()
+        database.execute("UPDATE fact_market_vacancies SET description = left(description, 450)")
         for conformed, stored in warehouse.attach().items():
             assert_same_table(stored.toArrow(), database.table(conformed.removeprefix("conformed_")).to_arrow_table())
 
 
+def test_the_sql_script_has_a_description_whole_or_not_at_all(spark, warehouse, tmp_path):
+    adverts = [posting(title="t", category="c", source="s", description="é" * length) for length in (480, 4_001)]
+    tables = dict.fromkeys(INPUTS, []) | {"job_postings": adverts, "occupations": [occupation("2136")]}
+    sql_script.export_sql_script(spark, write_tables(spark, tmp_path / "in", **tables).folder, warehouse.folder)
+    [(statement,)] = rows(spark.read.text(f"{warehouse.folder}/sql_script/6-fact_market_vacancies"))
+    assert statement.count("é") == 480
+    assert rows(quarantined(warehouse, "sql_script/fact_market_vacancies"), "description") == [("é" * 4_001,)]
+
+
+def test_deliveries_of_equal_size_and_time_both_land_and_a_repeated_one_is_skipped(spark, warehouse, tmp_path):
+    for number, ids in enumerate([("A1", "A2"), ("B1", "B2"), ("A2", "A1")]):
+        inputs = write_tables(spark, tmp_path / str(number), job_postings=[posting(job_id=key) for key in ids])
+        stored = upserts.upsert_postings(spark, inputs.folder, warehouse.folder)
+    assert rows(stored, "job_id") == [("A1",), ("A2",), ("B1",), ("B2",)]
+    assert upserts.advert_table(warehouse).next_number() == 6
+
+
 def test_adverts_end_up_the_same_for_any_order_of_batches_and_with_repeats(awkward, warehouse):
     stored = upserts.advert_table(warehouse)
     batches = awkward.job_postings.randomSplit([1.0] * 4, seed=1)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostermark.sources import files, scratch
-from rostermark.sources.api_pages import page_adverts, unreadable_pages
+from rostermark.sources.api_pages import page_adverts, parse_pages, unreadable_of
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.keyed_table import KeyedTable
 from rostermark.sources.roster_lines import parse_roster_lines
@@ -72,7 +72,7 @@ def test_unreadable_pages_get_a_reason(spark):
         '{"error": "quota"}': "no_results",
     }
     pages = table(spark, "posting_pages", map(page, [*reasons, '{"results": []}']))
-    assert by_key(unreadable_pages(pages), "body", "reason") == reasons
+    assert by_key(unreadable_of(parse_pages(pages)), "body", "reason") == reasons
     assert page_adverts(pages).isEmpty()
 
 
@@ -82,6 +82,17 @@ def test_adverts_get_defaults_and_survive_a_bad_salary(spark):
     assert advert == (1, "", "", "", "2024-03-01", "Confidential", "United Kingdom", None, 42_500, "job_api", "nurse")
 
 
+def test_a_string_among_the_results_is_no_advert_whatever_it_holds(spark):
+    body = r'{"results": ["{oops", {"id": "real"}, "{\"id\": \"quoted\"}", "\u007b}"]}'
+    assert rows(page_adverts(table(spark, "posting_pages", [page(body)])), "position", "job_id") == [(1, "real")]
+
+
+def test_one_csv_file_is_dealt_to_several_tasks_even_inside_a_folder(spark, small, tmp_path):
+    files.write_csv(small.job_postings.coalesce(1), str(tmp_path / "job_postings.csv"))
+    tasks = Inputs(spark, str(tmp_path)).spread("job_postings").select(F.spark_partition_id())
+    assert tasks.distinct().count() > 1
+
+
 def test_roster_line_statuses(spark):
     # Made-up extract lines, most of them damaged on purpose.
     statuses = {
@@ -134,7 +145,24 @@ def test_keyed_table_keeps_the_last_row_of_each_key_through_compactions(spark, t
     in_use = {str(Path(name).parent.name) for name in stored.read().inputFiles() + stored.read(before=5).inputFiles()}
     superseded = {Path(folder).name for folder in stored.superseded_folders()}
     assert len(in_use) == 2
-    assert superseded == {folder.name for folder in tmp_path.iterdir()} - in_use
+    assert superseded == {folder.name for folder in tmp_path.glob("[0-9]*")} - in_use
+
+
+def test_small_upserts_leave_a_large_table_alone_and_only_own_superseded_folders_expire(spark, tmp_path):
+    def keyed():
+        return KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
+
+    keyed().upsert(
+        spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value")), 0
+    )
+    keyed().upsert(spark.createDataFrame([("a", 1)], PAIRS), 1)
+    stored = keyed()
+    for number in range(2, 6):
+        stored.upsert(spark.createDataFrame([("b", number)], PAIRS), number)
+        stored.expire()
+    assert [version[:2] for version in stored.versions()] == [(0, "full"), (1, "changes"), (4, "since1"), (5, "since1")]
+    assert rows(stored.read().where("value > 0")) == [("a", 1), ("b", 5)]
+    assert stored.read(before=5).count() == 20_002
 
 
 def test_keyed_table_ignores_a_write_that_failed(spark, tmp_path):

@@ -6,11 +6,12 @@ import pytest
 
 from rostermark.catalog import named_queries
 from rostermark.operators import joins
-from rostermark.sources.api_pages import unreadable_pages
+from rostermark.sources.api_pages import parse_pages, unreadable_of
 from rostermark.streaming.feeds import stream_api_ingest
 from rostermark.streaming.jobs import arrivals
 from rostermark.streaming.lifecycle import lifecycle_job
-from rostermark.streaming.succession import stream_succession_risk
+from rostermark.streaming.market import pay_alerts_job
+from rostermark.streaming.succession import stream_succession_risk, succession_risk_job
 from tests.awkward import awkward_tables
 from tests.builders import employee, instant, line, posting, write_tables
 from tests.support import assert_matches_definition, rows
@@ -88,5 +89,26 @@ def test_a_role_disappears_when_its_last_holder_moves(spark, tmp_path):
 def test_unreadable_pages_are_set_aside_once(spark, awkward, tmp_path):
     for _ in range(2):
         stream_api_ingest(spark, awkward.folder, str(tmp_path))
-    set_aside = spark.read.parquet(str(tmp_path / "streams" / "api_ingest" / "unreadable_pages"))
-    assert rows(set_aside) == rows(unreadable_pages(awkward.posting_pages)) != []
+    set_aside = spark.read.parquet(str(tmp_path / "streams" / "api_ingest" / "parsed")).where("NOT readable")
+    assert rows(unreadable_of(set_aside)) == rows(unreadable_of(parse_pages(awkward.posting_pages))) != []
+
+
+@pytest.mark.parametrize(
+    ("streamed", "job", "record"),
+    [
+        ("job_postings", lambda stream, _, folder: lifecycle_job(stream, folder), posting()),
+        ("job_postings", pay_alerts_job, posting(salary_min=10**12)),
+        ("roster_lines", succession_risk_job, line("E1,,56,,New,,,2231,,,,,")),
+    ],
+)
+def test_a_batch_of_one_row_touches_one_entry_of_one_state(spark, tmp_path, streamed, job, record):
+    inputs = write_tables(spark, tmp_path, **awkward_tables(seed=2))
+    [stream] = job(arrivals(inputs, streamed), inputs.employees, str(tmp_path / "out")).start(every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        write_tables(spark, tmp_path, **{streamed: [record]})
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    progress = [batch for batch in stream.recentProgress if batch.numInputRows][-1]
+    assert (progress.numInputRows, [state.numRowsUpdated for state in progress.stateOperators]) == (1, [1])
