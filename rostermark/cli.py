@@ -15,10 +15,11 @@ from rostermark.plans.refresh import full_refresh
 from rostermark.plans.reports import REPORTS, write_reports
 from rostermark.plans.staging import register_views
 from rostermark.plans.star_schema import STAR_SCHEMAS
-from rostermark.plans.verification import VERIFIED_TABLES, verify
+from rostermark.plans.verification import VERIFIED_TABLES, VerificationError, verify
 from rostermark.plans.warehouse import Warehouse
+from rostermark.quality.audit import audit_export
 from rostermark.session import session_builder
-from rostermark.sources.files import publish_csv
+from rostermark.sources.files import publish_csv, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,18 @@ def _verify(options: argparse.Namespace) -> None:
     verification.raise_for_failures()
 
 
+def _audit(options: argparse.Namespace) -> None:
+    findings = audit_export(Warehouse(_spark(), options.warehouse))
+    findings, count = findings.orderBy(*findings.columns), 0
+    if options.output:
+        count = write_csv(findings, f"{options.output}/results/audit_star_schema.csv")
+    else:
+        for count, (table, check, value, rows) in enumerate(findings.toLocalIterator(), start=1):
+            print(f"{table} {check}: {value!r} ({rows})")
+    if count:
+        raise VerificationError(f"The export in {options.warehouse} has {count} findings")
+
+
 def _reports(options: argparse.Namespace) -> None:
     warehouse = Warehouse(_spark(), options.warehouse)
     written = write_reports(warehouse.attach(required=STAR_SCHEMAS), warehouse, options.names or REPORTS)
@@ -87,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, "take raw inputs through to the reports", [inputs, new_warehouse]),
         "run": (_run, "run one query or job", [query, inputs, output, show]),
         "verify": (_verify, "verify a loaded warehouse", [warehouse, show]),
+        "audit": (_audit, "name every value in an exported star schema that fails a check", [warehouse, output]),
         "reports": (_reports, "rewrite some or all reports", [warehouse, option("names", nargs="*", metavar="NAME")]),
         "sql": (_sql, "run a Spark SQL file on a warehouse", [option("file", type=Path), warehouse, output, show]),
     }

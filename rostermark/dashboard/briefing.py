@@ -13,17 +13,17 @@ from rostermark.operators.ranking import top_per_group
 from rostermark.pay.gap import salary_gap_report
 from rostermark.succession.risk import succession_risk_report
 
-# Figures resting on fewer people or postings than this are left to the full reports.
-MIN_BASE = 10
-
 
 def _findings(report: DataFrame, finding: str, base: str, value: str, sign: int) -> DataFrame:
     figure = F.col(value).cast("double")
     return report.withColumns({"finding": F.lit(finding), "base": F.col(base), "value": figure, "alarm": figure * sign})
 
 
-def sector_findings(gaps: DataFrame, risks: DataFrame, demand: DataFrame, min_base: int = MIN_BASE) -> DataFrame:
-    """From the three reports, each category's worst pay lag, highest succession risk and busiest market."""
+def sector_findings(gaps: DataFrame, risks: DataFrame, demand: DataFrame) -> DataFrame:
+    """From the three reports, each category's worst pay lag, highest succession risk and busiest market.
+
+    Groups of any size take part; ``base`` says how many people or postings a figure rests on.
+    """
     markets = demand.withColumnRenamed("soc_title", "job_title")
     findings = stack(
         [
@@ -32,7 +32,7 @@ def sector_findings(gaps: DataFrame, risks: DataFrame, demand: DataFrame, min_ba
             _findings(markets, "most_postings", "active_postings_count", "active_postings_count", 1),
         ]
     )
-    quotable = findings.where((F.col("base") >= min_base) & F.col("value").isNotNull())
+    quotable = findings.where(F.col("value").isNotNull())
     worst = top_per_group(quotable, ["category", "finding"], 1, F.desc("alarm"), *map(F.asc_nulls_last, ROLE_IN_REGION))
     return worst.select("category", "finding", *ROLE_IN_REGION, "base", "value")
 

@@ -12,6 +12,6 @@ WITH findings AS (
 )
 SELECT *
 FROM findings
-WHERE base >= 10 AND value IS NOT NULL
+WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY category, finding
                            ORDER BY if(finding = 'worst_pay_gap', value, -value), soc_code, job_title, region) = 1

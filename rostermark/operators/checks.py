@@ -1,67 +1,118 @@
-"""Data quality checks as aggregates, so that all checks of a table share one pass over it.
+"""Data quality checks as column expressions, so that all checks of a table share one pass over it.
 
-Each builder returns the number of failures. A null breaks every rule about rows.
+The same check gives either its number of failures or the values behind them. A null breaks every rule about rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostermark.functions.columns import holds
+from rostermark.operators.joins import stack
 
 
-def every_row(condition: Column) -> Column:
-    """The rows for which the condition is not true."""
-    return F.count_if(~holds(condition))
+@dataclass(frozen=True)
+class RowCheck:
+    """Each row for which ``condition`` is not true fails, by its value of ``column``."""
 
+    column: str
+    condition: Column
 
-def not_null(column: str) -> Column:
+    @property
+    def failures(self) -> Column:
+        return F.count_if(~holds(self.condition))
+
+
+@dataclass(frozen=True)
+class TableCheck:
+    """The aggregate ``offending`` is an array with a text for each failure of the table as a whole."""
+
+    offending: Column
+
+    @property
+    def failures(self) -> Column:
+        return F.size(self.offending).cast("bigint")
+
+
+Check = RowCheck | TableCheck
+
+
+def _unless(condition: Column, value: Column) -> Column:
+    return F.when(condition, F.array()).otherwise(F.array(value.cast("string")))
+
+
+def not_null(column: str) -> Check:
     """The rows without a value."""
-    return every_row(F.col(column).isNotNull())
+    return RowCheck(column, F.col(column).isNotNull())
 
 
-def positive(column: str) -> Column:
+def positive(column: str) -> Check:
     """The rows whose value is not above 0."""
-    return every_row(F.col(column) > 0)
+    return RowCheck(column, F.col(column) > 0)
 
 
-def within(column: str, low: float, high: float) -> Column:
+def within(column: str, low: float, high: float) -> Check:
     """The rows whose value is outside ``low`` to ``high``, both included."""
-    return every_row(F.col(column).between(low, high))
+    return RowCheck(column, F.col(column).between(low, high))
 
 
-def one_of(column: str, accepted: Iterable[str]) -> Column:
+def one_of(column: str, accepted: Iterable[str]) -> Check:
     """The rows whose value is not an accepted one."""
-    return every_row(F.col(column).isin(*accepted))
+    return RowCheck(column, F.col(column).isin(*accepted))
 
 
-def includes(column: str, expected: Iterable[str]) -> Column:
+def includes(column: str, expected: Iterable[str]) -> Check:
     """The expected values that no row has."""
-    return sum((F.count_if(F.col(column) == value) == 0).cast("bigint") for value in expected)
+    return TableCheck(F.concat(*(_unless(F.bool_or(F.col(column) == value), F.lit(value)) for value in expected)))
 
 
-def has_any_value(column: str) -> Column:
-    """1 if the column is null throughout, else 0."""
-    return (F.count(column) == 0).cast("bigint")
+def has_any_value(column: str) -> Check:
+    """One failure if the column is null throughout."""
+    return TableCheck(_unless(F.count(column) > 0, F.lit(None)))
 
 
-def row_count(at_least: int, at_most: int | None = None) -> Column:
-    """1 if the number of rows is out of range, else 0."""
+def row_count(at_least: int, at_most: int | None = None) -> Check:
+    """One failure, the number of rows, if that is out of range."""
     rows = F.count("*")
-    fits = rows >= at_least if at_most is None else rows.between(at_least, at_most)
-    return (~fits).cast("bigint")
-
-
-def run_checks(rows: DataFrame, **checks: Column) -> DataFrame:
-    """One row of ``check_name``, ``failing_count`` and ``passed`` per check."""
-    counts = rows.agg(*(failures.alias(name) for name, failures in checks.items()))
-    outcomes = counts.unpivot([], list(checks), "check_name", "failing_count")
-    return outcomes.withColumn("passed", F.col("failing_count") == 0)
-
-
-def run_unique_check(rows: DataFrame, key: str) -> DataFrame:
-    """The check ``<key>_unique``, which counts the values that come more than once."""
-    return run_checks(rows.groupBy(key).count(), **{f"{key}_unique": every_row(F.col("count") == 1)})
+    return TableCheck(_unless(rows >= at_least if at_most is None else rows.between(at_least, at_most), rows))
+
+
+def _finding(name: str, value: Column) -> Column:
+    return F.struct(F.lit(name).alias("check_name"), value.alias("offending_value"))
+
+
+class Suite:
+    """Named checks of the same rows."""
+
+    def __init__(self, rows: DataFrame, **checks: Check) -> None:
+        self._rows, self._checks = rows, checks
+
+    @classmethod
+    def unique(cls, rows: DataFrame, key: str) -> Suite:
+        """The check ``<key>_unique``, which each value that comes more than once fails once."""
+        return cls(rows.groupBy(key).count(), **{f"{key}_unique": RowCheck(key, F.col("count") == 1)})
+
+    def outcomes(self) -> DataFrame:
+        """One row of ``check_name``, ``failing_count`` and ``passed`` per check."""
+        counts = self._rows.agg(*(check.failures.alias(name) for name, check in self._checks.items()))
+        outcomes = counts.unpivot([], list(self._checks), "check_name", "failing_count")
+        return outcomes.withColumn("passed", F.col("failing_count") == 0)
+
+    def findings(self) -> DataFrame:
+        """One row per ``check_name`` and ``offending_value``, as text, with its ``failing_count``."""
+        of_rows, of_table, parts = [], [], []
+        for name, check in self._checks.items():
+            if isinstance(check, RowCheck):
+                of_rows.append(F.when(~holds(check.condition), _finding(name, F.col(check.column).cast("string"))))
+            else:
+                of_table.append(_finding(name, check.offending))
+        if of_rows:
+            parts.append(self._rows.select(F.inline(F.array(*of_rows))).dropna(subset="check_name"))
+        if of_table:
+            lists = self._rows.agg(F.array(*of_table).alias("lists")).select(F.inline("lists"))
+            parts.append(lists.withColumn("offending_value", F.explode("offending_value")))
+        return stack(parts).groupBy("check_name", "offending_value").agg(F.count("*").alias("failing_count"))

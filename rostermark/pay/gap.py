@@ -58,15 +58,16 @@ def rounded_salary_gap(employees: DataFrame, benchmarks: DataFrame) -> DataFrame
 
 
 def gap_by_category(gaps: DataFrame) -> DataFrame:
-    """Plain averages of the gap rows per category: a role of two weighs as much as one of two hundred."""
+    """Plain averages of the gap rows per category, the worst first. A role of two weighs as much as one of 200."""
     gap_in_tenths = F.round(F.col("salary_gap_percentage") * 10)
-    return gaps.groupBy("category").agg(
+    categories = gaps.groupBy("category").agg(
         F.count("*").alias("group_count"),
         whole_mean("avg_internal_salary").alias("avg_internal"),
         whole_mean("benchmark_median_salary").alias("avg_benchmark_median"),
         whole_mean("salary_difference").alias("avg_difference"),
         rounded_quotient(exact_sum(gap_in_tenths), F.count(gap_in_tenths) * 10, places=1).alias("avg_gap_pct"),
     )
+    return categories.orderBy("avg_gap_pct", "category")
 
 
 @query

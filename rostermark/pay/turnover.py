@@ -1,8 +1,7 @@
 """A scorecard for the risk that an employee leaves for a better offer.
 
-The tables record no leavers, so there is nothing to fit a model to. The score is a weighted mean of
-five factors that each run from 0 to 1, and every factor is returned so that a score can be explained.
-It ranks people; it is not a probability.
+The score is a weighted mean of five factors that each run from 0 to 1, and every factor is returned so
+that a score can be explained. It needs no record of past exits. It ranks people; it is not a probability.
 """
 
 from __future__ import annotations

@@ -9,6 +9,7 @@ from rostermark.catalog import query
 from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.domain import CATEGORIES, NATIONAL, NO_SUCCESSOR
 from rostermark.operators import checks
+from rostermark.operators.checks import Suite
 from rostermark.operators.joins import flag_known, stack
 from rostermark.sources.inputs import Inputs
 
@@ -21,9 +22,9 @@ READINESS_LABELS = ("Not Applicable", NO_SUCCESSOR, "Ready Now", "Ready 1-2 Year
 MIN_REGIONS = 9
 
 
-def check_roster(employees: DataFrame, taxonomy: DataFrame, headcount: tuple[int, int] = HEADCOUNT) -> DataFrame:
+def roster_suite(employees: DataFrame, taxonomy: DataFrame, headcount: tuple[int, int] = HEADCOUNT) -> Suite:
     """Size, completeness, value ranges and occupation codes of the roster, in one pass."""
-    return checks.run_checks(
+    return Suite(
         flag_known(employees, taxonomy, "soc_code", "soc_known"),
         row_count=checks.row_count(*headcount),
         departments_present=checks.includes("department", DEPARTMENTS),
@@ -32,7 +33,7 @@ def check_roster(employees: DataFrame, taxonomy: DataFrame, headcount: tuple[int
         salary_positive=checks.positive("salary"),
         retirement_risk_valid=checks.one_of("retirement_risk", RISK_BANDS),
         succession_readiness_valid=checks.one_of("succession_readiness", READINESS_LABELS),
-        soc_code_known=checks.every_row(F.col("soc_known")),
+        soc_code_known=checks.RowCheck("soc_code", F.col("soc_known")),
     )
 
 
@@ -41,56 +42,59 @@ def with_known_flags(postings: DataFrame, taxonomy: DataFrame, regions: DataFram
     return flag_known(flag_known(postings, taxonomy, "soc_code", "soc_known"), regions, "region", "region_known")
 
 
-def check_postings(postings: DataFrame, taxonomy: DataFrame, regions: DataFrame) -> DataFrame:
+def postings_suite(postings: DataFrame, taxonomy: DataFrame, regions: DataFrame) -> Suite:
     """Presence of rows and salaries, and both dimension keys of the postings, in one pass."""
-    return checks.run_checks(
+    return Suite(
         with_known_flags(postings, taxonomy, regions),
         has_rows=checks.row_count(at_least=1),
         salary_min_present=checks.has_any_value("salary_min"),
         salary_max_present=checks.has_any_value("salary_max"),
-        soc_code_known=checks.every_row(F.col("soc_known")),
-        region_known=checks.every_row(F.col("region_known")),
+        soc_code_known=checks.RowCheck("soc_code", F.col("soc_known")),
+        region_known=checks.RowCheck("region", F.col("region_known")),
     )
 
 
-def check_dimensions(taxonomy: DataFrame, regions: DataFrame, benchmarks: DataFrame, supply: DataFrame) -> DataFrame:
-    """Keys, categories and figures of the four dimensions."""
-    return stack(
-        [
-            checks.run_unique_check(taxonomy, "soc_code"),
-            checks.run_checks(taxonomy, category_valid=checks.one_of("category", CATEGORIES)),
-            checks.run_checks(
-                benchmarks,
-                median_not_null=checks.not_null("median_salary"),
-                median_positive=checks.positive("median_salary"),
-                hourly_positive=checks.positive("hourly_median"),
-            ),
-            checks.run_checks(
-                supply,
-                employed_not_null=checks.not_null("employed_count"),
-                employed_positive=checks.positive("employed_count"),
-            ),
-            checks.run_checks(
-                regions,
-                national_region_present=checks.includes("region", [NATIONAL]),
-                region_count=checks.row_count(at_least=MIN_REGIONS),
-            ),
-        ]
+def dimension_suites(
+    taxonomy: DataFrame, regions: DataFrame, benchmarks: DataFrame, supply: DataFrame
+) -> list[tuple[str, Suite]]:
+    """Keys, categories and figures of the four dimensions, each with the name of its table in the star schema."""
+    pay = Suite(
+        benchmarks,
+        median_not_null=checks.not_null("median_salary"),
+        median_positive=checks.positive("median_salary"),
+        hourly_positive=checks.positive("hourly_median"),
     )
+    employment = Suite(
+        supply,
+        employed_not_null=checks.not_null("employed_count"),
+        employed_positive=checks.positive("employed_count"),
+    )
+    places = Suite(
+        regions,
+        national_region_present=checks.includes("region", [NATIONAL]),
+        region_count=checks.row_count(at_least=MIN_REGIONS),
+    )
+    return [
+        ("dim_soc_taxonomy", Suite.unique(taxonomy, "soc_code")),
+        ("dim_soc_taxonomy", Suite(taxonomy, category_valid=checks.one_of("category", CATEGORIES))),
+        ("dim_salary_benchmark", pay),
+        ("dim_labor_supply", employment),
+        ("dim_regions", places),
+    ]
 
 
 @query
 def quality_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data quality check on the roster."""
     inputs = Inputs(spark, data_dir)
-    return check_roster(inputs.employees, inputs.occupations)
+    return roster_suite(inputs.employees, inputs.occupations).outcomes()
 
 
 @query
 def quality_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data quality check on the postings."""
     inputs = Inputs(spark, data_dir)
-    return check_postings(inputs.job_postings, inputs.occupations, inputs.region_factors)
+    return postings_suite(inputs.job_postings, inputs.occupations, inputs.region_factors).outcomes()
 
 
 @query
@@ -98,4 +102,5 @@ def quality_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data quality check on the taxonomy, region, pay and supply dimensions."""
     inputs = Inputs(spark, data_dir)
     taxonomy = soc_taxonomy(inputs.occupations)
-    return check_dimensions(taxonomy, inputs.region_factors, inputs.salary_benchmarks, inputs.labour_supply)
+    suites = dimension_suites(taxonomy, inputs.region_factors, inputs.salary_benchmarks, inputs.labour_supply)
+    return stack(suite.outcomes() for _, suite in suites)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostermark.catalog import query
-from rostermark.domain import MARKET, RETIREMENT_AGE
+from rostermark.domain import MARKET, RETIREMENT_AGE, SUCCESSION_AGE
 from rostermark.functions.columns import holds
 from rostermark.functions.numbers import ratio
 from rostermark.functions.staff import lacks_successor, near_retirement, needs_successor, retirement_band
@@ -15,6 +15,8 @@ from rostermark.sources.inputs import Inputs
 
 # The age at which staff are expected to leave: five years after they count as near retirement.
 LEAVING_AGE = RETIREMENT_AGE + 5
+# A greater age is a keying error, such as a year of birth.
+OLDEST_AGE = 100
 
 
 def band_agreement(employees: DataFrame) -> DataFrame:
@@ -47,18 +49,22 @@ def excess_retirements(employees: DataFrame, labour_supply: DataFrame) -> DataFr
 def expected_leavers(employees: DataFrame) -> DataFrame:
     """Per occupation and year ahead: who reaches the leaving age, and the share of today's staff gone by then.
 
-    Year 0 holds those who are past it already. The years run as far as succession is planned.
+    Every year is there, from 0 for those who are past it already to as far as succession is planned.
+    Someone whose age is unknown or impossible counts as staff but never as a leaver.
     """
-    years_ahead = F.when(needs_successor(), F.greatest(LEAVING_AGE - F.col("age"), F.lit(0))).alias("years_ahead")
-    occupation = Window.partitionBy("soc_code")
-    gone = F.sum("leavers").over(occupation.orderBy(F.asc_nulls_last("years_ahead")))
-    return (
-        distinct_staff(employees, "soc_code", years_ahead, lacks_successor().alias("uncovered"))
-        .groupBy("soc_code", "years_ahead")
-        .agg(F.count("*").alias("leavers"), F.count_if("uncovered").alias("without_successor"))
-        .withColumn("cumulative_share", gone / F.sum("leavers").over(occupation))
-        .dropna(subset="years_ahead")
-    )
+    planned = needs_successor() & (F.col("age") <= OLDEST_AGE)
+    due = F.when(planned, F.greatest(LEAVING_AGE - F.col("age"), F.lit(0))).alias("due")
+    years = [
+        F.struct(
+            F.lit(year).alias("years_ahead"),
+            F.count_if(F.col("due") == year).alias("leavers"),
+            F.count_if((F.col("due") == year) & F.col("uncovered")).alias("without_successor"),
+            (F.count_if(F.col("due") <= year) / F.count("*")).alias("cumulative_share"),
+        )
+        for year in range(LEAVING_AGE - SUCCESSION_AGE + 1)
+    ]
+    staff = distinct_staff(employees, "soc_code", due, lacks_successor().alias("uncovered"))
+    return staff.groupBy("soc_code").agg(F.array(*years).alias("years")).select("soc_code", F.inline("years"))
 
 
 @query

@@ -1,12 +1,8 @@
 WITH staff AS (
-    SELECT *,
-           count(*) FILTER (age >= 50) OVER (PARTITION BY soc_code ORDER BY age DESC NULLS LAST)
-               / count(*) OVER (PARTITION BY soc_code) AS share_as_old
-    FROM {{distinct_staff}}
+    SELECT *, if(age BETWEEN 50 AND 100, greatest(60 - age, 0), NULL) AS leaves_in FROM {{distinct_staff}}
 )
-SELECT soc_code, greatest(60 - age, 0) AS years_ahead, count(*) AS leavers,
-       count(*) FILTER (succession_readiness = 'No Successor') AS without_successor,
-       max(share_as_old) AS cumulative_share
-FROM staff
-WHERE age >= 50
+SELECT soc_code, year::INTEGER AS years_ahead, count(*) FILTER (leaves_in = year) AS leavers,
+       count(*) FILTER (leaves_in = year AND succession_readiness = 'No Successor') AS without_successor,
+       count(*) FILTER (leaves_in <= year) / count(*) AS cumulative_share
+FROM staff, range(11) AS years (year)
 GROUP BY ALL

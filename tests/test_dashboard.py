@@ -1,10 +1,11 @@
 import pytest
 
 from rostermark.dashboard.benchmarking import slicer_measure_cube
+from rostermark.dashboard.briefing import sector_briefing
 from rostermark.dashboard.measures import MEASURES, apply_slicers, measures, star_totals
 from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.domain import MARKET
-from tests.builders import employee, posting, published, table
+from tests.builders import employee, occupation, posting, published, table, write_tables
 from tests.support import rows
 
 
@@ -39,3 +40,19 @@ def test_slicing_on_the_fly_agrees_with_the_cube(spark, awkward, region, categor
     totals = star_totals(awkward.employees, awkward.salary_benchmarks, awkward.job_postings, *MARKET)
     sliced = apply_slicers(totals, soc_taxonomy(awkward.occupations), region and [region], category and [category])
     assert rows(sliced.agg(*measures(*cube.columns[2:]))) == rows(cell, *cube.columns[2:])
+
+
+def test_a_sector_of_nine_is_in_the_briefing(spark, tmp_path):
+    inputs = write_tables(
+        spark,
+        tmp_path,
+        employees=[employee(salary=30_000, age=55) for _ in range(9)],
+        job_postings=[posting()],
+        occupations=[occupation("2136")],
+        salary_benchmarks=[published(median_salary=40_000)],
+    )
+    assert rows(sector_briefing(spark, inputs.folder), "finding", "base", "value") == [
+        ("highest_succession_risk", 9, 50.0),
+        ("most_postings", 1, 1.0),
+        ("worst_pay_gap", 9, -25.0),
+    ]

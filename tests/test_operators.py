@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rostermark.operators import checks, joins, raking
 from rostermark.operators.graphs import connected_components, shortest_paths
-from rostermark.operators.itemsets import frequent_itemsets, weighted_baskets
+from rostermark.operators.itemsets import TILE_ITEMS, frequent_itemsets, item_supports, pair_tiles, weighted_baskets
 from rostermark.operators.latest import latest_per_key
 from rostermark.operators.ordered import exact_medians, magnitude_band, running_totals
 from rostermark.operators.sampling import repeatable_sample
@@ -115,6 +116,16 @@ def test_itemsets_cope_with_a_very_long_basket(spark):
     assert rows(found.where(F.size("itemset") > 1)) == [(items[:2], 2)]
 
 
+def test_the_pairs_of_one_long_basket_are_spread_over_all_tasks_and_pruned_by_support(spark):
+    items = [f"i{at:04d}" for at in range(24 * TILE_ITEMS)]
+    lists = spark.createDataFrame(zip([items, *[items[::2]] * 9]), "b array<string>")
+    baskets = weighted_baskets(lists, "b")
+    tiles = pair_tiles(baskets, item_supports(baskets), Fraction(15, 100)).where("weight = 1")
+    per_task = Counter(rows(tiles.select(F.spark_partition_id())))
+    assert per_task.total() == 2 * (12 * 13 // 2)
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 def test_raking_meets_both_margins_of_a_sparse_table_in_two_blocks(spark):
     draw = random.Random(6)
     places = [(at, at + step) for at in range(6) for step in (0, 1)] + list(product((7, 8, 9), (10, 11)))
@@ -129,15 +140,17 @@ def test_raking_meets_both_margins_of_a_sparse_table_in_two_blocks(spark):
     assert np.linalg.matrix_rank([[weights[row, "c10"], weights[row, "c11"]] for row in (7, 8, 9)], tol=1e-9) == 1
 
 
-def test_raking_refuses_a_table_too_wide_to_solve(spark, monkeypatch):
-    monkeypatch.setattr(raking, "MAX_COLUMNS", 1)
-    with pytest.raises(ValueError, match="more than 1 values"):
-        raking.rake(spark.createDataFrame([(1, "a", 1, 1), (1, "b", 1, 1)], list("rcnt")), *"rcnt")
+def test_raking_takes_a_table_of_over_a_thousand_columns(spark):
+    draw, places = random.Random(7), list(product((1, 2, 3), range(1, 1_002)))
+    counts = [draw.randrange(1, 9) for _ in places]
+    cells = [(row, str(column), count, count * row * column) for (row, column), count in zip(places, counts)]
+    found = rows(raking.rake(spark.createDataFrame(cells, list("rcnt")), *"rcnt"))
+    assert [weight / row / int(column) for row, column, _, weight in found] == pytest.approx([1] * len(cells), rel=1e-9)
 
 
 def test_checks_count_planted_failures_and_treat_null_as_one(spark):
     records = spark.createDataFrame([("a", 18, None), ("a", 68, None), (None, None, None)], "k string, v int, gap int")
-    outcomes = checks.run_checks(
+    suite = checks.Suite(
         records,
         not_null=checks.not_null("k"),
         within=checks.within("v", 18, 67),
@@ -146,7 +159,8 @@ def test_checks_count_planted_failures_and_treat_null_as_one(spark):
         includes=checks.includes("k", "abc"),
         has_any=checks.has_any_value("gap"),
         size=checks.row_count(3, 3),
-    ).union(checks.run_unique_check(records, "k"))
+    )
+    outcomes = suite.outcomes().union(checks.Suite.unique(records, "k").outcomes())
     failures = dict(not_null=1, within=2, positive=1, one_of=1, includes=2, has_any=1, size=0, k_unique=1)
     assert by_key(outcomes, "check_name", "failing_count") == failures
     assert rows(outcomes.where("passed"), "check_name") == [("size",)]

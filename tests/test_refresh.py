@@ -15,9 +15,10 @@ from rostermark.plans.staging import STAGED_INPUTS, load_staging
 from rostermark.plans.star_schema import COPIED_INPUTS, export_star, load_star, star_path
 from rostermark.plans.verification import VerificationError, verify_inputs
 from rostermark.plans.warehouse import Warehouse
+from rostermark.quality.suites import DEPARTMENTS
 from rostermark.sources.files import read_csv, write_csv
-from rostermark.sources.schemas import INPUTS, REGIONS
-from tests.builders import write_tables
+from rostermark.sources.schemas import INPUTS, REGIONS, SOC_TAXONOMY
+from tests.builders import employee, posting, published, table, write_tables
 from tests.support import assert_matches_definition, by_key, rows
 
 
@@ -163,6 +164,65 @@ def test_star_load_leaves_a_table_whose_export_is_missing_or_unfinished(spark, w
         warehouse.store(name, spark.range(1))
     export_star({"dim_regions": spark.createDataFrame([("Wales", "Wales")], REGIONS)}, warehouse)
     Path(star_path(warehouse, "dim_labor_supply"), "_temporary").mkdir(parents=True)
+    Path(star_path(warehouse, "dim_soc_taxonomy")).mkdir()
+    Path(star_path(warehouse, "dim_soc_taxonomy"), "part-0.csv").write_text("soc_code,soc_title,category\n")
     assert list(load_star(warehouse)) == ["dim_regions"]
     tables = {name: rows(table) for name, table in warehouse.attach().items()}
     assert tables == {"dim_regions": [("Wales", "Wales")], "dim_soc_taxonomy": [(0,)], "dim_labor_supply": [(0,)]}
+
+
+def test_a_bad_line_in_an_export_leaves_the_loaded_table_as_it_was(spark, warehouse):
+    warehouse.store("dim_regions", spark.range(1))
+    export_star({"dim_regions": spark.createDataFrame([("Wales", "Wales")], REGIONS)}, warehouse)
+    Path(star_path(warehouse, "dim_regions"), "part-9.csv").write_text("region,country\none,field,too many\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load_star(warehouse)
+    assert rows(warehouse.attach()["dim_regions"]) == [(0,)]
+
+
+@pytest.mark.parametrize("name", ["export_reports", "export_star_schema"])
+def test_exports_without_job_descriptions_replace_nothing(spark, warehouse, tmp_path, name):
+    inputs = write_tables(spark, tmp_path / "in", **{name: [] for name in INPUTS if name != "job_descriptions"})
+    with pytest.raises(FileNotFoundError, match="job_descriptions"):
+        named_queries()[name](spark, inputs.folder, warehouse.folder)
+    assert not Path(warehouse.folder).exists()
+
+
+def test_an_absent_table_is_counted_as_null(spark, tmp_path):
+    counts = named_queries()["table_counts"](spark, write_tables(spark, tmp_path, employees=[employee()]).folder)
+    assert by_key(counts, "table_name", "row_count") == dict.fromkeys(INPUTS) | {"employees": 1}
+
+
+def test_the_audit_command_passes_a_sound_export_names_all_faults_and_needs_every_table(spark, warehouse, capsys):
+    sound = dict(age=18, salary=1, retirement_risk="Low", succession_readiness="Ready Now")
+    staff = [employee(department=DEPARTMENTS[at % 4], **sound) for at in range(700)]
+    star = {
+        "fact_market_vacancies": table(spark, "job_postings", [posting(salary_min=1, salary_max=1)]),
+        "dim_salary_benchmark": table(spark, "salary_benchmarks", []),
+        "dim_labor_supply": table(spark, "labour_supply", [published(employed_count=1)]),
+        "dim_soc_taxonomy": spark.createDataFrame([("2136", "", "Tech")], SOC_TAXONOMY),
+        "dim_regions": spark.createDataFrame(
+            [(name, "") for name in ["United Kingdom", "London", *"abcdefg"]], REGIONS
+        ),
+    }
+    audit = ["audit", "--warehouse", warehouse.folder]
+    export_star(star, warehouse)
+    assert main(audit) == 1
+    export_star({"fact_employees": table(spark, "employees", staff)}, warehouse)
+    assert main(audit) == 0
+
+    faulty = [employee(**sound | {"age": 68, "retirement_risk": risk}) for risk in ("", None, "Low ")]
+    taxonomy = spark.createDataFrame([("2136", "", "Tech"), ("2136", "", "Other")], SOC_TAXONOMY)
+    export_star(
+        {"fact_employees": table(spark, "employees", staff[:3] + faulty), "dim_soc_taxonomy": taxonomy}, warehouse
+    )
+    assert main(audit) == 1
+    assert capsys.readouterr().out.splitlines() == [
+        "dim_soc_taxonomy category_valid: 'Other' (1)",
+        "dim_soc_taxonomy soc_code_unique: '2136' (1)",
+        "fact_employees age_range: '68' (3)",
+        "fact_employees departments_present: 'Corporate Services' (1)",
+        "fact_employees retirement_risk_valid: None (2)",
+        "fact_employees retirement_risk_valid: 'Low ' (1)",
+        "fact_employees row_count: '6' (1)",
+    ]

@@ -1,12 +1,15 @@
 import random
+from datetime import date
 
 import pytest
 
 from rostermark.dimensions.taxonomy import soc_taxonomy
-from rostermark.operators.overlap import TASK_ITEMS
+from rostermark.operators.overlap import BLOCK_ITEMS
+from rostermark.succession.flows import workforce_flows
+from rostermark.succession.retirement import expected_leavers
 from rostermark.succession.risk import market_succession_risk, succession_risk
 from rostermark.succession.successors import handover_pairs, shortlists
-from tests.builders import employee, occupation, published, table, write_tables
+from tests.builders import employee, instant, line, occupation, published, table, write_tables
 from tests.support import assert_matches_definition, rows, sql_rows
 
 
@@ -47,18 +50,18 @@ def test_market_pressure_is_capped_and_unknown_pressure_gives_no_score(spark, ag
     assert rows(risk, "composite_risk_score") == [(score,)]
 
 
-@pytest.mark.parametrize("task_items", [TASK_ITEMS, 200, 0])
-def test_shortlists_equal_brute_force_whether_or_not_a_market_fits_a_task(crowded, task_items):
-    assert_matches_definition(shortlists(crowded.employees, 3, task_items), "successor_candidates", crowded.folder)
+@pytest.mark.parametrize("block_items", [BLOCK_ITEMS, 2_000, 300])
+def test_shortlists_equal_brute_force_for_any_size_of_tile(crowded, block_items):
+    assert_matches_definition(shortlists(crowded.employees, 3, block_items), "successor_candidates", crowded.folder)
 
 
 @pytest.mark.parametrize(
-    ("tables", "task_items"),
-    [("medium", TASK_ITEMS), ("awkward", TASK_ITEMS), ("empty", TASK_ITEMS), ("crowded", TASK_ITEMS), ("crowded", 200)],
+    ("tables", "block_items"),
+    [*((tables, BLOCK_ITEMS) for tables in ("medium", "awkward", "empty", "crowded")), ("crowded", 4_000)],
 )
-def test_pairs_are_stable_and_use_nobody_twice(request, tables, task_items):
+def test_pairs_are_stable_and_use_nobody_twice(request, tables, block_items):
     inputs = request.getfixturevalue(tables)
-    pairs = rows(handover_pairs(inputs.employees, task_items))
+    pairs = rows(handover_pairs(inputs.employees, block_items))
     overlaps = {(older, younger): n for older, younger, n in sql_rows(inputs.folder, "FROM {{candidate_overlaps}}")}
     at_risk = inputs.employees.where("age >= 50 AND succession_readiness = 'No Successor'")
 
@@ -72,4 +75,42 @@ def test_pairs_are_stable_and_use_nobody_twice(request, tables, task_items):
 
 def test_a_large_market_without_any_shared_skill_pairs_nobody(spark):
     staff = [employee(age=60, succession_readiness="No Successor", skills="a"), employee(age=30, skills="b")]
-    assert rows(handover_pairs(table(spark, "employees", staff), task_items=0), "successor_id") == [(None,)]
+    assert rows(handover_pairs(table(spark, "employees", staff), block_items=50), "successor_id") == [(None,)]
+
+
+def test_pairs_depend_neither_on_the_size_of_tiles_nor_on_the_order_of_rows(crowded):
+    shuffled = crowded.employees.repartition(5).sortWithinPartitions("skills")
+    assert rows(handover_pairs(shuffled, block_items=1_000)) == rows(handover_pairs(crowded.employees))
+
+
+def test_the_horizon_has_every_year_and_no_leaver_of_an_impossible_age(spark):
+    staff = [employee(age=age, succession_readiness="No Successor") for age in (64, 57, 50, 49, 1987)]
+    horizon = expected_leavers(table(spark, "employees", [*staff, employee(soc_code="young", age=20)]))
+    leavers, gone = [1, 0, 0, 1, 0, 0, 0, 0, 0, 0, 1], [0.2] * 3 + [0.4] * 7 + [0.6]
+    expected = [("2136", year, leavers[year], leavers[year], gone[year]) for year in range(11)]
+    assert rows(horizon) == expected + [("young", year, 0, 0, 0.0) for year in range(11)]
+
+
+def test_flows_turn_on_the_first_instant_of_a_month_and_the_day_after_an_exit(spark):
+    staff = [employee(employee_id=name) for name in ("mover", "mover", "quitter", "retiree")]
+    lines = [
+        line("mover,,,,,,Wales,2136,,,,,", extracted_at=instant("2024-02-01")),
+        line("joiner,,,,,,London,2136,,,,,", extracted_at=instant("2024-01-31T23:59:59")),
+        line("damaged,,forty,,,,London,2136,,,,,", extracted_at=instant("2024-01-02")),
+    ]
+    exits = [
+        ("quitter", None, "Retirement"),
+        ("quitter", date(2024, 1, 31), "Resignation"),
+        ("quitter", date(2024, 1, 31), "Dismissal"),
+        ("retiree", date(2024, 2, 1), "Retirement"),
+        ("stranger", date(2024, 1, 5), "Resignation"),
+    ]
+    leavers = [dict(zip(["exit_id", "employee_id", "left_on", "reason"], (n, *row))) for n, row in enumerate(exits)]
+    tables = {"employees": staff, "roster_lines": lines, "leavers": leavers}
+    flows = rows(workforce_flows(*(table(spark, name, records) for name, records in tables.items())).drop("soc_code"))
+    assert flows[:3] == [
+        (date(2024, 1, 1), "London", 3, 1, 0, 0, 1, 1, 0, 3),
+        (date(2024, 2, 1), "London", 3, 0, 0, 1, 1, 0, 1, 1),
+        (date(2024, 2, 1), "Wales", 0, 0, 1, 0, 0, 0, 0, 1),
+    ]
+    assert [row[2:] for row in flows[3:]] == [(1, 0, 0, 0, 0, 0, 0, 1)] * 20
