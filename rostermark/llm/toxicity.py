@@ -3,9 +3,10 @@
 A text's score rises with the difference of its two log-likelihoods per word, so length alone moves nothing.
 
 Nearly all words are too rare for their counts per class to mean anything, and their noise would drown the few
-that matter. So a word only has counts of its own if it is significantly more widespread in toxic documents.
-Otherwise it backs off to its stem, by the same test, and then to one class of neutral words, within which both
-models share the same distribution. The lowest order of either model backs off to the counts of both classes.
+that matter. So an *expression*, a word or its stem, only has counts of its own if it is significantly more
+widespread in toxic documents. All others back off to counts that they share with the expressions of about the
+same evidence, or of none. An example is counted as if it had not itself given any evidence, so those shared
+counts hold for unseen text. The lowest order of either model backs off to the counts of both classes.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ ORDER = 2
 
 # A whole word, and then its stems by their length in bytes.
 _EXPRESSION_BYTES = (None, 6, 4)
-_NEUTRAL, _START, _FIRST_MARKED = 0, 1, 2
+# The evidence, as a log-likelihood ratio, at which each shared symbol begins.
+_GRADES = (3, 5, 7, 9)
+_START, _NEUTRAL, _FIRST_OWN = 0, 1, len(_GRADES) + 2
 _MIN_ODDS_RATIO = 4
-_MIN_DOCUMENTS = 3
 _MIN_HASHES = 3
+_TALLIES = "key long, ordinary long, toxic long"
 
 
 def _expressions(texts: pa.Array) -> list[Ragged]:
@@ -41,31 +44,65 @@ def _expressions(texts: pa.Array) -> list[Ragged]:
     return [Ragged(words.hashes(size).values.view(np.int64) ^ (size or 0), words.bounds) for size in _EXPRESSION_BYTES]
 
 
-def _ngrams(texts: pa.Array, marked: np.ndarray) -> Ragged:
-    """For each word, the n-gram of symbols that it ends."""
-    general, *specific = reversed(_expressions(texts))
-    places = positions_in(general.values, marked)
-    for expressions in specific:
-        closer = positions_in(expressions.values, marked)
-        places = np.where(closer >= 0, closer, places)
-    symbols = Ragged(np.where(places >= 0, places + _FIRST_MARKED, _NEUTRAL), general.bounds)
-    base = len(marked) + _FIRST_MARKED
-    return Ragged(sum(symbols.lagged(steps, _START) * base**steps for steps in range(ORDER)), symbols.bounds)
+def _evidence(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
+    """How strongly these numbers of documents speak against a toxic ``share`` as elsewhere, if they lean that way."""
+    both = np.maximum(toxic + ordinary, 1)
+    parts = (
+        count * np.log(np.maximum(count, 1) / both / usual) for count, usual in ((toxic, share), (ordinary, 1 - share))
+    )
+    return sum(parts) * (toxic / share >= _MIN_ODDS_RATIO * ordinary / (1 - share))
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ``keys`` of the expressions that lean toxic, with three rows of ``symbols``.
+
+    Those are an expression's symbol in an ordinary example, in a toxic one, and in any other text.
+    """
+
+    keys: np.ndarray
+    symbols: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, share: float, significant: float) -> Lexicon:
+        views = (toxic, np.maximum(ordinary - 1, 0)), (toxic - 1, ordinary), (toxic, ordinary)
+        evidence = np.stack([_evidence(*view, share) for view in views])
+        # A word takes the greatest symbol of its expressions, so the purest gets the greatest.
+        order = np.lexsort((keys, toxic / (ordinary + 1)))
+        graded, has_own = _NEUTRAL + np.searchsorted(_GRADES, evidence[:, order]), evidence[1, order] > significant
+        return cls(keys[order], np.where(has_own, _FIRST_OWN - 1 + np.cumsum(has_own), graded))
+
+    @property
+    def alphabet(self) -> int:
+        return int(self.symbols.max(initial=_FIRST_OWN)) + 1
+
+    def ngrams(self, texts: pa.Array, labels: pa.Array | None = None) -> Ragged:
+        """For each word, the n-gram of symbols that it ends. ``labels`` says that the texts are examples."""
+        rows = np.full(len(texts), -1) if labels is None else labels.to_numpy()
+        expressions = _expressions(texts)
+        symbols = Ragged(np.full(len(expressions[0].values), _NEUTRAL), expressions[0].bounds)
+        for hashes in expressions:
+            places = positions_in(hashes.values, self.keys)
+            words = np.flatnonzero(places >= 0)
+            found = self.symbols[rows[np.searchsorted(symbols.bounds, words, "right") - 1], places[words]]
+            symbols.values[words] = np.maximum(symbols.values[words], found)
+        digits = (symbols.lagged(steps, _START) * self.alphabet**steps for steps in range(ORDER))
+        return Ragged(sum(digits), symbols.bounds)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models over the ``marked`` expressions. A log ratio of ``cut`` scores one half."""
+    """The two models over the symbols of a lexicon. A log ratio of ``cut`` scores one half."""
 
-    marked: np.ndarray
+    lexicon: Lexicon
     toxic: KneserNey
     ordinary: KneserNey
     cut: float = math.inf
     scale: float = 1.0
 
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
+    def log_ratios(self, texts: pa.Array, labels: pa.Array | None = None) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per word."""
-        grams = _ngrams(texts, self.marked)
+        grams = self.lexicon.ngrams(texts, labels)
         coded = pa.array(grams.values).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         ratios = np.log(self.toxic.probabilities(distinct) / self.ordinary.probabilities(distinct))
@@ -113,29 +150,30 @@ def _counts_by_class(keys: Ragged, toxic: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"key": coded.dictionary, "ordinary": ordinary, "toxic": toxic})
 
 
-def _tallied(examples: DataFrame, keys_of: Callable[[pa.Array], Iterable[Ragged]]) -> DataFrame:
+def _tallied(examples: DataFrame, keys_of: Callable[[pa.Array, pa.Array], Iterable[Ragged]]) -> DataFrame:
     """How often each ``key`` occurs in ``ordinary`` and in ``toxic`` examples."""
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (_counts_by_class(keys, batch["toxic"]) for keys in keys_of(batch["text"]))
+        return (_counts_by_class(keys, batch["toxic"]) for keys in keys_of(batch["text"], batch["toxic"]))
 
-    partial_counts = map_batches(examples, count, "key long, ordinary long, toxic long")
+    partial_counts = map_batches(examples, count, _TALLIES)
     return partial_counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic")))
 
 
-def _marked_expressions(examples: DataFrame) -> np.ndarray:
-    """The words and stems that toxic documents favour, by a likelihood-ratio test corrected for their number."""
-    holders = Scratch(_tallied(examples, lambda texts: map(Ragged.as_sets, _expressions(texts))), "expressions").rows
-    toxic, ordinary, both = F.col("toxic"), F.col("ordinary"), F.col("toxic") + F.col("ordinary")
-    share, tested = holders.agg(F.sum(toxic) / F.sum(both), F.count_if(both >= _MIN_DOCUMENTS)).first()
+def _lexicon(examples: DataFrame) -> Lexicon:
+    """The expressions that toxic documents favour. Significance is corrected for how many there are to test."""
+    holders = _tallied(examples, lambda texts, _: map(Ragged.as_sets, _expressions(texts)))
+    holders, both = Scratch(holders, "expressions").rows, F.col("toxic") + F.col("ordinary")
+    share, tested = holders.agg(F.sum("toxic") / F.sum(both), F.count_if(both > 2)).first()
     if not tested or share in (0, 1):
-        return np.empty(0, np.int64)
-    evidence = sum(
-        F.coalesce(count * F.log(count / (both * expected)), F.lit(0.0))
-        for count, expected in ((toxic, share), (ordinary, 1 - share))
-    )
-    favoured = (toxic >= _MIN_DOCUMENTS) & (toxic / share >= _MIN_ODDS_RATIO * ordinary / (1 - share))
-    return np.sort(holders.where(favoured & (evidence > math.log(tested))).toArrow()["key"].to_numpy())
+        return Lexicon(np.empty(0, np.int64), np.empty((3, 0), np.int64))
+
+    def leaning(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        at_best = _evidence(batch["toxic"].to_numpy(), np.maximum(batch["ordinary"].to_numpy() - 1, 0), share)
+        yield batch.filter(at_best > _GRADES[0])
+
+    found = map_batches(holders.where(F.col("toxic") > 0), leaning, _TALLIES).toArrow()
+    return Lexicon.of(*(found[name].to_numpy() for name in ("key", "toxic", "ordinary")), share, math.log(tested))
 
 
 def _best_cut(ratios: np.ndarray, is_toxic: np.ndarray) -> float:
@@ -153,21 +191,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     That bound also limits the size of the model and all that is collected or broadcast. ``labels`` has
     ``doc_id`` and ``toxic``; a row with a null, or a value other than 0 and 1, is ignored, and a document
     labelled both ways is toxic. Of several texts with one id the smallest is learnt from. Other columns are
-    ignored. If no expression stands out, as when a table is empty, every text scores 0.
+    ignored. If no expression leans toxic, as when a table is empty, every text scores 0.
     """
     examples = _examples(documents, labels, sample_rows)
-    marked = _marked_expressions(examples)
-    counts = _tallied(examples, lambda texts: [_ngrams(texts, marked)]).toArrow()
+    lexicon = _lexicon(examples)
+    counts = _tallied(examples, lambda texts, classes: [lexicon.ngrams(texts, classes)]).toArrow()
     grams, toxic, ordinary = (counts[name].to_numpy() for name in ("key", "toxic", "ordinary"))
-    base = len(marked) + _FIRST_MARKED
-    shared = np.bincount(grams % base, toxic + ordinary, base) + 1.0
+    shared = np.bincount(grams % lexicon.alphabet, toxic + ordinary, lexicon.alphabet) + 1.0
     shared /= shared.sum()
     classes = (KneserNey(grams[seen > 0], seen[seen > 0], ORDER, shared) for seen in (toxic, ordinary))
-    model = ToxicityModel(marked, *classes)
-    if not len(marked):
+    model = ToxicityModel(lexicon, *classes)
+    if not len(lexicon.keys):
         return model
 
-    ratio = batch_function(lambda texts: pa.array(model.log_ratios(texts)), "double")("text")
-    judged = examples.select(ratio.alias("ratio"), "toxic").toArrow()
+    ratio = batch_function(lambda rows: pa.array(model.log_ratios(*rows.flatten())), "double")
+    judged = examples.select(ratio(F.struct("text", "toxic")).alias("ratio"), "toxic").toArrow()
     ratios, is_toxic = judged["ratio"].to_numpy(), judged["toxic"].to_numpy() == 1
     return replace(model, cut=_best_cut(ratios, is_toxic), scale=float(np.abs(ratios[is_toxic]).mean()))
