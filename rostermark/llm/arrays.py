@@ -38,6 +38,12 @@ def positions_in(keys: np.ndarray | pa.Array, known: np.ndarray | pa.Array) -> n
     return pc.index_in(pa.array(keys), value_set=pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def find(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key belongs among the ordered ones, and whether it is there. Fast if the keys are ordered too."""
+    places = np.searchsorted(ordered, keys)
+    return places, ordered.take(places, mode="clip") == keys if len(ordered) else np.zeros(len(keys), bool)
+
+
 def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each owner's overlapping or touching spans joined into one, in order. Owners are row numbers."""
     if not len(owners):

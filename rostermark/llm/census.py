@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostermark.llm.arrays import Ragged, bounds_of, mix, positions_in, ranges, records, run_bounds
+from rostermark.llm.arrays import Ragged, bounds_of, joined, mix, positions_in, ranges, records, run_bounds, sort_hashes
 from rostermark.llm.exchange import INTEGERS, PARCELS, Exchange, Planes, shard_count
 from rostermark.llm.runtime import Scratch, map_batches
 
@@ -95,8 +95,8 @@ def take_census(
 
     def report(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         keys = keys_of(batch["text"])
-        order = np.argsort(keys.values)
-        runs = run_bounds(keys.values[order])
+        ordered, order = sort_hashes(keys.values)
+        runs = run_bounds(ordered)
         counts = np.zeros(len(order), np.int32)
         counts[order[runs[:-1]]] = np.diff(runs)
         sent = np.flatnonzero(counts)
@@ -106,7 +106,7 @@ def take_census(
         yield sightings.send(records(_SIGHTING, key=values >> 32, ordinal=ordinals, **holders), values & 0xFFFFFFFF)
 
     def tally(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        seen = np.concatenate(list(parts))
+        seen = joined(parts)
         ordered = np.sort(seen["key"].astype(np.int64) << 32 | np.arange(len(seen)))
         firsts, order = run_bounds(ordered >> 32)[:-1], ordered & 0xFFFFFFFF
         counts = np.add.reduceat(np.maximum(-seen["ordinal"], 1)[order], firsts, dtype=np.int64)
@@ -116,7 +116,7 @@ def take_census(
         yield hot.send(slots, slots)
 
     def bitmaps(_: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        alone, runs = by_document(np.concatenate(list(parts)))
+        alone, runs = by_document(joined(parts))
         bounds = bounds_of(np.maximum.reduceat(alone["ordinal"], runs[:-1]) // 8 + 1)
         bits = np.zeros(8 * bounds[-1], bool)
         bits[np.repeat(8 * bounds[:-1], np.diff(runs)) + alone["ordinal"]] = True

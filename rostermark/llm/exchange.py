@@ -19,10 +19,11 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostermark.llm.arrays import joined, run_bounds
+from rostermark.llm.arrays import bounds_of, joined
 from rostermark.llm.runtime import prepare
 
 PARCELS = "channel string, stop long, lane long, checksum long, content binary, addresses binary"
@@ -33,8 +34,12 @@ _PARCEL_FIELDS = pa.schema(
     | dict.fromkeys(["stop", "lane", "checksum"], pa.int64())
     | dict.fromkeys(["content", "addresses"], pa.binary())
 )
-_ZSTD = pa.Codec("zstd", 1)
-_SIZE, _RANGE = struct.Struct("<I"), struct.Struct("<QB")
+# A plane has skewed bytes and long runs but no other repeats, so the search for those is kept minimal.
+_COMPRESSOR = zstandard.ZstdCompressor(
+    compression_params=zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+)
+_DECOMPRESSOR = zstandard.ZstdDecompressor()
+_COUNT, _PLANE = struct.Struct("<I"), struct.Struct("<HI")
 
 
 class Codec(Protocol):
@@ -45,40 +50,40 @@ class Codec(Protocol):
 
 @dataclass(frozen=True)
 class Planes:
-    """Stores each field less its minimum, a compressed plane per byte, so small or repeated numbers cost little."""
+    """Stores the first record and a compressed plane for each byte that varies, so small numbers cost little."""
 
     dtype: np.dtype
 
     def pack(self, records: np.ndarray) -> bytes:
-        parts = [_SIZE.pack(len(records))]
-        for column in self._columns(records):
-            column = column.copy()
-            least = column.min() if len(column) else 0
-            column -= least
-            width = -(-int(column.max(initial=0)).bit_length() // 8)
-            parts.append(_RANGE.pack(least, width))
-            for byte in range(width):
-                plane = _ZSTD.compress((column >> 8 * byte).astype(np.uint8), asbytes=True)
-                parts += _SIZE.pack(len(plane)), plane
+        if not len(records):
+            return b""
+        table = np.ascontiguousarray(records, self.dtype).view(np.uint8).reshape(len(records), -1)
+        parts, compress = [_COUNT.pack(len(table)), table[0].tobytes()], _COMPRESSOR.compress
+        for byte in _varying_columns(table).tolist():
+            plane = compress(table[:, byte].copy())
+            parts += _PLANE.pack(byte, len(plane)), plane
         return b"".join(parts)
 
-    def unpack(self, content: bytes) -> np.ndarray:
-        read = io.BytesIO(content).read
-        records = np.empty(*_SIZE.unpack(read(_SIZE.size)), self.dtype)
-        for column in self._columns(records):
-            least, width = _RANGE.unpack(read(_RANGE.size))
-            values = np.full(len(column), least, column.dtype)
-            for byte in range(width):
-                plane = _ZSTD.decompress(read(*_SIZE.unpack(read(_SIZE.size))), len(column))
-                values += np.frombuffer(plane, np.uint8).astype(column.dtype) << 8 * byte
-            column[:] = values
-        return records
-
-    def _columns(self, records: np.ndarray) -> Iterator[np.ndarray]:
-        """Views of the single numbers of the records, as unsigned integers."""
-        fields = map(records.__getitem__, self.dtype.names) if self.dtype.names else [np.asarray(records, self.dtype)]
-        for field in fields:
-            yield from np.atleast_2d(field.view(f"<u{field.itemsize}").T)
+    def unpack(self, content: bytes | None) -> np.ndarray:
+        if not content:
+            return np.empty(0, self.dtype)
+        read, decompress = io.BytesIO(content).read, _DECOMPRESSOR.decompress
+        (count,), first = _COUNT.unpack(read(_COUNT.size)), bytearray(read(self.dtype.itemsize))
+        table = np.frombuffer(first * count, np.uint8).reshape(count, -1)
+        while header := read(_PLANE.size):
+            byte, size = _PLANE.unpack(header)
+            table[:, byte] = np.frombuffer(decompress(read(size)), np.uint8)
+        return table.reshape(-1).view(self.dtype)
+
+
+def _varying_columns(table: np.ndarray) -> np.ndarray:
+    """Folding the rows in halves keeps NumPy's loops long, which a reduction over narrow rows would not."""
+    changes = table[1:] ^ table[:-1]
+    while len(changes) > 8:
+        half = len(changes) // 2
+        changes[:half] |= changes[-half:]
+        changes = changes[:-half]
+    return np.flatnonzero(changes.any(axis=0))
 
 
 INTEGERS = Planes(np.dtype("<i8"))
@@ -132,7 +137,7 @@ class Exchange:
 
     def send(self, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         """Rows of :data:`PARCELS` that take each record to the shard of its key modulo the number of shards."""
-        return self._parcels(records, (keys % self.shards).astype(np.int64), self._first_span)
+        return self._parcels(records, (keys - keys // self.shards * self.shards).astype(np.int64), self._first_span)
 
     def receive(
         self, parcels: DataFrame, handle: Callable[[int, Iterator[np.ndarray]], Iterator[pa.RecordBatch]], schema: str
@@ -150,20 +155,20 @@ class Exchange:
             yield self._parcels(*map(joined, zip(*held)), span)
 
     def _parcels(self, records: np.ndarray, addresses: np.ndarray, span: int) -> pa.RecordBatch:
-        order = np.argsort((addresses // span % self.fan_out).astype(np.uint16), kind="stable")
-        addresses = addresses[order]
-        bounds = run_bounds(addresses // span).tolist()
+        stops = (addresses // span).astype(np.uint16)
+        order, sizes = np.argsort(stops, kind="stable"), np.bincount(stops)
+        bounds = bounds_of(sizes[sizes > 0]).tolist()
         fair_share = len(records) // min(self.fan_out, -(-self.shards // span))
         most = 2 * fair_share + 64 if self.lanes else len(records)
         lanes, rows = span * (self.lanes or 1), []
         for start, end in pairwise(bounds):
             for overflow, first in enumerate(range(start, end, most)):
-                part = slice(first, min(first + most, end))
-                content = self.codec.pack(records.take(order[part]))
+                part = order[first : min(first + most, end)]
+                content = self.codec.pack(records.take(part))
                 checksum = zlib.crc32(content)
                 onward = INTEGERS.pack(addresses[part]) if span > 1 else None
                 lane = overflow * lanes + checksum % lanes
-                rows.append((self.channel, addresses[first] // span, lane, checksum, content, onward))
+                rows.append((self.channel, addresses[part[0]] // span, lane, checksum, content, onward))
         return pa.RecordBatch.from_pylist([dict(zip(_PARCEL_FIELDS.names, row)) for row in rows], _PARCEL_FIELDS)
 
 

@@ -3,9 +3,9 @@
 Tokens are the runs of anything but ASCII white space, with A to Z lower-cased, and then one end token. Every
 n-gram of every training text is kept. A model is a folder of Parquet tables::
 
-    vocabulary/            word (as a 64-bit hash), id, count
+    vocabulary/shard=S/    word ids (:mod:`rostermark.llm.vocabulary`)
     order=N/shard=S/       counts, totals and backoff weights (:mod:`rostermark.llm.katz_tables`)
-    levels/                a row per order with its discounts and most frequent contexts; written last
+    summary/               the unigram counts, and each order's discounts and most frequent contexts; written last
 
 The tables are never broadcast. N-grams travel to the shard that holds them, and those that it does not
 know go on to the order below. Higher orders are handled a part of the shards at a time, which bounds the
@@ -26,11 +26,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from rostermark.llm import vocabulary
 from rostermark.llm.arrays import Ragged, joined, mix, positions_in, records, run_bounds, run_numbers, sort_hashes
 from rostermark.llm.exchange import PARCELS, SHARD_RECORDS, Exchange, Planes, in_chunks, shard_count
-from rostermark.llm.katz_tables import MAX_DISCOUNTED, Level, Shard, entry_keys, fingerprints, good_turing, weights
+from rostermark.llm.katz_tables import (
+    MAX_DISCOUNTED,
+    Level,
+    Shard,
+    entry_keys,
+    fingerprints,
+    good_turing,
+    unigram_probabilities,
+    weights,
+)
 from rostermark.llm.runtime import Scratch, full_uri, map_batches, write_table
+from rostermark.llm.vocabulary import START, Vocabulary, ngrams, tokenise
 from rostermark.operators.joins import stack
 from rostermark.sources.filesystem import exists
 
@@ -43,10 +52,8 @@ _TERM = np.dtype([_ROW, ("log10", "<f8")])
 _TABLE = "shard long, contexts binary, entries binary"
 _SPLIT_PART = "struct<context: long, total: long, lower: double, counts_of_counts: array<long>>"
 _COUNTED = f"{_TABLE}, counts_of_counts array<long>, frequent array<long>, split array<{_SPLIT_PART}>"
-_LEVELS = (
-    "order int, shards long, id_type string, split_contexts array<long>, split_totals array<long>, "
-    "split_backoffs array<double>, kept_shares array<double>"
-)
+_LEVEL = "struct<contexts: array<long>, totals: array<long>, backoffs: array<double>, kept_shares: array<double>>"
+_SUMMARY = f"shards long, counts array<long>, many array<long>, levels array<{_LEVEL}>"
 
 
 @dataclass(frozen=True)
@@ -89,7 +96,8 @@ def _counted_shard(level: Level, counted: np.ndarray, split_from: int) -> dict:
     contexts = fingerprints(words[:, :-1])
     followers = Ragged(counts, run_bounds(contexts))
     firsts = followers.bounds[:-1]
-    contexts, lower = contexts[firsts], np.add.reduceat(counted["lower"], firsts)
+    lower = counted["lower"] if level.order > 2 else unigram_probabilities(level.vocabulary, words[:, -1])
+    contexts, lower = contexts[firsts], np.add.reduceat(lower, firsts)
     return {
         "contexts": codec.pack(records(codec.dtype, words=words[firsts, :-1], size=followers.lengths, lower=lower)),
         "entries": level.entries.pack(records(level.entries.dtype, word=words[:, -1], count=counts)),
@@ -103,14 +111,17 @@ def _counted_shard(level: Level, counted: np.ndarray, split_from: int) -> dict:
 
 
 def _count_sweep(encoded: DataFrame, sweep: _Sweep, below: Level | None, split_from: int) -> DataFrame:
-    """The sweep's shards with their counts, and per context the ``lower`` order's mass of the words it has."""
+    """The sweep's shards with their counts, and per context the ``lower`` order's mass of the words it has.
+
+    Beyond bigrams, an n-gram fetches that on its way, from the shard of the level ``below`` that has its suffix.
+    """
     level = sweep.level
-    homeward = Exchange("counts", level.grams(_COUNT, _LOWER), len(sweep.shards))
+    homeward = Exchange("counts", level.grams(_COUNT, _LOWER) if below else level.grams(_COUNT), len(sweep.shards))
     detour = Exchange("suffixes", level.grams(_COUNT), level.shards, lanes=1)
     counted_fields = to_arrow_schema(DataType.fromDDL(_COUNTED))
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for grams, _, learnt in vocabulary.ngrams(batch, level.order, level.id_type):
+        for grams, _, learnt in ngrams(batch, level.order, level.id_type):
             chosen, _ = sweep.select(grams)
             grams, exchange = grams.take(chosen[learnt[chosen]], axis=0), detour if below else homeward
             hashes, order = sort_hashes(fingerprints(grams))
@@ -159,7 +170,6 @@ def _weigh(level: Level, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def _train_level(encoded: DataFrame, path: str, level: Level, below: Level | None, split_from: int) -> tuple:
     """Store one order's table. Returns the level with its discounts, and its frequent n-grams."""
-    spark = encoded.sparkSession
     sweeps = _Sweep.over(level, 2 * level.order - 3)
     parts = [Scratch(_count_sweep(encoded, sweep, below, split_from), "ngram-counts") for sweep in sweeps]
     counted = stack(part.rows for part in parts)
@@ -171,9 +181,6 @@ def _train_level(encoded: DataFrame, path: str, level: Level, below: Level | Non
 
     columns = ["shard", "contexts", "entries"]
     level = _with_split_weights(level, counted)
-    nothing = (F.lit(codec.pack(np.empty(0, codec.dtype))) for codec in (level.weighted_contexts, level.entries))
-    vacant = spark.range(level.shards).toDF("shard").join(counted, "shard", "left_anti").select("shard", *nothing)
-    write_table(vacant.toDF(*columns), path, "shard")
     for part in parts:
         write_table(map_batches(part.rows.select(columns), partial(_weigh, level), _TABLE), path, "shard")
         part.discard()
@@ -201,7 +208,7 @@ class _Descent:
         return exchange.send(records(exchange.codec.dtype, words=grams.take(chosen, axis=0), row=rows[chosen]), places)
 
     def begin(self, sweep: _Sweep, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for grams, rows, _ in vocabulary.ngrams(batch, sweep.level.order, sweep.level.id_type):
+        for grams, rows, _ in ngrams(batch, sweep.level.order, sweep.level.id_type):
             yield self.ask(sweep, grams, rows)
 
     def step(self, sweep: _Sweep, parcels: DataFrame) -> DataFrame:
@@ -209,11 +216,13 @@ class _Descent:
             table = Shard(sweep.level, sweep.shards[place])
             for chunk in in_chunks(parts, _LOOKED_UP_AT_ONCE):
                 (seen, factors), firsts = table.look_up(chunk["words"]), run_bounds(chunk["row"])[:-1]
+                if sweep.level.order == 2:
+                    factors[~seen] *= unigram_probabilities(sweep.level.vocabulary, chunk["words"][~seen, -1])
+                else:
+                    [below] = _Sweep.over(self.levels[sweep.level.order - 3])
+                    yield self.ask(below, chunk["words"][~seen, 1:], chunk["row"][~seen])
                 terms = records(_TERM, row=chunk["row"][firsts], log10=np.add.reduceat(np.log10(factors), firsts))
                 yield self.terms.send(terms, mix(terms["row"] >> 8))
-                if sweep.level.order > 1:
-                    [below] = _Sweep.over(self.levels[sweep.level.order - 2])
-                    yield self.ask(below, chunk["words"][~seen, 1:], chunk["row"][~seen])
 
         return Scratch(self.questions(sweep).receive(parcels, answer, PARCELS), "ngram-lookups").rows
 
@@ -228,7 +237,7 @@ class _Descent:
         blocks = encoded.select("block", "learn", "lengths", "ids")
         parcels = stack(
             self.step(sweep, map_batches(blocks, partial(self.begin, sweep), PARCELS))
-            for sweep in _Sweep.over(self.levels[-1], len(self.levels) - 1)
+            for sweep in _Sweep.over(self.levels[-1], len(self.levels))
         )
         for level in reversed(self.levels[:-1]):
             parcels = parcels.union(self.step(*_Sweep.over(level), parcels))
@@ -239,18 +248,17 @@ class KatzModel:
     """The model that :func:`train_and_score` has stored in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        tokens, self.distinct_tokens = self.vocabulary.agg(F.sum("count"), F.count("*")).first()
-        self.train_tokens = tokens or 0
+        shards, counts, many, levels = spark.read.parquet(f"{folder}/summary").first()
+        uri, whole = full_uri(spark, folder), partial(np.array, dtype=np.int64)
+        self.vocabulary = Vocabulary(f"{uri}/vocabulary", shards, whole(counts), whole(many))
         self.levels = [
-            Level(full_uri(spark, f"{folder}/order={order}"), order, shards, id_type, np.array(split, np.int64), *rest)
-            for order, shards, id_type, split, *rest in sorted(spark.read.parquet(f"{folder}/levels").collect())
+            Level(f"{uri}/order={order}", order, self.vocabulary, whole(split), *rest)
+            for order, (split, *rest) in enumerate(levels, start=2)
         ]
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Score other documents, with the columns of :func:`train_and_score`."""
-        blocks = vocabulary.tokenise(documents, F.lit(False))
-        return self.score_encoded(vocabulary.encode(blocks, self.vocabulary, self.levels[0].id_type))
+        return self.score_encoded(self.vocabulary.encode(tokenise(documents, F.lit(False))))
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
         """The same for documents that are already in this model's word ids."""
@@ -258,13 +266,13 @@ class KatzModel:
         fields = F.arrays_zip("doc_ids", "learn", "lengths", "n_known", "log_counts")
         documents = encoded.select("block", F.posexplode(fields).alias("place", "document"))
         documents = documents.select((F.col("block") + F.col("place")).alias("row"), "document.*")
-        add_one_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
+        add_one_total = math.log10(self.vocabulary.tokens + self.vocabulary.size + 1)
         return documents.join(_Descent(self.levels, terms).scores(encoded), "row").select(
             F.col("doc_ids").alias("doc_id"),
             (~F.col("learn")).alias("held_out"),
             F.col("lengths").alias("n_tokens"),
             "n_known",
-            F.lit(self.train_tokens).cast("long").alias("train_tokens"),
+            F.lit(self.vocabulary.tokens).cast("long").alias("train_tokens"),
             (F.col("log_counts") - F.col("lengths") * add_one_total).alias("base_score"),
             "score",
         )
@@ -283,25 +291,24 @@ def train_and_score(
     ids, null or not, only pass through. Other columns are ignored. With nothing to learn from, every token is
     the unknown word and scores are zero. An empty table gives an empty result.
     """
-    if order < 1:
-        raise ValueError("the order must be at least 1")
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     spark = documents.sparkSession
     if exists(spark, f"{folder}/vocabulary"):
         raise FileExistsError(f"{folder} already holds a model or part of one")
-    blocks = vocabulary.tokenise(documents, learn)
+    blocks = tokenise(documents, learn)
     tokens = _token_total(blocks.rows, learnt_only=True)
     shards, split_from = shard_count(tokens, shard_tokens), max(shard_tokens // 8, tokens // _MAX_SPLIT_CONTEXTS)
-    write_table(vocabulary.count_words(blocks.rows, shards), f"{folder}/vocabulary")
-    words = spark.read.parquet(f"{folder}/vocabulary")
-    id_type = "<u4" if (words.agg(F.max("id")).first()[0] or 0) < 1 << 32 else "<u8"
-    encoded = vocabulary.encode(blocks, words, id_type)
-
-    level, frequent, described = None, [], []
-    for size in range(1, order + 1):
-        path, opening = f"{folder}/order={size}", fingerprints(np.full((1, size - 1), vocabulary.START))
-        untrained = Level(full_uri(spark, path), size, shards, id_type, np.array([*opening, *frequent], np.int64))
+    vocabulary = Vocabulary.build(blocks.rows, f"{folder}/vocabulary", shards)
+    encoded = vocabulary.encode(blocks)
+
+    level, frequent, levels = None, fingerprints(vocabulary.ids_from(split_from)[:, None]), []
+    for size in range(2, order + 1):
+        path, opening = f"{folder}/order={size}", fingerprints(np.full((1, size - 1), START))
+        untrained = Level(full_uri(spark, path), size, vocabulary, np.array([*opening, *frequent], np.int64))
         level, frequent = _train_level(encoded, path, untrained, level, split_from)
         split = (level.split_contexts, level.split_totals, level.split_backoffs)
-        described.append((size, shards, id_type, *(values.tolist() for values in split), level.kept_shares))
-    spark.createDataFrame(described, _LEVELS).write.parquet(f"{folder}/levels")
+        levels.append((*(values.tolist() for values in split), level.kept_shares))
+    summary = (shards, vocabulary.counts.tolist(), vocabulary.many.tolist(), levels)
+    spark.createDataFrame([summary], _SUMMARY).write.parquet(f"{folder}/summary")
     return KatzModel(spark, folder).score_encoded(encoded)

@@ -6,7 +6,7 @@ With ``c`` for counts and ``h'`` for the context ``h`` without its first word::
              = backoff(h) * P(w | h')       otherwise
 
 ``backoff(h)`` is the mass that discounting freed, over the mass that ``h'`` gives to the words not seen after
-``h``, so every distribution sums to one. It is 1 for an unseen context. Below the unigrams, all mass belongs
+``h``, so every distribution sums to one. It is 1 for an unseen context. What is freed of the unigrams belongs
 to the unknown word.
 """
 
@@ -16,11 +16,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow.parquet as pq
 
-from rostermark.llm.arrays import bounds_of, positions_in, sort_hashes
+from rostermark.llm.arrays import bounds_of, find, positions_in, sort_hashes
 from rostermark.llm.exchange import Planes
-from rostermark.llm.runtime import task_filesystem
+from rostermark.llm.runtime import read_shard
+from rostermark.llm.vocabulary import Vocabulary
 
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
@@ -54,6 +54,15 @@ def weights(total: np.ndarray, freed: np.ndarray, lower: np.ndarray) -> tuple[np
     return total + closed, (freed + closed) / (total + closed) / np.maximum(1 - lower, np.finfo(float).eps)
 
 
+def unigram_probabilities(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
+    """The end of the recursion. It needs no table, as a word's id tells its count."""
+    counts, many = vocabulary.counts, vocabulary.many
+    shares = good_turing([many[counts == count].sum() for count in range(MAX_DISCOUNTED + 2)])
+    kept = counts * np.take(shares, counts, mode="clip")
+    total, unknown = weights(counts @ many, (counts - kept) @ many, np.float64(0))
+    return np.append(kept / total, unknown)[vocabulary.steps_of(ids)]
+
+
 def fingerprints(words: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of word ids. Its high bits are the well mixed ones."""
     hashes = np.zeros(len(words), np.uint64)
@@ -69,7 +78,7 @@ def entry_keys(context_numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Level:
-    """The table of n-grams of one ``order``, partitioned into ``shards`` that each fit a task.
+    """The table of n-grams of one ``order`` from 2 on, partitioned into ``shards`` that each fit a task.
 
     A shard is two packed arrays: contexts by their fingerprints, and for each its ``size`` words with their counts.
     A context lies in one shard, unless it is among the frequent ``split_contexts``. Those are spread over all
@@ -78,13 +87,20 @@ class Level:
 
     uri: str
     order: int
-    shards: int
-    id_type: str
+    vocabulary: Vocabulary
     split_contexts: np.ndarray
     split_totals: Sequence[int] = ()
     split_backoffs: Sequence[float] = ()
     kept_shares: Sequence[float] = ()
 
+    @property
+    def shards(self) -> int:
+        return self.vocabulary.shards
+
+    @property
+    def id_type(self) -> str:
+        return self.vocabulary.id_type
+
     def contexts(self, *fields: tuple[str, str]) -> Planes:
         return Planes(np.dtype([("words", self.id_type, (self.order - 1,)), ("size", "<u4"), *fields]))
 
@@ -124,11 +140,9 @@ class Shard:
     """One partition of a level's table, read by the task that got the n-grams to look up in it."""
 
     def __init__(self, level: Level, shard: int) -> None:
-        filesystem, path = task_filesystem(level.uri)
-        self._level = level
-        [row] = pq.read_table(f"{path}/shard={shard}", filesystem=filesystem, use_threads=False).to_pylist()
-        self._contexts = level.weighted_contexts.unpack(row["contexts"])
-        self._entries = level.entries.unpack(row["entries"])
+        self._level, row = level, read_shard(level.uri, shard)
+        self._contexts = level.weighted_contexts.unpack(row.get("contexts"))
+        self._entries = level.entries.unpack(row.get("entries"))
         self._fingerprints = fingerprints(self._contexts["words"])
         numbers = np.repeat(np.arange(len(self._contexts)), self._contexts["size"])
         self._keys = entry_keys(numbers, self._entries["word"])
@@ -136,21 +150,15 @@ class Shard:
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each n-gram was seen, and its probability if so and its context's backoff weight if not."""
         asked, order = sort_hashes(fingerprints(grams[:, :-1]))
-        contexts, known = _find(asked, self._fingerprints)
-        entries, seen = _find(entry_keys(contexts, grams[:, -1].take(order)), self._keys)
+        contexts, known = find(asked, self._fingerprints)
+        entries, seen = find(entry_keys(contexts, grams[:, -1].take(order)), self._keys)
         seen &= known
         factors, missed = np.ones(len(grams)), np.flatnonzero(~seen)
-        counts = self._level.discounted(self._entries["count"].take(entries[seen]))
-        factors[seen] = counts / self._contexts["total"].take(contexts[seen])
+        counts = self._level.discounted(self._entries["count"][entries[seen]])
+        factors[seen] = counts / self._contexts["total"][contexts[seen]]
         factors[missed[known[missed]]] = self._contexts["backoff"][contexts[missed[known[missed]]]]
         # This shard may have no entry of a split context at all.
         split = positions_in(asked[missed], self._level.split_contexts)
         factors[missed[split >= 0]] = np.take(self._level.split_backoffs, split[split >= 0])
         seen[order], factors[order] = seen.copy(), factors.copy()
         return seen, factors
-
-
-def _find(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key belongs among the ordered ones, and whether it is there."""
-    places = np.searchsorted(ordered, keys)
-    return places, ordered.take(places, mode="clip") == keys if len(ordered) else np.zeros(len(keys), bool)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,9 @@ BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # One value may hold megabytes, so the writer has to look at its buffers after every row.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
+_PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+# By default the C library hands every large array back to the system, and the next one is paged in afresh.
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(128 << 20)}
 
 
 @cache
@@ -38,8 +41,10 @@ def _ship_package(context: SparkContext) -> None:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Hand this package to the executors and, unless the session says otherwise, keep Arrow batches small."""
+    """Hand this package to the executors and, unless the session says otherwise, tune their Python workers."""
     _ship_package(spark.sparkContext)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
@@ -109,6 +114,16 @@ def task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def read_shard(uri: str, shard: int) -> dict:
+    """Within a task, the one row of a partition of a table that is partitioned by ``shard``. It may have none."""
+    filesystem, path = task_filesystem(uri)
+    table, partition = filesystem.get_file_info([path, f"{path}/shard={shard}"])
+    if table.type == pyarrow.fs.FileType.Directory and partition.type == pyarrow.fs.FileType.NotFound:
+        return {}
+    [row] = pq.read_table(partition.path, filesystem=filesystem, use_threads=False).to_pylist()
+    return row
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rostermark.llm.arrays import bounds_of
+from rostermark.llm.arrays import bounds_of, joined
 from rostermark.llm.exchange import Planes
 
 _SIZES = struct.Struct("<II")
@@ -80,7 +80,7 @@ def merge_runs(runs: Sequence[np.ndarray]) -> np.ndarray:
     next key of the winning run meets on its way up have thus been compared with the key that has just left,
     as it has itself. The one with the longer LCP is the smaller, and only a tie needs further bytes.
     """
-    records = np.concatenate(runs)
+    records = joined(runs)
     width = records["key"].shape[1]
     keys = np.ascontiguousarray(records["key"]).view(f"V{width}").reshape(-1).tolist()
     bounds, leaves = bounds_of([len(run) for run in runs]), len(runs)

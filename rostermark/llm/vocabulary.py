@@ -1,31 +1,39 @@
-"""Turning a corpus into word ids, with a vocabulary that is a table of any size.
+"""Turning a corpus into word ids, with a vocabulary that is a partitioned table of any size.
 
-Documents travel in blocks of a few megabytes. A block lists each of its words once, and only those lists are
-joined with the vocabulary. A word is known by its 64-bit hash. Frequent words get small ids, which compress well.
+Documents travel in blocks of a few megabytes. A block lists each of its words once, by a 64-bit hash, and only
+those lists go to the vocabulary's shards. Ids are dealt in order of falling count. That makes them compress
+well, and makes a word's count a step function of its id, with at most the root of twice the tokens as steps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostermark.llm.arrays import Ragged, bounds_of, run_bounds, run_numbers, sort_hashes
-from rostermark.llm.exchange import Planes
-from rostermark.llm.runtime import Scratch, map_batches
+from rostermark.llm.arrays import Ragged, bounds_of, find, joined, mix, ranges, records, run_bounds, sort_hashes
+from rostermark.llm.exchange import INTEGERS, PARCELS, Exchange, Planes, in_chunks
+from rostermark.llm.runtime import Scratch, full_uri, map_batches, read_shard, write_table
 from rostermark.llm.words import split_words
 
-# The ids of any word outside the vocabulary and of the places before a text.
-UNKNOWN, START = 0, 1
+# The ids of any word outside the vocabulary, of the places before a text, and of the commonest word.
+UNKNOWN, START, _FIRST_WORD = 0, 1, 2
 # The end of a text is a token too, with this hash.
 END = 0
 
 _SLOTS = Planes(np.dtype("<u4"))
+_COUNTS = Planes(np.dtype([("word", "<i8"), ("count", "<i8")]))
+_IDS = Planes(np.dtype([("word", "<i8"), ("id", "<i8")]))
+_QUESTIONS = Planes(np.dtype([("word", "<i8"), ("block", "<i8"), ("slot", "<u4")]))
+_ANSWERS = Planes(np.dtype([("id", "<i8"), ("block", "<i8"), ("slot", "<u4")]))
+
 _DOCUMENTS = "block long, doc_ids array<long>, learn array<boolean>, lengths array<long>"
-_BLOCKS = f"{_DOCUMENTS}, words array<long>, counts array<long>, slots binary"
+_BLOCKS = f"{_DOCUMENTS}, words binary, slots binary"
 _ENCODED = f"{_DOCUMENTS}, n_known array<long>, log_counts array<double>, ids binary"
 
 
@@ -37,15 +45,22 @@ def _block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words = split_words(batch["text"]).hashes()
     hashes, order = sort_hashes(np.insert(words.values.view(np.int64), words.bounds[1:], END))
     runs, lengths, slots = run_bounds(hashes), words.lengths + 1, np.empty(len(hashes), _SLOTS.dtype)
-    listed, slots[order] = hashes[runs[:-1]], run_numbers(runs)
+    commonest_first = np.argsort(-np.minimum(np.diff(runs), 30_000).astype(np.int16), kind="stable")
+    slot_of = np.empty(len(commonest_first), _SLOTS.dtype)
+    slot_of[commonest_first] = np.arange(len(slot_of))
+    slots[order] = np.repeat(slot_of, np.diff(runs))
     learnt = np.repeat(batch["learn"].to_numpy(zero_copy_only=False), lengths)
-    counts = np.bincount(slots[learnt], minlength=len(listed))
-    lists = _one_row(doc_ids=batch["doc_id"], learn=batch["learn"], lengths=lengths, words=listed, counts=counts)
-    yield pa.record_batch({"block": batch["row"][:1]} | lists | {"slots": [_SLOTS.pack(slots)]})
+    counts = np.bincount(slots[learnt], minlength=len(slot_of))
+    listed = records(_COUNTS.dtype, word=hashes[runs[commonest_first]], count=counts)
+    yield pa.record_batch(
+        {"block": batch["row"][:1]}
+        | _one_row(doc_ids=batch["doc_id"], learn=batch["learn"], lengths=lengths)
+        | {"words": [_COUNTS.pack(listed)], "slots": [_SLOTS.pack(slots)]}
+    )
 
 
 def tokenise(documents: DataFrame, learn: Column) -> Scratch:
-    """Blocks of documents. A document's number is its ``block`` plus its place in it; ``counts`` obey ``learn``."""
+    """Blocks of documents. A document's number is its ``block`` plus its place in it; word counts obey ``learn``."""
     rows = documents.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
@@ -55,41 +70,134 @@ def tokenise(documents: DataFrame, learn: Column) -> Scratch:
     return Scratch(map_batches(rows, _block, _BLOCKS), "word-blocks")
 
 
-def count_words(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each ``word`` to learn from, with its ``id`` and ``count``. Ids are dealt by rank within a shard."""
-    listed = blocks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    totals = listed.where(F.col("count") > 0).groupBy("word").agg(F.sum("count").alias("count"))
-    shard = F.pmod(F.xxhash64("word"), F.lit(shards))
-    rank = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("count"), "word")).cast("long")
-    return totals.select("word", ((rank - 1) * shards + shard + START + 1).alias("id"), "count")
-
-
-def _encode_block(id_type: str, block: pa.Table, entries: pa.Table) -> pa.Table:
-    slots, firsts = _SLOTS.unpack(block["slots"][0].as_py()), bounds_of(block["lengths"][0].values.to_numpy())[:-1]
-    ids, log_counts = np.full(slots.max() + 1, UNKNOWN, id_type), np.zeros(slots.max() + 1)
-    known = entries["slot"].to_numpy()
-    ids[known], log_counts[known] = entries["id"].to_numpy(), np.log10(entries["count"].to_numpy() + 1)
-    tokens = ids.take(slots)
-    sums = _one_row(
-        n_known=np.add.reduceat(tokens != UNKNOWN, firsts, dtype=np.int64),
-        log_counts=np.add.reduceat(log_counts.take(slots), firsts),
-    )
-    documents = {name: block[name] for name in block.column_names if name != "slots"}
-    return pa.table(documents | sums | {"ids": [Planes(ids.dtype).pack(tokens)]})
-
-
-def encode(blocks: Scratch, vocabulary: DataFrame, id_type: str) -> DataFrame:
-    """The blocks, which are used up, with their token ``ids``.
-
-    Per document, ``n_known`` counts the tokens in the vocabulary and ``log_counts`` sums log10(count + 1).
-    """
-    listed = blocks.rows.select("block", F.posexplode("words").alias("slot", "word"))
-    entries = Scratch(listed.join(vocabulary.hint("shuffle_hash"), "word").drop("word"), "word-ids")
-    paired = blocks.rows.drop("words", "counts").groupBy("block").cogroup(entries.rows.groupBy("block"))
-    encoded = Scratch(paired.applyInArrow(lambda one, found: _encode_block(id_type, one, found), _ENCODED), "token-ids")
-    blocks.discard()
-    entries.discard()
-    return encoded.rows
+def _rank_shard(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A shard's words by falling count, and how ``many`` of them have each count."""
+    counted = np.empty(0, _COUNTS.dtype)
+    for chunk in in_chunks(parts):
+        counted = joined([counted, chunk])
+        words, order = sort_hashes(counted["word"])
+        firsts = run_bounds(words)[:-1]
+        counted = records(_COUNTS.dtype, word=words[firsts], count=np.add.reduceat(counted["count"][order], firsts))
+    counted = counted.take(np.argsort(-counted["count"], kind="stable"))
+    steps = run_bounds(counted["count"])
+    histogram = _one_row(counts=counted["count"][steps[:-1]], many=np.diff(steps))
+    yield pa.record_batch({"shard": [shard], "words": [INTEGERS.pack(counted["word"])]} | histogram)
+
+
+def _dictionaries(_: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """For each block, the id of the word in each of its slots."""
+    answers = joined(parts)
+    answers = answers.take(np.argsort(answers["block"], kind="stable"))
+    for first, beyond in pairwise(run_bounds(answers["block"])):
+        ids = np.empty(beyond - first, np.int64)
+        ids[answers["slot"][first:beyond]] = answers["id"][first:beyond]
+        yield pa.record_batch({"block": [answers["block"][first]], "dictionary": [INTEGERS.pack(ids)]})
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The table at ``uri`` of each word's id. ``many[i]`` consecutive ids have the count ``counts[i]``."""
+
+    uri: str
+    shards: int
+    counts: np.ndarray
+    many: np.ndarray
+
+    @classmethod
+    def build(cls, blocks: DataFrame, path: str, shards: int) -> Vocabulary:
+        """Count the words to learn from and store their ids."""
+        exchange = Exchange("words", _COUNTS, shards)
+
+        def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            listed = joined(map(_COUNTS.unpack, batch["words"].to_pylist()))
+            listed = listed[listed["count"] > 0]
+            yield exchange.send(listed, listed["word"])
+
+        parcels = map_batches(blocks.select("words"), send, PARCELS)
+        ranked = exchange.receive(
+            parcels, _rank_shard, "shard long, words binary, counts array<long>, many array<long>"
+        )
+        ranked = Scratch(ranked, "word-counts")
+        steps = ranked.rows.select("shard", F.inline(F.arrays_zip("counts", "many")))
+        histogram = steps.groupBy("counts").sum("many").toArrow().sort_by([("counts", "descending")])
+        vocabulary = cls(full_uri(blocks.sparkSession, path), shards, *(one.to_numpy() for one in histogram.columns))
+
+        before = F.sum("many").over(Window.partitionBy("counts").orderBy("shard")) - F.col("many")
+        places = F.sort_array(F.collect_list(F.struct("counts", "before")), asc=False)["before"].alias("before")
+        places = steps.withColumn("before", before).groupBy("shard").agg(places)
+        numbered = map_batches(ranked.rows.join(places, "shard"), vocabulary._number, "shard long, ids binary")
+        write_table(numbered, path, "shard")
+        ranked.discard()
+        return vocabulary
+
+    @property
+    def size(self) -> int:
+        return int(self.many.sum())
+
+    @property
+    def tokens(self) -> int:
+        return int(self.counts @ self.many)
+
+    @property
+    def id_type(self) -> str:
+        return "<u4" if _FIRST_WORD + self.size <= 1 << 32 else "<u8"
+
+    def ids_from(self, count: int) -> np.ndarray:
+        """The ids of the words with at least this count."""
+        return _FIRST_WORD + np.arange(self.many[self.counts >= count].sum())
+
+    def steps_of(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each word's count in ``counts``, and -1 for the unknown word."""
+        return np.searchsorted((_FIRST_WORD + bounds_of(self.many)).astype(ids.dtype), ids, "right") - 1
+
+    def encode(self, blocks: Scratch) -> DataFrame:
+        """The blocks, which are used up, with their token ``ids``.
+
+        Per document, ``n_known`` counts the tokens in the vocabulary and ``log_counts`` sums log10(count + 1).
+        """
+        questions = Exchange("words", _QUESTIONS, self.shards, lanes=1)
+        answers = Exchange("ids", _ANSWERS, blocks.rows.count() // 4 + 1)
+
+        def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            lists = [_COUNTS.unpack(words)["word"] for words in batch["words"].to_pylist()]
+            sizes = np.array([len(words) for words in lists])
+            words, holders = np.concatenate(lists), np.repeat(batch["block"].to_numpy(), sizes)
+            yield questions.send(records(_QUESTIONS.dtype, word=words, block=holders, slot=ranges(0, sizes)), words)
+
+        def answer(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            known = _IDS.unpack(read_shard(self.uri, shard).get("ids"))
+            for chunk in in_chunks(parts):
+                (words, order), ids = sort_hashes(chunk["word"]), np.full(len(chunk), UNKNOWN)
+                places, found = find(words, known["word"])
+                ids[order[found]] = known["id"][places[found]]
+                replies = records(_ANSWERS.dtype, id=ids, block=chunk["block"], slot=chunk["slot"])
+                yield answers.send(replies, mix(chunk["block"]))
+
+        parcels = questions.receive(map_batches(blocks.rows.select("block", "words"), ask, PARCELS), answer, PARCELS)
+        dictionaries = answers.receive(parcels, _dictionaries, "block long, dictionary binary")
+        paired = blocks.rows.drop("words").join(dictionaries, "block")
+        encoded = Scratch(map_batches(paired, self._translate, _ENCODED), "token-ids")
+        blocks.discard()
+        return encoded.rows
+
+    def _number(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row in batch.to_pylist():
+            firsts = _FIRST_WORD + bounds_of(self.many)[np.searchsorted(-self.counts, np.negative(row["counts"]))]
+            words, order = sort_hashes(INTEGERS.unpack(row["words"]))
+            entries = records(_IDS.dtype, word=words, id=ranges(firsts + row["before"], row["many"])[order])
+            yield pa.record_batch({"shard": [row["shard"]], "ids": [_IDS.pack(entries)]})
+
+    def _translate(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for row in range(len(batch))):
+            slots, ids = _SLOTS.unpack(block["slots"][0].as_py()), INTEGERS.unpack(block["dictionary"][0].as_py())
+            tokens, firsts = ids.astype(self.id_type).take(slots), bounds_of(block["lengths"].flatten().to_numpy())[:-1]
+            log_counts = np.log10(np.append(self.counts, 0) + 1)[self.steps_of(ids)]
+            sums = _one_row(
+                n_known=np.add.reduceat(tokens != UNKNOWN, firsts, dtype=np.int64),
+                log_counts=np.add.reduceat(log_counts.take(slots), firsts),
+            )
+            documents = {name: block[name] for name in ("block", "doc_ids", "learn", "lengths")}
+            yield pa.record_batch(documents | sums | {"ids": [Planes(tokens.dtype).pack(tokens)]})
 
 
 def ngrams(encoded: pa.RecordBatch, order: int, id_type: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

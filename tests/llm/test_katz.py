@@ -3,17 +3,16 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import permutations
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rostermark.llm.katz import KatzModel, train_and_score
-from rostermark.llm.katz_tables import Shard, good_turing
+from rostermark.llm.katz_tables import Shard, good_turing, unigram_probabilities
 from rostermark.llm.queries import language_model_scores
 from rostermark.llm.vocabulary import START, UNKNOWN
-from rostermark.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, frame, prose, words_of, write_corpus
 from tests.support import by_key, rows
 
@@ -82,17 +81,17 @@ def test_the_stored_model_scores_other_documents(spark, trained):
 
 def test_every_stored_distribution_sums_to_one(trained):
     model = trained[-1]
-    ids = by_key(model.vocabulary, "word", "id")
-    of, the, er, on = map(ids.get, split_words(pa.array(["of the er on"])).hashes().values.view(np.int64))
-    assert len(model.levels[1].split_contexts) > 1 and len(model.levels[2].split_contexts) > 1
-    for context in [(START, START), (of, the), (er, on), (UNKNOWN, er)]:
-        grams = np.array([(*context, word) for word in [UNKNOWN, *ids.values()]])
+    assert all(len(level.split_contexts) > 1 for level in model.levels)
+    ids = model.vocabulary.ids_from(1)
+    for context in [(START, START), *permutations(ids[:4], 2), (ids[30], ids[9]), (UNKNOWN, ids[-1])]:
+        grams = np.array([(*context, word) for word in [UNKNOWN, *ids]])
         probabilities, settled = np.ones(len(grams)), np.zeros(len(grams), bool)
         for level in reversed(model.levels):
             for shard in range(level.shards):
                 here = ~settled & (level.shard_of(grams) == shard)
                 settled[here], factors = Shard(level, shard).look_up(grams[here, -level.order :])
                 probabilities[here] *= factors
+        probabilities[~settled] *= unigram_probabilities(model.vocabulary, grams[~settled, -1])
         assert probabilities.sum() == pytest.approx(1, abs=1e-12)
 
 
