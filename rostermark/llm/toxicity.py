@@ -191,7 +191,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     That bound also limits the size of the model and all that is collected or broadcast. ``labels`` has
     ``doc_id`` and ``toxic``; a row with a null, or a value other than 0 and 1, is ignored, and a document
     labelled both ways is toxic. Of several texts with one id the smallest is learnt from. Other columns are
-    ignored. If no expression leans toxic, as when a table is empty, every text scores 0.
+    ignored. If nothing tells the classes apart, as when a table is empty, every text scores 0.
     """
     examples = _examples(documents, labels, sample_rows)
     lexicon = _lexicon(examples)
@@ -207,4 +207,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     ratio = batch_function(lambda rows: pa.array(model.log_ratios(*rows.flatten())), "double")
     judged = examples.select(ratio(F.struct("text", "toxic")).alias("ratio"), "toxic").toArrow()
     ratios, is_toxic = judged["ratio"].to_numpy(), judged["toxic"].to_numpy() == 1
-    return replace(model, cut=_best_cut(ratios, is_toxic), scale=float(np.abs(ratios[is_toxic]).mean()))
+    cut = _best_cut(ratios, is_toxic)
+    # The scale gives a typical ordinary text a score of about 0.02.
+    return model if math.isinf(cut) else replace(model, cut=cut, scale=(cut - min(np.median(ratios[~is_toxic]), 0)) / 2)
