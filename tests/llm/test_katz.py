@@ -35,7 +35,8 @@ def brute_force(texts, order):
     def distribution(context):
         counts = followers[context]
         kept = {word: count * shares[len(context)][min(count, 6)] for word, count in counts.items()}
-        seen = {word: count / (counts.total() + (kept == counts)) for word, count in kept.items()}
+        total = counts.total() + (kept == counts)
+        seen = {word: count / total for word, count in kept.items()}
         lower = sum(probability((*context[1:], word)) for word in seen) if context else 0
         return seen, (1 - sum(seen.values())) / (1 - lower)
 
