@@ -81,6 +81,38 @@ class HotKeys:
         return positions_in((keys >> 32 << 32 | (keys & 0xFFFFFFFF) % self.shards).view(np.int64), self.slots) >= 0
 
 
+def _counts_at_one_place(keys: np.ndarray) -> np.ndarray:
+    """Each key's count at one of its places, and zero at the others."""
+    ordered, order = sort_hashes(keys)
+    runs, counts = run_bounds(ordered), np.zeros(len(keys), np.int32)
+    counts[order[runs[:-1]]] = np.diff(runs)
+    return counts
+
+
+def _sightings(batch: pa.RecordBatch, keys: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """A record of the high half of each distinct key, and the low halves, which choose the shards."""
+    counts = _counts_at_one_place(keys.values)
+    ordinals = np.where(counts == 1, ranges(0, keys.lengths).astype(np.int32), -counts)[counts > 0]
+    sent = keys.keep(counts > 0)
+    seen = records(_SIGHTING, key=sent.values >> 32, ordinal=ordinals)
+    for name in DOCUMENT_KEY:
+        seen[name] = np.repeat(batch[name].to_numpy(), sent.lengths)
+    return seen, sent.values.astype(np.uint32)
+
+
+def _lone_and_frequent(seen: np.ndarray, hot_from: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of all sightings in a shard, the occurrences of the keys seen once, and the keys seen ``hot_from`` times."""
+    order = seen["key"].astype(np.int64) << 32 | np.arange(len(seen))
+    order.sort()
+    firsts, order = run_bounds(order >> 32)[:-1], order.astype(np.int32)
+    counts = np.add.reduceat(np.maximum(-seen["ordinal"], 1)[order], firsts, dtype=np.int64)
+    alone, frequent = np.sort(order[firsts[counts == 1]]), order[firsts[counts >= hot_from]]
+    occurrences = np.empty(len(alone), _OCCURRENCE)
+    for name in _OCCURRENCE.names:
+        occurrences[name] = seen[name][alone]
+    return occurrences, seen["key"][frequent].astype(np.int64)
+
+
 def take_census(
     corpus: Corpus, keys_of: Callable[[pa.Array], Ragged], expected_keys: int, hot_from: int = _LAST_ID
 ) -> tuple[DataFrame, HotKeys]:
@@ -94,26 +126,12 @@ def take_census(
     lone, hot = Exchange("lone", Planes(_OCCURRENCE), shards), Exchange("hot", INTEGERS, 1)
 
     def report(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys = keys_of(batch["text"])
-        ordered, order = sort_hashes(keys.values)
-        runs = run_bounds(ordered)
-        counts = np.zeros(len(order), np.int32)
-        counts[order[runs[:-1]]] = np.diff(runs)
-        sent = np.flatnonzero(counts)
-        values, owners = keys.values[sent], keys.owners[sent]
-        ordinals = np.where(counts[sent] == 1, sent - keys.bounds[owners], -counts[sent])
-        holders = {name: batch[name].to_numpy()[owners] for name in DOCUMENT_KEY}
-        yield sightings.send(records(_SIGHTING, key=values >> 32, ordinal=ordinals, **holders), values & 0xFFFFFFFF)
+        yield sightings.send(*_sightings(batch, keys_of(batch["text"])))
 
     def tally(shard: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        seen = joined(parts)
-        ordered = np.sort(seen["key"].astype(np.int64) << 32 | np.arange(len(seen)))
-        firsts, order = run_bounds(ordered >> 32)[:-1], ordered & 0xFFFFFFFF
-        counts = np.add.reduceat(np.maximum(-seen["ordinal"], 1)[order], firsts, dtype=np.int64)
-        alone = seen.take(np.sort(order[firsts[counts == 1]]))
-        yield lone.send(alone[list(_OCCURRENCE.names)].astype(_OCCURRENCE), document_hashes(alone))
-        slots = ordered[firsts[counts >= hot_from]] >> 32 << 32 | shard
-        yield hot.send(slots, slots)
+        alone, frequent = _lone_and_frequent(joined(parts), hot_from)
+        yield lone.send(alone, document_hashes(alone))
+        yield hot.send(frequent << 32 | shard, frequent)
 
     def bitmaps(_: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         alone, runs = by_document(joined(parts))
@@ -135,8 +153,7 @@ def take_census(
 
 def is_lone(keys: Ragged, bitmaps: pa.Array) -> np.ndarray:
     """For the keys of a batch of texts, whether each occurs nowhere else."""
-    stored = Ragged.of_bytes(bitmaps)
-    known = np.minimum(8 * stored.lengths, keys.lengths)
-    flags = np.zeros(len(keys.values), bool)
-    flags[ranges(keys.bounds[:-1], known)] = np.unpackbits(stored.values)[ranges(8 * stored.bounds[:-1], known)]
-    return flags
+    stored, flags = Ragged.of_bytes(bitmaps), Ragged(np.zeros(len(keys.values), bool), keys.bounds)
+    for row in np.flatnonzero(stored.lengths):
+        flags[row][:] = np.unpackbits(stored[row], count=len(flags[row]))
+    return flags.values

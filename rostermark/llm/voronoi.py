@@ -38,8 +38,8 @@ class Sets:
         sides = self.shared.take(rows), self.shared.take(columns)
         universe = max(side.values.max(initial=0) for side in sides) + 1
         in_both = np.logical_and(*(np.bincount(side.values, minlength=universe) for side in sides))
-        numbers, count = np.where(in_both, np.cumsum(in_both) - 1, -1), int(in_both.sum())
-        entries = [(side.owners, numbers[side.values]) for side in sides]
+        numbers, count = np.where(in_both, np.cumsum(in_both, dtype=np.int32) - 1, -1), int(in_both.sum())
+        entries = [(side.owners.astype(np.int32), numbers[side.values]) for side in sides]
         common = np.zeros((len(rows), len(columns)), np.int64)
         for first in range(0, count, _ELEMENTS_AT_ONCE):
             width = min(_ELEMENTS_AT_ONCE, count - first)

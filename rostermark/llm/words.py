@@ -10,6 +10,9 @@ import pyarrow as pa
 
 from rostermark.llm.arrays import Ragged, bounds_of, eight_bytes_at, mix, ranges
 
+# The working arrays take over ten times the bytes of the text.
+_SHINGLED_AT_ONCE = 512 * 1024
+
 
 def _byte_class(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
@@ -64,6 +67,13 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
     A text of fewer words has them all as one shingle, and a text without words has none.
     """
+    step = len(texts) * _SHINGLED_AT_ONCE // max(texts.nbytes, 1) + 1
+    parts = [_shingle_sets(texts[first : first + step], width) for first in range(0, max(len(texts), 1), step)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Ragged(np.concatenate([part.values for part in parts]), bounds_of(lengths))
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
     words = split_words(texts).hashes()
     ending_here = np.zeros(len(words.values), np.uint64)
     for steps in range(width):

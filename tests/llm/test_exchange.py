@@ -3,10 +3,11 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from rostermark.llm.census import Corpus, is_lone, take_census
 from rostermark.llm.exchange import INTEGERS, PARCELS, Exchange, Planes
 from rostermark.llm.runtime import BATCH_BYTES, Scratch, map_batches
 from rostermark.llm.words import ALPHANUMERIC, shingle_sets, split_words
-from tests.llm.corpora import ODD_TEXTS, words_of
+from tests.llm.corpora import ODD_TEXTS, frame, words_of
 
 
 def delivered(spark, exchange, key_of):
@@ -75,3 +76,14 @@ def test_short_texts_are_one_shingle_and_repeats_count_once():
     sets = shingle_sets(pa.array([None, " ", "a", "A  b", "a b", "b a", "a b c", "a b a b a b a"]), 3)
     assert list(sets.lengths) == [0, 0, 1, 1, 1, 1, 1, 2]
     assert sets[3] == sets[4] != sets[5]
+
+
+def test_a_census_tells_lone_keys_and_hot_ones(spark):
+    def keys_of(texts):
+        return split_words(texts).hashes()
+
+    documents = [(n, f"hot own{n} pair{n // 2} twice{n} twice{n} " + "hot " * 9) for n in range(6)] + [(0, "other")]
+    marked, hot = take_census(Corpus.of(frame(spark, documents)), keys_of, expected_keys=4_000_000, hot_from=60)
+    texts, bitmaps = (column.combine_chunks() for column in marked.orderBy("text").select("text", "lone").toArrow())
+    assert np.flatnonzero(is_lone(keys_of(texts), bitmaps)).tolist() == [1, 15, 29, 43, 57, 71, 84]
+    assert hot.among(keys_of(pa.array(["hot pair0 own0 unseen"])).values).tolist() == [True, False, False, False]
