@@ -7,18 +7,21 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermark.llm.arrays import Ragged, merge_spans, positions_in, ranges
-from rostermark.llm.runtime import Scratch, batch_function
+from rostermark.llm.runtime import batch_function, scratch_folder, write_table
 from rostermark.llm.words import ALPHANUMERIC, split_words
 from rostermark.llm.wu_manber import WuManber
+from rostermark.operators.joins import join_summary
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 * 1024 * 1024
 
 _OVERLAP = "struct<n_words: long, n_hit: long, starts: array<long>, ends: array<long>, item_ids: array<string>>"
+_HITS = "digest binary, starts array<long>, ends array<long>, item_ids array<string>"
+_HIT_LISTS = ("starts", "ends", "item_ids")
 
 
 class _ItemBlock:
@@ -88,14 +91,34 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[
     yield block
 
 
-def _search(spark: SparkSession, block: _ItemBlock, before: Column) -> Column:
-    shared = spark.sparkContext.broadcast(block)
+def _search(rows: DataFrame, block: _ItemBlock) -> DataFrame:
+    """Add what is ``found`` of a block in each ``row``'s text, its spans joined with those from ``before``."""
+    shared = rows.sparkSession.sparkContext.broadcast(block)
 
-    def search(rows: pa.Array) -> pa.Array:
-        texts, starts, ends = rows.flatten()
+    def search(fields: pa.Array) -> pa.Array:
+        texts, starts, ends = fields.flatten()
         return shared.value.search(texts, Ragged.of_lists(starts), Ragged.of_lists(ends))
 
-    return batch_function(search, _OVERLAP)(F.struct("text", before["starts"], before["ends"]))
+    fields = F.struct("row.text", "before.starts", "before.ends")
+    return rows.withColumn("found", batch_function(search, _OVERLAP)(fields))
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", F.unhex(F.sha2("row.text", 256)))
+
+
+def _store_hits(searched: DataFrame, folder: str) -> None:
+    """Append one narrow row for each distinct text in which anything was found."""
+    hits = _with_digest(searched.where(F.col("found.n_hit") > 0))
+    write_table(hits.select("digest", *(f"found.{name}" for name in _HIT_LISTS)).distinct(), folder)
+
+
+def _with_stored_hits(rows: DataFrame, folder: str) -> DataFrame:
+    """Set ``before`` to all that is stored for each row's text, which is at most one entry per block."""
+    stored = rows.sparkSession.read.schema(_HITS).parquet(folder)
+    before = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _HIT_LISTS))
+    hits = stored.groupBy("digest").agg(before.alias("before"))
+    return join_summary(_with_digest(rows.select("row")), hits, ["digest"])
 
 
 def with_benchmark_overlap(
@@ -115,19 +138,18 @@ def with_benchmark_overlap(
     Rows are judged one by one, so repeated rows and null ids are kept. A null or empty text has no words. An
     item without words matches nothing, and one without an id marks words but is not listed.
 
-    The benchmark is broadcast ``block_bytes`` at a time. Each block takes one pass and none a shuffle.
+    The benchmark is broadcast ``block_bytes`` at a time, and each block takes one pass over the texts. A
+    single block shuffles nothing. With more, all passes but the last store only their hits, which one join
+    brings back to the rows, so the corpus is never rewritten.
     """
-    spark = documents.sparkSession
-    result, stored = documents.withColumn(output, F.lit(None).cast(_OVERLAP)), None
-    for number, items in enumerate(_item_blocks(benchmark, block_bytes)):
-        if number:
-            earlier, stored = stored, Scratch(result, "overlap")
-            result = stored.rows
-            if earlier:
-                earlier.discard()
-        found = _search(spark, _ItemBlock(items, window), F.col(output))
-        searched = result.select(F.struct("*").alias("row"), found.alias("found"))
-        item_ids = F.array_union("found.item_ids", F.coalesce(F.col("row")[output]["item_ids"], F.array()))
-        merged = F.col("found").withField("item_ids", F.sort_array(F.array_compact(item_ids)))
-        result = searched.select(F.col("row").withField(output, merged).alias("row")).select("row.*")
-    return result
+    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_OVERLAP).alias("before"))
+    blocks = (_ItemBlock(items, window) for items in _item_blocks(benchmark, block_bytes))
+    block, folder = next(blocks), None
+    for following in blocks:
+        folder = folder or scratch_folder(documents.sparkSession, "benchmark-hits")
+        _store_hits(_search(rows, block), folder)
+        block = following
+    searched = _search(_with_stored_hits(rows, folder) if folder else rows, block)
+    item_ids = F.array_union("found.item_ids", F.coalesce("before.item_ids", F.array()))
+    overlap = F.col("found").withField("item_ids", F.sort_array(F.array_compact(item_ids)))
+    return searched.select(F.col("row").withField(output, overlap).alias("row")).select("row.*")

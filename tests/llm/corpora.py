@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own columns.
-CLASHING = "blob_id block content count found ids lone overlap row score secrets shingles size spans tag tokens toxic"
+CLASHING = (
+    "before blob_id block content count digest found ids lone overlap row score secrets shingles size spans tag "
+    "tokens toxic"
+)
 
 ODD_TEXTS = [
     None,

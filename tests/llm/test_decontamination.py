@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rostermark.llm import decontamination
 from rostermark.llm.decontamination import with_benchmark_overlap
 from rostermark.llm.queries import benchmark_contamination
 from rostermark.llm.wu_manber import WuManber
@@ -69,6 +70,18 @@ def test_overlap_matches_brute_force_in_one_block_or_many(spark, block_bytes):
         assert n_hit == len(hit) == len(set(hit))
 
 
+def test_earlier_blocks_store_one_row_per_distinct_text_with_a_hit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decontamination, "scratch_folder", lambda *_: str(tmp_path))
+    items = spark.createDataFrame(benchmark([(1, "red green"), (2, "green blue"), (3, "blue pink")]))
+    documents = [(n, "a red green blue pink one") for n in range(20)] + [(20, "clean text"), (21, None)]
+    searched = with_benchmark_overlap(frame(spark, documents), items, block_bytes=1)
+    found = {row.doc_id: tuple(row.overlap) for row in searched.collect()}
+    quoted = dict.fromkeys(range(20), (6, 4, [1], [5], ["1", "2", "3"]))
+    assert found == quoted | {20: (2, 0, [], [], []), 21: (0, 0, [], [], [])}
+    stored = spark.read.parquet(str(tmp_path))
+    assert stored.count() == 2 and "text" not in stored.columns
+
+
 def test_ten_words_contaminate_and_nine_do_not(spark, tmp_path):
     item, filler = "one two three four five six seven eight nine ten eleven", prose(random.Random(1), 60_000)
     documents = [(1, f"{filler} {item}"), (2, item.removesuffix(" ten eleven")), (3, None)]
