@@ -16,9 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostermark.functions.columns import ColumnOrName, as_column
-from rostermark.llm.runtime import unused_name, write_table
+from rostermark.llm.runtime import Scratch, unused_name, write_table
 from rostermark.sources.filesystem import exists
 
+# At 32 bytes each, these ids come to 16 MB.
+BROADCAST_BLOBS = 500_000
+
 _LEDGER = "blob_id binary, rule_version string, spans array<struct<start: long, end: long>>"
 _SPANS = "array<struct<kind: string, start: long, end: long, covered_to: long>>"
 
@@ -107,17 +110,35 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> None:
+def _unseen(blobs: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each distinct blob for which the ledger lacks a rule version, with those ``pending``."""
+    wanted = [rule.version for rule in rules]
+    current = entries.where(F.col("rule_version").isin(wanted))
+    seen = current.groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
+    pending = F.array_except(F.lit(wanted), F.coalesce("seen", F.array()))
+    compared = blobs.dropDuplicates(["blob_id"]).join(seen, "blob_id", "left")
+    return compared.withColumn("pending", pending).where(F.size("pending") > 0)
+
+
+def update_ledger(
+    versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES, broadcast_blobs: int = BROADCAST_BLOBS
+) -> None:
     """Scan the pairs of a distinct ``text`` and a rule version that the ledger lacks, and add them to it.
 
-    Copies collapse within each task before the shuffle. After a failed run, the next does what is left.
+    A ledger with entries is first compared by content address alone. If at most ``broadcast_blobs`` need a
+    scan, only their texts are shuffled, and if none does, nothing is written. Copies collapse within each task
+    before the shuffle. After a failed run, the next does what is left.
     """
     entries = read_ledger(versions.sparkSession, ledger)
-    seen = entries.groupBy("blob_id").agg(F.collect_set("rule_version").alias("seen"))
-    blobs = versions.select(blob_id("text").alias("blob_id"), "text").dropDuplicates(["blob_id"])
-    pending = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
-    unseen = blobs.join(seen, "blob_id", "left").withColumn("pending", pending).where(F.size("pending") > 0)
-    write_table(_scan(unseen, rules), ledger)
+    blobs = versions.select(blob_id("text").alias("blob_id"), "text")
+    if not entries.isEmpty():
+        due = Scratch(_unseen(blobs.select("blob_id"), entries, rules).select("blob_id"), "due-blobs").rows
+        n_due = due.count()
+        if not n_due:
+            return
+        if n_due <= broadcast_blobs:
+            blobs = blobs.join(F.broadcast(due), "blob_id", "left_semi")
+    write_table(_scan(_unseen(blobs, entries, rules), rules), ledger)
 
 
 def _findings(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:

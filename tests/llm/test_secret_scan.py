@@ -3,10 +3,11 @@ import re
 from collections import Counter
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from rostermark.llm.queries import secret_findings
-from rostermark.llm.secret_scan import RULES, Rule, blob_id, read_ledger, redact, with_secrets
+from rostermark.llm.secret_scan import RULES, Rule, blob_id, read_ledger, redact, update_ledger, with_secrets
 from tests.llm.corpora import ODD_TEXTS, bag, frame, sha256, write_corpus
 
 # Every credential in this file is made up for the tests.
@@ -59,6 +60,37 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     assert read_ledger(spark, ledger).count() == 3 * 2 + 3 + 2
 
 
+@pytest.mark.parametrize("broadcast_blobs", [0, 10])
+def test_a_later_run_adds_the_same_entries_whether_or_not_the_new_blobs_are_few(spark, tmp_path, broadcast_blobs):
+    ledger, rules, history = str(tmp_path / "ledger"), [Rule("digits", "[0-9]+")], [(1, "a 1"), (2, None)]
+    update_ledger(frame(spark, history), ledger, rules, broadcast_blobs)
+    history += [(3, "bb 22"), (4, "bb 22"), (5, "")]
+    update_ledger(frame(spark, history), ledger, rules, broadcast_blobs)
+    entries = sorted((row.blob_id.hex(), list(map(tuple, row.spans))) for row in read_ledger(spark, ledger).collect())
+    assert entries == sorted([(sha256("a 1"), [(2, 3)]), (sha256(""), []), (sha256("bb 22"), [(3, 5)])])
+
+    files = set((tmp_path / "ledger").iterdir())
+    update_ledger(frame(spark, history), ledger, rules, broadcast_blobs)
+    assert set((tmp_path / "ledger").iterdir()) == files
+
+
+def test_a_later_run_does_not_shuffle_the_texts_it_has_seen(spark, tmp_path):
+    def shuffled_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    generator, ledger = random.Random(1), str(tmp_path / "ledger")
+    history = [(n, "".join(generator.choices("ghijklmnopqrstuvwxyz ", k=20_000))) for n in range(100)]
+    versions = spark.read.parquet(f"{write_corpus(tmp_path, history)}/documents.parquet")
+    start = shuffled_so_far()
+    update_ledger(versions.where("doc_id > 0"), ledger)
+    between = shuffled_so_far()
+    update_ledger(versions, ledger)
+    assert 0 < shuffled_so_far() - between < (between - start) / 10
+    assert read_ledger(spark, ledger).count() == len(history) * len(RULES)
+
+
 def test_the_ledger_is_believed_and_an_entry_written_twice_counts_once(spark, tmp_path):
     rule = Rule("digits", "[0-9]+")
     spans = F.expr("array(named_struct('start', 0L, 'end', 2L))")
