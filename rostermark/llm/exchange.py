@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostermark.llm.arrays import bounds_of, joined
-from rostermark.llm.runtime import prepare
+from rostermark.llm.runtime import at_least_tasks, prepare
 
 PARCELS = "channel string, stop long, lane long, checksum long, content binary, addresses binary"
 SHARD_RECORDS = 1_500_000
+# Packed, so many shards are about as large as a split of the input.
+TASK_SHARDS = 16
 
 _PARCEL_FIELDS = pa.schema(
     {"channel": pa.string()}
@@ -142,12 +144,21 @@ class Exchange:
     def receive(
         self, parcels: DataFrame, handle: Callable[[int, Iterator[np.ndarray]], Iterator[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """All that ``handle`` yields when given a shard's number and the records of each of its parcels."""
+        """All that ``handle`` yields when given a shard's number and the records of each of its parcels.
+
+        There is a task for every :data:`TASK_SHARDS` shards, or more if the session asks for more partitions,
+        so a larger corpus makes more tasks and not longer ones.
+        """
+
+        def deliver(shard: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+            return handle(shard, (self.codec.unpack(row[1]) for row in rows))
+
         parcels, span = parcels.where(F.col("channel") == self.channel), self._first_span
+        min_tasks = -(-self.shards * (self.lanes or 1) // TASK_SHARDS)
         while span > 1:
             span //= self.fan_out
-            parcels = _by_stop(parcels, partial(self._forward, span), PARCELS)
-        return _by_stop(parcels, lambda stop, rows: handle(stop, (self.codec.unpack(row[1]) for row in rows)), schema)
+            parcels = _by_stop(parcels, min_tasks, partial(self._forward, span), PARCELS)
+        return _by_stop(parcels, min_tasks, deliver, schema)
 
     def _forward(self, span: int, _: int, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         opened = ((self.codec.unpack(content), INTEGERS.unpack(addresses)) for _, content, addresses in rows)
@@ -172,7 +183,7 @@ class Exchange:
         return pa.RecordBatch.from_pylist([dict(zip(_PARCEL_FIELDS.names, row)) for row in rows], _PARCEL_FIELDS)
 
 
-def _by_stop(parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
+def _by_stop(parcels: DataFrame, min_tasks: int, handle: Callable, schema: str) -> DataFrame:
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for row in zip(*batch.columns):
@@ -183,6 +194,7 @@ def _by_stop(parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
             yield from handle(stop, rows)
 
     prepare(parcels.sparkSession)
+    dealt = parcels.repartition(*at_least_tasks(parcels.sparkSession, min_tasks), "stop", "lane")
     # The checksum fixes the order of arrival, so a task that has to run again sends the same parcels.
-    ordered = parcels.repartition("stop", "lane").sortWithinPartitions("stop", "checksum", "content", "addresses")
+    ordered = dealt.sortWithinPartitions("stop", "checksum", "content", "addresses")
     return ordered.select("stop", "content", "addresses").mapInArrow(run, schema)

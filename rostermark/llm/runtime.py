@@ -68,6 +68,11 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (result for batch in batches for result in function(batch)), schema)
 
 
+def at_least_tasks(spark: SparkSession, tasks: int) -> tuple[int, ...]:
+    """The count to give ``repartition``: none if the session's suffices, so that Spark may merge small partitions."""
+    return (tasks,) if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else ()
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add rows to a Parquet table and then free the shuffle files that computed them."""
     settings = rows.sparkSession.conf

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 
 from rostermark.llm.census import Corpus, is_lone, take_census
-from rostermark.llm.exchange import INTEGERS, PARCELS, Exchange, Planes
+from rostermark.llm.exchange import INTEGERS, PARCELS, TASK_SHARDS, Exchange, Planes
 from rostermark.llm.runtime import BATCH_BYTES, Scratch, map_batches
 from rostermark.llm.words import ALPHANUMERIC, shingle_sets, split_words
 from tests.llm.corpora import ODD_TEXTS, frame, words_of
@@ -87,3 +87,18 @@ def test_a_census_tells_lone_keys_and_hot_ones(spark):
     texts, bitmaps = (column.combine_chunks() for column in marked.orderBy("text").select("text", "lone").toArrow())
     assert np.flatnonzero(is_lone(keys_of(texts), bitmaps)).tolist() == [1, 15, 29, 43, 57, 71, 84]
     assert hot.among(keys_of(pa.array(["hot pair0 own0 unseen"])).values).tolist() == [True, False, False, False]
+
+
+def test_many_shards_get_more_tasks_than_the_session_asks_for(spark):
+    exchange = Exchange("numbers", INTEGERS, 20 * TASK_SHARDS)
+
+    def send(batch):
+        yield exchange.send(batch["id"].to_numpy(), batch["id"].to_numpy())
+
+    def count(shard, parts):
+        yield pa.record_batch({"shard": [shard], "records": [sum(map(len, parts))]})
+
+    parcels = map_batches(spark.range(3 * exchange.shards), send, PARCELS)
+    counted = exchange.receive(parcels, count, "shard long, records long").selectExpr("*", "spark_partition_id()")
+    shards, sizes, tasks = zip(*sorted(counted.collect()))
+    assert (shards, set(sizes), len(set(tasks))) == (tuple(range(exchange.shards)), {3}, 20)
