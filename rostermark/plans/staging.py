@@ -20,7 +20,7 @@ STAGED_INPUTS = ("employees", "job_postings", "salary_benchmarks", "vacancy_benc
 
 def staging_sources(inputs: Inputs) -> dict[str, DataFrame]:
     """The inputs under their staging names. A missing one fails here, before anything is replaced."""
-    return {f"stg_{name}": inputs.spread(name) for name in STAGED_INPUTS}
+    return {f"stg_{name}": inputs.read(name) for name in STAGED_INPUTS}
 
 
 def staging_views(staged: Tables) -> dict[str, DataFrame]:
