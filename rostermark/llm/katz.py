@@ -45,7 +45,7 @@ from rostermark.sources.filesystem import exists
 
 # The count from which a context is split rises with the corpus so that at most this many are, per order.
 _MAX_SPLIT_CONTEXTS = 1 << 20
-_LOOKED_UP_AT_ONCE = 400_000
+_LOOKED_UP_AT_ONCE = 200_000
 
 _COUNT, _LOWER, _ROW = ("count", "<i8"), ("lower", "<f8"), ("row", "<i8")
 _TERM = np.dtype([_ROW, ("log10", "<f8")])

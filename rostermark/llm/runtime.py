@@ -126,6 +126,8 @@ def read_shard(uri: str, shard: int) -> dict:
     if table.type == pyarrow.fs.FileType.Directory and partition.type == pyarrow.fs.FileType.NotFound:
         return {}
     [row] = pq.read_table(partition.path, filesystem=filesystem, use_threads=False).to_pylist()
+    # Arrow would keep the file's buffers for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     return row
 
 
