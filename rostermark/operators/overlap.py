@@ -4,19 +4,20 @@ Members are rows of ``group``, a unique text ``id``, ``seeker`` and ``items``, a
 of the seeker's ``id``, a ``partner_id`` and the number of items ``shared``.
 
 A group's seekers and partners are each dealt into blocks of about ``block_items``, and a task takes one *tile*,
-a block of either side. It finds all overlaps as a matrix product and reports only each member's best, so pairs
-are never listed and no task grows with a group. The size of the blocks has no effect on any result.
+a block of either side. It reports only the pairs it picks, so possible pairs are never listed and no task grows
+with a group. The size of the blocks has no effect on any result.
 """
 
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from rostermark.functions.numbers import or_zero
 from rostermark.operators import overlap_kernels
 from rostermark.operators.joins import join_summary, stack
-from rostermark.operators.overlap_kernels import closest_in_tile, favourites_in_tile
+from rostermark.operators.overlap_kernels import closest_in_tile, pair_in_tile
 from rostermark.operators.ranking import top_per_group
 from rostermark.sources.scratch import materialise
 
@@ -24,9 +25,16 @@ from rostermark.sources.scratch import materialise
 cloudpickle.register_pickle_by_value(overlap_kernels)
 
 BLOCK_ITEMS = 200_000
+# Pairing holds bitmaps of a tile's partners and no matrix of its pairs, so it has room for larger blocks.
+PAIRING_BLOCK_ITEMS = 10_000_000
 
-# A member counts as this many items besides its own, which limits a block to some thousands of members.
+# A member counts as this many items besides its own, which also limits the members of a block.
 _MEMBER_WEIGHT = 100
+_COHORT_MEMBERS = 50_000
+_LOTS = 2**31
+# More items than an array can hold.
+_ANY_NUMBER = 2**31
+_TILE = ["group", "row", "column"]
 _PAIR = ["id", "partner_id", "shared"]
 _PAIRS = "id string, partner_id string, shared int"
 
@@ -45,25 +53,86 @@ def closest_partners(members: DataFrame, count: int, block_items: int = BLOCK_IT
     return join_summary(members.where("seeker"), best, alike, "inner").select(*_PAIR, "rank")
 
 
-def stable_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def stable_pairs(members: DataFrame, block_items: int = PAIRING_BLOCK_ITEMS) -> DataFrame:
     """One-to-one pairs such that no seeker and partner share more with each other than with their own.
 
-    Possible pairs rank by the items shared and then by a lot drawn from the two ids. The result is what one
-    gets by going down that ranking and taking every pair whose members are both still free. Two who are each
-    other's favourite are such a pair, so each pass takes all of those at once. The lots make that a good share
-    of everyone left, where ranking ties by id would let all equal seekers wait for the same partner.
+    Members with equal sets are compared once, as a *cohort*. Possible pairs rank by the items shared and then by
+    the lots of the seeker's and the partner's cohort. The result is what one gets by going down that ranking and
+    taking every pair whose members are both still free. Each tile does so for as long as no other tile of its
+    row or column may hold a better pair, so a group of one tile is settled in one pass.
     """
-    free, passes = _stored(members), []
-    while not passes or not free.isEmpty():
-        tiles = _tiles(free.withColumn("lot", F.xxhash64("id")), block_items)
-        choices = tiles.applyInArrow(lambda tile: favourites_in_tile(tile), f"{_PAIRS}, merit long, chooser string")
-        favourites = choices.groupBy("chooser").agg(F.min(F.struct(-F.col("merit"), *_PAIR)).alias("pair"))
-        votes = favourites.select("chooser", "pair.*").groupBy(*_PAIR)
-        votes = materialise(votes.agg((F.count("*") == 2).alias("mutual"), F.min("chooser").alias("chooser")), "votes")
-        passes.append(votes.where("mutual").select(*_PAIR))
-        disappointed = votes.where(~F.col("mutual")).select(F.col("chooser").alias("id"))
-        free = materialise(free.join(disappointed, "id", "left_semi"), "members")
-    return stack(passes)
+    places = _in_cohorts(_stored(members))
+    cohorts = places.where(F.col("place") == 1).select("group", "id", "seeker", "items", "free")
+    cohorts = cohorts.withColumn("lot", F.pmod(F.xxhash64("id"), F.lit(_LOTS)))
+    grids = materialise(_grids(cohorts, block_items), "grids")
+    blocks = F.when(F.col("seeker"), F.col("rows")).otherwise(F.col("columns"))
+    free = cohorts.join(grids, "group").select(*cohorts.columns, F.floor(F.col("lot") * blocks / _LOTS).alias("block"))
+    tiles = grids.withColumn("row", F.explode(_every("rows"))).withColumn("column", F.explode(_every("columns")))
+    tiles, passes = _with_least(tiles.select(*_TILE, F.lit(_ANY_NUMBER).alias("most"))), []
+    schema = f"{tiles.select(*_TILE).schema.toDDL()}, {_PAIRS}, count int, place int, partner_place int"
+    # Every tile is due in the first pass, if only to find out the most that its pairs share.
+    due = (F.col("least") <= F.col("most")) | (F.col("most") == _ANY_NUMBER)
+    while True:
+        picked = _cohorts_by_tile(free, tiles.where(due)).applyInArrow(lambda tile: pair_in_tile(tile), schema)
+        picked = materialise(picked, "pairs")
+        passes.append(picked.where(F.col("count") > 0))
+        unfinished = picked.where(F.col("count") == 0).select(*_TILE, F.col("shared").alias("most"))
+        tiles = _with_least(stack([tiles.where(~due), unfinished]))
+        if tiles.isEmpty():
+            return _member_pairs(stack(passes), places)
+        free = materialise(_still_free(free.join(tiles, "group", "left_semi"), passes[-1]), "cohorts")
+
+
+def _in_cohorts(members: DataFrame) -> DataFrame:
+    """Each member's ``cohort`` and ``place`` in it. The first, whose id names it, has its set and its size as ``free``.
+
+    The holders of a very common set are dealt into several cohorts, so that no task numbers them all.
+    """
+    alike = ["group", "seeker", "items"]
+    members = members.withColumn("digest", F.xxhash64(*alike))
+    common = materialise(members.groupBy("digest").count().where(F.col("count") > _COHORT_MEMBERS), "common-sets")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / _COHORT_MEMBERS))
+    cohort = Window.partitionBy("digest", "part", *alike).orderBy("id")
+    whole = cohort.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = members.join(common, "digest", "left").withColumn("part", part).withColumns(
+        {"place": F.row_number().over(cohort), "cohort": F.first("id").over(whole), "free": F.count("*").over(whole)}
+    )
+    details = (F.when(F.col("place") == 1, F.col(name)).alias(name) for name in ("group", "items", "free"))
+    return materialise(numbered.select("id", "seeker", "cohort", "place", *details), "places")
+
+
+def _with_least(tiles: DataFrame) -> DataFrame:
+    """Add the ``least`` that a pair must share to rank before all pairs of the other tiles in its row and column.
+
+    No pair of a tile shares more than its ``most``. Blocks follow the lots, so the earlier tile wins a tie.
+    """
+    limits = [F.lit(1)]
+    for line, along in (("row", "column"), ("column", "row")):
+        rivals = Window.partitionBy("group", line).rowsBetween(Window.unboundedPreceding, -1)
+        limits += [F.max("most").over(rivals.orderBy(along)) + 1, F.max("most").over(rivals.orderBy(F.desc(along)))]
+    return materialise(tiles.withColumn("least", F.greatest(*limits)), "tiles")
+
+
+def _cohorts_by_tile(cohorts: DataFrame, tiles: DataFrame) -> GroupedData:
+    sides = tiles.withColumn("seeker", F.explode(F.lit([True, False])))
+    sides = sides.withColumn("block", F.when(F.col("seeker"), F.col("row")).otherwise(F.col("column")))
+    return cohorts.join(sides, ["group", "seeker", "block"]).drop("block", "most").groupBy(*_TILE)
+
+
+def _still_free(cohorts: DataFrame, picked: DataFrame) -> DataFrame:
+    taken = picked.select(F.explode(F.array("id", "partner_id")).alias("id"), "count")
+    left = cohorts.join(taken.groupBy("id").agg(F.sum("count").alias("taken")), "id", "left")
+    return left.withColumn("free", F.col("free") - or_zero("taken")).where(F.col("free") > 0).drop("taken")
+
+
+def _member_pairs(picked: DataFrame, places: DataFrame) -> DataFrame:
+    steps = picked.withColumn("step", F.explode(_every("count")))
+    steps = steps.withColumns({name: F.col(name) - F.col("step") for name in ("place", "partner_place")})
+    steps = steps.withColumnsRenamed({"id": "cohort", "partner_id": "partner_cohort"})
+    columns = ["id", "cohort", "place"]
+    seekers = places.where("seeker").select(*columns)
+    partners = places.where(~F.col("seeker")).select(*(F.col(name).alias(f"partner_{name}") for name in columns))
+    return steps.join(seekers, seekers.columns[1:]).join(partners, partners.columns[1:]).select(*_PAIR)
 
 
 def _stored(members: DataFrame) -> DataFrame:
@@ -71,18 +140,27 @@ def _stored(members: DataFrame) -> DataFrame:
     return materialise(sorted_sets, "members").where(F.size("items") > 0)
 
 
-def _tiles(members: DataFrame, block_items: int) -> GroupedData:
-    """Each member in the tiles of its block, with the group's ``tiles``. A group that lacks a side has none."""
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _grids(members: DataFrame, block_items: int) -> DataFrame:
+    """The ``rows`` and ``columns`` of tiles in each group that has both seekers and partners."""
 
     def blocks(side: Column) -> Column:
         return F.ceil(F.sum(F.when(side, F.size("items") + _MEMBER_WEIGHT)) / block_items)
 
+    seeker = F.col("seeker")
+    return members.groupBy("group").agg(blocks(seeker).alias("rows"), blocks(~seeker).alias("columns")).dropna()
+
+
+def _tiles(members: DataFrame, block_items: int) -> GroupedData:
+    """Each member in the tiles of its block. A group that lacks a side has none."""
+
     def block(side: Column, count: str) -> Column:
-        own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(side, own).otherwise(every))
+        return F.explode(F.when(side, F.array(F.pmod(F.xxhash64("id"), count))).otherwise(_every(count)))
 
     seeker = F.col("seeker")
-    grids = members.groupBy("group").agg(blocks(seeker).alias("rows"), blocks(~seeker).alias("columns")).dropna()
-    placed = join_summary(members, grids.withColumn("tiles", F.col("rows") * F.col("columns")), ["group"], "inner")
+    placed = join_summary(members, _grids(members, block_items), ["group"], "inner")
     placed = placed.withColumn("row", block(seeker, "rows")).withColumn("column", block(~seeker, "columns"))
-    return placed.drop("rows", "columns").groupBy("group", "row", "column")
+    return placed.drop("rows", "columns").groupBy(*_TILE)

@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Callable, Iterable
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _ITEMS_AT_ONCE = 2_048
-_LOT_BITS = 36
+
+
+def _holdings(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each item of each member in turn, the member's row and a number that stands for the item."""
+    lists = members["items"].combine_chunks()
+    return lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
 
 
 class _Tile:
@@ -16,22 +25,21 @@ class _Tile:
     def __init__(self, members: pa.Table) -> None:
         self.members = members.sort_by([("seeker", "descending"), ("id", "ascending")])
         self.seekers = pc.sum(members["seeker"]).as_py()
-        lists = self.members["items"].combine_chunks()
-        holders, items = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode().indices.to_numpy()
+        holders, items = _holdings(self.members)
         on_both_sides = np.intersect1d(items[holders < self.seekers], items[holders >= self.seekers])
-        shared = np.zeros((self.seekers, len(lists) - self.seekers), np.float32)
+        shared = np.zeros((self.seekers, len(members) - self.seekers), np.float32)
         for first in range(0, len(on_both_sides), _ITEMS_AT_ONCE):
             some = on_both_sides[first : first + _ITEMS_AT_ONCE]
-            held, wanted = np.zeros((len(lists), len(some)), np.float32), np.isin(items, some)
+            held, wanted = np.zeros((len(members), len(some)), np.float32), np.isin(items, some)
             held[holders[wanted], np.searchsorted(some, items[wanted])] = 1
             shared += held[: self.seekers] @ held[self.seekers :].T
         self.shared = shared.astype(np.int64)
 
-    def pairs(self, rows: np.ndarray, columns: np.ndarray, **more: np.ndarray | pa.Array) -> pa.Table:
-        """These cells as ``id``, ``partner_id``, ``shared`` and ``more``, unless nothing is shared."""
+    def pairs(self, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
+        """These cells as ``id``, ``partner_id`` and ``shared``, unless nothing is shared."""
         ids, shared = self.members["id"], self.shared[rows, columns].astype(np.int32)
         cells = {"id": ids.take(rows), "partner_id": ids.take(self.seekers + columns), "shared": shared}
-        return pa.table(cells | more).filter(shared > 0)
+        return pa.table(cells).filter(shared > 0)
 
 
 def _best(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,34 +58,63 @@ def closest_in_tile(members: pa.Table, count: int) -> pa.Table:
     return tile.pairs(*np.concatenate(cells, axis=1))
 
 
-def _mutual_in_turn(merits: np.ndarray) -> np.ndarray:
-    """The rows and columns that become each other's favourite as such pairs are taken away pass by pass."""
-    rows, columns = map(np.arange, merits.shape)
-    taken = [np.empty((2, 0), np.int64)]
-    while len(rows) and len(columns):
-        left = merits[np.ix_(rows, columns)]
-        choosers, chosen = _best(left)
-        mutual = left.argmax(axis=0)[chosen] == choosers
-        taken.append(np.stack([rows[mutual], columns[chosen[mutual]]]))
-        rows, columns = rows[~mutual], np.delete(columns, chosen[mutual])
-    return np.concatenate(taken, axis=1)
+def _bitmaps(cohorts: pa.Table, seekers: int) -> Callable[[int], Iterable[int]]:
+    """From a seeker's row to a bitmap per item of the partners who hold it. The last row is the lowest bit."""
+    holders, items = _holdings(cohorts)
+    starts = np.searchsorted(holders, np.arange(seekers + 1)).tolist()
+    by_item = starts[-1] + np.argsort(items[starts[-1] :])
+    bits, cuts = len(cohorts) - 1 - holders[by_item], np.searchsorted(items[by_item], np.arange(items.max() + 2))
+
+    @lru_cache(_ITEMS_AT_ONCE)
+    def bitmap(item: int) -> int:
+        held = np.zeros(len(cohorts) - seekers, bool)
+        held[bits[cuts[item] : cuts[item + 1]]] = True
+        return int.from_bytes(np.packbits(held, bitorder="little").tobytes(), "little")
 
+    return lambda seeker: map(bitmap, items[starts[seeker] : starts[seeker + 1]].tolist())
 
-def favourites_in_tile(members: pa.Table) -> pa.Table:
-    """For each member as ``chooser``, the pair of the greatest ``merit`` that it is part of.
 
-    If the group has no other tile to hear from, the passes need no shuffle between them and are all made here.
+def _most_often_set(bitmaps: Iterable[int], among: int) -> tuple[int, int]:
+    """The most bitmaps that any bit of ``among`` is set in, and the bits that reach this number."""
+    digits, most = [], 0
+    for carry in bitmaps:
+        for at, digit in enumerate(digits):
+            digits[at], carry = digit ^ carry, digit & carry
+        if carry:
+            digits.append(carry)
+    for at in reversed(range(len(digits))):
+        if leading := among & digits[at]:
+            most, among = most | 1 << at, leading
+    return most, among
+
+
+def pair_in_tile(cohorts: pa.Table) -> pa.Table:
+    """Going down the ranking, the pairs of ``free`` members who share at least the tile's ``least`` items.
+
+    A row joins ``count`` members of two cohorts, from their ``place`` and ``partner_place`` downwards.
+    If pairs that share less are still possible, a last row with a count of 0 names the best of them.
     """
-    tile = _Tile(members)
-    lots = tile.members["lot"].to_numpy().view(np.uint64) | 1
-    merits = np.multiply.outer(lots[: tile.seekers], lots[tile.seekers :])
-    merits >>= 64 - _LOT_BITS
-    merits = merits.view(np.int64)
-    merits |= tile.shared << _LOT_BITS
-    if members["tiles"][0].as_py() == 1:
-        of_seekers = of_partners = _mutual_in_turn(merits)
-    else:
-        of_seekers, of_partners = _best(merits), _best(merits.T)[::-1]
-    rows, columns = np.concatenate([of_seekers, of_partners], axis=1)
-    choosers = np.concatenate([of_seekers[0], tile.seekers + of_partners[1]])
-    return tile.pairs(rows, columns, merit=merits[rows, columns], chooser=tile.members["id"].take(choosers))
+    cohorts = cohorts.sort_by([("seeker", "descending"), ("lot", "ascending"), ("id", "ascending")])
+    seekers, least, free = pc.sum(cohorts["seeker"]).as_py(), cohorts["least"][0].as_py(), cohorts["free"].to_pylist()
+    bitmaps, available, found = _bitmaps(cohorts, seekers), (1 << len(free) - seekers) - 1, []
+    # A seeker waits under the most it might still share, and is only compared when that is the most of all.
+    waiting = sorted(zip((-pc.list_value_length(cohorts["items"]).to_numpy()).tolist(), range(seekers)))
+    while waiting and available:
+        hoped, seeker = heapq.heappop(waiting)
+        shared, best = _most_often_set(bitmaps(seeker), available)
+        if shared == -hoped and shared < least:
+            found.append((seeker, len(free) - best.bit_length(), shared, 0, 0, 0))
+            break
+        while shared == -hoped and best and free[seeker]:
+            partner, bit = len(free) - best.bit_length(), 1 << best.bit_length() - 1
+            count = min(free[seeker], free[partner])
+            found.append((seeker, partner, shared, count, free[seeker], free[partner]))
+            free[seeker], free[partner] = free[seeker] - count, free[partner] - count
+            if not free[partner]:
+                best, available = best ^ bit, available ^ bit
+        if free[seeker] and (hoped := min(shared, -hoped - 1)):
+            heapq.heappush(waiting, (-hoped, seeker))
+    rows, columns, *numbers = np.array(found, np.int32).reshape(-1, 6).T
+    names = {name: cohorts[name].take(rows) for name in ("group", "row", "column", "id")}
+    names["partner_id"] = cohorts["id"].take(columns)
+    return pa.table(names | dict(zip(["shared", "count", "place", "partner_place"], numbers)))

@@ -13,7 +13,7 @@ from rostermark.domain import MARKET
 from rostermark.functions.numbers import or_zero
 from rostermark.functions.skills import skill_set
 from rostermark.functions.staff import lacks_successor, needs_successor
-from rostermark.operators.overlap import BLOCK_ITEMS, closest_partners, stable_pairs
+from rostermark.operators.overlap import BLOCK_ITEMS, PAIRING_BLOCK_ITEMS, closest_partners, stable_pairs
 from rostermark.sources.entities import distinct_staff
 from rostermark.sources.inputs import Inputs
 
@@ -38,7 +38,7 @@ def shortlists(employees: DataFrame, count: int = 3, block_items: int = BLOCK_IT
     )
 
 
-def handover_pairs(employees: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
+def handover_pairs(employees: DataFrame, block_items: int = PAIRING_BLOCK_ITEMS) -> DataFrame:
     """Each employee who lacks a successor with a candidate of their own, or null if none is left.
 
     The pairing is stable: no two people share more skills with each other than with their partners.

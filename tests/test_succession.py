@@ -2,6 +2,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import GroupedData
 
 from rostermark.dimensions.taxonomy import soc_taxonomy
 from rostermark.operators.overlap import BLOCK_ITEMS
@@ -83,6 +84,31 @@ def test_pairs_depend_neither_on_the_size_of_tiles_nor_on_the_order_of_rows(crow
     assert rows(handover_pairs(shuffled, block_items=1_000)) == rows(handover_pairs(crowded.employees))
 
 
+def market_of(spark, people, skills):
+    """One market in which every third person lacks a successor. ``skills`` is SQL over their number ``id``."""
+    columns = ["if(id % 3 = 0, 60, 30) AS age", "'No Successor' AS succession_readiness", f"{skills} AS skills"]
+    return spark.range(people).selectExpr("string(id) AS employee_id", "'2136' soc_code", "'London' region", *columns)
+
+
+@pytest.mark.parametrize(
+    ("people", "skills", "shared"),
+    [(120_000, "'a;b'", 2), (18_000, "concat('a;b;team ', id div 3, ';own ', id)", 3)],
+    ids=["equal skills", "no two alike"],
+)
+def test_a_market_of_many_thousands_is_paired_in_one_pass(spark, monkeypatch, people, skills, shared):
+    apply, passes = GroupedData.applyInArrow, []
+
+    def only_once(*arguments):
+        assert not passes
+        passes.append(apply(*arguments))
+        return passes[0]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", only_once)
+    pairs = rows(handover_pairs(market_of(spark, people, skills)), "successor_id", "shared_skills")
+    assert len(pairs) == len(dict(pairs)) == people // 3
+    assert {count for _, count in pairs} == {shared}
+
+
 def test_the_horizon_has_every_year_and_no_leaver_of_an_impossible_age(spark):
     staff = [employee(age=age, succession_readiness="No Successor") for age in (64, 57, 50, 49, 1987)]
     horizon = expected_leavers(table(spark, "employees", [*staff, employee(soc_code="young", age=20)]))
