@@ -9,6 +9,7 @@ from rostermark.catalog import query
 from rostermark.domain import MARKET
 from rostermark.functions.dates import utc_date
 from rostermark.operators.joins import stack
+from rostermark.operators.latest import latest_per_key
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.roster_lines import UPDATE_ORDER, accepted_lines, parse_roster_lines
 
@@ -18,20 +19,36 @@ _MONTHS = 12
 _EXIT_REASONS = {"resignations": "Resignation", "retirements": "Retirement"}
 
 
+def _next_opening(day: Column, year: int) -> Column:
+    """The first opening of a month after the day: 0 is January's, 12 the year's end, and 13 any later one."""
+    return F.least(F.greatest((F.year(day) - year) * _MONTHS + F.month(day), F.lit(0)), F.lit(_MONTHS + 1))
+
+
 def _careers(employees: DataFrame, lines: DataFrame, leavers: DataFrame, year: int) -> DataFrame:
-    """Per person the ``reason`` of their exit, and their market or null as each month starts and the year ends."""
-    opening = [F.add_months(F.make_date(F.lit(year), F.lit(1), F.lit(1)), month) for month in range(_MONTHS + 1)]
-    records = stack([employees, accepted_lines(parse_roster_lines(lines))])
-    records = records.select("employee_id", F.struct(*MARKET).alias("market"), *UPDATE_ORDER)
+    """The ``count`` of people per ``reason`` of exit and ``markets``, null if off staff, at the thirteen openings.
 
-    def recorded(day: Column) -> Column:
-        known = F.col("market").isNotNull() & F.coalesce(F.col("extracted_on") < day, F.lit(True))
-        return F.max_by("market", F.when(known, F.struct(*UPDATE_ORDER)))
+    A person crosses the shuffle as their few changes. These are spelled out by month only once people are counted.
+    """
+    market = F.struct(*MARKET).alias("market")
+    since = _next_opening(utc_date("extracted_at"), year).alias("since")
+    extracts = accepted_lines(parse_roster_lines(lines)).select("employee_id", since, market, *UPDATE_ORDER)
+    changes = latest_per_key(extracts, ["employee_id", "since"], UPDATE_ORDER, columns=["market"])
+    events = stack([employees.select("employee_id", F.lit(-1).alias("since"), market), changes, leavers])
 
+    record = F.when(F.col("market").isNotNull(), F.struct("since", "market"))
     first_exit = F.min(F.when(F.col("left_on").isNotNull(), F.struct("left_on", "exit_id", "reason")))
-    markets = F.array(*(F.when(first_exit["left_on"] < day, None).otherwise(recorded(day)) for day in opening))
-    events = stack([records.withColumn("extracted_on", utc_date("extracted_at")), leavers])
-    return events.groupBy("employee_id").agg(markets.alias("markets"), first_exit["reason"].alias("reason"))
+    people = events.groupBy("employee_id").agg(
+        F.sort_array(F.collect_set(record), asc=False).alias("records"),
+        F.when(first_exit.isNotNull(), _next_opening(first_exit["left_on"], year)).alias("gone"),
+        first_exit["reason"].alias("reason"),
+    )
+
+    def market_at(opening: Column) -> Column:
+        known = F.filter("records", lambda entry: entry["since"] <= opening)
+        return F.when(F.col("gone") <= opening, None).otherwise(F.get(known, 0)["market"])
+
+    markets = F.transform(F.sequence(F.lit(0), F.lit(_MONTHS)), market_at)
+    return people.groupBy("records", "gone", "reason").count().select(markets.alias("markets"), "reason", "count")
 
 
 def workforce_flows(employees: DataFrame, lines: DataFrame, leavers: DataFrame, year: int = YEAR) -> DataFrame:
@@ -40,7 +57,7 @@ def workforce_flows(employees: DataFrame, lines: DataFrame, leavers: DataFrame,
     A person's record is their last good line extracted before the moment in question, or else their row of the
     roster. They are on staff up to and including the day of their earliest exit. Months begin at midnight UTC.
     """
-    careers = _careers(employees, lines, leavers, year).groupBy("markets", "reason").count()
+    careers = _careers(employees, lines, leavers, year)
     months = careers.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(_MONTHS))))
     months = months.withColumns({"opened": F.get("markets", F.col("month") - 1), "closed": F.get("markets", "month")})
     sides = months.withColumn("market", F.explode(F.array_compact(F.array_distinct(F.array("opened", "closed")))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rostermark.catalog import named_queries
 from rostermark.operators.joins import join_summary
 from rostermark.sources.entities import current_adverts
+from tests.builders import employee, write_tables
 from tests.support import assert_matches_definition
 
 
@@ -67,6 +68,16 @@ def test_copies_and_top_lists_are_reduced_before_the_shuffle(spark, small, execu
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
 
 
+def test_a_person_is_not_shuffled_with_a_record_for_every_month(spark, tmp_path, capsys):
+    staff = [employee() for _ in range(2_000)]
+    folder = write_tables(spark, tmp_path, employees=staff, roster_lines=[], leavers=[]).folder
+    flows = named_queries()["monthly_workforce_flows"](spark, folder)
+    assert [row.closing_staff for row in flows.collect()] == [len(staff)] * 12
+    flows.explain("formatted")
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", capsys.readouterr().out)
+    assert 0 < sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes) < 250 * len(staff)
+
+
 def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark, configure, executed_plan):
     configure(
         {
