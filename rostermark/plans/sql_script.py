@@ -1,13 +1,16 @@
 """The star schema as a script in standard SQL, for a database that can only be loaded by running one.
 
-Each row's ``INSERT`` is a column expression, so the script is written by many tasks like any other
+Each row's values are a column expression, so the script is written by many tasks like any other
 table. Running the files in order of their paths creates and fills the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ from rostermark.sources.files import replace
 from rostermark.sources.inputs import Inputs
 from rostermark.sources.scratch import materialise
 
+ROWS_PER_INSERT = 100
+
 _TAXONOMY = "dim_soc_taxonomy"
 
 
@@ -88,13 +93,24 @@ def create_statement(name: str) -> str:
     return f"CREATE TABLE {name} (\n    " + ",\n    ".join(parts) + "\n);"
 
 
-def insert_statements(name: str, judged: DataFrame) -> DataFrame:
-    """One ``INSERT`` for each accepted row."""
+def insert_statements(name: str, judged: DataFrame, rows_per_insert: int = ROWS_PER_INSERT) -> DataFrame:
+    """All accepted rows as ``INSERT`` statements of up to ``rows_per_insert`` rows, each on a new line.
+
+    The names of the table and its columns are almost as long as a row, so they are not repeated for each.
+    """
+    if rows_per_insert < 1:
+        raise ValueError("An INSERT needs room for at least one row")
     columns = TARGETS[name].columns
     opening = f"INSERT INTO {name} ({', '.join(map(migration.target_name, columns))}) VALUES ("
     values = [F.coalesce(kind.literal(F.col(column)), F.lit("NULL")) for column, kind in columns.items()]
-    statement = F.concat(F.lit(opening), F.concat_ws(", ", *values), F.lit(");"))
-    return cast_to(judged.where("accepted"), columns).select(statement)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bundles = pa.ListArray.from_arrays([*range(0, len(batch), rows_per_insert), len(batch)], batch["rows"])
+            yield pa.record_batch([pc.binary_join(bundles, pa.scalar("),\n(", batch["rows"].type))], ["rows"])
+
+    rows = cast_to(judged.where("accepted"), columns).select(F.concat_ws(", ", *values).alias("rows"))
+    return rows.mapInArrow(bundle, "rows string").select(F.concat(F.lit(opening), "rows", F.lit(");")))
 
 
 def _judged(star: Tables) -> dict[str, DataFrame]:
@@ -106,18 +122,20 @@ def _judged(star: Tables) -> dict[str, DataFrame]:
     return judged
 
 
-def write_sql_script(star: Tables, warehouse: Warehouse) -> DataFrame:
+def write_sql_script(star: Tables, warehouse: Warehouse, rows_per_insert: int = ROWS_PER_INSERT) -> DataFrame:
     """Replace the folder ``sql_script``, quarantine the rows that do not fit, and count both per table.
 
     For a database with little room, pass a :func:`posting_sample` as ``fact_market_vacancies``.
+    For one that takes a single row per ``INSERT``, set ``rows_per_insert`` to 1.
     """
     spark, folder, judged = warehouse.spark, f"{warehouse.folder}/sql_script", _judged(star)
     schema = F.lit("\n".join(map(create_statement, TARGETS)))
     replace(spark.range(1, numPartitions=1).select(schema), f"{folder}/0-schema", "text")
 
     def write(name: str) -> DataFrame:
-        rows, accepted = materialise(judged[name], name), F.col("accepted")
-        replace(insert_statements(name, rows), f"{folder}/{list(TARGETS).index(name) + 1}-{name}", "text")
+        rows, accepted = materialise(judged[name], name, compression="zstd"), F.col("accepted")
+        statements = insert_statements(name, rows, rows_per_insert)
+        replace(statements, f"{folder}/{list(TARGETS).index(name) + 1}-{name}", "text")
         warehouse.quarantine(f"sql_script/{name}", rows.where(~accepted).drop("accepted"))
         counts = [F.count_if(accepted).alias("inserted_rows"), F.count_if(~accepted).alias("refused_rows")]
         return rows.agg(F.lit(name).alias("table_name"), *counts)

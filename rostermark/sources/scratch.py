@@ -35,15 +35,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rostermark/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
+def materialise(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     That cuts their lineage, outlives any executor, and tells the planner their true size, so it
-    broadcasts them if and only if they are small.
+    broadcasts them if and only if they are small. ``compression`` overrides the session's Parquet codec.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

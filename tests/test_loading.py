@@ -80,6 +80,20 @@ def test_the_sql_script_has_a_description_whole_or_not_at_all(spark, warehouse,
     assert rows(quarantined(warehouse, "sql_script/fact_market_vacancies"), "description") == [("é" * 4_001,)]
 
 
+@pytest.mark.parametrize(("options", "statements"), [({}, 3), ({"rows_per_insert": 1}, 250)])
+def test_an_insert_names_its_columns_once_for_many_rows(spark, options, statements):
+    # Made-up titles that look like the joint between two rows.
+    wanted = [(f"{number:04d}", f"'),\n('{number}", "Tech") for number in range(250)]
+    judged = spark.createDataFrame(wanted, ["soc_code", "soc_title", "category"]).withColumn("accepted", F.lit(True))
+    script = rows(sql_script.insert_statements("dim_soc_taxonomy", judged.coalesce(1), **options))
+    assert len(script) == statements
+    with duckdb.connect() as database:
+        database.execute(sql_script.create_statement("dim_soc_taxonomy"))
+        for (statement,) in script:
+            database.execute(statement)
+        assert sorted(database.table("dim_soc_taxonomy").fetchall()) == wanted
+
+
 def test_deliveries_of_equal_size_and_time_both_land_and_a_repeated_one_is_skipped(spark, warehouse, tmp_path):
     for number, ids in enumerate([("A1", "A2"), ("B1", "B2"), ("A2", "A1")]):
         inputs = write_tables(spark, tmp_path / str(number), job_postings=[posting(job_id=key) for key in ids])
